@@ -1,0 +1,138 @@
+"""Traffic over time: incidents, peak load, bandwidth, surges, and what attacks do to legitimate flows."""
+
+from pyspark.sql import DataFrame
+
+from flowsieve.functions.columns import named
+from flowsieve.functions.flows import IS_ATTACK, IS_BENIGN, present
+from flowsieve.functions.times import DAY, MINUTE, SECOND, floor_to, from_micros, micros, period_start
+from flowsieve.operators.episodes import EPISODE_GAP_SECONDS, combine_pieces, episode_members
+from flowsieve.operators.ordered import OrderedGroups, running_sum
+from flowsieve.operators.skew import salted_join
+
+
+def attack_episodes(flows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
+    """Incidents: attacks on one target without a pause longer than the gap, with their span and size."""
+    members = episode_members(flows, gap_seconds, "src_ip")
+    episodes = combine_pieces(members, "dst_ip", "episode_start", attack_sources="count(DISTINCT src_ip)")
+    return episodes.selectExpr(
+        "dst_ip",
+        "episode_start",
+        "last_at AS episode_end",
+        "flows AS attack_flows",
+        "attack_sources",
+        "packets AS attack_packets",
+    )
+
+
+def peak_concurrent_flows(flows: DataFrame) -> DataFrame:
+    """Per host, the greatest number of flows open at once, when it was first reached, and the attack flows then.
+
+    A flow is open from its start, included, to its end, excluded. Durations over a day are meter errors.
+    """
+    used = flows.where(f"{present('dst_ip', 'started_at')} AND flow_duration BETWEEN 1 AND {DAY}")
+    spans = used.selectExpr("dst_ip", f"{micros('started_at')} AS start", "flow_duration", f"{IS_ATTACK} AS is_attack")
+    changes = (
+        spans.selectExpr("dst_ip", "is_attack", "stack(2, start, 1, start + flow_duration, -1) AS (instant, step)")
+        .groupBy("dst_ip", "instant")
+        .agg(*named(opened="count_if(step = 1)", change="sum(step)", attack_change="sum(if(is_attack, step, 0))"))
+    )
+    load = OrderedGroups.of(changes, ["dst_ip"], ["instant"]).with_windows(
+        open_flows=running_sum("change"), open_attacks=running_sum("attack_change")
+    )
+    peaks = load.rows.groupBy("dst_ip").agg(
+        *named(total_flows="sum(opened)", peak="max(struct(open_flows, -instant AS earliness, open_attacks))")
+    )
+    return peaks.selectExpr(
+        "dst_ip",
+        "total_flows",
+        "peak.open_flows AS peak_flows",
+        f"{from_micros('-peak.earliness')} AS peak_at",
+        "peak.open_attacks AS attack_flows_at_peak",
+    )
+
+
+def bandwidth_timeline(flows: DataFrame) -> DataFrame:
+    """Active flows, bytes and attack bytes per clock minute, each flow's bytes spread evenly over its lifetime.
+
+    A flow has a share in its first minute, one in its last, and the same in each between. Those three are summed
+    over the flows with equal first and last minute before any is expanded, so long flows do not multiply the rows.
+    """
+    used = flows.where(f"started_at IS NOT NULL AND flow_duration BETWEEN 0 AND {DAY}").selectExpr(
+        f"{IS_ATTACK} <=> true AS is_attack",
+        f"{micros('started_at')} AS start",
+        "greatest(flow_duration, 1) AS span",
+        "double(greatest(fwd_bytes, 0)) + greatest(bwd_bytes, 0) AS bytes",
+    )
+    placed = used.select(
+        "*", *named(first_minute=floor_to("start", MINUTE), last_minute=floor_to("(start + span - 1)", MINUTE))
+    )
+    alike = placed.groupBy("first_minute", "last_minute", "is_attack").agg(
+        *named(
+            flows="count(*)",
+            in_first=f"sum(bytes * (least(span, first_minute + {MINUTE} - start) / span))",
+            in_between=f"sum(bytes * ({MINUTE} / span))",
+            in_last="sum(bytes * ((start + span - last_minute) / span))",
+        )
+    )
+    share = "CASE minute WHEN first_minute THEN in_first WHEN last_minute THEN in_last ELSE in_between END"
+    minutes = (
+        alike.selectExpr("*", f"explode(sequence(first_minute, last_minute, {MINUTE}L)) AS minute")
+        .groupBy("minute")
+        .agg(*named(active_flows="sum(flows)", total_bytes=f"sum({share})", attack_bytes=f"sum(if(is_attack, {share}, 0))"))
+    )
+    return minutes.selectExpr(f"{from_micros('minute')} AS minute_start", "* EXCEPT (minute)")
+
+
+def volume_spikes(
+    flows: DataFrame, window_minutes: int = 5, baseline_windows: int = 12, factor: float = 5, min_flows: int = 10
+) -> DataFrame:
+    """Clock windows in which a host gets over ``factor`` times the mean of its preceding windows, empty ones too."""
+    width = window_minutes * MINUTE
+    counts = (
+        flows.where(present("dst_ip", "started_at"))
+        .groupBy("dst_ip", *named(start=period_start("started_at", width)))
+        .agg(*named(total_flows="count(*)", attack_flows=f"count_if({IS_ATTACK})"))
+    )
+    preceding = f"PARTITION BY dst_ip ORDER BY start RANGE BETWEEN {baseline_windows * width} PRECEDING AND 1 PRECEDING"
+    spikes = counts.selectExpr("*", f"coalesce(sum(total_flows) OVER ({preceding}), 0) AS earlier_flows").where(
+        f"total_flows >= {min_flows} AND total_flows * {baseline_windows} > earlier_flows * {factor}"
+    )
+    return spikes.selectExpr(
+        "dst_ip",
+        f"{from_micros('start')} AS window_start",
+        "total_flows",
+        f"earlier_flows / {baseline_windows} AS baseline_flows",
+        "attack_flows",
+    )
+
+
+def benign_flows_under_attack(flows: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """Per attacked host, its benign flows and how many went unanswered, just after attack flows and otherwise.
+
+    Instead of a range join, attacks are reduced to their first and last start per clock period of that length.
+    A flow is under attack if its own period's first attack is not after it, or the previous period's last is close.
+    """
+    width = within_seconds * SECOND
+    timed = (
+        flows.where(present("dst_ip", "started_at"))
+        .selectExpr("row_idx", "label", "src_ip", "dst_ip", "bwd_pkts", f"{micros('started_at')} AS start")
+        .selectExpr("*", f"{floor_to('start', width)} AS period")
+    )
+    attacks = timed.where(IS_ATTACK).groupBy("dst_ip", "period").agg(*named(first="min(start)", last="max(start)"))
+    own_and_next = f"stack(2, period, first, NULL, period + {width}, NULL, last) AS (period, first_here, last_before)"
+    nearby = (
+        attacks.selectExpr("dst_ip", own_and_next)
+        .groupBy("dst_ip", "period")
+        .agg(*named(first_here="min(first_here)", last_before="max(last_before)"))
+    )
+    under_attack = f"(first_here <= start OR last_before >= start - {width}) <=> true"
+    harm = (
+        salted_join(timed.where(IS_BENIGN).drop("label"), nearby, ["dst_ip", "period"], "left")
+        .groupBy("dst_ip", *named(under_attack=under_attack))
+        .agg(
+            *named(
+                benign_flows="count(*)", unanswered_flows="count_if(bwd_pkts = 0)", benign_sources="count(DISTINCT src_ip)"
+            )
+        )
+    )
+    return harm.join(attacks.select("dst_ip").distinct(), "dst_ip", "left_semi")
