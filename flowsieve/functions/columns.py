@@ -26,4 +26,4 @@ def named(**definitions: str) -> list[Column]:
 
 def same_keys(left: str, right: str, keys: Iterable[str]) -> Column:
     """Join condition between two aliased tables under which null equals null."""
-    return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in map(quote, keys)))
+    return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in map(quote, keys)) or "true")

@@ -24,7 +24,7 @@ def k_core(links: DataFrame, k: int = 3) -> DataFrame:
     link_table, degree_table = LoopTable(links.sparkSession, "core-links"), LoopTable(links.sparkSession, "core-degrees")
     links = link_table.store(links)
     remaining = total = write_scratch_table(degrees(links), "degrees")
-    hubs = HotKeys.find(total, ["address"], weight="degree")
+    hubs = HotKeys.from_weights(total, ["address"], "degree")
     while not remaining.where(f"degree < {k}").isEmpty():
         for end in ("a", "b"):
             links = hubs.join(links, remaining.toDF(end, f"degree_{end}"), [end])

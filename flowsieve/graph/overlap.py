@@ -57,7 +57,7 @@ def _ranked_sources(flows: DataFrame) -> DataFrame:
 def _propose(attacks: DataFrame) -> DataFrame:
     """Pairs of a ``target`` and a ``partner`` at least as large, with the target's rare sources ``shared`` by both."""
     rare = attacks.where("place <= size - held_back")
-    busy = HotKeys.find(rare, ["source"], weight="reach")
+    busy = HotKeys.from_weights(rare, ["source"], "reach")
     partners = attacks.selectExpr("source", "target AS partner", "size AS partner_size")
     return (
         busy.join(partners, rare.select("source", "target", "size", "held_back"), ["source"])

@@ -25,7 +25,7 @@ def suspicion_rank(flows: DataFrame, steps: int = 10, damping: float = 0.85) ->
     base = f"if(is_seed, {double_literal(1 / max(nodes.where('is_seed').count(), 1))}, 0d)"
     restart = nodes.selectExpr("*", f"{double_literal(1 - damping)} * {base} AS score")
 
-    hubs = HotKeys.find(nodes, ["address"], weight="degree")
+    hubs = HotKeys.from_weights(nodes, ["address"], "degree")
     keys = hubs.salted(["address"])
     saved = LoopTable(flows.sparkSession, "scores")
     totals = named(degree="max(degree)", is_seed="bool_or(is_seed)", score="sum(score)")

@@ -11,24 +11,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from flowsieve.functions.flows import IS_BENIGN
-from flowsieve.functions.numbers import double_literal, is_finite
-
-_BINS = 32
-
-
-def _log_bin(value: str, bins_per_doubling: float) -> str:
-    """Bin 0 holds gaps and negative values; the last bin has no upper end."""
-    scaled = f"1 + int(least(log2(1d + {value}) * {bins_per_doubling}d, {_BINS - 2}))"
-    return f"if({is_finite(f'double({value})')} AND {value} >= 0, {scaled}, 0)"
-
+from flowsieve.functions.numbers import double_literal
+from flowsieve.models.features import BINS, Feature
 
 _HANDSHAKE = """CASE WHEN protocol = 6 THEN 3 * least(greatest(syn_count, 0), 2) + least(greatest(ack_count, 0), 2)
                      WHEN protocol = 17 THEN if(src_port < 32768, 9, 10) ELSE 11 END"""
-_REQUEST_SIZE = _log_bin("try_divide(fwd_bytes, fwd_pkts)", 2)
-_REPLY_SIZE = _log_bin("try_divide(bwd_bytes, bwd_pkts)", 2)
-_REPLY_RATIO = _log_bin("try_divide(bwd_pkts * 8d, fwd_pkts)", 2)
-_PACKETS = _log_bin("fwd_pkts", 1)
-_PACE = _log_bin("iat_mean", 0.5)
+_REQUEST_SIZE = Feature("try_divide(fwd_bytes, fwd_pkts)", 2).bin
+_REPLY_SIZE = Feature("try_divide(bwd_bytes, bwd_pkts)", 2).bin
+_REPLY_RATIO = Feature("try_divide(bwd_pkts * 8d, fwd_pkts)", 2).bin
+_PACKETS = Feature("fwd_pkts", 1).bin
+_PACE = Feature("iat_mean", 0.5).bin
 
 _HISTOGRAMS = (
     (_HANDSHAKE, _PACKETS),
@@ -37,7 +29,7 @@ _HISTOGRAMS = (
     (_PACKETS, _REPLY_RATIO),
     (_PACKETS, _PACE),
 )
-_CELLS = [f"({first}) * {_BINS} + {second}" for first, second in _HISTOGRAMS]
+_CELLS = [f"({first}) * {BINS} + {second}" for first, second in _HISTOGRAMS]
 
 
 @dataclass(frozen=True)
@@ -52,13 +44,14 @@ class BenignProfile:
         """Learn from the benign flows alone, with a cut-off that about ``anomaly_share`` of them exceed."""
         benign = flows.where(IS_BENIGN)
         cells = benign.selectExpr(f"posexplode(array({', '.join(_CELLS)})) AS (histogram, cell)")
-        counts = [[0.5] * _BINS**2 for _ in _CELLS]
+        counts = [[0.5] * BINS**2 for _ in _CELLS]
         for histogram, cell, count in cells.groupBy("histogram", "cell").count().collect():
             counts[histogram][cell] += count
         totals = [sum(histogram) for histogram in counts]
         surprise = [[math.log2(total / count) for count in histogram] for histogram, total in zip(counts, totals)]
         profile = cls(surprise, math.inf)
-        (cut_off,) = profile.score(benign).selectExpr(f"percentile_approx(anomaly_score, {1 - anomaly_share}d, 1000)").first()
+        quantile = f"percentile_approx(anomaly_score, {1 - anomaly_share}d, 1000)"
+        (cut_off,) = profile.score(benign).selectExpr(quantile).first()
         return profile if cut_off is None else replace(profile, cut_off=cut_off)
 
     def score(self, flows: DataFrame) -> DataFrame:

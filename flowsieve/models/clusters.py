@@ -1,4 +1,8 @@
-"""Kinds of attack, found by k-means on the logarithms of duration, packets and bytes."""
+"""Kinds of attack, found by k-means on the logarithms of duration, packets and bytes.
+
+The flows are first summed into the cells of a fine grid. The iterations then run over the cells' weighted means,
+whose number levels off however many flows there are.
+"""
 
 from dataclasses import dataclass
 
@@ -9,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsieve.functions.columns import named
 from flowsieve.functions.flows import SIZE_MEASURES, log_size
 from flowsieve.functions.numbers import double_literal, squared_distance
-from flowsieve.operators.tasks import use_all_cores
+from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.tables import small_table
 
 Point = tuple[float, ...]
 
 _AXES = [f"log_{measure}" for measure in SIZE_MEASURES]
+_CELL_SIDE = 0.25
 
 
 @dataclass(frozen=True)
@@ -29,10 +34,12 @@ class FlowClusters:
     def fit(cls, flows: DataFrame, clusters: int = 5, max_iterations: int = 20, seed: int = 0) -> "FlowClusters":
         """Find the given number of non-empty clusters, or one per distinct point if there are fewer of those."""
         points = _with_point(flows).select(*_AXES)
-        if points.isEmpty():
+        grid = points.groupBy(*named(**{f"cell_{axis}": f"floor({axis} / {_CELL_SIDE}d)" for axis in _AXES}))
+        cells = checkpoint(grid.agg(*named(flows="count(*)", **{axis: f"avg({axis})" for axis in _AXES})))
+        if cells.isEmpty():
             return cls([], [], [])
-        vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform(use_all_cores(points))
-        model = KMeans(k=clusters, maxIter=max_iterations, tol=0.01, seed=seed).fit(vectors)
+        vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform(cells)
+        model = KMeans(k=clusters, weightCol="flows", maxIter=max_iterations, tol=0.01, seed=seed).fit(vectors)
         found = cls._measure(points, sorted(tuple(map(float, centre)) for centre in model.clusterCenters()))
         # k-means can end with too few clusters when a handful of points are repeated over and over.
         while len(found.anchors) < clusters:
@@ -47,7 +54,11 @@ class FlowClusters:
     def _measure(cls, points: DataFrame, anchors: list[Point]) -> "FlowClusters":
         means = named(size="count(*)", centre=f"array({', '.join(f'avg({axis})' for axis in _AXES)})")
         used = sorted(points.groupBy(*named(anchor=_nearest(anchors))).agg(*means).collect())
-        return cls([anchors[row.anchor] for row in used], [tuple(row.centre) for row in used], [row.size for row in used])
+        return cls(
+            anchors=[anchors[row.anchor] for row in used],
+            centres=[tuple(row.centre) for row in used],
+            sizes=[row.size for row in used],
+        )
 
     def assign(self, flows: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and the ``distance`` to that cluster's centre."""
@@ -58,7 +69,8 @@ class FlowClusters:
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per cluster: ``cluster_id``, ``cluster_size`` and the coordinates of its centre."""
         rows = [(number, size, *centre) for number, (size, centre) in enumerate(zip(self.sizes, self.centres))]
-        return small_table(spark, rows, f"cluster_id INT, cluster_size BIGINT, {', '.join(f'{axis} DOUBLE' for axis in _AXES)}")
+        coordinates = ", ".join(f"{axis} DOUBLE" for axis in _AXES)
+        return small_table(spark, rows, f"cluster_id INT, cluster_size BIGINT, {coordinates}")
 
 
 def _with_point(flows: DataFrame) -> DataFrame:

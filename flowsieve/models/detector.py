@@ -1,69 +1,67 @@
-"""A supervised attack detector that sees ports, protocol and flow measures, but no addresses and no times."""
+"""A supervised attack detector: a random forest over flow patterns (see :mod:`flowsieve.models.features`)."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from flowsieve.functions.flows import FLOW_DATE, IS_ATTACK, IS_BENIGN, IS_LABELLED
-from flowsieve.functions.times import midnight
-from flowsieve.operators.tasks import run_together, use_all_cores
-from flowsieve.schema import MEASURES
+from flowsieve.functions.columns import named
+from flowsieve.functions.flows import FLOW_DATE, IS_ATTACK, IS_LABELLED
+from flowsieve.models.features import PATTERN
+from flowsieve.operators.tasks import run_together
+from flowsieve.sources.scratch import checkpoint
 
-DETECTOR_INPUTS = ("src_port", "dst_port", "protocol", *MEASURES)
 THRESHOLD_PERCENTS = tuple(range(10, 100, 10))
 
 
-def _ordinal(value: str) -> str:
-    """Trees only compare, so gaps and infinities become far-out constants and nothing is learned to fill them."""
-    return f"greatest(least(nanvl(coalesce(double({value}), -1e30), -1e30), 1e30), -1e30)"
-
-
-_FEATURES = {
-    f"_feature_{number}": _ordinal(value)
-    for number, value in enumerate(
-        (
-            *DETECTOR_INPUTS,
-            "try_divide(fwd_bytes, fwd_pkts)",
-            "try_divide(bwd_bytes, bwd_pkts)",
-            "try_divide(bwd_pkts, fwd_pkts)",
-            "try_divide(syn_count, fwd_pkts)",
-        )
-    )
-}
+def count_patterns(flows: DataFrame, **more_keys: str) -> DataFrame:
+    """The ``attacks`` and ``benign`` flows of each pattern. Counts of separate days or exports can be united."""
+    patterns = flows.where(IS_LABELLED).groupBy(*named(**PATTERN, **more_keys))
+    return patterns.agg(*named(attacks=f"count_if({IS_ATTACK})", benign=f"count_if(NOT {IS_ATTACK})"))
 
 
 @dataclass(frozen=True)
 class AttackDetector:
-    """A random forest together with its input preparation. Its score is the attack share of the leaves a flow reaches."""
+    """The forest with its input preparation. Its score is the mean attack share of the leaves that a flow reaches."""
 
     model: PipelineModel
 
     @classmethod
-    def train(cls, flows: DataFrame, trees: int = 16, depth: int = 8, seed: int = 0) -> "AttackDetector":
-        """Learn from all flows with a valid label. If there are none, every flow will score 0."""
-        examples = flows.where(IS_LABELLED).selectExpr(*DETECTOR_INPUTS, f"double({IS_ATTACK}) AS _is_attack")
+    def train(cls, flows: DataFrame) -> "AttackDetector":
+        """Learn from all flows with a valid label, reading them once."""
+        return cls.from_counts(count_patterns(flows))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, trees: int = 12, depth: int = 8, seed: int = 0) -> "AttackDetector":
+        """Learn from :func:`count_patterns`. Without any example, every flow will score 0.
+
+        Fitting each pattern's attack share, weighted by its flows, gives the splits that single flows would.
+        """
+        bins = ", ".join(f"{value} AS {name}" for name, value in PATTERN.items())
+        preparation = SQLTransformer(statement=f"SELECT *, {bins} FROM __THIS__")
+        totals = named(flows="sum(attacks + benign)", attack_share="sum(attacks) / sum(attacks + benign)")
+        examples = checkpoint(counts.groupBy(*PATTERN).agg(*totals))
         if examples.isEmpty():
-            return cls(PipelineModel([SQLTransformer(statement="SELECT *, 0d AS attack_score FROM __THIS__")]))
-        features = ", ".join(f"{value} AS {name}" for name, value in _FEATURES.items())
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
-            VectorAssembler(inputCols=list(_FEATURES), outputCol="_features"),
-            RandomForestRegressor(
-                featuresCol="_features",
-                labelCol="_is_attack",
-                predictionCol="attack_score",
-                numTrees=trees,
-                maxDepth=depth,
-                seed=seed,
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(use_all_cores(examples)))
+            constant = SQLTransformer(statement="SELECT *, 0d AS attack_score FROM __THIS__")
+            return cls(PipelineModel([preparation, constant]))
+        assembler = VectorAssembler(inputCols=list(PATTERN), outputCol="_features")
+        # Bootstrapping would leave whole patterns out of a tree, however many flows they stand for.
+        forest = RandomForestRegressor(
+            featuresCol="_features",
+            labelCol="attack_share",
+            weightCol="flows",
+            predictionCol="attack_score",
+            bootstrap=False,
+            numTrees=trees,
+            maxDepth=depth,
+            seed=seed,
+        )
+        return cls(PipelineModel([preparation, assembler, forest.fit(assembler.transform(examples))]))
 
     @classmethod
     def load(cls, path: str) -> "AttackDetector":
@@ -75,7 +73,15 @@ class AttackDetector:
 
     def score(self, flows: DataFrame) -> DataFrame:
         """Add ``attack_score``, from 0 to 1, to a table or a stream. Rows with gaps are scored like any other."""
-        return self.model.transform(flows).drop(*_FEATURES, "_features")
+        return self.score_patterns(self.with_pattern(flows)).drop(*PATTERN)
+
+    def with_pattern(self, flows: DataFrame) -> DataFrame:
+        """Add the bins, prepared as they were when this detector was trained."""
+        return self.model.stages[0].transform(flows)
+
+    def score_patterns(self, patterns: DataFrame) -> DataFrame:
+        """Add ``attack_score`` to rows that have their bins already."""
+        return PipelineModel(self.model.stages[1:]).transform(patterns).drop("_features")
 
 
 def classify(flows: DataFrame, detector: AttackDetector, threshold: float = 0.5) -> DataFrame:
@@ -86,17 +92,24 @@ def classify(flows: DataFrame, detector: AttackDetector, threshold: float = 0.5)
 
 
 def backtest(flows: DataFrame, dates: Sequence[date], percents: Sequence[int] = THRESHOLD_PERCENTS) -> DataFrame:
-    """Per date and threshold, the caught attacks and false alarms of a detector trained on all earlier flows."""
+    """Per date and threshold, the caught attacks and false alarms of a detector trained on all earlier flows.
+
+    The flows are read once. Their daily pattern counts serve every training and every evaluation.
+    """
+    daily = checkpoint(count_patterns(flows, flow_date=FLOW_DATE))
+
+    def reaching(count: str, percent: int = 0) -> str:
+        return f"coalesce(sum({count}) FILTER (WHERE attack_score >= {percent / 100}d), 0)"
+
     outcomes = ", ".join(
-        f"""struct({percent}, count_if({IS_ATTACK}), count_if({IS_BENIGN}),
-                   count_if({IS_ATTACK} AND attack_score >= {percent / 100}d),
-                   count_if({IS_BENIGN} AND attack_score >= {percent / 100}d))"""
+        f"""struct({percent}, {reaching("attacks")}, {reaching("benign")},
+                   {reaching("attacks", percent)}, {reaching("benign", percent)})"""
         for percent in percents
     )
 
     def replay(day: date) -> DataFrame:
-        detector = AttackDetector.train(flows.where(f"started_at < {midnight(day)}"))
-        scored = detector.score(flows.where(f"{IS_LABELLED} AND {FLOW_DATE} = DATE '{day}'"))
+        detector = AttackDetector.from_counts(daily.where(f"flow_date < DATE '{day}'"))
+        scored = detector.score_patterns(daily.where(f"flow_date = DATE '{day}'"))
         return scored.selectExpr(f"array({outcomes}) AS outcomes").selectExpr(
             f"DATE '{day}' AS flow_date",
             "inline(outcomes) AS (threshold_pct, attack_flows, benign_flows, caught_attacks, false_alarms)",

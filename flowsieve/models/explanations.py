@@ -1,66 +1,78 @@
 """Why the detector flagged a flow, in terms of the flow's own measures.
 
-Starting from a typical benign flow, the inputs are switched to the flagged flow's values one at a time, and each is
+Starting from a typical benign flow, the measures are switched to the flagged flow's one at a time, and each is
 credited with the change in score. Doing so in one order and in its reverse, and averaging, estimates Shapley values
 (Štrumbelj and Kononenko, 2014). A flow's credits add up exactly to its score minus that of the typical flow.
+The walk is made once per pattern, however many flows share it.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from flowsieve.functions.columns import named, text_literal
-from flowsieve.functions.flows import IS_BENIGN
-from flowsieve.functions.numbers import double_literal, finite
-from flowsieve.models.detector import DETECTOR_INPUTS, AttackDetector
-from flowsieve.operators.tasks import use_all_cores
+from flowsieve.functions.columns import named
+from flowsieve.functions.numbers import finite
+from flowsieve.models.detector import AttackDetector
+from flowsieve.models.features import FEATURES, PATTERN
+from flowsieve.operators.measures import column_name
+from flowsieve.operators.skew import lookup_join
+from flowsieve.sources.scratch import write_scratch_table
 
+Pattern = Mapping[str, int]
 
-def typical_benign_flow(flows: DataFrame) -> dict[str, float | None]:
-    """The approximate median of each detector input over the benign flows."""
-    medians = (f"percentile_approx({finite(f'double({name})')}, 0.5, 100) AS {name}" for name in DETECTOR_INPUTS)
-    return flows.where(IS_BENIGN).selectExpr(*medians).first().asDict()
+_BYTES_PER_EXPLANATION = 512
+
+
+def typical_benign_pattern(counts: DataFrame) -> Pattern:
+    """Among counted patterns, the one whose benign flows most outnumber its attacks."""
+    leads = counts.groupBy(*PATTERN).agg(*named(lead="sum(benign - attacks)"))
+    best = leads.orderBy("lead", *PATTERN, ascending=False).first()
+    return {name: best[name] if best else 0 for name in PATTERN}
 
 
 def explain_detections(
-    flows: DataFrame,
-    detector: AttackDetector,
-    typical: Mapping[str, float | None],
-    reasons: int = 3,
-    threshold: float = 0.5,
+    flows: DataFrame, detector: AttackDetector, typical: Pattern, reasons: int = 3, threshold: float = 0.5
 ) -> DataFrame:
-    """For every flagged flow, the ``reasons`` inputs with the greatest ``contribution`` to its ``attack_score``.
+    """For every flagged flow, the ``reasons`` measures with the greatest ``contribution`` to its ``attack_score``.
 
-    Each comes with its ``reason_rank``, the ``flow_value`` (null for a gap) and the ``typical_value``.
+    Each ``measure`` comes with its ``reason_rank`` and the ``flow_value``, which is null for a gap.
     """
-    width = len(DETECTOR_INPUTS)
-    inputs = use_all_cores(flows.selectExpr("row_idx", *(f"double({name}) AS {name}" for name in DETECTOR_INPUTS)))
-    flagged = detector.score(inputs).where(f"attack_score >= {threshold}d").drop("attack_score")
+    values = ", ".join(finite(f"double({feature.value})") for feature in FEATURES.values())
+    binned = detector.with_pattern(flows).selectExpr("row_idx", *PATTERN, f"array({values}) AS flow_values")
+    flagged = detector.score_patterns(binned.select(*PATTERN).distinct()).where(f"attack_score >= {threshold}d")
+    strongest = f"slice(sort_array(credits, false), 1, {reasons}) AS reasons"
+    credited = _credit_measures(flagged.select(*PATTERN), detector, typical)
+    explained = write_scratch_table(credited.selectExpr(*PATTERN, "attack_score", strongest), "explanations")
+    return (
+        lookup_join(binned, explained, list(PATTERN), explained.count() * _BYTES_PER_EXPLANATION)
+        .selectExpr("row_idx", "attack_score", "flow_values", "posexplode(reasons) AS (place, reason)")
+        .selectExpr(
+            "row_idx",
+            "attack_score",
+            "place + 1 AS reason_rank",
+            f"{column_name('reason.measure_no', list(FEATURES))} AS measure",
+            "flow_values[reason.measure_no] AS flow_value",
+            "reason.contribution",
+        )
+    )
+
 
-    # Blends 0 to width take on the flow's values one by one; blends width to 2 * width give them up in the same order.
+def _credit_measures(patterns: DataFrame, detector: AttackDetector, typical: Pattern) -> DataFrame:
+    """Add to distinct patterns their ``attack_score`` and ``credits``, one per measure."""
+    width = len(PATTERN)
+    # Blends 0 to width take on the pattern's bins one by one; blends width to 2 * width give them up in that order.
     blended = (
-        f"if(blend > {number} AND blend <= {width + number}, {name}, {double_literal(typical[name])}) AS {name}"
-        for number, name in enumerate(DETECTOR_INPUTS)
+        f"if(blend > {number} AND blend <= {width + number}, own.{name}, {typical[name]}) AS {name}"
+        for number, name in enumerate(PATTERN)
     )
-    blends = flagged.selectExpr("*", f"explode(sequence(0, {2 * width})) AS blend").selectExpr("row_idx", "blend", *blended)
+    steps = patterns.selectExpr("struct(*) AS own", f"explode(sequence(0, {2 * width})) AS blend")
     scores = {f"score_{blend}": f"max(if(blend = {blend}, attack_score, NULL))" for blend in range(2 * width + 1)}
-    own_values = {name: f"max(if(blend = {width}, {finite(name)}, NULL))" for name in DETECTOR_INPUTS}
-    walks = detector.score(blends).groupBy("row_idx").agg(*named(**scores, **own_values))
+    walks = detector.score_patterns(steps.selectExpr("*", *blended)).groupBy("own").agg(*named(**scores))
 
-    credits = ", ".join(
-        f"""struct((score_{number + 1} - score_{number} + score_{width + number} - score_{width + number + 1}) / 2
-                       AS contribution,
-                   {text_literal(name)} AS column_name, {name} AS flow_value,
-                   {double_literal(typical[name])} AS typical_value)"""
-        for number, name in enumerate(DETECTOR_INPUTS)
-    )
-    strongest = f"posexplode(slice(sort_array(array({credits}), false), 1, {reasons})) AS (place, reason)"
-    return walks.selectExpr("row_idx", f"score_{width} AS attack_score", strongest).selectExpr(
-        "row_idx",
-        "attack_score",
-        "place + 1 AS reason_rank",
-        "reason.column_name",
-        "reason.flow_value",
-        "reason.typical_value",
-        "reason.contribution",
-    )
+    def credit(number: int) -> str:
+        gained = f"score_{number + 1} - score_{number}"
+        lost = f"score_{width + number} - score_{width + number + 1}"
+        return f"struct(({gained} + {lost}) / 2 AS contribution, {number} AS measure_no)"
+
+    credits = ", ".join(map(credit, range(width)))
+    return walks.selectExpr("own.*", f"score_{width} AS attack_score", f"array({credits}) AS credits")

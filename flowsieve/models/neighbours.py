@@ -7,14 +7,15 @@ Every answer is therefore within 1.25 times the true least distance plus 0.05, t
 """
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from flowsieve.functions.columns import named
 from flowsieve.functions.flows import IS_LABELLED, SIZE_MEASURES, log_size
 from flowsieve.functions.numbers import squared_distance
-from flowsieve.operators.skew import salted_join
-from flowsieve.sources.scratch import new_folder
+from flowsieve.operators.skew import lookup_join, salted_join
+from flowsieve.sources.scratch import LoopTable, write_scratch_table
 
 RELATIVE_SLACK = 1.25
 ABSOLUTE_SLACK = 0.05
@@ -26,25 +27,31 @@ _DELEGATE = [f"y{axis}" for axis in range(len(SIZE_MEASURES))]
 _FINEST_SIDE = 0.999 * ABSOLUTE_SLACK / math.sqrt(len(SIZE_MEASURES))
 _AXIS_BITS = 11
 _LEVELS = (8, 6, 4, 2, 0)
+_BYTES_PER_CELL = 128
 
 
 def nearest_labelled_flow(flows: DataFrame) -> DataFrame:
     """Per flow without a valid label: ``neighbour_row_idx``, its ``suggested_label`` and the true ``distance``."""
     coordinates = [f"{log_size(measure)} AS {axis}" for measure, axis in zip(SIZE_MEASURES, _POINT)]
     unlabelled = flows.where(f"NOT {IS_LABELLED} <=> true").selectExpr("row_idx", *coordinates)
-    index_path = _write_index(flows.where(IS_LABELLED))
+    index = write_scratch_table(_grid_index(flows.where(IS_LABELLED)), "grid")
+    cell_counts = dict(index.groupBy("level").count().collect())
 
+    saved = LoopTable(flows.sparkSession, "frontier")
     frontier = unlabelled.select(*_POINT).distinct().selectExpr("*", "0L AS parent", "double('Infinity') AS best")
     for level in _LEVELS:
-        frontier = _descend(frontier, flows.sparkSession.read.parquet(index_path).where(f"level = {level}"), level)
-    nearest = frontier.groupBy(*_POINT).agg(*named(nearest="min(struct(distance, neighbour_row_idx, suggested_label))"))
+        searches, cells = frontier.select(*_POINT, "parent", "best"), index.where(f"level = {level}")
+        children = lookup_join(searches, cells, ["parent"], cell_counts.get(level, 0) * _BYTES_PER_CELL)
+        frontier = saved.store(_promising(children, level))
+    closest = "min(struct(distance, neighbour_row_idx, suggested_label))"
+    nearest = frontier.groupBy(*_POINT).agg(*named(nearest=closest))
     return salted_join(unlabelled, nearest, _POINT).select(
         "row_idx", "nearest.neighbour_row_idx", "nearest.suggested_label", "nearest.distance"
     )
 
 
-def _write_index(labelled: DataFrame) -> str:
-    """Store per ``level`` and ``cell`` the ``parent`` cell and the delegate: its flow with the lowest row number."""
+def _grid_index(labelled: DataFrame) -> DataFrame:
+    """Per ``level`` and ``cell``, the ``parent`` cell and the delegate: its flow with the lowest row number."""
     points = labelled.selectExpr(
         "row_idx AS neighbour_row_idx",
         "label AS suggested_label",
@@ -53,42 +60,37 @@ def _write_index(labelled: DataFrame) -> str:
     finest_cell = " | ".join(
         f"shiftleft(floor({axis} / {_FINEST_SIDE}d), {number * _AXIS_BITS})" for number, axis in enumerate(_DELEGATE)
     )
-    finest = points.groupBy(*named(finest=finest_cell)).agg(*named(delegate=f"min(struct({', '.join(points.columns)}))"))
+    delegate = f"min(struct({', '.join(points.columns)}))"
+    finest = points.groupBy(*named(finest=finest_cell)).agg(*named(delegate=delegate))
     ancestors = ", ".join(
-        f"{level}, finest & {_mask(level)}L, finest & {_mask(above)}L" for above, level in zip((_AXIS_BITS, *_LEVELS), _LEVELS)
+        f"{level}, finest & {_mask(level)}L, finest & {_mask(above)}L"
+        for above, level in pairwise((_AXIS_BITS, *_LEVELS))
     )
     cells = (
         finest.selectExpr("delegate", f"stack({len(_LEVELS)}, {ancestors}) AS (level, cell, parent)")
         .groupBy("level", "cell", "parent")
         .agg(*named(delegate="min(delegate)"))
     )
-    path = f"{new_folder(labelled.sparkSession, 'grid')}/cells"
-    cells.select("level", "cell", "parent", "delegate.*").write.parquet(path)
-    return path
+    return cells.select("level", "cell", "parent", "delegate.*")
 
 
-def _descend(frontier: DataFrame, cells: DataFrame, level: int) -> DataFrame:
-    """Replace each point's cells by those of their children that hold the best delegate or could beat it."""
+def _promising(children: DataFrame, level: int) -> DataFrame:
+    """Of each point's cells at this level, those that hold its best delegate or could hold a clearly better one."""
     side = f"{_FINEST_SIDE * 2**level}d"
     corners = [f"floor({axis} / {side}) * {side}" for axis in _DELEGATE]
-    closest_in_cell = [f"least(greatest({axis}, {corner}), {corner} + {side})" for axis, corner in zip(_POINT, corners)]
+    edge = [f"least(greatest({axis}, {corner}), {corner} + {side})" for axis, corner in zip(_POINT, corners)]
     promising = f"distance <= best OR {RELATIVE_SLACK}d * cell_distance + {ABSOLUTE_SLACK}d < best"
-    children = (
-        frontier.select(*_POINT, "parent", "best")
-        .join(cells, "parent")
-        .selectExpr(
-            *_POINT,
-            "cell AS parent",
-            "neighbour_row_idx",
-            "suggested_label",
-            "best",
-            f"sqrt({squared_distance(_POINT, _DELEGATE)}) AS distance",
-            f"sqrt({squared_distance(_POINT, closest_in_cell)}) AS cell_distance",
-        )
-        .where(promising)
+    measured = children.selectExpr(
+        *_POINT,
+        "cell AS parent",
+        "neighbour_row_idx",
+        "suggested_label",
+        "best",
+        f"sqrt({squared_distance(_POINT, _DELEGATE)}) AS distance",
+        f"sqrt({squared_distance(_POINT, edge)}) AS cell_distance",
     )
     improved = f"min(distance) OVER (PARTITION BY {', '.join(_POINT)}) AS best"
-    return children.selectExpr("* EXCEPT (best)", improved).where(promising)
+    return measured.where(promising).selectExpr("* EXCEPT (best)", improved).where(promising)
 
 
 def _mask(level: int) -> int:

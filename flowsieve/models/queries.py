@@ -13,11 +13,11 @@ from flowsieve.functions.times import midnight
 from flowsieve.models import forecast, neighbours
 from flowsieve.models.anomalies import BenignProfile
 from flowsieve.models.clusters import FlowClusters
-from flowsieve.models.detector import AttackDetector, backtest, classify
-from flowsieve.models.explanations import explain_detections, typical_benign_flow
+from flowsieve.models.detector import AttackDetector, backtest, classify, count_patterns
+from flowsieve.models.explanations import explain_detections, typical_benign_pattern
 from flowsieve.models.principal_components import PrincipalComponents
 from flowsieve.sources.layers import read_layer, write_layer
-from flowsieve.sources.scratch import new_folder
+from flowsieve.sources.scratch import checkpoint, new_folder
 from flowsieve.sources.tables import read_flows, read_table
 
 EXPORT_START = date(2025, 3, 3)
@@ -43,7 +43,8 @@ def detector_backtest(spark: SparkSession, data_dir: str, dates: Sequence[date]
 def detection_explanations(spark: SparkSession, data_dir: str, score_from: date = SCORING_START) -> DataFrame:
     """The three measures that did most to get each later flow flagged by a detector trained on the earlier ones."""
     earlier, later = _split(read_flows(spark, data_dir), score_from)
-    return explain_detections(later, AttackDetector.train(earlier), typical_benign_flow(earlier))
+    counts = checkpoint(count_patterns(earlier))
+    return explain_detections(later, AttackDetector.from_counts(counts), typical_benign_pattern(counts))
 
 
 def benign_anomaly_scores(spark: SparkSession, data_dir: str, score_from: date = SCORING_START) -> DataFrame:

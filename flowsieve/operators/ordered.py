@@ -23,7 +23,11 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class Windowed:
-    """A window function that can be applied to the rows of a slice and, again, to the summaries of the slices."""
+    """A window ``function`` that can be applied to the rows of a slice and, again, to the summaries of the slices.
+
+    ``summary`` reduces a slice to one value. ``combined`` gives the result for the whole group from the function's
+    result ``inside`` a slice, the slice's ``own`` summary, and the function's result ``across`` the summaries.
+    """
 
     value: str
     function: str
@@ -31,6 +35,9 @@ class Windowed:
     summary: str
     combined: str
 
+    def over(self, value: str, window: str) -> str:
+        return f"{self.function}({value}) OVER ({window} {self.frame})"
+
 
 def running_sum(value: str) -> Windowed:
     """Sum of a non-null value over the group's rows up to and including the current one."""
@@ -67,6 +74,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: list[str]
     order: list[str]
+    slices: int
     cut_groups: list[int]
 
     @classmethod
@@ -77,7 +85,8 @@ class OrderedGroups:
         sliced = checkpoint(ranged.selectExpr("*", f"spark_partition_id() AS {_SLICE}"))
         ends = sliced.groupBy(_SLICE).agg(*named(first=f"min({_GROUP})", last=f"max({_GROUP})")).collect()
         slices_ended = Counter(group for end in ends for group in {end.first, end.last})
-        return cls(sliced, keys, order, sorted(group for group, slices in slices_ended.items() if slices > 1))
+        cut_groups = sorted(group for group, slices in slices_ended.items() if slices > 1)
+        return cls(sliced, keys, order, 1 + max((end[_SLICE] for end in ends), default=0), cut_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -90,30 +99,31 @@ class OrderedGroups:
         """Add one column per keyword."""
         piece = [_GROUP, _SLICE, *self.keys]
         within = f"PARTITION BY {quote_all(piece)} ORDER BY {quote_all(self.order)}"
-        inside = self.sliced.selectExpr(
-            "*", *(f"{w.function}({w.value}) OVER ({within} {w.frame}) AS {name}" for name, w in windows.items())
+        inside = self.sliced.repartitionById(self.slices, _SLICE).selectExpr(
+            "*", *(f"{window.over(window.value, within)} AS {name}" for name, window in windows.items())
         )
         if not self.cut_groups:
             return replace(self, sliced=inside)
         corrections = F.broadcast(self._corrections(windows).alias("cut"))
-        corrected = (
-            w.combined.format(inside=f"piece.{name}", own=f"cut.own_{name}", across=f"cut.across_{name}")
-            + f" AS {name}"
-            for name, w in windows.items()
-        )
+        corrected = {
+            name: window.combined.format(inside=f"piece.{name}", own=f"cut.own_{name}", across=f"cut.across_{name}")
+            for name, window in windows.items()
+        }
         joined = inside.alias("piece").join(corrections, same_keys("piece", "cut", piece), "left")
         unchanged = (f"piece.{quote(name)}" for name in self.sliced.columns)
-        return replace(self, sliced=joined.selectExpr(*unchanged, *corrected))
+        return replace(self, sliced=joined.select(*unchanged, *named(**corrected)))
 
     def _corrections(self, windows: dict[str, Windowed]) -> DataFrame:
+        """Per slice of a cut group and window: the slice's ``own_`` summary, and the window ``across_`` those."""
         position = quote(self.order[0]) if len(self.order) == 1 else f"struct({quote_all(self.order)})"
-        own = {f"own_{name}": w.summary.format(value=w.value, position=position) for name, w in windows.items()}
+        by_slice = f"PARTITION BY {quote_all([_GROUP, *self.keys])} ORDER BY {_SLICE}"
+        own, across = {}, {}
+        for name, window in windows.items():
+            own[f"own_{name}"] = window.summary.format(value=window.value, position=position)
+            across[f"across_{name}"] = window.over(f"own_{name}", by_slice)
         cut = self.sliced.where(f"{_GROUP} IN ({', '.join(f'{group}L' for group in self.cut_groups)})")
         summaries = cut.groupBy(_GROUP, _SLICE, *map(quote, self.keys)).agg(*named(**own))
-        across = f"PARTITION BY {quote_all([_GROUP, *self.keys])} ORDER BY {_SLICE}"
-        return summaries.selectExpr(
-            "*", *(f"{w.function}(own_{name}) OVER ({across} {w.frame}) AS across_{name}" for name, w in windows.items())
-        )
+        return summaries.select("*", *named(**across))
 
 
 def ranked(rows: DataFrame, keys: list[str], score: str, tie_break: str, name: str) -> DataFrame:

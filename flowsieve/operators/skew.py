@@ -8,32 +8,38 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import named, quote_all
 
 ROWS_PER_SALT_SETTING = "spark.flowsieve.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 25_000
 
+MAX_BROADCAST_SETTING = "spark.flowsieve.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
+
 # Any key beyond the heaviest thousand holds less than 0.1% of the rows and joins in the ordinary way.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 16_384
 
 SALT = "_salt"
 
+_PROBES_PER_SALT = 100
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The heaviest keys of a table, as a map from key hash to number of salts.
 
-    It only decides where rows meet, so a stale or colliding entry can cost time but never changes a result.
+    It only decides where rows meet, so a stale, missed or colliding entry can cost time but never changes a result.
     """
 
     salts: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: list[str], weight: str = "1") -> "HotKeys":
-        """Count rows per key. ``weight`` says how many rows each one stands for, if they are already counted."""
-        rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    def from_weights(cls, rows: DataFrame, keys: list[str], weight: str) -> "HotKeys":
+        """From rows that are already counted: ``weight`` says how many rows each one stands for."""
+        rows_per_salt = _rows_per_salt(rows)
         sizes = rows.groupBy(*named(key_hash=_key_hash(keys))).agg(*named(size=f"sum({weight})"))
         heaviest = sizes.where(f"size > {rows_per_salt}").orderBy("size", ascending=False).limit(MAX_HOT_KEYS)
         return cls(
@@ -43,6 +49,12 @@ class HotKeys:
             }
         )
 
+    @classmethod
+    def find(cls, rows: DataFrame, keys: list[str]) -> "HotKeys":
+        """Estimate the rows per key from a thin sample, which is enough to see a hot one and shuffles very little."""
+        fraction = min(1.0, _PROBES_PER_SALT / _rows_per_salt(rows))
+        return cls.from_weights(rows.sample(fraction=fraction, seed=0), keys, f"{1 / fraction}d")
+
     def scatter(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Give each row a salt. It is a hash of the row, so a task that is run again makes the same choice."""
         if not self.salts:
@@ -82,5 +94,16 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: list[str], how: str
     return HotKeys.find(rows, keys).join(rows, partners, keys, how)
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], table_bytes: int, how: str = "inner") -> DataFrame:
+    """Join with a table of measured size, which is broadcast if it is small enough and else joined with salts."""
+    if table_bytes <= int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))):
+        return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
+
+def _rows_per_salt(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+
+
 def _key_hash(keys: list[str]) -> str:
     return f"xxhash64({quote_all(keys)})"

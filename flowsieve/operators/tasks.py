@@ -27,12 +27,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster before costly work on it. A large one is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time. All have ended before the first failure is raised."""
     with ThreadPoolExecutor() as pool:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from flowsieve.functions.columns import named, quote, quote_all
+from flowsieve.functions.columns import named, quote, quote_all, same_keys
 from flowsieve.functions.flows import IS_ATTACK, IS_BENIGN, IS_LABELLED
 from flowsieve.functions.numbers import double_literal, finite, without_overflow
 from flowsieve.operators.cleaning import columns_of_type, fill_gaps, fit_means
 from flowsieve.operators.measures import name_columns, stack_values
 from flowsieve.operators.skew import HotKeys
 from flowsieve.schema import ID_COLUMNS
+from flowsieve.sources.scratch import checkpoint, write_scratch_table
 
 
 def silver_lineage(flows: DataFrame) -> DataFrame:
@@ -18,20 +19,24 @@ def silver_lineage(flows: DataFrame) -> DataFrame:
     that only the filling of gaps made equal to the group's first.
     """
     means = fit_means(flows)
+    content = _content_columns(flows)
     raw = {f"_raw_{number}": quote(column) for number, column in enumerate(means)}
-    content = quote_all(_content_columns(flows))
-    rows = fill_gaps(flows.select("*", *named(**raw)), means).selectExpr(
-        *ID_COLUMNS, *raw, f"xxhash64({content}) AS fingerprint", f"struct({content}) AS record"
+    rows = fill_gaps(flows.select("*", *named(**raw)), means).selectExpr("*", f"xxhash64({quote_all(content)}) AS _hash")
+
+    # Most rows are unique, which their hashes alone prove. Only the others are compared column by column.
+    shared_hashes = write_scratch_table(rows.groupBy("_hash").count().where("count > 1"), "shared-hashes")
+    repeated = HotKeys.from_weights(shared_hashes, ["_hash"], "count")
+    suspects = checkpoint(repeated.join(rows, shared_hashes.select("_hash"), ["_hash"], "left_semi"))
+
+    first_values = {name: f"min_by({name}, row_idx)" for name in raw}
+    groups = suspects.groupBy("_hash", *map(quote, content)).agg(
+        *named(first_row_idx="min(row_idx)", group_size="count(*)", **first_values)
     )
-    first_values = {f"_first{name}": f"min_by({name}, row_idx)" for name in raw}
-    groups = (
-        rows.groupBy("fingerprint", "record")
-        .agg(*named(first_row_idx="min(row_idx)", group_size="count(*)", **first_values))
-        .where("group_size > 1")
+    members = repeated.scatter(suspects, ["_hash"]).alias("member")
+    firsts = repeated.replicate(groups.where("group_size > 1"), ["_hash"]).alias("first")
+    return members.join(firsts, same_keys("member", "first", repeated.salted(["_hash"]) + content)).select(
+        *ID_COLUMNS, "first_row_idx", "group_size", same_keys("member", "first", raw).alias("same_before_cleaning")
     )
-    members = HotKeys.find(rows, ["fingerprint", "record"]).join(rows, groups, ["fingerprint", "record"])
-    same = " AND ".join(f"{name} <=> _first{name}" for name in raw) or "true"
-    return members.selectExpr(*ID_COLUMNS, "first_row_idx", "group_size", f"{same} AS same_before_cleaning")
 
 
 def layer_reconciliation(flows: DataFrame) -> DataFrame:

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import quote, text_literal
 from flowsieve.functions.parsing import parse_as
-from flowsieve.operators.cleaning import drop_columns
-from flowsieve.schema import EXPORT_LAYOUT, EXPORT_SCHEMA, ID_HEADERS
-from flowsieve.sources.csv_files import PLAIN_CSV, is_header, text_schema, typed_fields
-from flowsieve.sources.layers import write_layer
-from flowsieve.sources.storage import require_apart
+from flowsieve.schema import BRONZE_FILE_SCHEMA, EXPORT_LAYOUT, EXPORT_SCHEMA, FLOW_SCHEMA
+from flowsieve.sources.csv_files import PLAIN_CSV, is_header, text_schema
+from flowsieve.sources.layers import split_into_layers
 
 _LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
+_FINDINGS = ("field_count", "reason", "bad_column")
 
 _WITHOUT_QUOTED_TEXT = """regexp_replace(line_text, '(^|,)"(?:[^"]++|"")*+', '$1')"""
 _BARE_LINE = f"""if(contains(line_text, '"'), {_WITHOUT_QUOTED_TEXT}, line_text)"""
@@ -19,36 +18,41 @@ _FIELD_COUNT = f"octet_length({_BARE_LINE}) - octet_length(replace({_BARE_LINE},
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Each line that is neither blank nor a header, with its text fields, ``field_count``, ``reason``, ``bad_column``.
+    """Each line that is neither blank nor a header, with its typed values under their file headers and the findings.
 
-    ``reason`` is null for a good line, else ``too_few_fields``, ``too_many_fields`` or ``bad_value``.
-    For a bad value, ``bad_column`` is the table name of the first column that cannot be read.
+    ``reason`` is null for a good line, else ``too_few_fields`` or ``too_many_fields`` by its ``field_count``, or
+    ``bad_value``. For a bad value, ``bad_column`` is the table name of the first column that cannot be read.
     """
-    headers = EXPORT_SCHEMA.names
-    fields = F.from_csv("line_text", text_schema(headers).toDDL(), PLAIN_CSV.reader_options)
+    fields = F.from_csv("line_text", text_schema(FLOW_SCHEMA.names).toDDL(), PLAIN_CSV.reader_options)
     # Behind a generator, a line is split once; as a struct it would be split again for every field a filter tests.
     split = lines.where(r"line_text RLIKE r'[^\x00- ]'").select(*_LINE_COLUMNS, F.inline(F.array(fields)))
+    # Table names and file headers differ only in case here and there, so the text fields get a prefix.
+    texts = split.withColumnsRenamed({name: f"text_{name}" for name in FLOW_SCHEMA.names})
+    values = (
+        f"{parse_as(f'text_{name}', kind.simpleString())} AS {quote(header)}" for name, header, kind in EXPORT_LAYOUT
+    )
     unreadable = " ".join(
-        f"WHEN {quote(header)} IS NOT NULL AND {parse_as(quote(header), kind.simpleString())} IS NULL"
-        f" THEN {text_literal(name)}"
-        for name, header, kind in EXPORT_LAYOUT
+        f"WHEN text_{name} IS NOT NULL AND {quote(header)} IS NULL THEN {text_literal(name)}"
+        for name, header, _ in EXPORT_LAYOUT
     )
-    reason = f"""CASE WHEN field_count < {len(headers)} THEN 'too_few_fields'
-                      WHEN field_count > {len(headers)} THEN 'too_many_fields'
+    width = len(EXPORT_LAYOUT)
+    reason = f"""CASE WHEN field_count < {width} THEN 'too_few_fields'
+                      WHEN field_count > {width} THEN 'too_many_fields'
                       WHEN bad_column IS NOT NULL THEN 'bad_value' END"""
     return (
-        split.where(f"NOT {is_header(quote(headers[0]), headers[0])}")
-        .selectExpr("*", f"{_FIELD_COUNT} AS field_count")
-        .selectExpr("*", f"if(field_count = {len(headers)}, CASE {unreadable} END, NULL) AS bad_column")
+        texts.where(f"NOT {is_header('text_row_idx', EXPORT_SCHEMA.names[0])}")
+        .selectExpr("*", *values, f"{_FIELD_COUNT} AS field_count")
+        .selectExpr("*", f"if(field_count = {width}, CASE {unreadable} END, NULL) AS bad_column")
         .selectExpr("*", f"{reason} AS reason")
+        .select(*_LINE_COLUMNS, *_FINDINGS, *map(quote, EXPORT_SCHEMA.names))
     )
 
 
-def ingest_strictly(lines: DataFrame, bronze_path: str, quarantine_path: str, file_format: str = "json") -> None:
-    """Replace bronze by the good lines as typed rows, and the quarantine by the others with text and reason."""
-    require_apart(lines.sparkSession, bronze_path, quarantine_path)
-    checked = check_lines(lines)
-    good = checked.where("reason IS NULL").selectExpr(*typed_fields(EXPORT_SCHEMA))
-    bad = checked.where("reason IS NOT NULL").select(*_LINE_COLUMNS, "field_count", "reason", "bad_column")
-    write_layer(drop_columns(good, ID_HEADERS), bronze_path, file_format)
-    write_layer(bad, quarantine_path, file_format)
+def ingest_strictly(lines: DataFrame, root: str, file_format: str = "json") -> dict[str, str]:
+    """Replace ``root`` with two layers, and return their paths.
+
+    ``bronze`` has the good lines as typed rows, and ``quarantine`` the others with their text and the findings.
+    """
+    sorted_out = check_lines(lines).selectExpr("*", "if(reason IS NULL, 'bronze', 'quarantine') AS layer")
+    columns = {"bronze": BRONZE_FILE_SCHEMA.names, "quarantine": [*_LINE_COLUMNS, *_FINDINGS]}
+    return split_into_layers(sorted_out, root, columns, file_format)

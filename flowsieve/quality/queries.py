@@ -13,16 +13,14 @@ from flowsieve.sources.tables import read_feed, read_flows, read_table
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the archived CSV lines strictly, and list those that were set aside and why."""
-    root = new_folder(spark, "strict-ingest")
-    ingest_strictly(read_table(spark, data_dir, "csv_lines"), f"{root}/bronze", f"{root}/quarantine")
-    return read_layer(spark, f"{root}/quarantine").drop("line_text")
+    paths = ingest_strictly(read_table(spark, data_dir, "csv_lines"), new_folder(spark, "strict-ingest"))
+    return read_layer(spark, paths["quarantine"]).drop("line_text")
 
 
 def flow_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the flows into a valid and a quarantine table, and list each rule that a flow breaks."""
-    root = new_folder(spark, "validation")
-    split_valid_flows(read_flows(spark, data_dir), f"{root}/valid", f"{root}/quarantine")
-    return violations(read_layer(spark, f"{root}/quarantine"))
+    paths = split_valid_flows(read_flows(spark, data_dir), new_folder(spark, "validation"))
+    return violations(read_layer(spark, paths["quarantine"]))
 
 
 def silver_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

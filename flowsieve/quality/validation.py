@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from flowsieve.functions.columns import named, quote, text_literal
 from flowsieve.schema import TABLE_ROLES, ColumnRoles
-from flowsieve.sources.layers import write_layer
+from flowsieve.sources.layers import split_into_layers
 from flowsieve.sources.scratch import write_scratch_table
-from flowsieve.sources.storage import require_apart
 
 
 def row_rules(roles: ColumnRoles = TABLE_ROLES) -> dict[str, str]:
@@ -27,20 +26,20 @@ def with_broken_rules(flows: DataFrame, roles: ColumnRoles = TABLE_ROLES) -> Dat
     # Both joins are on the unique row number, so a flow ID that is repeated without end makes no hot key.
     first_rows = flows.groupBy("flow_id").agg(*named(row_idx="min(row_idx)"))
     repeats = write_scratch_table(flows.select("row_idx").join(first_rows, "row_idx", "left_anti"), "repeats")
-    rules = row_rules(roles) | {"repeated_flow_id": "_is_repeat"}
-    broken = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in rules.items())
     marked = flows.join(repeats.selectExpr("row_idx", "true AS _is_repeat"), "row_idx", "left")
-    return marked.selectExpr(*map(quote, flows.columns), f"array_compact(array({broken})) AS broken_rules")
+    rules = row_rules(roles) | {"repeated_flow_id": "_is_repeat"}
+    broken = ", ".join(f"if({condition}, array('{name}'), array())" for name, condition in rules.items())
+    return marked.selectExpr(*map(quote, flows.columns), f"concat({broken}) AS broken_rules")
+
 
+def split_valid_flows(flows: DataFrame, root: str, roles: ColumnRoles = TABLE_ROLES) -> dict[str, str]:
+    """Replace ``root`` with two Parquet tables, and return their paths.
 
-def split_valid_flows(
-    flows: DataFrame, valid_path: str, quarantine_path: str, roles: ColumnRoles = TABLE_ROLES
-) -> None:
-    """Replace two Parquet tables: the rows that break no rule, and each other row once with its ``broken_rules``."""
-    require_apart(flows.sparkSession, valid_path, quarantine_path)
+    ``valid`` has the rows that break no rule, and ``quarantine`` each other row once with its ``broken_rules``.
+    """
     checked = with_broken_rules(flows, roles)
-    write_layer(checked.where("size(broken_rules) = 0").drop("broken_rules"), valid_path, "parquet")
-    write_layer(checked.where("size(broken_rules) > 0"), quarantine_path, "parquet")
+    sorted_out = checked.selectExpr("*", "if(size(broken_rules) = 0, 'valid', 'quarantine') AS layer")
+    return split_into_layers(sorted_out, root, {"valid": flows.columns, "quarantine": checked.columns}, "parquet")
 
 
 def violations(checked: DataFrame) -> DataFrame:

@@ -28,26 +28,23 @@ def infer_key_types(spark: SparkSession, path: str) -> DataFrame:
     The type is ``bigint`` for whole numbers, ``double`` for any numbers and the three quoted non-finite
     spellings, and ``string`` for everything else.
     """
-    # A variant knows whether a value was quoted but forgets the fraction of 1.0; its text knows the reverse.
     members = _object_lines(spark, path).selectExpr(
-        "from_json(value, 'MAP<STRING, STRING>') AS texts", "from_json(value, 'MAP<STRING, VARIANT>') AS variants"
+        "explode(from_json(value, 'MAP<STRING, VARIANT>')) AS (column_name, member)"
     )
-    values = members.selectExpr(
-        "inline(arrays_zip(map_keys(texts), map_values(texts), map_values(variants))) AS (column_name, text, variant)"
-    ).where("text IS NOT NULL")
-    classified = values.selectExpr(
-        "column_name",
-        f"text IN {_NON_FINITE} AS is_non_finite",
-        f"{parse_as('text', 'bigint')} IS NOT NULL AS is_whole",
-        "coalesce(left(schema_of_variant(variant), 6) IN ('BIGINT', 'DOUBLE', 'DECIMA'), false) AS is_number",
+    is_non_finite = f"kind = 'STRING' AND string(member) IN {_NON_FINITE}"
+    kinds = (
+        members.where("member IS NOT NULL AND NOT is_variant_null(member)")
+        .selectExpr("*", "schema_of_variant(member) AS kind")
+        .groupBy("column_name", "kind", *named(is_non_finite=is_non_finite))
+        .agg(*named(members="count(*)"))
     )
-    return classified.groupBy("column_name").agg(
+    return kinds.groupBy("column_name").agg(
         *named(
-            data_type="""CASE WHEN every(is_number AND is_whole) THEN 'bigint'
-                              WHEN every(is_number OR is_non_finite) THEN 'double'
+            data_type="""CASE WHEN every(kind = 'BIGINT') THEN 'bigint'
+                              WHEN every(kind RLIKE '^(BIGINT|DECIMAL|DOUBLE)' OR is_non_finite) THEN 'double'
                               ELSE 'string' END""",
-            value_count="count(*)",
-            non_finite_count="count_if(is_non_finite)",
+            value_count="sum(members)",
+            non_finite_count="sum(if(is_non_finite, members, 0))",
         )
     )
 

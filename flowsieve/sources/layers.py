@@ -5,11 +5,13 @@ all-null columns. Each layer therefore carries its format and schema in a small
 """
 
 import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from flowsieve.functions.columns import quote, text_literal
 from flowsieve.sources import storage
 from flowsieve.sources.json_files import infer_json_schema, read_json
 
@@ -31,6 +33,27 @@ def write_layer(rows: DataFrame, path: str, file_format: str = "json") -> None:
     _describe(rows, path, file_format)
 
 
+def split_into_layers(
+    rows: DataFrame, root: str, columns: Mapping[str, Sequence[str]], file_format: str = "json"
+) -> dict[str, str]:
+    """Replace the folder at ``root`` with several layers in a single pass, and return their paths by name.
+
+    Each row goes to the layer that its column ``layer`` names, with the ``columns`` of that layer.
+    """
+
+    def where_wanted(column: str) -> str:
+        layers = ", ".join(text_literal(name) for name in columns if column in columns[name])
+        return f"if(layer IN ({layers}), {quote(column)}, NULL) AS {quote(column)}"
+
+    stored = dict.fromkeys(column for wanted in columns.values() for column in wanted)
+    writer = rows.selectExpr("layer", *map(where_wanted, stored)).write.option("partitionOverwriteMode", "static")
+    writer.save(root, file_format, "overwrite", partitionBy="layer", **FORMAT_OPTIONS[file_format])
+    paths = {name: f"{root}/layer={name}" for name in columns}
+    for name, path in paths.items():
+        _describe(rows.selectExpr(*map(quote, columns[name])), path, file_format)
+    return paths
+
+
 def append_to_layer(stream: DataFrame, path: str, file_format: str = "json") -> DataStreamWriter:
     """A writer that appends a stream to a layer. Spark's file sink makes each batch visible exactly once."""
     if not is_described(stream.sparkSession, path):

@@ -1,7 +1,9 @@
 """Flood alerts: a target suddenly gets many messages, whatever their labels, and was not alerted on just before."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -9,7 +11,9 @@ from pyspark.sql.types import StructType
 from flowsieve.functions.columns import named
 from flowsieve.functions.times import SECOND, floor_to, from_micros, micros
 from flowsieve.operators.skew import salted_join
+from flowsieve.operators.versions import distinct_messages
 from flowsieve.sources.dated_table import Change, DatedTable
+from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.storage import require_apart
 
 _SCHEMA = "dst_ip STRING, alert_at TIMESTAMP_NTZ, recent_messages BIGINT, recent_sources BIGINT, alert_date DATE"
@@ -23,12 +27,19 @@ class FloodRule:
     window_seconds: int = 300
     quiet_seconds: int = 1800
 
+    def __post_init__(self) -> None:
+        if min(self.min_messages, self.window_seconds, self.quiet_seconds) < 1:
+            raise ValueError("all parts of a flood rule must be positive")
+
+
+DEFAULT_RULE = FloodRule()
+
 
 def alerts_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, StructType.fromDDL(_SCHEMA), "alert_date")
 
 
-def alerts_stream(feed: DataFrame, log_path: str, table_path: str, rule: FloodRule = FloodRule()) -> DataStreamWriter:
+def alerts_stream(feed: DataFrame, log_path: str, table_path: str, rule: FloodRule = DEFAULT_RULE) -> DataStreamWriter:
     """Append alerts as the feed advances in ``sent_at``.
 
     Messages are logged by date, and each batch is judged together with the last minutes before its first message.
@@ -49,47 +60,72 @@ def alerts_stream(feed: DataFrame, log_path: str, table_path: str, rule: FloodRu
         horizon = f"{since - rule.window_seconds * SECOND}L"
         log = spark.read.schema(arrived.schema).parquet(log_path)
         recent = log.where(f"sent_date >= date({from_micros(horizon)}) AND moment > {horizon}")
-        recent = recent.select("message_id", "dst_ip", "src_ip", "moment").distinct()
         alerts_table(spark, table_path).apply(batch, lambda stored: _alerts_since(since, recent, stored, rule))
 
     return messages.writeStream.foreachBatch(judge)
 
 
-def _alerts_since(since: int, messages: DataFrame, stored: DataFrame, rule: FloodRule) -> Change:
-    window, quiet = rule.window_seconds * SECOND, rule.quiet_seconds * SECOND
+def _alerts_since(since: int, deliveries: DataFrame, stored: DataFrame, rule: FloodRule) -> Change:
+    """Replace the stored alerts from the moment ``since`` on. Those before it still keep their targets quiet."""
+    messages = checkpoint(distinct_messages(deliveries, "dst_ip", "src_ip", "moment"))
+    quiet = rule.quiet_seconds * SECOND
     judged_again = f"alert_at >= {from_micros(f'{since}L')}"
     quiet_since = from_micros(f"{since - quiet}L")
     relevant = stored.where(f"alert_date >= date({quiet_since}) AND alert_at > {quiet_since}")
     earlier = relevant.where(f"NOT {judged_again}").selectExpr("dst_ip", f"{micros('alert_at')} AS moment")
     alerts = _spaced(earlier.union(_crowded_moments(messages, rule).where(f"moment >= {since}L")), quiet)
+    return Change(
+        insert=checkpoint(_with_evidence(alerts.where(f"alert >= {since}L"), messages, rule)),
+        delete=relevant.where(judged_again).select("alert_date", "dst_ip", "alert_at"),
+    )
 
+
+def _with_evidence(alerts: DataFrame, messages: DataFrame, rule: FloodRule) -> DataFrame:
+    """The alerts as stored, with the messages and the sources in the window of each."""
+    window = rule.window_seconds * SECOND
     # An alert's window overlaps two clock periods of its own length, and is looked for under both.
     period = floor_to("alert", window)
-    windows = alerts.where(f"alert >= {since}L").selectExpr("*", f"explode(array({period}, {period} - {window})) AS period")
-    raised = (
+    windows = alerts.selectExpr("*", f"explode(array({period}, {period} - {window})) AS period")
+    return (
         salted_join(messages.selectExpr("*", f"{floor_to('moment', window)} AS period"), windows, ["dst_ip", "period"])
         .where(f"moment > alert - {window} AND moment <= alert")
         .groupBy("dst_ip", *named(alert_at=from_micros("alert")))
         .agg(*named(recent_messages="count(*)", recent_sources="count(DISTINCT src_ip)"))
-    )
-    return Change(
-        insert=raised.selectExpr("*", "date(alert_at) AS alert_date"),
-        delete=relevant.where(judged_again).select("alert_date", "dst_ip", "alert_at"),
+        .selectExpr("*", "date(alert_at) AS alert_date")
     )
 
 
 def _crowded_moments(messages: DataFrame, rule: FloodRule) -> DataFrame:
-    """The moments that could raise an alert. Meters send whole seconds, so a target has at most 86,400 a day."""
-    counts = messages.groupBy("dst_ip", "moment").agg(*named(messages="count(*)"))
-    frame = f"RANGE BETWEEN {rule.window_seconds * SECOND - 1} PRECEDING AND CURRENT ROW"
-    recent = counts.selectExpr("*", f"sum(messages) OVER (PARTITION BY dst_ip ORDER BY moment {frame}) AS recent")
-    return recent.where(f"recent >= {rule.min_messages}").select("dst_ip", "moment")
+    """The moments that could raise an alert: those whose last ``min_messages`` messages all lie within the window.
+
+    Messages are counted per moment first, and no more of a moment's are put in order than the rule can need. The
+    rows of a flooded target therefore grow with the time that a batch spans, not with its messages.
+    """
+    counts = messages.groupBy("dst_ip", "moment").agg(*named(messages=f"int(least(count(*), {rule.min_messages}))"))
+    oldest = f"lag(moment, {rule.min_messages - 1}) OVER (PARTITION BY dst_ip ORDER BY moment) AS oldest"
+    return (
+        counts.selectExpr("dst_ip", "explode(array_repeat(moment, messages)) AS moment")
+        .selectExpr("*", oldest)
+        .where(f"oldest > moment - {rule.window_seconds * SECOND}L")
+        .drop("oldest")
+    )
 
 
 def _spaced(moments: DataFrame, quiet: int) -> DataFrame:
-    """Per target, each moment that comes at least ``quiet`` after the last one chosen, as ``alert``."""
-    chosen = f"""aggregate(
-        sort_array(collect_list(moment)),
-        CAST(array() AS ARRAY<BIGINT>),
-        (chosen, next) -> if(next < try_element_at(chosen, -1) + {quiet}L, chosen, array_append(chosen, next)))"""
-    return moments.groupBy("dst_ip").agg(*named(alerts=chosen)).selectExpr("dst_ip", "explode(alerts) AS alert")
+    """Per target, each moment that comes at least ``quiet`` after the last one chosen, as ``alert``.
+
+    Each choice depends on the one before, which no window function can express. The scan holds only that one.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alerted, quiet_until = None, 0
+        for batch in batches:
+            chosen = []
+            for place, (target, moment) in enumerate(zip(*batch.to_pydict().values())):
+                if target != alerted or moment >= quiet_until:
+                    chosen.append(place)
+                    alerted, quiet_until = target, moment + quiet
+            yield batch.take(pa.array(chosen, pa.int64()))
+
+    in_order = moments.toDF("dst_ip", "alert").repartition("dst_ip").sortWithinPartitions("dst_ip", "alert")
+    return in_order.mapInArrow(choose, in_order.schema)

@@ -3,24 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowsieve.functions.addresses import first_address, ipv4_number, ipv4_text, is_cidr
 from flowsieve.functions.columns import named
 from flowsieve.functions.flows import IS_ATTACK
-from flowsieve.operators.skew import salted_join
+from flowsieve.operators.skew import lookup_join
 from flowsieve.sources.scratch import checkpoint
 
-MAX_BROADCAST_BYTES = 64 << 20
 PREFIX_LENGTHS = (32, 24, 16, 8, 0)
 
 _BYTES_PER_BLOCK = 64
 
 
-def attack_by_network(flows: DataFrame, blocks: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def attack_by_network(flows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Flows, attack flows and attack sources per owner. Sources without a named owner share the null row."""
     sources = flows.groupBy("src_ip").agg(*named(flows="count(*)", attacks=f"count_if({IS_ATTACK})"))
-    owned = with_network_name(sources, blocks, max_broadcast_bytes)
+    owned = with_network_name(sources, blocks)
     return owned.groupBy("network_name").agg(
         *named(
             total_flows="sum(flows)",
@@ -30,11 +28,11 @@ def attack_by_network(flows: DataFrame, blocks: DataFrame, max_broadcast_bytes:
     )
 
 
-def with_network_name(sources: DataFrame, blocks: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def with_network_name(sources: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add to one row per ``src_ip`` the owner of the most specific block that holds it; the newest entry wins.
 
     Longest-prefix matching is an equality join here: an address is looked up once per prefix length in use.
-    The registry is broadcast if it measures no more than ``max_broadcast_bytes``, and shuffled otherwise.
+    The registry is measured first, and broadcast only if it is small.
     """
     registry = _registry(blocks)
     lengths, size = registry.selectExpr(
@@ -46,11 +44,7 @@ def with_network_name(sources: DataFrame, blocks: DataFrame, max_broadcast_bytes
         .selectExpr("*", f"explode(array({', '.join(map(str, lengths))})) AS prefix_length")
         .selectExpr("*", f"{first_address('address', 'prefix_length')} AS network")
     )
-    keys = ["prefix_length", "network"]
-    if size <= max_broadcast_bytes:
-        matches = lookups.join(F.broadcast(registry), keys, "left")
-    else:
-        matches = salted_join(lookups, registry, keys, "left")
+    matches = lookup_join(lookups, registry, ["prefix_length", "network"], size, "left")
     # One lookup per source is kept even if it failed, so that unmatched sources stay in the result.
     candidates = matches.where(f"block_id IS NOT NULL OR prefix_length = {lengths[0]}")
     return candidates.groupBy(*sources.columns).agg(*named(network_name="max_by(network_name, prefix_length)"))
