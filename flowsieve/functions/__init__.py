@@ -1,5 +1 @@
-"""Scalar building blocks, all made of Spark's built-in functions.
-
-They take and return Spark SQL text, ready for ``selectExpr``, ``where`` and ``expr``. A projection over
-hundreds of columns is then parsed by the JVM in one call instead of being assembled node by node from Python.
-"""
+"""Column expressions for flows, addresses, numbers and times, all made of Spark's built-in functions."""

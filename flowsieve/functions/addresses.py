@@ -1,34 +1,35 @@
 """IPv4 addresses and prefixes as 32-bit numbers."""
 
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = rf"({_OCTET}\.){{3}}{_OCTET}"
 _PREFIX_LENGTH = "(3[0-2]|[12]?[0-9])"
-_OCTET_SHIFTS = (24, 16, 8, 0)
 
 
-def is_ipv4(text: str) -> str:
+def is_ipv4(text: Column) -> Column:
     """Four numbers from 0 to 255, without leading zeros, white space or anything else."""
-    return rf"({text} RLIKE r'\A{_ADDRESS}\z')"
+    return text.rlike(rf"\A{_ADDRESS}\z")
 
 
-def is_cidr(text: str) -> str:
-    return rf"({text} RLIKE r'\A{_ADDRESS}/{_PREFIX_LENGTH}\z')"
+def is_cidr(text: Column) -> Column:
+    return text.rlike(rf"\A{_ADDRESS}/{_PREFIX_LENGTH}\z")
 
 
-def ipv4_number(text: str) -> str:
+def ipv4_number(text: Column) -> Column:
     """The address as a bigint, or null where the text is not an IPv4 address."""
-    octets = (
-        f"shiftleft(bigint(substring_index(substring_index({text}, '.', {place}), '.', -1)), {shift})"
-        for place, shift in enumerate(_OCTET_SHIFTS, start=1)
-    )
-    return f"if({is_ipv4(text)}, {' + '.join(octets)}, NULL)"
+    octets = (F.substring_index(F.substring_index(text, ".", place), ".", -1).cast("bigint") for place in (1, 2, 3, 4))
+    return F.when(is_ipv4(text), reduce(lambda number, octet: number * 256 + octet, octets))
 
 
-def ipv4_text(number: str) -> str:
-    octets = ", ".join(f"string(shiftright({number}, {shift}) & 255)" for shift in _OCTET_SHIFTS)
-    return f"concat_ws('.', {octets})"
+def ipv4_text(number: Column) -> Column:
+    return F.concat_ws(".", *(F.shiftright(number, bits) % 256 for bits in (24, 16, 8, 0)))
 
 
-def first_address(number: str, prefix_length: str | int) -> str:
+def first_address(number: Column, prefix_length: Column) -> Column:
     """The first address of the block of that prefix length which holds the address."""
-    return f"shiftleft(shiftright({number}, 32 - {prefix_length}), 32 - {prefix_length})"
+    host_bits = 32 - prefix_length
+    return F.call_function("shiftleft", F.call_function("shiftright", number, host_bits), host_bits)

@@ -1,29 +1,51 @@
-"""Naming and comparing columns."""
+"""Naming columns and combining conditions."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+type ColumnOrName = Column | str
+
 
 def quote(name: str) -> str:
-    """A column name as an SQL identifier, so that spaces, dots and backticks are part of the name."""
+    """A column name as an identifier, so that spaces, dots and backticks are part of the name."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def quote_all(names: Iterable[str]) -> str:
-    return ", ".join(map(quote, names))
+def quote_all(names: Iterable[str]) -> list[str]:
+    return [quote(name) for name in names]
+
+
+def column(name: str) -> Column:
+    """The column with exactly this name, which may come from a file header."""
+    return F.col(quote(name))
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
-def text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def is_true(condition: Column) -> Column:
+    """The condition, with false for null."""
+    return condition.eqNullSafe(True)
 
 
-def named(**definitions: str) -> list[Column]:
-    """One column per keyword, as in ``grouped.agg(*named(flows="count(*)"))``."""
-    return [F.expr(f"{sql} AS {quote(name)}") for name, sql in definitions.items()]
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this is pushed down to the scan."""
+    return all_of(F.isnotnull(name) for name in names)
 
 
 def same_keys(left: str, right: str, keys: Iterable[str]) -> Column:
     """Join condition between two aliased tables under which null equals null."""
-    return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in map(quote, keys)) or "true")
+    return all_of(F.equal_null(f"{left}.{key}", f"{right}.{key}") for key in quote_all(keys))

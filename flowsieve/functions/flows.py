@@ -1,33 +1,69 @@
 """Expressions over the columns of a flow table that several analyses share."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flowsieve.functions.times import SECOND, date_of
 from flowsieve.schema import ATTACK_LABEL, BENIGN_LABEL
 
-IS_ATTACK = f"(label = '{ATTACK_LABEL}')"
-IS_BENIGN = f"(label = '{BENIGN_LABEL}')"
-IS_LABELLED = f"(label IN ('{ATTACK_LABEL}', '{BENIGN_LABEL}'))"
+# IP protocol numbers.
+TCP = 6
+UDP = 17
+
+# The UDP services that are abused for reflection, by port.
+REFLECTOR_SERVICES = {53: "dns", 123: "ntp", 1900: "ssdp", 11211: "memcached"}
 
-FLOW_DATE = "CAST(started_at AS DATE)"
+SLOW_FLOW_DURATION = 10 * SECOND
 
-IS_HALF_OPEN = "(protocol = 6 AND syn_count > 0 AND ack_count = 0)"
+SIZE_MEASURES = ("flow_duration", "fwd_pkts", "bwd_pkts", "fwd_bytes", "bwd_bytes")
+SIZE_AXES = tuple(f"log_{measure}" for measure in SIZE_MEASURES)
 
-# Source ports of the services abused for reflection: DNS, NTP, SSDP and memcached.
-REFLECTOR_PORTS = (53, 123, 1900, 11211)
 
-ATTACK_VECTOR = f"""
-    CASE WHEN {IS_HALF_OPEN} THEN 'syn_flood'
-         WHEN protocol = 6 AND flow_duration >= 10000000 THEN 'slow_tcp'
-         WHEN protocol = 6 THEN 'tcp_flood'
-         WHEN protocol = 17 AND src_port IN {REFLECTOR_PORTS} THEN 'reflection'
-         WHEN protocol = 17 THEN 'udp_flood'
-         ELSE 'other' END"""
+def is_attack() -> Column:
+    return F.col("label") == ATTACK_LABEL
 
-SIZE_MEASURES = ("flow_duration", "fwd_pkts", "bwd_pkts", "fwd_bytes", "bwd_bytes")
+
+def is_benign() -> Column:
+    return F.col("label") == BENIGN_LABEL
+
+
+def is_labelled() -> Column:
+    return F.col("label").isin(ATTACK_LABEL, BENIGN_LABEL)
+
+
+def flow_date() -> Column:
+    """The date on which a flow started, under the name ``flow_date``."""
+    return date_of("started_at").alias("flow_date")
+
+
+def is_half_open() -> Column:
+    """A TCP handshake that the source began and never completed."""
+    return (F.col("protocol") == TCP) & (F.col("syn_count") > 0) & (F.col("ack_count") == 0)
+
+
+def is_reflected() -> Column:
+    return (F.col("protocol") == UDP) & F.col("src_port").isin(*REFLECTOR_SERVICES)
+
+
+def is_unanswered() -> Column:
+    return F.col("bwd_pkts") == 0
 
 
-def log_size(measure: str) -> str:
-    """A duration, packet or byte count on a logarithmic scale; null and negative values count as 0."""
-    return f"ln(1d + greatest({measure}, 0))"
+def attack_vector() -> Column:
+    """The technique that an attack flow uses, under the name ``attack_vector``."""
+    is_tcp = F.col("protocol") == TCP
+    return (
+        F.when(is_half_open(), "syn_flood")
+        .when(is_tcp & (F.col("flow_duration") >= SLOW_FLOW_DURATION), "slow_tcp")
+        .when(is_tcp, "tcp_flood")
+        .when(is_reflected(), "reflection")
+        .when(F.col("protocol") == UDP, "udp_flood")
+        .otherwise("other")
+        .alias("attack_vector")
+    )
 
 
-def present(*columns: str) -> str:
-    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+def size_point() -> dict[str, Column]:
+    """A flow's duration, packets and bytes on a logarithmic scale, by axis. Null and negative values count as 0."""
+    sizes = (F.ln(F.greatest(measure, F.lit(0)) + 1.0) for measure in SIZE_MEASURES)
+    return dict(zip(SIZE_AXES, sizes, strict=True))

@@ -1,32 +1,48 @@
-"""Floating-point values that may be null, NaN or infinite."""
+"""Arithmetic on values that may be null, NaN or infinite."""
 
-_INFINITY = "double('Infinity')"
-_SHRINK = 2.0**-600
+import math
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from flowsieve.functions.columns import ColumnOrName, as_column
 
-def double_literal(value: float | None) -> str:
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+_SHRINK = 2.0**-600
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """Null for null. Spark orders NaN above infinity, so one comparison rules out both."""
-    return f"(abs({value}) < {_INFINITY})"
+    return F.abs(value) < math.inf
 
 
-def is_infinite(value: str) -> str:
-    return f"(abs({value}) = {_INFINITY})"
+def is_infinite(value: ColumnOrName) -> Column:
+    return F.abs(value) == math.inf
 
 
-def finite(value: str) -> str:
+def finite(value: ColumnOrName) -> Column:
     """The value, or null where it is NaN or infinite."""
-    return f"if({is_finite(value)}, {value}, NULL)"
+    return F.when(is_finite(value), as_column(value))
+
+
+def quotient(value: ColumnOrName, divisor: Column | int) -> Column:
+    """Whole-number division, which stays exact where ``/`` would round to a double."""
+    return F.call_function("div", value, F.lit(divisor))
+
+
+def total(value: ColumnOrName, where: Column | None = None) -> Column:
+    """The sum over all rows or over those that meet a condition. It is 0, not null, without any value."""
+    return F.coalesce(F.sum(value if where is None else F.when(where, as_column(value))), F.lit(0))
 
 
-def without_overflow(aggregate: str, value: str) -> str:
+def without_overflow(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Column:
     """``avg`` or ``stddev_pop`` of finite values, finite even where their running sum is not."""
-    shrink = double_literal(_SHRINK)
-    return f"coalesce({finite(f'{aggregate}({value})')}, {aggregate}({value} * {shrink}) / {shrink})"
+    value = as_column(value)
+    return F.coalesce(finite(aggregate(value)), aggregate(value * _SHRINK) / _SHRINK)
 
 
-def squared_distance(left: list[str], right: list[str]) -> str:
-    return "(" + " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in zip(left, right, strict=True)) + ")"
+def squared_distance(left: Sequence[Column], right: Sequence[Column | float]) -> Column:
+    differences = (a - b for a, b in zip(left, right, strict=True))
+    return reduce(operator.add, (difference * difference for difference in differences))

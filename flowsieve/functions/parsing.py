@@ -4,6 +4,9 @@ A bare cast forgives too much for a data feed: it trims spaces, reads ``1d`` as
 Here text must have the spelling of its type before it is cast, and is null otherwise.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _INTEGER = "[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _FLOATING = f"{_DECIMAL}|-?Infinity|-?inf|NaN|nan"
@@ -24,8 +27,8 @@ _SPELLINGS = {
 }
 
 
-def parse_as(text: str, type_name: str, spelling: str | None = None) -> str:
+def parse_as(text: Column, type_name: str, spelling: str | None = None) -> Column:
     """The text as a value of the named Spark type, or null where it is misspelled or out of range."""
     spelling = spelling or _SPELLINGS.get(type_name)
-    value = f"try_cast({text} AS {type_name})"
-    return rf"if({text} RLIKE r'\A(?:{spelling})\z', {value}, NULL)" if spelling else value
+    value = text.try_cast(type_name)
+    return F.when(text.rlike(rf"\A(?:{spelling})\z"), value) if spelling else value

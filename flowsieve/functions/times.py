@@ -4,44 +4,53 @@
 that fall into a daylight-saving gap. These expressions give the same result in every zone.
 """
 
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flowsieve.functions.columns import ColumnOrName, as_column
+from flowsieve.functions.numbers import quotient
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = date(1970, 1, 1)
+
+# Dates as ISO text, which unlike a Python date can hold any year. None stands for the null date.
+type Dates = Collection[str | None]
+
+
+def midnight(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def micros(timestamp: str) -> str:
-    return f"(({timestamp} - {_EPOCH}) div INTERVAL '0 00:00:00.000001' DAY TO SECOND)"
+def date_of(timestamp: ColumnOrName) -> Column:
+    return as_column(timestamp).cast("date")
 
 
-def from_micros(value: str) -> str:
-    return f"timestampadd(MICROSECOND, {value}, {_EPOCH})"
+def micros(timestamp: ColumnOrName) -> Column:
+    return quotient(as_column(timestamp) - midnight(_EPOCH), F.lit(timedelta(microseconds=1)))
 
 
-def floor_to(value: str, width: int) -> str:
+def from_micros(value: ColumnOrName) -> Column:
+    return F.timestamp_add("MICROSECOND", value, midnight(_EPOCH))
+
+
+def floor_to(value: ColumnOrName, width: int) -> Column:
     """The greatest multiple of ``width`` that does not exceed the value, also for negative values."""
-    return f"({value} - pmod({value}, {width}L))"
+    return as_column(value) - F.pmod(value, F.lit(width))
 
 
-def period_start(timestamp: str, width: int) -> str:
+def period_start(timestamp: ColumnOrName, width: int) -> Column:
     """Start, in microseconds, of the clock period of ``width`` microseconds that holds the timestamp."""
     return floor_to(micros(timestamp), width)
 
 
-def midnight(day: date) -> str:
-    return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
-
-
-def on_dates(value: str, dates: Iterable[str | None]) -> str:
-    """Whether a date is among the given ISO dates; ``None`` stands for the null date."""
-    dates = list(dates)
-    known = ", ".join(f"DATE '{day}'" for day in dates if day is not None)
-    tests = [f"{value} IN ({known})"] if known else []
-    if None in dates:
-        tests.append(f"{value} IS NULL")
-    return f"({' OR '.join(tests) or 'false'})"
+def on_dates(value: Column, dates: Dates) -> Column:
+    """Whether a date is among the given ones."""
+    listed = value.isin([F.lit(day).cast("date") for day in dates if day is not None])
+    return listed | value.isNull() if None in dates else listed

@@ -6,10 +6,13 @@ side. Sources are never compared pairwise, and unlike in connected components, o
 outvoted instead of fusing them.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import ATTACK_VECTOR
+from flowsieve.functions.columns import present
+from flowsieve.functions.flows import attack_vector
 from flowsieve.operators.episodes import EPISODE_GAP_SECONDS, episode_members
 from flowsieve.operators.skew import HotKeys, salted_join
 from flowsieve.sources.scratch import LoopTable, checkpoint, write_scratch_table
@@ -25,37 +28,63 @@ def botnet_communities(flows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS,
     ``strikes`` counts the source's strikes and ``loyalty`` is the share of them that belong to its community.
     A source seen in one strike, as spoofed addresses are, joins that strike's community but has no say in it.
     """
-    techniques = flows.selectExpr("*", f"{ATTACK_VECTOR} AS attack_vector")
-    members = episode_members(techniques, gap_seconds, "src_ip", "attack_vector").where("src_ip IS NOT NULL")
-    strike = "concat_ws(' ', string(episode_start), attack_vector, dst_ip) AS strike"
-    hits = write_scratch_table(members.selectExpr("src_ip", strike).distinct(), "strikes")
-    busy_sources, big_strikes = HotKeys.find(hits, ["src_ip"]), HotKeys.find(hits, ["strike"])
-
-    def source_labels(among: DataFrame, strike_labels: DataFrame) -> DataFrame:
-        return _plurality(big_strikes.join(among, strike_labels, ["strike"]).selectExpr("*", "1d AS vote"), "src_ip")
-
-    repeaters = hits.groupBy("src_ip").count().where("count > 1").select("src_ip")
-    voters = write_scratch_table(busy_sources.join(hits, repeaters, ["src_ip"]), "voters")
-    saved = LoopTable(flows.sparkSession, "strike-labels")
-    labels = hits.select("strike").distinct().selectExpr("strike", "strike AS label")
+    hits = _Hits.of(flows, gap_seconds)
+    voters, saved = hits.of_repeaters(), LoopTable(flows.sparkSession, "strike-labels")
+    labels = hits.rows.select("strike", F.col("strike").alias("label")).distinct()
     for _ in range(max_passes):
-        cast = busy_sources.join(voters, source_labels(voters, labels), ["src_ip"])
-        votes = cast.selectExpr("strike", "label", "1d AS vote").union(labels.selectExpr("*", f"{_INERTIA}d"))
-        chosen = _plurality(votes, "strike").select("strike", "label")
-        moves = saved.store(chosen.join(labels.toDF("strike", "old_label"), "strike"))
-        labels = moves.select("strike", "label")
-        if moves.where("label != old_label").isEmpty():
+        moves = saved.store(voters.next_labels(labels).join(labels.toDF("strike", "old_label"), "strike"))
+        labels = moves.drop("old_label")
+        if moves.where(F.col("label") != F.col("old_label")).isEmpty():
             break
 
-    sources = checkpoint(source_labels(hits, labels))
-    communities = sources.groupBy("label").agg(*named(community_id="min(src_ip)", community_size="count(*)"))
-    return salted_join(sources, communities, ["label"]).selectExpr(
-        "src_ip", "community_id", "community_size", "bigint(all_votes) AS strikes", "votes / all_votes AS loyalty"
+    sources = checkpoint(hits.source_labels(labels))
+    communities = sources.groupBy("label").agg(
+        F.min("src_ip").alias("community_id"), F.count("*").alias("community_size")
+    )
+    return salted_join(sources, communities, ["label"]).select(
+        "src_ip",
+        "community_id",
+        "community_size",
+        F.col("all_votes").alias("strikes"),
+        (F.col("votes") / F.col("all_votes")).alias("loyalty"),
     )
 
 
+@dataclass(frozen=True)
+class _Hits:
+    """Which ``src_ip`` took part in which ``strike``, and the hot keys of either side."""
+
+    rows: DataFrame
+    busy_sources: HotKeys
+    big_strikes: HotKeys
+
+    @classmethod
+    def of(cls, flows: DataFrame, gap_seconds: int) -> "_Hits":
+        members = episode_members(flows, gap_seconds, "src_ip", attack_vector()).where(present("src_ip"))
+        strike = F.concat_ws(" ", F.col("episode_start").cast("string"), "attack_vector", "dst_ip")
+        rows = write_scratch_table(members.select("src_ip", strike.alias("strike")).distinct(), "strikes")
+        return cls(rows, HotKeys.find(rows, ["src_ip"]), HotKeys.find(rows, ["strike"]))
+
+    def of_repeaters(self) -> "_Hits":
+        repeaters = self.rows.groupBy("src_ip").count().where(F.col("count") > 1).select("src_ip")
+        rows = self.busy_sources.join(self.rows, repeaters, ["src_ip"])
+        return replace(self, rows=write_scratch_table(rows, "repeaters"))
+
+    def source_labels(self, strike_labels: DataFrame) -> DataFrame:
+        votes = self.big_strikes.join(self.rows, strike_labels, ["strike"]).withColumn("vote", F.lit(1))
+        return _plurality(votes, "src_ip")
+
+    def next_labels(self, strike_labels: DataFrame) -> DataFrame:
+        by_sources = self.busy_sources.join(self.rows, self.source_labels(strike_labels), ["src_ip"])
+        own_votes = strike_labels.withColumn("vote", F.lit(_INERTIA))
+        votes = own_votes.union(by_sources.select("strike", "label", F.lit(1.0)))
+        return _plurality(votes, "strike").select("strike", "label")
+
+
 def _plurality(votes: DataFrame, key: str) -> DataFrame:
     """Per key, the ``label`` with the most ``votes`` out of ``all_votes``. In a tie the oldest strike's label wins."""
-    counted = votes.groupBy(key, "label").agg(*named(votes="sum(vote)"))
-    winners = counted.groupBy(key).agg(*named(best="min(struct(-votes AS descent, label))", all_votes="sum(votes)"))
-    return winners.selectExpr(key, "best.label", "-best.descent AS votes", "all_votes")
+    winner = F.min(F.struct(F.negative("votes"), "label"))["label"]
+    counted = votes.groupBy(key, "label").agg(F.sum("vote").alias("votes"))
+    return counted.groupBy(key).agg(
+        winner.alias("label"), F.max("votes").alias("votes"), F.sum("votes").alias("all_votes")
+    )

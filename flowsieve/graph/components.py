@@ -8,9 +8,10 @@ size leaves just one row per run.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
+from flowsieve.functions.numbers import quotient
 from flowsieve.graph.links import map_runs, number_ends
 from flowsieve.operators.skew import salted_join
 from flowsieve.operators.tasks import ship_with_tasks
@@ -21,34 +22,35 @@ ship_with_tasks(__name__)
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Per ``address``: its component's smallest address, number of addresses and number of links."""
+    is_merged = F.col("root") == F.col("parent")
     passes = [_contract(links, seed=0)]
-    while not (unmerged := passes[-1].where("root != parent")).isEmpty():
-        passes.append(_contract(unmerged.selectExpr("root AS a", "parent AS b").distinct(), seed=len(passes)))
+    while not (unmerged := passes[-1].where(~is_merged)).isEmpty():
+        passes.append(_contract(unmerged.select("root", "parent").toDF("a", "b").distinct(), seed=len(passes)))
 
-    *earlier, members = (moves.where("root = parent").select("address", "parent", "degree") for moves in passes)
+    # From the last pass back to the first, every address takes over the final parent of its own parent.
+    *earlier, members = (moves.where(is_merged).select("address", "parent", "degree") for moves in passes)
     for parents in reversed(earlier):
-        grandparents = members.selectExpr("address AS parent", "parent AS grandparent")
+        grandparents = members.select("address", "parent").toDF("parent", "grandparent")
         adopted = salted_join(parents, grandparents, ["parent"], "left")
         members = write_scratch_table(
-            adopted.selectExpr("address", "coalesce(grandparent, parent) AS parent", "degree"), "members"
+            adopted.select("address", F.coalesce("grandparent", "parent").alias("parent"), "degree"), "members"
         )
 
     components = members.groupBy("parent").agg(
-        *named(component_id="min(address)", component_size="count(*)", component_links="sum(degree) div 2")
+        F.min("address").alias("component_id"),
+        F.count("*").alias("component_size"),
+        quotient(F.sum("degree"), 2).alias("component_links"),
     )
     return salted_join(members.drop("degree"), components, ["parent"]).drop("parent")
 
 
 def _contract(links: DataFrame, seed: int) -> DataFrame:
     """One row per address and ``root`` it got, with its ``degree`` and the root chosen as its ``parent``."""
-    drawn = links.selectExpr("a", "b", f"xxhash64({seed}, a) AS lot_a", f"xxhash64({seed}, b) AS lot_b")
+    drawn = links.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"lot_{end}") for end in "ab"))
     roots = map_runs(drawn, _local_roots, "address STRING, root STRING, degree BIGINT")
-    moves = roots.selectExpr(
-        "address",
-        "root",
-        f"min_by(root, struct(xxhash64({seed}, root), root)) OVER (PARTITION BY address) AS parent",
-        "sum(degree) OVER (PARTITION BY address) AS degree",
-    )
+    own_runs = Window.partitionBy("address")
+    lowest_lot = F.min_by("root", F.struct(F.xxhash64(F.lit(seed), "root"), "root"))
+    moves = roots.withColumns({"parent": lowest_lot.over(own_runs), "degree": F.sum("degree").over(own_runs)})
     return write_scratch_table(moves.distinct(), "contraction")
 
 

@@ -10,6 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowsieve.graph.links import degrees, map_runs, number_ends
 from flowsieve.operators.skew import HotKeys
@@ -21,11 +22,12 @@ ship_with_tasks(__name__)
 
 def k_core(links: DataFrame, k: int = 3) -> DataFrame:
     """Per ``address`` in the core: its ``core_degree`` inside the core and its ``total_degree``."""
-    link_table, degree_table = LoopTable(links.sparkSession, "core-links"), LoopTable(links.sparkSession, "core-degrees")
+    spark = links.sparkSession
+    link_table, degree_table = LoopTable(spark, "core-links"), LoopTable(spark, "core-degrees")
     links = link_table.store(links)
     remaining = total = write_scratch_table(degrees(links), "degrees")
     hubs = HotKeys.from_weights(total, ["address"], "degree")
-    while not remaining.where(f"degree < {k}").isEmpty():
+    while not remaining.where(F.col("degree") < k).isEmpty():
         for end in ("a", "b"):
             links = hubs.join(links, remaining.toDF(end, f"degree_{end}"), [end])
         links = link_table.store(map_runs(links, partial(_peel, k=k), "a STRING, b STRING"))

@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
 from flowsieve.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -16,14 +16,19 @@ LINKS_PER_RUN = 1_000_000
 
 def address_links(flows: DataFrame) -> DataFrame:
     """One row ``a``, ``b`` per pair of different addresses with a flow either way; ``b`` is a destination."""
-    pairs = flows.where("src_ip != dst_ip").groupBy(*named(low="least(src_ip, dst_ip)", high="greatest(src_ip, dst_ip)"))
-    return pairs.agg(*named(rising="bool_or(src_ip < dst_ip)")).selectExpr(
-        "if(rising, low, high) AS a", "if(rising, high, low) AS b"
+    source, target, low, high, rising = map(F.col, ("src_ip", "dst_ip", "low", "high", "rising"))
+    return (
+        flows.where(source != target)
+        .groupBy(F.least(source, target).alias("low"), F.greatest(source, target).alias("high"))
+        .agg(F.bool_or(source < target).alias("rising"))
+        .select(F.when(rising, low).otherwise(high).alias("a"), F.when(rising, high).otherwise(low).alias("b"))
     )
 
 
 def degrees(links: DataFrame) -> DataFrame:
-    return links.selectExpr("explode(array(a, b)) AS address").groupBy("address").agg(*named(degree="count(*)"))
+    """Each ``address`` with its number of links, its ``degree``."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("address"))
+    return ends.groupBy("address").agg(F.count("*").alias("degree"))
 
 
 def map_runs(links: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -6,33 +6,41 @@ n of its sources, it shares at least one outside its n - 1 most widespread. So o
 partners, and its widespread ones are merely looked up for the pairs that were proposed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import IS_ATTACK, present
-from flowsieve.operators.ordered import OrderedGroups, group_sum, running_sum
+from flowsieve.functions.columns import present
+from flowsieve.functions.flows import is_attack
+from flowsieve.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from flowsieve.operators.skew import HotKeys, salted_join
 from flowsieve.sources.scratch import checkpoint
 
+_PAIR = ("target", "partner", "size", "partner_size")
+
 
 def shared_attacker_targets(flows: DataFrame, min_jaccard: float = 0.1, min_shared: int = 2) -> DataFrame:
     """Pairs ``target_a < target_b`` with their numbers of sources, ``shared_sources`` and ``jaccard``."""
+    size, partner_size, shared = F.col("size"), F.col("partner_size"), F.col("shared")
+
+    def needed(both_sizes: Column) -> Column:
+        """The least overlap with which two targets qualify, never rounded too high."""
+        return F.greatest(F.lit(min_shared), F.ceil(both_sizes * (min_jaccard / (1 + min_jaccard)) - 1e-6))
 
-    def needed(size_a: str, size_b: str) -> str:
-        """The least overlap with which two targets of these sizes qualify, never rounded too high."""
-        return f"greatest({min_shared}, ceil(({size_a} + {size_b}) * {min_jaccard / (1 + min_jaccard)}d - 1e-6))"
+    attacks = _ranked_sources(flows).withColumn("held_back", needed(size + size) - 1)
+    is_rare = F.col("place") <= size - F.col("held_back")
+    proposals = _propose(attacks.where(is_rare), attacks)
+    hopeful = checkpoint(proposals.where(shared + F.col("held_back") >= needed(size + partner_size)).drop("held_back"))
+    pairs = _add_shared(hopeful, attacks.where(~is_rare), attacks)
 
-    attacks = _ranked_sources(flows).selectExpr("*", f"{needed('size', 'size')} - 1 AS held_back")
-    proposals = _propose(attacks).where(f"shared + held_back >= {needed('size', 'partner_size')}")
-    pairs = _add_widespread_sources(checkpoint(proposals.drop("held_back")), attacks)
-    return pairs.selectExpr(
-        "least(target, partner) AS target_a",
-        "greatest(target, partner) AS target_b",
-        "if(target < partner, size, partner_size) AS sources_a",
-        "if(target < partner, partner_size, size) AS sources_b",
-        "shared AS shared_sources",
-        "shared / (size + partner_size - shared) AS jaccard",
-    ).where(f"shared_sources >= {min_shared} AND jaccard >= {min_jaccard}d")
+    in_order, jaccard = F.col("target") < F.col("partner"), shared / (size + partner_size - shared)
+    return pairs.where((shared >= min_shared) & (jaccard >= min_jaccard)).select(
+        F.least("target", "partner").alias("target_a"),
+        F.greatest("target", "partner").alias("target_b"),
+        F.when(in_order, size).otherwise(partner_size).alias("sources_a"),
+        F.when(in_order, partner_size).otherwise(size).alias("sources_b"),
+        shared.alias("shared_sources"),
+        jaccard.alias("jaccard"),
+    )
 
 
 def _ranked_sources(flows: DataFrame) -> DataFrame:
@@ -40,38 +48,37 @@ def _ranked_sources(flows: DataFrame) -> DataFrame:
 
     A source with a single target is shared with nobody. It counts towards the size and is then left out.
     """
-    attacks = flows.where(f"{IS_ATTACK} AND {present('src_ip', 'dst_ip')}")
-    attacks = checkpoint(attacks.selectExpr("src_ip AS source", "dst_ip AS target").distinct())
-    reach = attacks.groupBy("source").agg(*named(reach="count(*)")).where("reach > 1")
+    attacks = flows.where(is_attack() & present("src_ip", "dst_ip"))
+    attacks = checkpoint(attacks.select("src_ip", "dst_ip").toDF("source", "target").distinct())
+    reach = attacks.groupBy("source").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
     counted = (
         salted_join(attacks, reach, ["source"], "left")
-        .groupBy("target", "reach", *named(source="if(reach IS NULL, NULL, source)"))
-        .agg(*named(sources="count(*)"))
+        .groupBy("target", "reach", F.when(present("reach"), F.col("source")).alias("source"))
+        .count()
     )
     ranked = OrderedGroups.of(counted, ["target"], ["reach", "source"]).with_windows(
-        place=running_sum("sources"), size=group_sum("sources")
+        place=RunningSum("count"), size=GroupSum("count")
     )
-    return checkpoint(ranked.rows.where("reach IS NOT NULL").drop("sources"))
+    return checkpoint(ranked.rows.where(present("reach")).drop("count"))
 
 
-def _propose(attacks: DataFrame) -> DataFrame:
+def _propose(rare: DataFrame, attacks: DataFrame) -> DataFrame:
     """Pairs of a ``target`` and a ``partner`` at least as large, with the target's rare sources ``shared`` by both."""
-    rare = attacks.where("place <= size - held_back")
-    busy = HotKeys.from_weights(rare, ["source"], "reach")
-    partners = attacks.selectExpr("source", "target AS partner", "size AS partner_size")
+    partners = attacks.select("source", "target", "size").toDF("source", "partner", "partner_size")
     return (
-        busy.join(partners, rare.select("source", "target", "size", "held_back"), ["source"])
-        .where("size < partner_size OR size = partner_size AND target < partner")
-        .groupBy("target", "partner", "size", "partner_size", "held_back")
-        .agg(*named(shared="count(*)"))
+        HotKeys.from_weights(rare, ["source"], "reach")
+        .join(partners, rare.select("source", "target", "size", "held_back"), ["source"])
+        .where(F.struct("size", "target") < F.struct("partner_size", "partner"))
+        .groupBy(*_PAIR, "held_back")
+        .agg(F.count("*").alias("shared"))
     )
 
 
-def _add_widespread_sources(pairs: DataFrame, attacks: DataFrame) -> DataFrame:
-    widespread = attacks.where("place > size - held_back").select("target", "source")
+def _add_shared(pairs: DataFrame, widespread: DataFrame, attacks: DataFrame) -> DataFrame:
+    """Add to ``shared`` those of the target's widespread sources that also attack the partner."""
     confirmed = (
-        salted_join(pairs.drop("shared"), widespread, ["target"])
-        .join(attacks.selectExpr("target AS partner", "source"), ["partner", "source"])
-        .selectExpr("* EXCEPT (source)", "1L AS shared")
+        salted_join(pairs.select(*_PAIR), widespread.select("target", "source"), ["target"])
+        .join(attacks.select(F.col("target").alias("partner"), "source"), ["partner", "source"])
+        .select(*_PAIR, F.lit(1).alias("shared"))
     )
-    return pairs.unionByName(confirmed).groupBy("target", "partner", "size", "partner_size").agg(*named(shared="sum(shared)"))
+    return pairs.unionByName(confirmed).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.functions.flows import IS_ATTACK
+from flowsieve.functions.flows import is_attack
 from flowsieve.graph import botnets, overlap, suspicion
 from flowsieve.graph.components import connected_components
 from flowsieve.graph.core import k_core
@@ -12,12 +12,12 @@ from flowsieve.sources.tables import read_flows
 
 def attack_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attackers and targets that chains of attack flows connect, which tells unrelated campaigns apart."""
-    return connected_components(address_links(read_flows(spark, data_dir).where(IS_ATTACK)))
+    return connected_components(address_links(read_flows(spark, data_dir).where(is_attack())))
 
 
 def attack_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3-core of the attack graph: repeat attackers and their targets, without one-off and spoofed addresses."""
-    return k_core(address_links(read_flows(spark, data_dir).where(IS_ATTACK)), k=3)
+    return k_core(address_links(read_flows(spark, data_dir).where(is_attack())), k=3)
 
 
 def shared_attacker_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Personalised PageRank from known attack sources over the whole traffic graph."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import IS_ATTACK
-from flowsieve.functions.numbers import double_literal
+from flowsieve.functions.columns import is_true
+from flowsieve.functions.flows import is_attack
 from flowsieve.operators.skew import HotKeys
 from flowsieve.operators.tasks import cached
 from flowsieve.sources.scratch import LoopTable, write_scratch_table
@@ -18,23 +18,38 @@ def suspicion_rank(flows: DataFrame, steps: int = 10, damping: float = 0.85) ->
     The seeds share a score of 1. In each step every address hands ``damping`` of its score on to its neighbours in
     equal parts, and the rest returns to the seeds. The links are partitioned once; only scores move after that.
     """
-    both_ways = f"stack(2, src_ip, dst_ip, {IS_ATTACK} <=> true, dst_ip, src_ip, false) AS (address, neighbour, attacked)"
-    pairs = flows.where("src_ip != dst_ip").selectExpr(both_ways).groupBy("address", "neighbour")
-    links = write_scratch_table(pairs.agg(*named(attacked="bool_or(attacked)")), "links")
-    nodes = write_scratch_table(links.groupBy("address").agg(*named(degree="count(*)", is_seed="bool_or(attacked)")), "nodes")
-    base = f"if(is_seed, {double_literal(1 / max(nodes.where('is_seed').count(), 1))}, 0d)"
-    restart = nodes.selectExpr("*", f"{double_literal(1 - damping)} * {base} AS score")
+    arcs = write_scratch_table(_arcs(flows), "arcs")
+    nodes = write_scratch_table(
+        arcs.groupBy("address").agg(F.count("*").alias("degree"), F.bool_or("attacked").alias("is_seed")), "nodes"
+    )
+    base = F.when(F.col("is_seed"), 1 / max(nodes.where("is_seed").count(), 1)).otherwise(0.0)
+    restart = nodes.withColumn("score", base * (1 - damping))
+    share = (F.col("score") * damping / F.col("degree")).alias("score")
+    totals = [F.max("degree").alias("degree"), F.bool_or("is_seed").alias("is_seed"), F.sum("score").alias("score")]
 
     hubs = HotKeys.from_weights(nodes, ["address"], "degree")
     keys = hubs.salted(["address"])
-    saved = LoopTable(flows.sparkSession, "scores")
-    totals = named(degree="max(degree)", is_seed="bool_or(is_seed)", score="sum(score)")
-    scores = nodes.selectExpr("*", f"{base} AS score")
-    with cached(hubs.scatter(links.drop("attacked"), ["address"]).repartition(*keys).sortWithinPartitions(*keys)) as placed:
+    placed = hubs.scatter(arcs.drop("attacked"), ["address"]).repartition(*keys).sortWithinPartitions(*keys)
+    scores, saved = nodes.withColumn("score", base), LoopTable(flows.sparkSession, "scores")
+    with cached(placed):
         for step in range(1, steps + 1):
-            shares = scores.selectExpr("address", f"{double_literal(damping)} * score / degree AS score")
-            received = placed.join(hubs.replicate(shares, ["address"]), keys).selectExpr("neighbour AS address", "score")
+            sent = placed.join(hubs.replicate(scores.select("address", share), ["address"]), keys)
+            received = sent.select(F.col("neighbour").alias("address"), "score")
             scores = restart.unionByName(received, allowMissingColumns=True).groupBy("address").agg(*totals)
             if step % _STEPS_PER_SAVE == 0 or step == steps:
                 scores = saved.store(scores)
     return scores.select("address", "is_seed", "score")
+
+
+def _arcs(flows: DataFrame) -> DataFrame:
+    """Every link in both directions, and whether the ``address`` has ``attacked`` the ``neighbour``."""
+    onward, source, target = F.col("onward"), F.col("src_ip"), F.col("dst_ip")
+    return (
+        flows.where(source != target)
+        .withColumn("onward", F.explode(F.lit([True, False])))
+        .groupBy(
+            F.when(onward, source).otherwise(target).alias("address"),
+            F.when(onward, target).otherwise(source).alias("neighbour"),
+        )
+        .agg(F.bool_or(onward & is_true(is_attack())).alias("attacked"))
+    )

@@ -8,33 +8,20 @@ import json
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
-
-from flowsieve.functions.flows import IS_BENIGN
-from flowsieve.functions.numbers import double_literal
-from flowsieve.models.features import BINS, Feature
-
-_HANDSHAKE = """CASE WHEN protocol = 6 THEN 3 * least(greatest(syn_count, 0), 2) + least(greatest(ack_count, 0), 2)
-                     WHEN protocol = 17 THEN if(src_port < 32768, 9, 10) ELSE 11 END"""
-_REQUEST_SIZE = Feature("try_divide(fwd_bytes, fwd_pkts)", 2).bin
-_REPLY_SIZE = Feature("try_divide(bwd_bytes, bwd_pkts)", 2).bin
-_REPLY_RATIO = Feature("try_divide(bwd_pkts * 8d, fwd_pkts)", 2).bin
-_PACKETS = Feature("fwd_pkts", 1).bin
-_PACE = Feature("iat_mean", 0.5).bin
-
-_HISTOGRAMS = (
-    (_HANDSHAKE, _PACKETS),
-    (_HANDSHAKE, _REQUEST_SIZE),
-    (_REQUEST_SIZE, _REPLY_SIZE),
-    (_PACKETS, _REPLY_RATIO),
-    (_PACKETS, _PACE),
-)
-_CELLS = [f"({first}) * {BINS} + {second}" for first, second in _HISTOGRAMS]
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flowsieve.functions.flows import TCP, UDP, is_benign
+from flowsieve.models.features import BINS, FIRST_CLIENT_PORT, Feature
+
+# What an empty cell counts as, so that its surprise is great but finite.
+_PRIOR_COUNT = 0.5
 
 
 @dataclass(frozen=True)
 class BenignProfile:
-    """``surprise[h][cell]`` is the cost in bits of a cell of histogram ``h``; scores above ``cut_off`` are anomalies."""
+    """``surprise[h][cell]`` is the cost in bits of a cell of histogram ``h``; scores over ``cut_off`` are anomalies."""
 
     surprise: list[list[float]]
     cut_off: float
@@ -42,22 +29,41 @@ class BenignProfile:
     @classmethod
     def learn(cls, flows: DataFrame, anomaly_share: float = 0.05) -> "BenignProfile":
         """Learn from the benign flows alone, with a cut-off that about ``anomaly_share`` of them exceed."""
-        benign = flows.where(IS_BENIGN)
-        cells = benign.selectExpr(f"posexplode(array({', '.join(_CELLS)})) AS (histogram, cell)")
-        counts = [[0.5] * BINS**2 for _ in _CELLS]
-        for histogram, cell, count in cells.groupBy("histogram", "cell").count().collect():
-            counts[histogram][cell] += count
-        totals = [sum(histogram) for histogram in counts]
-        surprise = [[math.log2(total / count) for count in histogram] for histogram, total in zip(counts, totals)]
-        profile = cls(surprise, math.inf)
-        quantile = f"percentile_approx(anomaly_score, {1 - anomaly_share}d, 1000)"
-        (cut_off,) = profile.score(benign).selectExpr(quantile).first()
+        benign, cells = flows.where(is_benign()), _cells()
+        counts = np.full((len(cells), BINS**2), _PRIOR_COUNT)
+        filled = benign.select(F.posexplode(F.array(cells)).alias("histogram", "cell")).groupBy("histogram", "cell")
+        for histogram, cell, count in filled.count().collect():
+            counts[histogram, cell] += count
+        profile = cls(np.log2(counts.sum(axis=1, keepdims=True) / counts).tolist(), math.inf)
+        (cut_off,) = profile.score(benign).agg(F.percentile_approx("anomaly_score", 1 - anomaly_share, 1000)).first()
         return profile if cut_off is None else replace(profile, cut_off=cut_off)
 
     def score(self, flows: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and ``is_anomaly`` to a table or a stream."""
-        lookups = (
-            f"from_json('{json.dumps(bits)}', 'ARRAY<DOUBLE>')[{cell}]" for bits, cell in zip(self.surprise, _CELLS)
-        )
-        scored = flows.selectExpr("*", f"{' + '.join(lookups)} AS anomaly_score")
-        return scored.selectExpr("*", f"anomaly_score > {double_literal(self.cut_off)} AS is_anomaly")
+        # As JSON, a histogram reaches Spark in one piece and is folded into a constant before any row is read.
+        histograms = (F.from_json(F.lit(json.dumps(bits)), "ARRAY<DOUBLE>") for bits in self.surprise)
+        scored = flows.withColumn("anomaly_score", sum(map(F.get, histograms, _cells())))
+        return scored.withColumn("is_anomaly", F.col("anomaly_score") > self.cut_off)
+
+
+def _cells() -> list[Column]:
+    """A flow's cell in each histogram."""
+    syn, ack = (F.least(F.greatest(flag, F.lit(0)), F.lit(2)) for flag in ("syn_count", "ack_count"))
+    handshake = (
+        F.when(F.col("protocol") == TCP, 3 * syn + ack)
+        .when(F.col("protocol") == UDP, F.when(F.col("src_port") < FIRST_CLIENT_PORT, 9).otherwise(10))
+        .otherwise(11)
+    )
+    request_size = F.expr(Feature("try_divide(fwd_bytes, fwd_pkts)", 2).bin)
+    reply_size = F.expr(Feature("try_divide(bwd_bytes, bwd_pkts)", 2).bin)
+    reply_ratio = F.expr(Feature("try_divide(bwd_pkts * 8d, fwd_pkts)", 2).bin)
+    packets = F.expr(Feature("fwd_pkts", 1).bin)
+    pace = F.expr(Feature("iat_mean", 0.5).bin)
+    axes = (
+        (handshake, packets),
+        (handshake, request_size),
+        (request_size, reply_size),
+        (packets, reply_ratio),
+        (packets, pace),
+    )
+    return [first * BINS + second for first, second in axes]

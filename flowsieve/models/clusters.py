@@ -8,17 +8,16 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import SIZE_MEASURES, log_size
-from flowsieve.functions.numbers import double_literal, squared_distance
+from flowsieve.functions.flows import SIZE_AXES, size_point
+from flowsieve.functions.numbers import squared_distance
 from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.tables import small_table
 
-Point = tuple[float, ...]
+type Point = tuple[float, ...]
 
-_AXES = [f"log_{measure}" for measure in SIZE_MEASURES]
 _CELL_SIDE = 0.25
 
 
@@ -33,18 +32,18 @@ class FlowClusters:
     @classmethod
     def fit(cls, flows: DataFrame, clusters: int = 5, max_iterations: int = 20, seed: int = 0) -> "FlowClusters":
         """Find the given number of non-empty clusters, or one per distinct point if there are fewer of those."""
-        points = _with_point(flows).select(*_AXES)
-        grid = points.groupBy(*named(**{f"cell_{axis}": f"floor({axis} / {_CELL_SIDE}d)" for axis in _AXES}))
-        cells = checkpoint(grid.agg(*named(flows="count(*)", **{axis: f"avg({axis})" for axis in _AXES})))
+        points = flows.withColumns(size_point()).select(*SIZE_AXES)
+        grid = points.groupBy(*(F.floor(F.col(axis) / _CELL_SIDE).alias(f"cell_{axis}") for axis in SIZE_AXES))
+        cells = checkpoint(grid.agg(F.count("*").alias("flows"), *(F.avg(axis).alias(axis) for axis in SIZE_AXES)))
         if cells.isEmpty():
             return cls([], [], [])
-        vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform(cells)
+        vectors = VectorAssembler(inputCols=list(SIZE_AXES), outputCol="features").transform(cells)
         model = KMeans(k=clusters, weightCol="flows", maxIter=max_iterations, tol=0.01, seed=seed).fit(vectors)
         found = cls._measure(points, sorted(tuple(map(float, centre)) for centre in model.clusterCenters()))
         # k-means can end with too few clusters when a handful of points are repeated over and over.
         while len(found.anchors) < clusters:
-            distances = points.selectExpr(f"array_min({_squared_distances(found.anchors)}) AS distance", *_AXES)
-            distance, *farthest = distances.orderBy("distance", *_AXES, ascending=False).first()
+            distances = points.select(F.array_min(_squared_distances(found.anchors)).alias("distance"), *SIZE_AXES)
+            distance, *farthest = distances.orderBy(distances.columns, ascending=False).first()
             if distance == 0:
                 break
             found = cls._measure(points, [*found.anchors, tuple(farthest)])
@@ -52,36 +51,38 @@ class FlowClusters:
 
     @classmethod
     def _measure(cls, points: DataFrame, anchors: list[Point]) -> "FlowClusters":
-        means = named(size="count(*)", centre=f"array({', '.join(f'avg({axis})' for axis in _AXES)})")
-        used = sorted(points.groupBy(*named(anchor=_nearest(anchors))).agg(*means).collect())
+        """The clusters of those anchors that some point is nearest to."""
+        clusters = points.groupBy(_nearest(anchors).alias("anchor")).agg(
+            F.count("*").alias("size"), F.array(*map(F.avg, SIZE_AXES)).alias("centre")
+        )
+        used = sorted(clusters.collect())
         return cls(
-            anchors=[anchors[row.anchor] for row in used],
-            centres=[tuple(row.centre) for row in used],
-            sizes=[row.size for row in used],
+            anchors=[anchors[cluster.anchor] for cluster in used],
+            centres=[tuple(cluster.centre) for cluster in used],
+            sizes=[cluster.size for cluster in used],
         )
 
     def assign(self, flows: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and the ``distance`` to that cluster's centre."""
-        assigned = _with_point(flows).selectExpr("*", f"{_nearest(self.anchors)} AS cluster_id")
-        distance = f"sqrt(get({_squared_distances(self.centres)}, cluster_id)) AS distance"
-        return assigned.selectExpr("*", distance).drop(*_AXES)
+        return (
+            flows.withColumns(size_point())
+            .withColumn("cluster_id", _nearest(self.anchors))
+            .withColumn("distance", F.sqrt(F.get(_squared_distances(self.centres), "cluster_id")))
+            .drop(*SIZE_AXES)
+        )
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per cluster: ``cluster_id``, ``cluster_size`` and the coordinates of its centre."""
-        rows = [(number, size, *centre) for number, (size, centre) in enumerate(zip(self.sizes, self.centres))]
-        coordinates = ", ".join(f"{axis} DOUBLE" for axis in _AXES)
+        rows = [(number, size, *self.centres[number]) for number, size in enumerate(self.sizes)]
+        coordinates = ", ".join(f"{axis} DOUBLE" for axis in SIZE_AXES)
         return small_table(spark, rows, f"cluster_id INT, cluster_size BIGINT, {coordinates}")
 
 
-def _with_point(flows: DataFrame) -> DataFrame:
-    return flows.selectExpr("*", *(f"{log_size(measure)} AS {axis}" for measure, axis in zip(SIZE_MEASURES, _AXES)))
-
-
-def _squared_distances(points: list[Point]) -> str:
-    distances = ", ".join(squared_distance(_AXES, [double_literal(value) for value in point]) for point in points)
-    return f"CAST(array({distances}) AS ARRAY<DOUBLE>)"
+def _squared_distances(points: list[Point]) -> Column:
+    own = [F.col(axis) for axis in SIZE_AXES]
+    return F.array([squared_distance(own, point) for point in points]).cast("array<double>")
 
 
-def _nearest(anchors: list[Point]) -> str:
+def _nearest(anchors: list[Point]) -> Column:
     distances = _squared_distances(anchors)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

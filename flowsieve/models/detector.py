@@ -8,23 +8,18 @@ from functools import partial, reduce
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import FLOW_DATE, IS_ATTACK, IS_LABELLED
-from flowsieve.models.features import PATTERN
+from flowsieve.functions.flows import flow_date
+from flowsieve.functions.numbers import total
+from flowsieve.models.features import PATTERN, count_patterns
 from flowsieve.operators.tasks import run_together
 from flowsieve.sources.scratch import checkpoint
 
 THRESHOLD_PERCENTS = tuple(range(10, 100, 10))
 
 
-def count_patterns(flows: DataFrame, **more_keys: str) -> DataFrame:
-    """The ``attacks`` and ``benign`` flows of each pattern. Counts of separate days or exports can be united."""
-    patterns = flows.where(IS_LABELLED).groupBy(*named(**PATTERN, **more_keys))
-    return patterns.agg(*named(attacks=f"count_if({IS_ATTACK})", benign=f"count_if(NOT {IS_ATTACK})"))
-
-
 @dataclass(frozen=True)
 class AttackDetector:
     """The forest with its input preparation. Its score is the mean attack share of the leaves that a flow reaches."""
@@ -44,8 +39,9 @@ class AttackDetector:
         """
         bins = ", ".join(f"{value} AS {name}" for name, value in PATTERN.items())
         preparation = SQLTransformer(statement=f"SELECT *, {bins} FROM __THIS__")
-        totals = named(flows="sum(attacks + benign)", attack_share="sum(attacks) / sum(attacks + benign)")
-        examples = checkpoint(counts.groupBy(*PATTERN).agg(*totals))
+        flows = F.sum("attacks") + F.sum("benign")
+        attack_share = F.sum("attacks") / flows
+        examples = checkpoint(counts.groupBy(*PATTERN).agg(flows.alias("flows"), attack_share.alias("attack_share")))
         if examples.isEmpty():
             constant = SQLTransformer(statement="SELECT *, 0d AS attack_score FROM __THIS__")
             return cls(PipelineModel([preparation, constant]))
@@ -86,9 +82,8 @@ class AttackDetector:
 
 def classify(flows: DataFrame, detector: AttackDetector, threshold: float = 0.5) -> DataFrame:
     """``row_idx``, ``label``, ``attack_score`` and ``predicted_attack`` for every flow."""
-    return detector.score(flows).selectExpr(
-        "row_idx", "label", "attack_score", f"attack_score >= {threshold}d AS predicted_attack"
-    )
+    scores = detector.score(flows).select("row_idx", "label", "attack_score")
+    return scores.withColumn("predicted_attack", F.col("attack_score") >= threshold)
 
 
 def backtest(flows: DataFrame, dates: Sequence[date], percents: Sequence[int] = THRESHOLD_PERCENTS) -> DataFrame:
@@ -96,23 +91,23 @@ def backtest(flows: DataFrame, dates: Sequence[date], percents: Sequence[int] =
 
     The flows are read once. Their daily pattern counts serve every training and every evaluation.
     """
-    daily = checkpoint(count_patterns(flows, flow_date=FLOW_DATE))
-
-    def reaching(count: str, percent: int = 0) -> str:
-        return f"coalesce(sum({count}) FILTER (WHERE attack_score >= {percent / 100}d), 0)"
+    daily = checkpoint(count_patterns(flows, flow_date()))
+
+    def outcome(percent: int) -> Column:
+        is_flagged = F.col("attack_score") >= percent / 100
+        return F.struct(
+            F.lit(percent).alias("threshold_pct"),
+            total("attacks").alias("attack_flows"),
+            total("benign").alias("benign_flows"),
+            total("attacks", where=is_flagged).alias("caught_attacks"),
+            total("benign", where=is_flagged).alias("false_alarms"),
+        )
 
-    outcomes = ", ".join(
-        f"""struct({percent}, {reaching("attacks")}, {reaching("benign")},
-                   {reaching("attacks", percent)}, {reaching("benign", percent)})"""
-        for percent in percents
-    )
+    outcomes = F.array(*map(outcome, percents)).alias("outcomes")
 
     def replay(day: date) -> DataFrame:
-        detector = AttackDetector.from_counts(daily.where(f"flow_date < DATE '{day}'"))
-        scored = detector.score_patterns(daily.where(f"flow_date = DATE '{day}'"))
-        return scored.selectExpr(f"array({outcomes}) AS outcomes").selectExpr(
-            f"DATE '{day}' AS flow_date",
-            "inline(outcomes) AS (threshold_pct, attack_flows, benign_flows, caught_attacks, false_alarms)",
-        )
+        detector = AttackDetector.from_counts(daily.where(F.col("flow_date") < day))
+        scored = detector.score_patterns(daily.where(F.col("flow_date") == day))
+        return scored.agg(outcomes).select(F.lit(day).alias("flow_date"), F.inline("outcomes"))
 
     return reduce(DataFrame.union, run_together(flows.sparkSession, [partial(replay, day) for day in dates]))

@@ -8,24 +8,24 @@ The walk is made once per pattern, however many flows share it.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
 from flowsieve.functions.numbers import finite
 from flowsieve.models.detector import AttackDetector
 from flowsieve.models.features import FEATURES, PATTERN
 from flowsieve.operators.measures import column_name
 from flowsieve.operators.skew import lookup_join
-from flowsieve.sources.scratch import write_scratch_table
+from flowsieve.sources.scratch import checkpoint, write_scratch_table
 
-Pattern = Mapping[str, int]
+type Pattern = Mapping[str, int]
 
 _BYTES_PER_EXPLANATION = 512
 
 
 def typical_benign_pattern(counts: DataFrame) -> Pattern:
     """Among counted patterns, the one whose benign flows most outnumber its attacks."""
-    leads = counts.groupBy(*PATTERN).agg(*named(lead="sum(benign - attacks)"))
+    leads = counts.groupBy(*PATTERN).agg((F.sum("benign") - F.sum("attacks")).alias("lead"))
     best = leads.orderBy("lead", *PATTERN, ascending=False).first()
     return {name: best[name] if best else 0 for name in PATTERN}
 
@@ -37,21 +37,22 @@ def explain_detections(
 
     Each ``measure`` comes with its ``reason_rank`` and the ``flow_value``, which is null for a gap.
     """
-    values = ", ".join(finite(f"double({feature.value})") for feature in FEATURES.values())
-    binned = detector.with_pattern(flows).selectExpr("row_idx", *PATTERN, f"array({values}) AS flow_values")
-    flagged = detector.score_patterns(binned.select(*PATTERN).distinct()).where(f"attack_score >= {threshold}d")
-    strongest = f"slice(sort_array(credits, false), 1, {reasons}) AS reasons"
+    values = F.array(*(finite(F.expr(feature.value).cast("double")) for feature in FEATURES.values()))
+    binned = detector.with_pattern(flows).select("row_idx", *PATTERN, values.alias("flow_values"))
+    patterns = checkpoint(binned.select(*PATTERN).distinct())
+    flagged = detector.score_patterns(patterns).where(F.col("attack_score") >= threshold)
     credited = _credit_measures(flagged.select(*PATTERN), detector, typical)
-    explained = write_scratch_table(credited.selectExpr(*PATTERN, "attack_score", strongest), "explanations")
+    strongest = F.slice(F.sort_array("credits", asc=False), 1, reasons)
+    explained = write_scratch_table(credited.withColumn("credits", strongest), "explanations")
     return (
         lookup_join(binned, explained, list(PATTERN), explained.count() * _BYTES_PER_EXPLANATION)
-        .selectExpr("row_idx", "attack_score", "flow_values", "posexplode(reasons) AS (place, reason)")
-        .selectExpr(
+        .select("row_idx", "attack_score", "flow_values", F.posexplode("credits").alias("place", "reason"))
+        .select(
             "row_idx",
             "attack_score",
-            "place + 1 AS reason_rank",
-            f"{column_name('reason.measure_no', list(FEATURES))} AS measure",
-            "flow_values[reason.measure_no] AS flow_value",
+            (F.col("place") + 1).alias("reason_rank"),
+            column_name("reason.measure_no", list(FEATURES)).alias("measure"),
+            F.get("flow_values", "reason.measure_no").alias("flow_value"),
             "reason.contribution",
         )
     )
@@ -59,20 +60,24 @@ def explain_detections(
 
 def _credit_measures(patterns: DataFrame, detector: AttackDetector, typical: Pattern) -> DataFrame:
     """Add to distinct patterns their ``attack_score`` and ``credits``, one per measure."""
-    width = len(PATTERN)
+    width, blend = len(PATTERN), F.col("blend")
     # Blends 0 to width take on the pattern's bins one by one; blends width to 2 * width give them up in that order.
-    blended = (
-        f"if(blend > {number} AND blend <= {width + number}, own.{name}, {typical[name]}) AS {name}"
+    blends = list(range(2 * width + 1))
+    blended_bins = {
+        name: F.when(blend.between(number + 1, number + width), F.col(name)).otherwise(typical[name])
         for number, name in enumerate(PATTERN)
-    )
-    steps = patterns.selectExpr("struct(*) AS own", f"explode(sequence(0, {2 * width})) AS blend")
-    scores = {f"score_{blend}": f"max(if(blend = {blend}, attack_score, NULL))" for blend in range(2 * width + 1)}
-    walks = detector.score_patterns(steps.selectExpr("*", *blended)).groupBy("own").agg(*named(**scores))
+    }
+    walks = patterns.select("*", F.struct(*PATTERN).alias("own"), F.explode(F.lit(blends)).alias("blend"))
+    scores = [F.max(F.when(blend == number, F.col("attack_score"))) for number in blends]
 
-    def credit(number: int) -> str:
-        gained = f"score_{number + 1} - score_{number}"
-        lost = f"score_{width + number} - score_{width + number + 1}"
-        return f"struct(({gained} + {lost}) / 2 AS contribution, {number} AS measure_no)"
+    def credit(number: int) -> Column:
+        gained = scores[number + 1] - scores[number]
+        lost = scores[width + number] - scores[width + number + 1]
+        return F.struct(((gained + lost) / 2).alias("contribution"), F.lit(number).alias("measure_no"))
 
-    credits = ", ".join(map(credit, range(width)))
-    return walks.selectExpr("own.*", f"score_{width} AS attack_score", f"array({credits}) AS credits")
+    return (
+        detector.score_patterns(walks.withColumns(blended_bins))
+        .groupBy("own")
+        .agg(scores[width].alias("attack_score"), F.array(*map(credit, range(width))).alias("credits"))
+        .select("own.*", "attack_score", "credits")
+    )

@@ -7,14 +7,23 @@ grow with them, so a model can learn from one pass that counts the patterns inst
 import math
 from dataclasses import dataclass
 
-from flowsieve.functions.numbers import is_finite
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flowsieve.functions.flows import is_attack, is_benign, is_labelled
 
 BINS = 32
 
+# Where the ports begin that operating systems hand out to clients.
+FIRST_CLIENT_PORT = 32768
+
 
 @dataclass(frozen=True)
 class Feature:
-    """A ``value`` of a flow, as an expression, in logarithmic bins. All values from ``ceiling`` up share one."""
+    """A ``value`` of a flow in logarithmic bins. All values from ``ceiling`` up share one.
+
+    Features are SQL text, which is the form in which a saved model keeps its input preparation.
+    """
 
     value: str
     bins_per_doubling: float
@@ -25,12 +34,12 @@ class Feature:
         """Bin 0 holds gaps and negative values, so nothing has to be learned to fill them."""
         last = min(math.log2(1 + self.ceiling) * self.bins_per_doubling, BINS - 2)
         scaled = f"1 + int(least(log2(1d + {self.value}) * {self.bins_per_doubling}d, {int(last)}))"
-        return f"if({is_finite(f'double({self.value})')} AND {self.value} >= 0, {scaled}, 0)"
+        return f"if({self.value} >= 0 AND {self.value} < double('Infinity'), {scaled}, 0)"
 
 
 FEATURES = {
     "protocol": Feature("protocol", 2),
-    "src_port": Feature("src_port", 0.75, ceiling=32768),
+    "src_port": Feature("src_port", 0.75, ceiling=FIRST_CLIENT_PORT),
     "dst_port": Feature("dst_port", 1, ceiling=1024),
     "flow_duration": Feature("flow_duration", 0.3),
     "fwd_pkts": Feature("fwd_pkts", 0.7),
@@ -42,3 +51,13 @@ FEATURES = {
 }
 
 PATTERN = {f"{name}_bin": feature.bin for name, feature in FEATURES.items()}
+
+
+def pattern_columns() -> list[Column]:
+    return [F.expr(value).alias(name) for name, value in PATTERN.items()]
+
+
+def count_patterns(flows: DataFrame, *more_keys: Column) -> DataFrame:
+    """The ``attacks`` and ``benign`` flows of each pattern. Counts of separate days or exports can be united."""
+    patterns = flows.where(is_labelled()).groupBy(*pattern_columns(), *more_keys)
+    return patterns.agg(F.count_if(is_attack()).alias("attacks"), F.count_if(is_benign()).alias("benign"))

@@ -1,11 +1,12 @@
 """A baseline of normal hourly traffic, from the daily rhythm of benign flows."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import IS_BENIGN
+from flowsieve.functions.flows import is_benign
+from flowsieve.functions.numbers import quotient
 from flowsieve.functions.times import midnight
 
 
@@ -15,28 +16,33 @@ def benign_load_forecast(flows: DataFrame, train_from: date, forecast_from: date
     An hour of the day is forecast by the trimean of its past counts, which a flash crowd hardly moves, blended with
     the two hours next to it. Hours without any flow count as 0.
     """
-    training_hours = 24 * (forecast_from - train_from).days
-    if training_hours <= 0:
+    if forecast_from <= train_from:
         raise ValueError("the forecast must start after the training period does")
-    all_hours = training_hours + 24 * forecast_days
-    origin = midnight(train_from)
-    seen = flows.where(
-        f"{IS_BENIGN} AND started_at >= {origin} AND started_at < timestampadd(HOUR, {all_hours}, {origin})"
-    ).selectExpr(f"(started_at - {origin}) div INTERVAL '1' HOUR AS hour", "1L AS flows")
-    every_hour = flows.sparkSession.range(all_hours, numPartitions=1).selectExpr("id AS hour", "0L AS flows")
-    counts = seen.union(every_hour).groupBy("hour").agg(*named(flows="sum(flows)")).selectExpr("*", "hour % 24 AS clock")
-
-    trimean = "(percentile(flows, 0.25) + 2 * median(flows) + percentile(flows, 0.75)) / 4"
+    counts = _hourly_counts(flows.where(is_benign()), train_from, forecast_from + timedelta(days=forecast_days))
+    is_past = F.col("hour_start") < midnight(forecast_from)
+
+    trimean = (F.percentile("flows", 0.25) + 2 * F.median("flows") + F.percentile("flows", 0.75)) / 4
+    weight = F.when(F.col("offset") == 0, 0.5).otherwise(0.25)
     rhythm = (
-        counts.where(f"hour < {training_hours}")
-        .groupBy("clock")
-        .agg(*named(usual=trimean))
-        .selectExpr("usual", "stack(3, clock, 0.5d, (clock + 1) % 24, 0.25d, (clock + 23) % 24, 0.25d) AS (clock, weight)")
+        counts.where(is_past)
         .groupBy("clock")
-        .agg(*named(forecast_flows="sum(usual * weight)"))
+        .agg(trimean.alias("usual"))
+        .withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(F.pmod(F.col("clock") + F.col("offset"), F.lit(24)).alias("clock"))
+        .agg(F.sum(F.col("usual") * weight).alias("forecast_flows"))
+    )
+    ahead = counts.where(~is_past).join(rhythm, "clock")
+    return ahead.select("hour_start", F.col("flows").alias("actual_flows"), "forecast_flows")
+
+
+def _hourly_counts(flows: DataFrame, first_day: date, end_day: date) -> DataFrame:
+    """For every hour from the first day until the end day: ``hour_start``, its ``clock`` hour and its ``flows``."""
+    started, origin = F.col("started_at"), midnight(first_day)
+    seen = flows.where((started >= origin) & (started < midnight(end_day))).select(
+        quotient(started - origin, F.lit(timedelta(hours=1))).alias("hour"), F.lit(1).alias("flows")
     )
-    return (
-        counts.where(f"hour >= {training_hours}")
-        .join(rhythm, "clock")
-        .selectExpr(f"timestampadd(HOUR, hour, {origin}) AS hour_start", "flows AS actual_flows", "forecast_flows")
+    every_hour = flows.sparkSession.range(24 * (end_day - first_day).days, numPartitions=1).select("id", F.lit(0))
+    counts = seen.union(every_hour).groupBy("hour").agg(F.sum("flows").alias("flows"))
+    return counts.select(
+        F.timestamp_add("HOUR", "hour", origin).alias("hour_start"), (F.col("hour") % 24).alias("clock"), "flows"
     )

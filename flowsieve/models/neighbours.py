@@ -9,10 +9,11 @@ Every answer is therefore within 1.25 times the true least distance plus 0.05, t
 import math
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import IS_LABELLED, SIZE_MEASURES, log_size
+from flowsieve.functions.columns import is_true
+from flowsieve.functions.flows import SIZE_AXES, is_labelled, size_point
 from flowsieve.functions.numbers import squared_distance
 from flowsieve.operators.skew import lookup_join, salted_join
 from flowsieve.sources.scratch import LoopTable, write_scratch_table
@@ -20,11 +21,12 @@ from flowsieve.sources.scratch import LoopTable, write_scratch_table
 RELATIVE_SLACK = 1.25
 ABSOLUTE_SLACK = 0.05
 
-_POINT = [f"x{axis}" for axis in range(len(SIZE_MEASURES))]
-_DELEGATE = [f"y{axis}" for axis in range(len(SIZE_MEASURES))]
+_POINT = list(SIZE_AXES)
+_DELEGATE = [f"delegate_{axis}" for axis in SIZE_AXES]
+_ANSWER = ("neighbour_row_idx", "suggested_label")
 
 # 2^11 of the finest cells span the logarithm of any bigint. A cell of level n is 2^n times as wide as the finest.
-_FINEST_SIDE = 0.999 * ABSOLUTE_SLACK / math.sqrt(len(SIZE_MEASURES))
+_FINEST_SIDE = 0.999 * ABSOLUTE_SLACK / math.sqrt(len(SIZE_AXES))
 _AXIS_BITS = 11
 _LEVELS = (8, 6, 4, 2, 0)
 _BYTES_PER_CELL = 128
@@ -32,65 +34,60 @@ _BYTES_PER_CELL = 128
 
 def nearest_labelled_flow(flows: DataFrame) -> DataFrame:
     """Per flow without a valid label: ``neighbour_row_idx``, its ``suggested_label`` and the true ``distance``."""
-    coordinates = [f"{log_size(measure)} AS {axis}" for measure, axis in zip(SIZE_MEASURES, _POINT)]
-    unlabelled = flows.where(f"NOT {IS_LABELLED} <=> true").selectExpr("row_idx", *coordinates)
-    index = write_scratch_table(_grid_index(flows.where(IS_LABELLED)), "grid")
+    points = flows.withColumns(size_point()).select("row_idx", "label", *_POINT)
+    unlabelled = write_scratch_table(points.where(~is_true(is_labelled())).drop("label"), "unlabelled")
+    index = write_scratch_table(_grid_index(points.where(is_labelled()).toDF(*_ANSWER, *_DELEGATE)), "grid")
     cell_counts = dict(index.groupBy("level").count().collect())
 
     saved = LoopTable(flows.sparkSession, "frontier")
-    frontier = unlabelled.select(*_POINT).distinct().selectExpr("*", "0L AS parent", "double('Infinity') AS best")
+    frontier = unlabelled.select(_POINT).distinct().withColumns({"parent": F.lit(0), "best": F.lit(math.inf)})
     for level in _LEVELS:
-        searches, cells = frontier.select(*_POINT, "parent", "best"), index.where(f"level = {level}")
+        searches, cells = frontier.select(*_POINT, "parent", "best"), index.where(F.col("level") == level)
         children = lookup_join(searches, cells, ["parent"], cell_counts.get(level, 0) * _BYTES_PER_CELL)
         frontier = saved.store(_promising(children, level))
-    closest = "min(struct(distance, neighbour_row_idx, suggested_label))"
-    nearest = frontier.groupBy(*_POINT).agg(*named(nearest=closest))
-    return salted_join(unlabelled, nearest, _POINT).select(
-        "row_idx", "nearest.neighbour_row_idx", "nearest.suggested_label", "nearest.distance"
-    )
+    nearest = frontier.groupBy(_POINT).agg(F.min(F.struct("distance", *_ANSWER)).alias("nearest"))
+    return salted_join(unlabelled, nearest.select(*_POINT, "nearest.*"), _POINT).select("row_idx", *_ANSWER, "distance")
 
 
 def _grid_index(labelled: DataFrame) -> DataFrame:
     """Per ``level`` and ``cell``, the ``parent`` cell and the delegate: its flow with the lowest row number."""
-    points = labelled.selectExpr(
-        "row_idx AS neighbour_row_idx",
-        "label AS suggested_label",
-        *(f"{log_size(measure)} AS {axis}" for measure, axis in zip(SIZE_MEASURES, _DELEGATE)),
-    )
-    finest_cell = " | ".join(
-        f"shiftleft(floor({axis} / {_FINEST_SIDE}d), {number * _AXIS_BITS})" for number, axis in enumerate(_DELEGATE)
+    finest_cell = sum(
+        F.shiftleft(F.floor(F.col(axis) / _FINEST_SIDE), number * _AXIS_BITS) for number, axis in enumerate(_DELEGATE)
     )
-    delegate = f"min(struct({', '.join(points.columns)}))"
-    finest = points.groupBy(*named(finest=finest_cell)).agg(*named(delegate=delegate))
-    ancestors = ", ".join(
-        f"{level}, finest & {_mask(level)}L, finest & {_mask(above)}L"
+    finest = labelled.groupBy(finest_cell.alias("finest")).agg(F.min(F.struct(labelled.columns)).alias("delegate"))
+    ancestors = (
+        F.struct(
+            F.lit(level).alias("level"),
+            F.col("finest").bitwiseAND(_mask(level)).alias("cell"),
+            F.col("finest").bitwiseAND(_mask(above)).alias("parent"),
+        )
         for above, level in pairwise((_AXIS_BITS, *_LEVELS))
     )
-    cells = (
-        finest.selectExpr("delegate", f"stack({len(_LEVELS)}, {ancestors}) AS (level, cell, parent)")
+    return (
+        finest.select("delegate", F.inline(F.array(*ancestors)))
         .groupBy("level", "cell", "parent")
-        .agg(*named(delegate="min(delegate)"))
+        .agg(F.min("delegate").alias("delegate"))
+        .select("level", "cell", "parent", "delegate.*")
     )
-    return cells.select("level", "cell", "parent", "delegate.*")
 
 
 def _promising(children: DataFrame, level: int) -> DataFrame:
     """Of each point's cells at this level, those that hold its best delegate or could hold a clearly better one."""
-    side = f"{_FINEST_SIDE * 2**level}d"
-    corners = [f"floor({axis} / {side}) * {side}" for axis in _DELEGATE]
-    edge = [f"least(greatest({axis}, {corner}), {corner} + {side})" for axis, corner in zip(_POINT, corners)]
-    promising = f"distance <= best OR {RELATIVE_SLACK}d * cell_distance + {ABSOLUTE_SLACK}d < best"
-    measured = children.selectExpr(
+    side = _FINEST_SIDE * 2**level
+    point, delegate = [F.col(axis) for axis in _POINT], [F.col(axis) for axis in _DELEGATE]
+    corner = (F.floor(axis / side) * side for axis in delegate)
+    edge = [F.least(F.greatest(axis, low), low + side) for axis, low in zip(point, corner, strict=True)]
+    measured = children.select(
         *_POINT,
-        "cell AS parent",
-        "neighbour_row_idx",
-        "suggested_label",
+        *_ANSWER,
         "best",
-        f"sqrt({squared_distance(_POINT, _DELEGATE)}) AS distance",
-        f"sqrt({squared_distance(_POINT, edge)}) AS cell_distance",
+        F.col("cell").alias("parent"),
+        F.sqrt(squared_distance(point, delegate)).alias("distance"),
+        (F.sqrt(squared_distance(point, edge)) * RELATIVE_SLACK + ABSOLUTE_SLACK).alias("good_enough"),
     )
-    improved = f"min(distance) OVER (PARTITION BY {', '.join(_POINT)}) AS best"
-    return measured.where(promising).selectExpr("* EXCEPT (best)", improved).where(promising)
+    promising = (F.col("distance") <= F.col("best")) | (F.col("good_enough") < F.col("best"))
+    improved = F.min("distance").over(Window.partitionBy(_POINT))
+    return measured.where(promising).withColumn("best", improved).where(promising)
 
 
 def _mask(level: int) -> int:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from flowsieve.functions.columns import quote
+from flowsieve.functions.columns import quote, quote_all
 from flowsieve.operators.cleaning import columns_of_type
 from flowsieve.operators.moments import Scaling, pair_moments, standard_scores
 from flowsieve.sources.tables import small_table
@@ -43,14 +43,16 @@ class PrincipalComponents:
     def explained_variation(self, spark: SparkSession) -> DataFrame:
         """Per component: ``eigenvalue``, ``explained_share`` and ``cumulative_share``."""
         shares = self.eigenvalues / len(self.scaling.columns)
-        rows = list(zip(range(1, len(shares) + 1), self.eigenvalues, shares, shares.cumsum()))
-        return small_table(spark, rows, "component_no INT, eigenvalue DOUBLE, explained_share DOUBLE, cumulative_share DOUBLE")
+        rows = list(zip(range(1, len(shares) + 1), self.eigenvalues, shares, shares.cumsum(), strict=True))
+        schema = "component_no INT, eigenvalue DOUBLE, explained_share DOUBLE, cumulative_share DOUBLE"
+        return small_table(spark, rows, schema)
 
     def column_weights(self, spark: SparkSession) -> DataFrame:
+        """The ``weight`` of every column in every component."""
         rows = [
             (number, column, weight)
             for number, weights in enumerate(self.weights, start=1)
-            for column, weight in zip(self.scaling.columns, weights)
+            for column, weight in zip(self.scaling.columns, weights, strict=True)
         ]
         return small_table(spark, rows, "component_no INT, column_name STRING, weight DOUBLE")
 
@@ -67,4 +69,4 @@ class PrincipalComponents:
                 yield pa.record_batch([keys, *(weights @ standard_scores(columns, means, deviations)[0])], names=names)
 
         schema = StructType([rows.schema[key], *(StructField(name, DoubleType()) for name in names[1:])])
-        return rows.selectExpr(*map(quote, [key, *self.scaling.columns])).mapInArrow(project, schema)
+        return rows.select(quote_all([key, *self.scaling.columns])).mapInArrow(project, schema)

@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowsieve.functions.flows import IS_ATTACK
+from flowsieve.functions.flows import is_attack
 from flowsieve.functions.times import midnight
-from flowsieve.models import forecast, neighbours
+from flowsieve.models import forecast, mislabels, neighbours
 from flowsieve.models.anomalies import BenignProfile
 from flowsieve.models.clusters import FlowClusters
-from flowsieve.models.detector import AttackDetector, backtest, classify, count_patterns
+from flowsieve.models.detector import AttackDetector, backtest, classify
 from flowsieve.models.explanations import explain_detections, typical_benign_pattern
+from flowsieve.models.features import count_patterns
 from flowsieve.models.principal_components import PrincipalComponents
 from flowsieve.sources.layers import read_layer, write_layer
 from flowsieve.sources.scratch import checkpoint, new_folder
@@ -55,7 +57,7 @@ def benign_anomaly_scores(spark: SparkSession, data_dir: str, score_from: date =
 
 def attack_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store five kinds of attack with their centres and sizes, and return each attack flow's kind."""
-    attacks = read_flows(spark, data_dir).where(IS_ATTACK)
+    attacks = read_flows(spark, data_dir).where(is_attack())
     clusters = FlowClusters.fit(attacks, clusters=5)
     write_layer(clusters.describe(spark), f"{new_folder(spark, 'clusters')}/centres")
     return clusters.assign(attacks).select("row_idx", "cluster_id", "distance")
@@ -66,6 +68,11 @@ def nearest_labelled_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_labelled_flow(read_flows(spark, data_dir))
 
 
+def suspected_mislabels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows whose label is outnumbered twenty to one among flows that look the same."""
+    return mislabels.suspected_mislabels(read_flows(spark, data_dir))
+
+
 def feature_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide export's ten principal components and its rows' scores, and return what each explains."""
     rows = read_table(spark, data_dir, "probe_flows")
@@ -84,4 +91,5 @@ def benign_load_forecast(
 
 
 def _split(flows: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    return flows.where(f"started_at < {midnight(day)}"), flows.where(f"started_at >= {midnight(day)}")
+    is_earlier = F.col("started_at") < midnight(day)
+    return flows.where(is_earlier), flows.where(~is_earlier)

@@ -1,17 +1,20 @@
 """The cleaning steps between raw flows and silver. They choose columns by type and work on any flat table."""
 
-from collections.abc import Callable, Collection, Mapping
+import math
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, quote
-from flowsieve.functions.numbers import double_literal, finite, is_infinite, without_overflow
+from flowsieve.functions.columns import quote, quote_all
+from flowsieve.functions.numbers import finite, without_overflow
 from flowsieve.operators.measures import name_columns, stack_values
 from flowsieve.schema import ID_COLUMNS
 
 FLOATING_TYPES = ("float", "double")
 
-Means = Mapping[str, float | None]
+# Fill values by column name. None stands for a column without any finite value.
+type Means = Mapping[str, float | None]
 
 
 def columns_of_type(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> list[str]:
@@ -20,25 +23,27 @@ def columns_of_type(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) ->
 
 def drop_columns(rows: DataFrame, names: Collection[str]) -> DataFrame:
     """Drop columns by exact name, unlike ``DataFrame.drop``, which ignores case. Absent names are ignored."""
-    return rows.selectExpr(*(quote(column) for column in rows.columns if column not in names))
+    return rows.select(quote_all(name for name in rows.columns if name not in names))
 
 
 def infinite_to_null(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> DataFrame:
     """Replace infinities of either sign by null. NaN stays."""
-    return _rewrite(rows, columns_of_type(rows, types), lambda name: f"if({is_infinite(quote(name))}, NULL, {quote(name)})")
+    return _to_null(rows, columns_of_type(rows, types), [math.inf, -math.inf])
 
 
 def column_means(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> DataFrame:
     """Per column: ``mean_value`` of the finite values, their ``finite_count``, and the ``gap_count`` of the rest."""
     columns = columns_of_type(rows, types)
-    values = stack_values(rows, columns).selectExpr("column_no", f"{finite('value')} AS value")
-    statistics = named(
-        mean_value=without_overflow("avg", "value"), finite_count="count(value)", gap_count="count_if(value IS NULL)"
+    values = stack_values(rows, columns).withColumn("value", finite("value"))
+    means = values.groupBy("column_no").agg(
+        without_overflow(F.avg, "value").alias("mean_value"),
+        F.count("value").alias("finite_count"),
+        F.count_if(F.isnull("value")).alias("gap_count"),
     )
-    return name_columns(values.groupBy("column_no").agg(*statistics), columns)
+    return name_columns(means, columns)
 
 
-def fit_means(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> dict[str, float | None]:
+def fit_means(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> Means:
     """The fill value of each column, in one pass.
 
     A floating-point sum depends on the order of its terms. Fetching the means fixes them, so every task and
@@ -52,12 +57,8 @@ def fit_means(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> dict[
 
 def fill_gaps(rows: DataFrame, means: Means) -> DataFrame:
     """Replace null, NaN and infinite values by their column's entry in ``means``, keeping the column's type."""
-    types = dict(rows.dtypes)
-
-    def filled(name: str) -> str:
-        return f"coalesce({finite(quote(name))}, CAST({double_literal(means[name])} AS {types[name]}))"
-
-    return _rewrite(rows, means, filled)
+    gaps_as_nulls = _to_null(rows, means, [math.inf, -math.inf, math.nan])
+    return gaps_as_nulls.fillna({quote(name): mean for name, mean in means.items() if mean is not None})
 
 
 def impute_mean(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> DataFrame:
@@ -83,7 +84,5 @@ def silver_of(flows: DataFrame) -> DataFrame:
     return clean(drop_columns(flows, ID_COLUMNS))
 
 
-def _rewrite(rows: DataFrame, names: Collection[str], expression: Callable[[str], str]) -> DataFrame:
-    return rows.selectExpr(
-        *(f"{expression(name)} AS {quote(name)}" if name in names else quote(name) for name in rows.columns)
-    )
+def _to_null(rows: DataFrame, names: Collection[str], values: list[float]) -> DataFrame:
+    return rows.replace(values, None, quote_all(name for name in columns_of_type(rows) if name in names))

@@ -5,10 +5,14 @@ episode, so each period is one piece, and only pieces are put in order. However
 most 288 pieces a day with the default gap.
 """
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import IS_ATTACK, present
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from flowsieve.functions.columns import ColumnOrName, is_true, present
+from flowsieve.functions.flows import is_attack
+from flowsieve.functions.numbers import total
 from flowsieve.functions.times import SECOND, period_start
 from flowsieve.operators.skew import salted_join
 from flowsieve.sources.scratch import checkpoint
@@ -16,35 +20,40 @@ from flowsieve.sources.scratch import checkpoint
 EPISODE_GAP_SECONDS = 300
 
 
-def attack_pieces(flows: DataFrame, gap_seconds: int, *details: str) -> DataFrame:
+def attack_pieces(flows: DataFrame, gap_seconds: int, *details: ColumnOrName) -> DataFrame:
     """Attack flows per ``dst_ip``, ``period`` and detail columns: ``first_at``, ``last_at``, ``flows``, ``packets``."""
-    attacks = flows.where(f"{IS_ATTACK} AND {present('dst_ip', 'started_at')}")
-    return attacks.groupBy("dst_ip", *named(period=period_start("started_at", gap_seconds * SECOND)), *details).agg(
-        *named(
-            first_at="min(started_at)", last_at="max(started_at)", flows="count(*)", packets="sum(coalesce(fwd_pkts, 0))"
-        )
+    attacks = flows.where(is_attack() & present("dst_ip", "started_at"))
+    return attacks.groupBy("dst_ip", period_start("started_at", gap_seconds * SECOND).alias("period"), *details).agg(
+        F.min("started_at").alias("first_at"),
+        F.max("started_at").alias("last_at"),
+        F.count("*").alias("flows"),
+        total("fwd_pkts").alias("packets"),
     )
 
 
-def combine_pieces(pieces: DataFrame, *keys: str, **more: str) -> DataFrame:
+def combine_pieces(pieces: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     """Merge pieces into one per group, with any further aggregates."""
-    totals = named(first_at="min(first_at)", last_at="max(last_at)", flows="sum(flows)", packets="sum(packets)", **more)
-    return pieces.groupBy(*keys).agg(*totals)
+    return pieces.groupBy(*keys).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("flows").alias("flows"),
+        F.sum("packets").alias("packets"),
+        *more,
+    )
 
 
 def with_episode_start(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     """Add ``episode_start`` to pieces, which may overlap or lie inside one another."""
-    in_order = "PARTITION BY dst_ip ORDER BY first_at ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    continues = f"first_at <= _reached + INTERVAL {gap_seconds} SECONDS"
-    return (
-        pieces.selectExpr("*", f"max(last_at) OVER ({in_order} 1 PRECEDING) AS _reached")
-        .selectExpr("*", f"max(if({continues}, NULL, first_at)) OVER ({in_order} CURRENT ROW) AS episode_start")
-        .drop("_reached")
-    )
+    in_order = Window.partitionBy("dst_ip").orderBy("first_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = is_true(F.col("first_at") <= reached + timedelta(seconds=gap_seconds))
+    openers = pieces.withColumn("episode_start", F.when(~continues, F.col("first_at")))
+    return openers.withColumn("episode_start", F.max("episode_start").over(in_order))
 
 
-def episode_members(flows: DataFrame, gap_seconds: int, *details: str) -> DataFrame:
+def episode_members(flows: DataFrame, gap_seconds: int, *details: ColumnOrName) -> DataFrame:
     """The attack pieces, split by the detail columns, each with the ``episode_start`` of its episode."""
+    keys = ["dst_ip", "period"]
     detailed = checkpoint(attack_pieces(flows, gap_seconds, *details))
-    periods = with_episode_start(combine_pieces(detailed, "dst_ip", "period"), gap_seconds)
-    return salted_join(detailed, periods.select("dst_ip", "period", "episode_start"), ["dst_ip", "period"])
+    periods = with_episode_start(combine_pieces(detailed, keys), gap_seconds)
+    return salted_join(detailed, periods.select(*keys, "episode_start"), keys)

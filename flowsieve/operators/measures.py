@@ -2,26 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import quote, text_literal
+from flowsieve.functions.columns import ColumnOrName, column, quote
 
 
-def stack_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row per row and column: the ``keep`` expressions, ``column_no`` from 0 and ``value`` as a double.
+def stack_values(rows: DataFrame, columns: Sequence[str], *keep: ColumnOrName) -> DataFrame:
+    """One row per row and column: the ``keep`` columns, ``column_no`` from 0 and ``value`` as a double.
 
     Numbers are cheaper to group and shuffle than names; :func:`name_columns` restores the names afterwards.
     """
-    values = ", ".join(f"double({quote(column)})" for column in columns)
-    return rows.selectExpr(*keep, f"posexplode(CAST(array({values}) AS ARRAY<DOUBLE>)) AS (column_no, value)")
+    types = dict(rows.dtypes)
+    doubles = [quote(name) if types.get(name) == "double" else column(name).cast("double") for name in columns]
+    return rows.select(*keep, F.posexplode(F.array(doubles).cast("array<double>")).alias("column_no", "value"))
 
 
-def column_name(number: str, columns: Sequence[str]) -> str:
-    """The name of the column with the given number, as an expression."""
-    return f"string(array({', '.join(map(text_literal, columns))})[{number}])"
+def column_name(number: ColumnOrName, columns: Sequence[str]) -> Column:
+    """The name of the column with the given number."""
+    return F.get(F.lit(list(columns)).cast("array<string>"), number)
 
 
 def name_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``column_no`` by ``column_name``, in the same place."""
-    name = f"{column_name('column_no', columns)} AS column_name"
-    return rows.selectExpr(*(name if column == "column_no" else quote(column) for column in rows.columns))
+    return rows.withColumn("column_no", column_name("column_no", columns)).withColumnRenamed("column_no", "column_name")

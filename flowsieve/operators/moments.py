@@ -10,8 +10,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, quote
+from flowsieve.functions.columns import quote_all
 from flowsieve.functions.numbers import finite, without_overflow
 from flowsieve.operators.measures import stack_values
 from flowsieve.operators.tasks import ship_with_tasks
@@ -31,13 +32,13 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: list[str]) -> "Scaling":
-        values = stack_values(rows, columns).selectExpr("column_no", f"{finite('value')} AS value")
-        statistics = named(
-            mean=without_overflow("avg", "value"),
-            deviation=f"{without_overflow('stddev_pop', 'value')} * sqrt(count(value) / count(*))",
-            varies="min(value) < max(value)",
+        values = stack_values(rows, columns).withColumn("value", finite("value"))
+        statistics = values.groupBy("column_no").agg(
+            without_overflow(F.avg, "value").alias("mean"),
+            (without_overflow(F.stddev_pop, "value") * F.sqrt(F.count("value") / F.count("*"))).alias("deviation"),
+            (F.min("value") < F.max("value")).alias("varies"),
         )
-        varying = sorted(values.groupBy("column_no").agg(*statistics).where("varies").collect())
+        varying = sorted(statistics.where("varies").collect())
         return cls(
             [columns[column.column_no] for column in varying],
             np.array([column.mean for column in varying]),
@@ -45,7 +46,9 @@ class Scaling:
         )
 
 
-def standard_scores(columns: list[pa.Array], means: np.ndarray, deviations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def standard_scores(
+    columns: list[pa.Array], means: np.ndarray, deviations: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Standardised values with 0 in the gaps, and the mask of the finite values; one matrix row per column."""
     values = np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64)
     known = np.isfinite(values)
@@ -61,7 +64,7 @@ def pair_moments(rows: DataFrame, scaling: Scaling) -> DataFrame:
     ``sum_bb`` and ``sum_ab``.
     """
     width, means, deviations = len(scaling.columns), scaling.means, scaling.deviations
-    schema = "a BIGINT, b BIGINT, " + ", ".join(f"{name} DOUBLE" for name in _SUMS)
+    schema = "a INT, b INT, " + ", ".join(f"{name} DOUBLE" for name in _SUMS)
     if not width:
         return rows.sparkSession.createDataFrame([], schema)
 
@@ -74,9 +77,9 @@ def pair_moments(rows: DataFrame, scaling: Scaling) -> DataFrame:
             sums += scores @ known.T
             squares += np.square(scores) @ known.T
             products += scores @ scores.T
-        a, b = np.triu_indices(width)
+        a, b = np.array(np.triu_indices(width), dtype=np.int32)
         totals = [counts[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]]
         yield pa.record_batch([a, b, *totals], names=["a", "b", *_SUMS])
 
-    partial = rows.selectExpr(*map(quote, scaling.columns)).mapInArrow(sum_products, schema)
-    return partial.groupBy("a", "b").agg(*named(**{name: f"sum({name})" for name in _SUMS}))
+    per_task = rows.select(quote_all(scaling.columns)).mapInArrow(sum_products, schema)
+    return per_task.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in _SUMS))

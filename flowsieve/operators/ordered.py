@@ -5,63 +5,103 @@ window runs within a slice, and a group that crosses a cut is corrected from one
 There are at most two such rows per slice, so the correction table is bounded by the number of shuffle partitions.
 """
 
+from abc import ABC, abstractmethod
 from collections import Counter
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, quote, quote_all, same_keys
+from flowsieve.functions.columns import ColumnOrName, same_keys
 from flowsieve.sources.scratch import checkpoint
 
 _GROUP = "_group"
 _SLICE = "_slice"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-@dataclass(frozen=True)
-class Windowed:
-    """A window ``function`` that can be applied to the rows of a slice and, again, to the summaries of the slices.
+class GroupWindow(ABC):
+    """A window function of ``value`` that can be put together from the slices of a group."""
 
-    ``summary`` reduces a slice to one value. ``combined`` gives the result for the whole group from the function's
-    result ``inside`` a slice, the slice's ``own`` summary, and the function's result ``across`` the summaries.
-    """
+    def __init__(self, value: ColumnOrName):
+        self.value = value
+
+    @abstractmethod
+    def over(self, value: ColumnOrName, window: WindowSpec) -> Column:
+        """The function over an ordinary Spark window."""
 
-    value: str
-    function: str
-    frame: str
-    summary: str
-    combined: str
+    @abstractmethod
+    def summary(self, position: Column) -> Column:
+        """The aggregate of a slice that the other slices need."""
 
-    def over(self, value: str, window: str) -> str:
-        return f"{self.function}({value}) OVER ({window} {self.frame})"
+    def carry(self, summary: ColumnOrName, slices: WindowSpec) -> Column:
+        """What the summaries of the other slices contribute to a slice."""
+        return self.over(summary, slices)
 
+    def combine(self, inside: Column, carry: Column) -> Column:
+        """The result for the whole group. ``carry`` is null if the group lies within one slice."""
+        return F.coalesce(inside, carry)
 
-def running_sum(value: str) -> Windowed:
+
+class RunningSum(GroupWindow):
     """Sum of a non-null value over the group's rows up to and including the current one."""
-    return Windowed(value, "sum", _SO_FAR, "sum({value})", "{inside} + coalesce({across} - {own}, 0)")
 
+    def over(self, value: ColumnOrName, window: WindowSpec) -> Column:
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
 
-def group_sum(value: str) -> Windowed:
+    def carry(self, summary: ColumnOrName, slices: WindowSpec) -> Column:
+        return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    def combine(self, inside: Column, carry: Column) -> Column:
+        return F.coalesce(inside + carry, inside)
+
+
+class GroupSum(GroupWindow):
     """Sum over the whole group."""
-    return Windowed(value, "sum", _WHOLE, "sum({value})", "coalesce({across}, {inside})")
 
+    def over(self, value: ColumnOrName, window: WindowSpec) -> Column:
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
+
+    def combine(self, inside: Column, carry: Column) -> Column:
+        return F.coalesce(carry, inside)
 
-def earlier_max(value: str) -> Windowed:
+
+class EarlierMax(GroupWindow):
     """Greatest value in the group's earlier rows."""
-    return Windowed(value, "max", _BEFORE, "max({value})", "greatest({inside}, {across})")
 
+    def over(self, value: ColumnOrName, window: WindowSpec) -> Column:
+        return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def summary(self, position: Column) -> Column:
+        return F.max(self.value)
+
+    def combine(self, inside: Column, carry: Column) -> Column:
+        return F.greatest(inside, carry)
 
-def previous(value: str) -> Windowed:
+
+class Previous(GroupWindow):
     """A non-null value of the group's preceding row. Wrap a value that may be null in a struct."""
-    return Windowed(value, "lag", "", "max_by({value}, {position})", "coalesce({inside}, {across})")
 
+    def over(self, value: ColumnOrName, window: WindowSpec) -> Column:
+        return F.lag(value).over(window)
+
+    def summary(self, position: Column) -> Column:
+        return F.max_by(self.value, position)
 
-def following(value: str) -> Windowed:
+
+class Following(GroupWindow):
     """A non-null value of the group's next row. Wrap a value that may be null in a struct."""
-    return Windowed(value, "lead", "", "min_by({value}, {position})", "coalesce({inside}, {across})")
+
+    def over(self, value: ColumnOrName, window: WindowSpec) -> Column:
+        return F.lead(value).over(window)
+
+    def summary(self, position: Column) -> Column:
+        return F.min_by(self.value, position)
 
 
 @dataclass(frozen=True)
@@ -80,11 +120,10 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> "OrderedGroups":
         """Slice the rows. The cuts come from a sample, so a checkpoint fixes them for every later reader."""
-        hashed = rows.selectExpr("*", f"xxhash64({quote_all(keys) or 0}) AS {_GROUP}")
-        ranged = hashed.repartitionByRange(_GROUP, *map(quote, keys + order))
-        sliced = checkpoint(ranged.selectExpr("*", f"spark_partition_id() AS {_SLICE}"))
-        ends = sliced.groupBy(_SLICE).agg(*named(first=f"min({_GROUP})", last=f"max({_GROUP})")).collect()
-        slices_ended = Counter(group for end in ends for group in {end.first, end.last})
+        ranged = rows.withColumn(_GROUP, F.xxhash64(F.lit(0), *keys)).repartitionByRange(_GROUP, *keys, *order)
+        sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        ends = sliced.groupBy(_SLICE).agg(F.min(_GROUP), F.max(_GROUP)).collect()
+        slices_ended = Counter(group for _, first, last in ends for group in {first, last})
         cut_groups = sorted(group for group, slices in slices_ended.items() if slices > 1)
         return cls(sliced, keys, order, 1 + max((end[_SLICE] for end in ends), default=0), cut_groups)
 
@@ -92,45 +131,44 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_GROUP, _SLICE)
 
-    def where(self, condition: str) -> "OrderedGroups":
+    def where(self, condition: Column) -> "OrderedGroups":
         return replace(self, sliced=self.sliced.where(condition))
 
-    def with_windows(self, **windows: Windowed) -> "OrderedGroups":
+    def with_windows(self, **windows: GroupWindow) -> "OrderedGroups":
         """Add one column per keyword."""
         piece = [_GROUP, _SLICE, *self.keys]
-        within = f"PARTITION BY {quote_all(piece)} ORDER BY {quote_all(self.order)}"
-        inside = self.sliced.repartitionById(self.slices, _SLICE).selectExpr(
-            "*", *(f"{window.over(window.value, within)} AS {name}" for name, window in windows.items())
+        within_slice = Window.partitionBy(*piece).orderBy(*self.order)
+        inside = self.sliced.repartitionById(self.slices, _SLICE).withColumns(
+            {name: window.over(window.value, within_slice) for name, window in windows.items()}
         )
         if not self.cut_groups:
             return replace(self, sliced=inside)
-        corrections = F.broadcast(self._corrections(windows).alias("cut"))
-        corrected = {
-            name: window.combined.format(inside=f"piece.{name}", own=f"cut.own_{name}", across=f"cut.across_{name}")
+        carries = F.broadcast(self._carries(windows).alias("carry"))
+        joined = inside.alias("inside").join(carries, same_keys("inside", "carry", piece), "left")
+        unchanged = (f"inside.{name}" for name in self.sliced.columns)
+        combined = (
+            window.combine(F.col(f"inside.{name}"), F.col(f"carry.{name}")).alias(name)
             for name, window in windows.items()
-        }
-        joined = inside.alias("piece").join(corrections, same_keys("piece", "cut", piece), "left")
-        unchanged = (f"piece.{quote(name)}" for name in self.sliced.columns)
-        return replace(self, sliced=joined.select(*unchanged, *named(**corrected)))
-
-    def _corrections(self, windows: dict[str, Windowed]) -> DataFrame:
-        """Per slice of a cut group and window: the slice's ``own_`` summary, and the window ``across_`` those."""
-        position = quote(self.order[0]) if len(self.order) == 1 else f"struct({quote_all(self.order)})"
-        by_slice = f"PARTITION BY {quote_all([_GROUP, *self.keys])} ORDER BY {_SLICE}"
-        own, across = {}, {}
-        for name, window in windows.items():
-            own[f"own_{name}"] = window.summary.format(value=window.value, position=position)
-            across[f"across_{name}"] = window.over(f"own_{name}", by_slice)
-        cut = self.sliced.where(f"{_GROUP} IN ({', '.join(f'{group}L' for group in self.cut_groups)})")
-        summaries = cut.groupBy(_GROUP, _SLICE, *map(quote, self.keys)).agg(*named(**own))
-        return summaries.select("*", *named(**across))
+        )
+        return replace(self, sliced=joined.select(*unchanged, *combined))
+
+    def _carries(self, windows: dict[str, GroupWindow]) -> DataFrame:
+        """Per slice of a cut group, what the group's other slices contribute to each window."""
+        position = F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
+        slices = Window.partitionBy(_GROUP, *self.keys).orderBy(_SLICE)
+        return (
+            self.sliced.where(F.col(_GROUP).isin(self.cut_groups))
+            .groupBy(_GROUP, _SLICE, *self.keys)
+            .agg(*(window.summary(position).alias(name) for name, window in windows.items()))
+            .withColumns({name: window.carry(name, slices) for name, window in windows.items()})
+        )
 
 
 def ranked(rows: DataFrame, keys: list[str], score: str, tie_break: str, name: str) -> DataFrame:
     """Number each group's rows from 1, by ``score`` descending and then ``tie_break`` ascending, null last."""
-    sortable = rows.selectExpr("*", f"-{quote(score)} AS _descent", f"{quote(tie_break)} IS NULL AS _is_null")
-    groups = OrderedGroups.of(sortable, keys, ["_descent", "_is_null", tie_break])
-    return groups.with_windows(**{name: running_sum("1")}).rows.drop("_descent", "_is_null")
+    order = {"_descent": F.negative(score), "_is_null": F.isnull(tie_break)}
+    groups = OrderedGroups.of(rows.withColumns(order), keys, [*order, tie_break])
+    return groups.with_windows(**{name: RunningSum(F.lit(1))}).rows.drop(*order)
 
 
 def exact_percentiles(value_counts: DataFrame, keys: list[str], **percents: int) -> DataFrame:
@@ -139,8 +177,11 @@ def exact_percentiles(value_counts: DataFrame, keys: list[str], **percents: int)
     ``value_counts`` has one row per group and ``value``, with its number of ``occurrences``. Null values are
     not counted, but keep their group in the result.
     """
-    counted = "if(value IS NULL, 0, occurrences)"
+    counted = F.when(F.isnull("value"), 0).otherwise(F.col("occurrences"))
     groups = OrderedGroups.of(value_counts, keys, ["value"])
-    cumulative = groups.with_windows(so_far=running_sum(counted), total=group_sum(counted)).rows
-    reached = {name: f"min(if(so_far * 100 >= total * {percent}, value, NULL))" for name, percent in percents.items()}
-    return cumulative.groupBy(*map(quote, keys)).agg(*named(value_count="max(total)", **reached))
+    cumulative = groups.with_windows(so_far=RunningSum(counted), total=GroupSum(counted)).rows
+    percentiles = (
+        F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, F.col("value"))).alias(name)
+        for name, percent in percents.items()
+    )
+    return cumulative.groupBy(*keys).agg(F.max("total").alias("value_count"), *percentiles)

@@ -6,7 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, quote, text_literal
+from flowsieve.functions.columns import column, quote, quote_all
+from flowsieve.functions.numbers import total
 from flowsieve.schema import TABLE_ROLES, ColumnRoles
 
 TOP_SOURCE_IPS = "top_source_ips"
@@ -16,6 +17,10 @@ FLOW_DURATION_STATS = "flow_duration_stats"
 REPORT_NAMES = (TOP_SOURCE_IPS, TRAFFIC_BY_LABEL, ATTACK_RATE_BY_PORT, FLOW_DURATION_STATS)
 
 TOP_ROWS = 20
+RATE_DECIMALS = 4
+DURATION_DECIMALS = 2
+
+_SUMS = ("flows", "fwd_packets", "bwd_packets", "duration_sum", "durations")
 
 
 @dataclass(frozen=True)
@@ -33,62 +38,68 @@ class FlowTally:
     def of(cls, flows: DataFrame, roles: ColumnRoles = TABLE_ROLES, *keep: str) -> "FlowTally":
         """One tally row per flow, with the ``keep`` columns carried along."""
         roles.require(flows)
-        is_attack = f"string({quote(roles.label)}) <=> {text_literal(roles.attack_label)}"
-        duration = quote(roles.duration)
-        rows = flows.selectExpr(
-            *map(quote, keep),
-            f"{quote(roles.label)} AS label",
-            f"{is_attack} AS is_attack",
-            f"if({is_attack}, {quote(roles.source)}, NULL) AS attacker",
-            f"{quote(roles.port)} AS port",
-            "1L AS flows",
-            f"{quote(roles.fwd_packets)} AS fwd_packets",
-            f"{quote(roles.bwd_packets)} AS bwd_packets",
+        is_attack = column(roles.label).cast("string").eqNullSafe(roles.attack_label)
+        duration = column(roles.duration)
+        rows = flows.select(
+            *keep,
+            column(roles.label).alias("label"),
+            is_attack.alias("is_attack"),
+            F.when(is_attack, column(roles.source)).alias("attacker"),
+            column(roles.port).alias("port"),
+            F.lit(1).alias("flows"),
+            column(roles.fwd_packets).alias("fwd_packets"),
+            column(roles.bwd_packets).alias("bwd_packets"),
             # A trillion durations in microseconds would overflow a 64-bit sum.
-            f"double({duration}) AS duration_sum",
-            f"bigint({duration} IS NOT NULL) AS durations",
-            f"{duration} AS shortest",
-            f"{duration} AS longest",
+            duration.cast("double").alias("duration_sum"),
+            duration.isNotNull().cast("int").alias("durations"),
+            duration.alias("shortest"),
+            duration.alias("longest"),
         )
         return cls(rows, roles)
 
     def combined(self, *keep: str) -> "FlowTally":
         """The same tally in as few rows as the reports and the ``keep`` columns allow."""
-        sums = {name: f"sum({name})" for name in ("flows", "fwd_packets", "bwd_packets", "duration_sum", "durations")}
-        groups = self.rows.groupBy(*map(quote, keep), "label", "is_attack", "attacker", "port")
-        return replace(self, rows=groups.agg(*named(**sums, shortest="min(shortest)", longest="max(longest)")))
+        rows = self.rows.groupBy(*keep, "label", "is_attack", "attacker", "port").agg(
+            *(F.sum(name).alias(name) for name in _SUMS),
+            F.min("shortest").alias("shortest"),
+            F.max("longest").alias("longest"),
+        )
+        return replace(self, rows=rows)
 
     def top_source_ips(self, top: int = TOP_ROWS) -> DataFrame:
         """The sources with the most attack flows."""
-        counts = self.rows.where("is_attack").groupBy("attacker").agg(*named(attack_count="sum(flows)"))
-        report = counts.withColumnRenamed("attacker", self.roles.source)
-        return report.orderBy(report_order(TOP_SOURCE_IPS, self.roles)).limit(top)
+        return (
+            self.rows.where("is_attack")
+            .groupBy(F.col("attacker").alias(self.roles.source))
+            .agg(F.sum("flows").alias("attack_count"))
+            .orderBy(report_order(TOP_SOURCE_IPS, self.roles))
+            .limit(top)
+        )
 
     def traffic_by_label(self) -> DataFrame:
         """Flows and packets per label."""
-        totals = named(
-            total_flows="sum(flows)", total_fwd_packets="sum(fwd_packets)", total_bwd_packets="sum(bwd_packets)"
+        totals = self.rows.groupBy(F.col("label").alias(self.roles.label)).agg(
+            *(F.sum(name).alias(f"total_{name}") for name in ("flows", "fwd_packets", "bwd_packets"))
         )
-        report = self.rows.groupBy("label").agg(*totals).withColumnRenamed("label", self.roles.label)
-        return report.orderBy(report_order(TRAFFIC_BY_LABEL, self.roles))
+        return totals.orderBy(report_order(TRAFFIC_BY_LABEL, self.roles))
 
-    def attack_rate_by_port(self, top: int = TOP_ROWS) -> DataFrame:
+    def attack_rate_by_port(self, top: int = TOP_ROWS, decimals: int = RATE_DECIMALS) -> DataFrame:
         """The ports with the highest share of attack flows, however few flows they have."""
-        counts = self.rows.groupBy("port").agg(
-            *named(total_flows="sum(flows)", attack_flows="sum(if(is_attack, flows, 0))")
+        flows, attacks = F.sum("flows"), total("flows", where=F.col("is_attack"))
+        rates = self.rows.groupBy(F.col("port").alias(self.roles.port)).agg(
+            flows.alias("total_flows"),
+            attacks.alias("attack_flows"),
+            F.round(attacks / flows, decimals).alias("attack_rate"),
         )
-        rates = counts.selectExpr("*", "round(attack_flows / total_flows, 4) AS attack_rate")
-        report = rates.withColumnRenamed("port", self.roles.port)
-        return report.orderBy(report_order(ATTACK_RATE_BY_PORT, self.roles)).limit(top)
+        return rates.orderBy(report_order(ATTACK_RATE_BY_PORT, self.roles)).limit(top)
 
-    def flow_duration_stats(self) -> DataFrame:
+    def flow_duration_stats(self, decimals: int = DURATION_DECIMALS) -> DataFrame:
         """Mean, least and greatest duration per label."""
-        statistics = named(
-            mean_duration="round(try_divide(sum(duration_sum), sum(durations)), 2)",
-            min_duration="min(shortest)",
-            max_duration="max(longest)",
+        return self.rows.groupBy(F.col("label").alias(self.roles.label)).agg(
+            F.round(F.try_divide(F.sum("duration_sum"), F.sum("durations")), decimals).alias("mean_duration"),
+            F.min("shortest").alias("min_duration"),
+            F.max("longest").alias("max_duration"),
         )
-        return self.rows.groupBy("label").agg(*statistics).withColumnRenamed("label", self.roles.label)
 
     def report(self, name: str, top: int = TOP_ROWS) -> DataFrame:
         """One of :data:`REPORT_NAMES`."""
@@ -112,7 +123,7 @@ def report_order(name: str, roles: ColumnRoles = TABLE_ROLES) -> list[Column]:
 
 def stack_reports(reports: dict[str, DataFrame], roles: ColumnRoles = TABLE_ROLES) -> DataFrame:
     """All four reports as one table: ``report_name``, the three key columns, then the figures."""
-    tagged = (report.selectExpr(f"'{name}' AS report_name", "*") for name, report in reports.items())
+    tagged = (report.withColumn("report_name", F.lit(name)) for name, report in reports.items())
     stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tagged)
     keys = ["report_name", roles.source, roles.label, roles.port]
-    return stacked.selectExpr(*map(quote, keys + [name for name in stacked.columns if name not in keys]))
+    return stacked.select(quote_all(keys + [name for name in stacked.columns if name not in keys]))

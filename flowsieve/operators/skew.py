@@ -7,10 +7,10 @@ such a key are scattered over several tasks, and their partners on the other sid
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, quote_all
+from flowsieve.functions.columns import ColumnOrName, quote_all
 
 ROWS_PER_SALT_SETTING = "spark.flowsieve.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 25_000
@@ -37,11 +37,11 @@ class HotKeys:
     salts: dict[int, int]
 
     @classmethod
-    def from_weights(cls, rows: DataFrame, keys: list[str], weight: str) -> "HotKeys":
+    def from_weights(cls, rows: DataFrame, keys: list[str], weight: ColumnOrName) -> "HotKeys":
         """From rows that are already counted: ``weight`` says how many rows each one stands for."""
         rows_per_salt = _rows_per_salt(rows)
-        sizes = rows.groupBy(*named(key_hash=_key_hash(keys))).agg(*named(size=f"sum({weight})"))
-        heaviest = sizes.where(f"size > {rows_per_salt}").orderBy("size", ascending=False).limit(MAX_HOT_KEYS)
+        sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.sum(weight).alias("size"))
+        heaviest = sizes.where(F.col("size") > rows_per_salt).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
         return cls(
             {
                 key_hash: min(2 ** int(size // rows_per_salt).bit_length(), MAX_SALTS)
@@ -53,19 +53,19 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: list[str]) -> "HotKeys":
         """Estimate the rows per key from a thin sample, which is enough to see a hot one and shuffles very little."""
         fraction = min(1.0, _PROBES_PER_SALT / _rows_per_salt(rows))
-        return cls.from_weights(rows.sample(fraction=fraction, seed=0), keys, f"{1 / fraction}d")
+        return cls.from_weights(rows.sample(fraction=fraction, seed=0), keys, F.lit(1 / fraction))
 
     def scatter(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Give each row a salt. It is a hash of the row, so a task that is run again makes the same choice."""
         if not self.salts:
             return rows
-        return rows.selectExpr("*", f"int(pmod(xxhash64({quote_all(rows.columns)}), {self._count(keys)})) AS {SALT}")
+        return rows.withColumn(SALT, F.pmod(F.xxhash64(*quote_all(rows.columns)), self._count(keys)).cast("int"))
 
     def replicate(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Repeat each row once for every salt of its key."""
         if not self.salts:
             return rows
-        return rows.selectExpr("*", f"explode(sequence(0, {self._count(keys)} - 1)) AS {SALT}")
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._count(keys) - 1)))
 
     def salted(self, keys: list[str]) -> list[str]:
         """The columns on which scattered and replicated rows join."""
@@ -75,15 +75,12 @@ class HotKeys:
         """Equal to ``rows.join(partners, keys, how)`` for inner, left, semi and anti joins."""
         return self.scatter(rows, keys).join(self.replicate(partners, keys), self.salted(keys), how).drop(SALT)
 
-    def _count(self, keys: list[str]) -> str:
+    def _count(self, keys: list[str]) -> Column:
         hashes_by_count = defaultdict(list)
         for key_hash, count in self.salts.items():
-            hashes_by_count[count].append(f"{key_hash}L")
-        cases = (
-            f"WHEN {_key_hash(keys)} IN ({', '.join(hashes)}) THEN {count}"
-            for count, hashes in sorted(hashes_by_count.items())
-        )
-        return f"CASE {' '.join(cases)} ELSE 1 END"
+            hashes_by_count[count].append(key_hash)
+        cases = (F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in hashes_by_count.items())
+        return F.coalesce(*cases, F.lit(1))
 
 
 def salted_join(rows: DataFrame, partners: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -103,7 +100,3 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], table_bytes:
 
 def _rows_per_salt(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-
-
-def _key_hash(keys: list[str]) -> str:
-    return f"xxhash64({quote_all(keys)})"

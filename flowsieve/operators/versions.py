@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, quote, quote_all
+from flowsieve.functions.columns import ColumnOrName, quote_all
 
 MESSAGE_ORDER = ("sent_at", "message_id")
 
@@ -14,12 +15,11 @@ def latest_per_flow(versions: DataFrame, order: Sequence[str] = MESSAGE_ORDER) -
 
     This is an aggregate, not a window: every task forwards only its own winner, however many versions a flow has.
     """
-    others = [column for column in versions.columns if column != "flow_id"]
-    winner = f"max_by(struct({quote_all(others)}), struct({quote_all(order)}))"
-    latest = versions.groupBy("flow_id").agg(*named(winner=winner))
-    return latest.selectExpr(*(name if name == "flow_id" else f"winner.{quote(name)}" for name in versions.columns))
+    record = F.struct(quote_all(name for name in versions.columns if name != "flow_id"))
+    latest = versions.groupBy("flow_id").agg(F.max_by(record, F.struct(*order)).alias("winner"))
+    return latest.select("flow_id", "winner.*").select(quote_all(versions.columns))
 
 
-def distinct_messages(feed: DataFrame, *columns: str) -> DataFrame:
+def distinct_messages(feed: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``message_id`` and the given columns, once per message. Repeated deliveries are equal in all columns."""
-    return feed.selectExpr("message_id", *columns).distinct()
+    return feed.select("message_id", *columns).distinct()

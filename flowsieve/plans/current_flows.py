@@ -4,14 +4,17 @@ The table is laid out by flow date. New flows and most corrections concern recen
 key columns of the older days and rewrites none of them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from flowsieve.functions.flows import FLOW_DATE
-from flowsieve.operators.versions import latest_per_flow
+from flowsieve.functions.flows import flow_date
+from flowsieve.operators.versions import MESSAGE_ORDER, latest_per_flow
 from flowsieve.schema import FLOW_COLUMNS, FLOW_SCHEMA, MESSAGE_FIELDS
 from flowsieve.sources.dated_table import Change, DatedTable, Rewrite
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.scratch import Workspace
 
 
 class CurrentFlows:
@@ -27,27 +30,28 @@ class CurrentFlows:
 
     def start_from(self, flows: DataFrame) -> None:
         """Replace the table by an export, in which the highest ``row_idx`` wins. Its rows have no message."""
-        latest = latest_per_flow(flows, ["row_idx"])
-        unsent = latest.selectExpr("*", "bigint(NULL) AS message_id", "CAST(NULL AS TIMESTAMP_NTZ) AS sent_at")
-        self.table.create(self._dated(unsent))
+        no_message = {field.name: F.lit(None).cast(field.dataType) for field in MESSAGE_FIELDS}
+        self.table.create(self._dated(latest_per_flow(flows, ["row_idx"]).withColumns(no_message)))
 
     def merge(self, messages: DataFrame, batch: str | int) -> Rewrite:
         """Insert new flows and replace older versions. Neither order nor repetition of batches matters."""
-
-        def newer_versions(stored: DataFrame) -> Change:
-            known = stored.selectExpr(
-                "flow_id", "struct(sent_at, message_id) AS stored_version", "flow_date AS stored_date"
-            )
-            # Nulls sort first inside a struct, so any message beats a row of the export.
-            accepted = checkpoint(
-                latest_per_flow(self._dated(messages))
-                .join(known, "flow_id", "left")
-                .where("stored_version IS NULL OR struct(sent_at, message_id) > stored_version")
-            )
-            superseded = accepted.where("stored_version IS NOT NULL").selectExpr("flow_id", "stored_date AS flow_date")
-            return Change(insert=accepted.drop("stored_version", "stored_date"), delete=superseded)
-
-        return self.table.apply(batch, newer_versions)
+        return self.table.apply(batch, partial(_newer_versions, self._dated(messages)))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._columns, f"{FLOW_DATE} AS flow_date")
+        return rows.select(*self._columns, flow_date())
+
+
+def _newer_versions(messages: DataFrame, stored: DataFrame, work: Workspace) -> Change:
+    # Nulls sort first inside a struct, so any message beats a row of the export.
+    version = F.struct(*MESSAGE_ORDER)
+    # Spark can send a small batch to the stored keys for a semi join; an outer join would have to shuffle them all.
+    known = stored.join(messages.select("flow_id").distinct(), "flow_id", "left_semi").select(
+        "flow_id", version.alias("stored_version"), F.col("flow_date").alias("stored_date")
+    )
+    is_new = F.isnull("stored_version")
+    offered = latest_per_flow(messages).join(known, "flow_id", "left")
+    accepted = work.store(offered.where(is_new | (version > F.col("stored_version"))), "accepted")
+    return Change(
+        insert=accepted.drop("stored_version", "stored_date"),
+        delete=accepted.where(~is_new).select("flow_id", F.col("stored_date").alias("flow_date")),
+    )

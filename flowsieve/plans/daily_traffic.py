@@ -1,18 +1,18 @@
 """A stored report of flows and packets per day and label, to which late flows can be added."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import FLOW_DATE
-from flowsieve.functions.times import on_dates
+from flowsieve.functions.flows import flow_date
+from flowsieve.functions.times import Dates, on_dates
 from flowsieve.operators.versions import MESSAGE_ORDER, latest_per_flow
 from flowsieve.sources.dated_table import DatedTable, distinct_dates
 from flowsieve.sources.scratch import checkpoint
 
 _SCHEMA = """flow_date DATE, label STRING, total_flows BIGINT, total_fwd_packets BIGINT, total_bwd_packets BIGINT,
              rewritten BOOLEAN"""
-_TOTALS = {"total_flows": "count(*)", "total_fwd_packets": "sum(fwd_pkts)", "total_bwd_packets": "sum(bwd_pkts)"}
+_TOTALS = ("total_flows", "total_fwd_packets", "total_bwd_packets")
 
 
 def daily_traffic_table(spark: SparkSession, path: str) -> DatedTable:
@@ -21,10 +21,10 @@ def daily_traffic_table(spark: SparkSession, path: str) -> DatedTable:
 
 def publish_daily_traffic(flows: DataFrame, table: DatedTable) -> None:
     """Replace the report by that of an export."""
-    table.create(_daily_totals(flows).selectExpr("*", "false AS rewritten"))
+    table.create(_daily_totals(flows).withColumn("rewritten", F.lit(False)))
 
 
-def backfill_daily_traffic(flows: DataFrame, feed: DataFrame, table: DatedTable) -> list[str | None]:
+def backfill_daily_traffic(flows: DataFrame, feed: DataFrame, table: DatedTable) -> Dates:
     """Add the flows that the feed has and the export lacks, and return the dates rewritten for them.
 
     Those dates are totalled anew from the export instead of being added to, so repeating this changes nothing.
@@ -34,11 +34,15 @@ def backfill_daily_traffic(flows: DataFrame, feed: DataFrame, table: DatedTable)
     late = checkpoint(_daily_totals(late_flows))
     dates = distinct_dates(late, "flow_date")
     if dates:
-        exported = _daily_totals(flows.where(on_dates(FLOW_DATE, dates)))
-        sums = named(**{name: f"sum({name})" for name in _TOTALS}, rewritten="true")
-        table.replace_dates(exported.unionByName(late).groupBy("flow_date", "label").agg(*sums))
+        both = _daily_totals(flows.where(on_dates(flow_date(), dates))).unionByName(late)
+        totals = both.groupBy("flow_date", "label").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+        table.replace_dates(totals.withColumn("rewritten", F.lit(True)))
     return dates
 
 
 def _daily_totals(flows: DataFrame) -> DataFrame:
-    return flows.groupBy(*named(flow_date=FLOW_DATE), "label").agg(*named(**_TOTALS))
+    return flows.groupBy(flow_date(), "label").agg(
+        F.count("*").alias("total_flows"),
+        F.sum("fwd_pkts").alias("total_fwd_packets"),
+        F.sum("bwd_pkts").alias("total_bwd_packets"),
+    )

@@ -2,27 +2,32 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from flowsieve.functions.columns import quote, quote_all, same_keys
+from flowsieve.functions.columns import all_of, quote_all, same_keys
+from flowsieve.functions.flows import flow_date
 from flowsieve.functions.times import on_dates
 from flowsieve.operators.cleaning import deduplicate
+from flowsieve.schema import BRONZE_SCHEMA
 from flowsieve.sources import storage
 from flowsieve.sources.dated_table import distinct_dates
 
+_STORED_SCHEMA = StructType([*BRONZE_SCHEMA, StructField("batch", LongType()), StructField("flow_date", DateType())])
+
 
 def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows that do not occur in ``unwanted``. A leading hash spares the join most whole-row comparisons."""
-    fingerprint = f"xxhash64({quote_all(rows.columns)}) AS _fingerprint"
-    equal = same_keys("offered", "unwanted", ["_fingerprint", *rows.columns])
-    offered = rows.selectExpr("*", fingerprint).alias("offered")
-    return offered.join(unwanted.selectExpr("*", fingerprint).alias("unwanted"), equal, "left_anti").drop("_fingerprint")
+    row_hash = F.xxhash64(*quote_all(rows.columns))
+    equal = same_keys("offered", "unwanted", ["_hash", *rows.columns])
+    offered = rows.withColumn("_hash", row_hash).alias("offered")
+    return offered.join(unwanted.withColumn("_hash", row_hash).alias("unwanted"), equal, "left_anti").drop("_hash")
 
 
 @dataclass(frozen=True)
 class GrowingSilver:
-    """Parquet in folders ``batch=<n>/flow_date=<date of time_column>``.
+    """Flow records as Parquet in folders ``batch=<n>/flow_date=<date>``.
 
     Copies of a row share its date, so a batch is compared only with the stored rows of its own dates, however late
     it comes. It is compared only with earlier batches and replaces its own folder, so it can be repeated.
@@ -30,34 +35,31 @@ class GrowingSilver:
 
     spark: SparkSession
     path: str
-    schema: StructType
-    time_column: str = "started_at"
 
-    def read(self, condition: str = "true") -> DataFrame:
-        """The stored rows; ``condition`` may also test ``batch`` and ``flow_date``."""
+    def read(self, *conditions: Column) -> DataFrame:
+        """The stored rows. Conditions may also test ``batch`` and ``flow_date``."""
         storage.make_folder(self.spark, self.path)
-        folders = [StructField("batch", LongType()), StructField("flow_date", DateType())]
-        stored = self.spark.read.schema(StructType([*self.schema, *folders])).parquet(self.path)
-        return stored.where(condition).drop("batch", "flow_date")
+        stored = self.spark.read.schema(_STORED_SCHEMA).parquet(self.path)
+        return stored.where(all_of(conditions)).drop("batch", "flow_date")
 
     def append_unseen(self, rows: DataFrame, batch: int) -> None:
         """Store those distinct rows that no batch from 0 up to this one holds."""
-        dates = distinct_dates(self._dated(rows), "flow_date")
-        earlier = self.read(f"batch >= 0 AND batch < {batch} AND {on_dates('flow_date', dates)}")
-        self.replace_batch(without_rows(deduplicate(rows), earlier), batch)
+        unseen = deduplicate(rows)
+        if batch > 0:
+            dates = distinct_dates(rows.select(flow_date()), "flow_date")
+            earlier = self.read(F.col("batch").between(0, batch - 1), on_dates(F.col("flow_date"), dates))
+            unseen = without_rows(unseen, earlier)
+        self.replace_batch(unseen, batch)
 
     def replace_batch(self, rows: DataFrame, batch: int) -> None:
         """Make the rows, unchecked, the content of one batch."""
-        self._write(self._dated(rows), f"{self.path}/batch={batch}", ["flow_date"])
+        _write_by_date(rows, f"{self.path}/batch={batch}")
 
     def restart(self, rows: DataFrame, batch: int) -> None:
         """Replace the whole table by one batch of distinct rows."""
-        dated = self._dated(deduplicate(rows)).selectExpr("*", f"{batch}L AS batch")
-        self._write(dated, self.path, ["batch", "flow_date"])
+        _write_by_date(deduplicate(rows).withColumn("batch", F.lit(batch)), self.path, "batch")
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"CAST({quote(self.time_column)} AS DATE) AS flow_date")
 
-    def _write(self, rows: DataFrame, path: str, folders: list[str]) -> None:
-        writer = rows.hint("rebalance", "flow_date").write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=folders)
+def _write_by_date(rows: DataFrame, path: str, *outer_folders: str) -> None:
+    writer = rows.select("*", flow_date()).hint("rebalance", "flow_date").write
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", [*outer_folders, "flow_date"])

@@ -1,23 +1,40 @@
 """The history of each flow's label, which explains earlier reports after flows were relabelled."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.operators.ordered import OrderedGroups, following, previous, running_sum
+from flowsieve.operators.ordered import Following, OrderedGroups, Previous, RunningSum
 from flowsieve.operators.versions import MESSAGE_ORDER, distinct_messages, latest_per_flow
+from flowsieve.sources.scratch import checkpoint
 
 
 def label_history(flows: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per run of versions with equal label: ``version_no``, ``label``, ``valid_from`` and ``valid_to``.
 
     A flow's first version is its last row in the export, which is valid from null; its messages follow.
-    The current run is valid to null.
+    The current run is valid to null. Most flows have no message, and so one run that needs no ordering.
     """
-    exported = latest_per_flow(flows.select("flow_id", "row_idx", "label"), ["row_idx"]).drop("row_idx")
-    versions = distinct_messages(feed, "flow_id", "sent_at", "label").unionByName(exported, allowMissingColumns=True)
+    in_feed = feed.select("flow_id", F.lit(True).alias("has_message")).distinct()
+    latest_rows = latest_per_flow(flows.select("flow_id", "row_idx", "label"), ["row_idx"]).drop("row_idx")
+    exported = checkpoint(latest_rows.join(in_feed, "flow_id", "left"))
+    untouched = exported.where(F.isnull("has_message")).select("flow_id", F.lit(1).alias("version_no"), "label")
+    versions = distinct_messages(feed, "flow_id", "sent_at", "label").unionByName(
+        exported.where("has_message").drop("has_message"), allowMissingColumns=True
+    )
+    return _label_runs(versions).unionByName(untouched, allowMissingColumns=True)
+
+
+def _label_runs(versions: DataFrame) -> DataFrame:
     runs = (
         OrderedGroups.of(versions, ["flow_id"], list(MESSAGE_ORDER))
-        .with_windows(before=previous("struct(label)"))
-        .where("before IS NULL OR NOT before.label <=> label")
-        .with_windows(version_no=running_sum("1"), valid_to=following("sent_at"))
+        .with_windows(before=Previous(F.struct("label")))
+        .where(~F.equal_null("before", F.struct("label")))
+        .with_windows(run=RunningSum(F.lit(1)), valid_to=Following("sent_at"))
+    )
+    return runs.rows.select(
+        "flow_id",
+        F.col("run").cast("int").alias("version_no"),
+        "label",
+        F.col("sent_at").alias("valid_from"),
+        "valid_to",
     )
-    return runs.rows.selectExpr("flow_id", "int(version_no) AS version_no", "label", "sent_at AS valid_from", "valid_to")

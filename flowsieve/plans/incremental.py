@@ -1,16 +1,18 @@
 """Keeping silver equal to a full rebuild while parsing each CSV file only once.
 
 New files move the column means, and with them every value that was filled in before. Silver is therefore kept in
-two parts. Rows without a gap to fill never change and are only ever added to. Rows with one are filled again after
-each batch and replace their former selves. The means come from stored per-batch means, not from a new scan.
+two parts. Rows without a gap to fill never change and are only ever added to. Rows with one are set aside, filled
+again after each batch, and replace their former selves. The means come from stored per-batch means, so no run
+reads all of bronze again.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, quote
-from flowsieve.functions.numbers import double_literal, is_finite
+from flowsieve.functions.columns import all_of, any_of, is_true
+from flowsieve.functions.numbers import is_finite
 from flowsieve.operators.cleaning import Means, column_means, columns_of_type, deduplicate, drop_columns, fill_gaps
 from flowsieve.plans.growing_silver import GrowingSilver, without_rows
 from flowsieve.schema import BRONZE_SCHEMA, EXPORT_SCHEMA, ID_HEADERS, with_table_names
@@ -22,7 +24,7 @@ _FILLED_BATCH = -1
 
 @dataclass(frozen=True)
 class IncrementalRefresh:
-    """Refreshes the Parquet folders ``bronze``, ``means`` and ``silver`` of ``root`` from the files in ``landing``.
+    """Refreshes the Parquet folders ``bronze``, ``means``, ``gaps`` and ``silver`` of ``root`` from ``landing``.
 
     The record of ingested files is the checkpoint of Spark's file source, in ``root/ingested``. It assigns files
     to a numbered batch before they are read, and every write of a batch replaces a folder, so a run that is
@@ -33,6 +35,13 @@ class IncrementalRefresh:
     landing: str
     root: str
 
+    @property
+    def silver(self) -> GrowingSilver:
+        return GrowingSilver(self.spark, f"{self.root}/silver")
+
+    def bronze(self) -> DataFrame:
+        return self._read("bronze").drop("batch")
+
     def run(self) -> None:
         """Take in the files that have arrived since the last run, if any, and bring silver up to date."""
         require_apart(self.spark, self.landing, self.root)
@@ -42,47 +51,45 @@ class IncrementalRefresh:
 
     def take_batch(self, new_rows: DataFrame, batch: int) -> None:
         """Add one batch of parsed rows to bronze, the means and silver."""
-        new_rows.write.parquet(f"{self.root}/bronze/batch={batch}", mode="overwrite")
-        new_rows = self.bronze(f"batch = {batch}")
-        column_means(new_rows).write.parquet(f"{self.root}/means/batch={batch}", mode="overwrite")
-        means, has_first_mean = self._means_after(batch)
-
-        complete = fill_gaps(new_rows.where(_lacks_fillable_gap(means)), means)
-        if has_first_mean:
-            # A column had no mean until now, so every earlier row has a gap there that must be filled.
+        self._store(new_rows, "bronze", batch)
+        new_rows = self._read(f"bronze/batch={batch}")
+        self._store(column_means(new_rows), "means", batch)
+        means, settled_since = self._overall_means()
+
+        is_complete = all_of(is_true(is_finite(name)) for name, mean in means.items() if mean is not None)
+        self._store(new_rows.where(~is_complete), "gaps", batch)
+        complete = fill_gaps(new_rows.where(is_complete), means)
+        if batch == settled_since:
             self.silver.restart(complete, batch)
         else:
             self.silver.append_unseen(complete, batch)
-        self._fill_again(means)
-
-    def bronze(self, condition: str = "true") -> DataFrame:
-        stored = self.spark.read.schema(BRONZE_SCHEMA).parquet(f"{self.root}/bronze")
-        return stored.where(condition).drop("batch")
-
-    @property
-    def silver(self) -> GrowingSilver:
-        return GrowingSilver(self.spark, f"{self.root}/silver", BRONZE_SCHEMA)
-
-    def _means_after(self, batch: int) -> tuple[Means, bool]:
-        """The means of all batches so far, and whether this batch brought some column its first finite value."""
-        per_batch = self.spark.read.parquet(f"{self.root}/means").where("finite_count > 0")
-        weight = "finite_count / sum(finite_count) OVER (PARTITION BY column_name) AS weight"
-        overall = named(mean="sum(mean_value * weight)", first_batch="min(batch)")
-        columns = per_batch.selectExpr("*", weight).groupBy("column_name").agg(*overall).collect()
-        means = dict.fromkeys(columns_of_type(self.bronze())) | {column.column_name: column.mean for column in columns}
-        return means, any(column.first_batch == batch for column in columns)
-
-    def _fill_again(self, means: Means) -> None:
-        filled = deduplicate(fill_gaps(self.bronze(f"NOT {_lacks_fillable_gap(means)}"), means))
+        self._fill_again(means, settled_since)
+
+    def _overall_means(self) -> tuple[Means, int]:
+        """The means of all batches, and the latest batch that brought some column its first finite value.
+
+        Every row before that batch has a gap in that column, even if it counted as complete when it arrived.
+        """
+        per_batch = self.spark.read.parquet(f"{self.root}/means").where(F.col("finite_count") > 0)
+        weight = F.col("finite_count") / F.sum("finite_count").over(Window.partitionBy("column_name"))
+        weighted = per_batch.withColumn("part", F.col("mean_value") * weight)
+        columns = weighted.groupBy("column_name").agg(F.sum("part"), F.min("batch")).collect()
+        means = dict.fromkeys(columns_of_type(self.bronze())) | {name: mean for name, mean, _ in columns}
+        return means, max((first_batch for _, _, first_batch in columns), default=0)
+
+    def _fill_again(self, means: Means, settled_since: int) -> None:
+        batch = F.col("batch")
+        with_gaps = self._read("gaps").where(batch >= settled_since)
+        with_gaps = with_gaps.union(self._read("bronze").where(batch < settled_since)).drop("batch")
         # A filled row can only equal a complete row that happens to hold one of the means.
-        holds_mean = [
-            f"{quote(name)} = CAST({double_literal(mean)} AS {BRONZE_SCHEMA[name].dataType.simpleString()})"
-            for name, mean in means.items()
-        ]
-        lookalikes = self.silver.read(f"batch >= 0 AND ({' OR '.join(holds_mean)})")
-        self.silver.replace_batch(without_rows(filled, lookalikes), _FILLED_BATCH)
+        holds_mean = any_of(
+            F.col(name) == F.lit(mean).cast(BRONZE_SCHEMA[name].dataType) for name, mean in means.items()
+        )
+        filled = without_rows(deduplicate(fill_gaps(with_gaps, means)), self.silver.read(batch >= 0, holds_mean))
+        self.silver.replace_batch(filled, _FILLED_BATCH)
 
+    def _store(self, rows: DataFrame, table: str, batch: int) -> None:
+        rows.write.parquet(f"{self.root}/{table}/batch={batch}", mode="overwrite")
 
-def _lacks_fillable_gap(means: Means) -> str:
-    tests = [f"{is_finite(quote(name))} <=> true" for name, mean in means.items() if mean is not None]
-    return f"({' AND '.join(tests) or 'true'})"
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(BRONZE_SCHEMA).parquet(f"{self.root}/{folder}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import reports
 from flowsieve.operators.cleaning import drop_columns, silver_of
+from flowsieve.operators.tasks import cached
 from flowsieve.plans import history, refresh
 from flowsieve.plans.current_flows import CurrentFlows
 from flowsieve.plans.daily_traffic import backfill_daily_traffic, daily_traffic_table, publish_daily_traffic
@@ -98,6 +99,17 @@ def silver_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json(spark, path, infer_json_schema(spark, path))
 
 
+def gold_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the two per-label reports one after the other, and return both from the gold folder, side by side."""
+    tally = reports.FlowTally.of(silver_of(read_flows(spark, data_dir))).combined()
+    gold_path, names = new_folder(spark, "gold"), (reports.TRAFFIC_BY_LABEL, reports.FLOW_DURATION_STATS)
+    with cached(tally.rows):
+        for name in names:
+            write_report(tally.report(name), gold_path, name)
+    traffic, durations = (read_report(spark, gold_path, name) for name in names)
+    return traffic.join(durations, traffic.label.eqNullSafe(durations.label)).drop(durations.label)
+
+
 def top_source_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the 20 sources with the most attack flows in silver."""
     return _published(spark, data_dir, reports.TOP_SOURCE_IPS)

@@ -36,7 +36,10 @@ def read_input(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
     (path,) = settings.paths("input_path")
     if settings.input_format != "csv":
         return read_layer(spark, path, settings.input_schema, settings.input_format)
-    schema = settings.input_schema or infer_csv_schema(spark, path, settings.sampling_ratio, settings.csv)
+    schema = settings.input_schema
+    if schema is None:
+        schema = infer_csv_schema(spark, path, settings.sampling_ratio, settings.csv, settings.type_tolerance)
+        log.info("inferred schema: %s", schema.simpleString())
     return read_csv(spark, path, schema, settings.csv)
 
 

@@ -18,8 +18,9 @@ INPUT_FORMATS = ("csv", *FORMAT_OPTIONS)
 class RefreshSettings:
     """Paths may be any Hadoop URI, and a stage that runs alone needs only its own two.
 
-    ``input_schema`` types the input, and ``None`` infers it; for CSV from ``sampling_ratio`` of the lines.
-    Without the dropped columns, it also types a bronze or silver layer that another program wrote.
+    ``input_schema`` types the input, and without the dropped columns a layer that another program wrote.
+    ``None`` infers it: for CSV from ``sampling_ratio`` of the lines, where a share of ``type_tolerance`` of a
+    column's values may be unreadable as its type.
     """
 
     input_path: str | None = None
@@ -30,6 +31,7 @@ class RefreshSettings:
     input_format: str = "csv"
     input_schema: StructType | None = None
     sampling_ratio: float = 0.1
+    type_tolerance: float = 0.01
     csv: CsvDialect = PLAIN_CSV
 
     drop_columns: tuple[str, ...] = ID_HEADERS

@@ -59,6 +59,12 @@ ATTACK_RATE_BY_PORT = _with_silver(SILVER) + _ATTACK_RATE_BY_PORT
 
 FLOW_DURATION_STATS = _with_silver(SILVER) + _FLOW_DURATION_STATS
 
+LABEL_OVERVIEW = f"""
+SELECT traffic.*, durations.* EXCLUDE (label)
+FROM ({TRAFFIC_BY_LABEL}) traffic JOIN ({FLOW_DURATION_STATS}) durations
+    ON traffic.label IS NOT DISTINCT FROM durations.label
+"""
+
 BRONZE_FROM_CSV = f"SELECT * EXCLUDE (row_idx, flow_id) FROM ({CSV_FLOWS})"
 
 SILVER_FROM_CSV = cleaned(BRONZE_FROM_CSV)

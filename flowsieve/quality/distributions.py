@@ -6,83 +6,81 @@ are put in order across tasks by :class:`OrderedGroups`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, quote
-from flowsieve.functions.flows import IS_ATTACK, IS_LABELLED
-from flowsieve.functions.numbers import finite, is_infinite, without_overflow
+from flowsieve.functions.columns import quote_all
+from flowsieve.functions.flows import is_attack, is_labelled
+from flowsieve.functions.numbers import finite, is_finite, is_infinite, without_overflow
 from flowsieve.operators.measures import name_columns, stack_values
-from flowsieve.operators.ordered import OrderedGroups, group_sum, running_sum
+from flowsieve.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from flowsieve.operators.versions import distinct_messages
 from flowsieve.schema import MEASURES
+from flowsieve.sources.tables import small_table
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Per column: counts of nulls, NaNs and infinities, and count, range, mean and spread of the finite values."""
-    values = stack_values(rows, columns).selectExpr("*", f"{finite('value')} AS number")
-    statistics = values.groupBy("column_no").agg(
-        *named(
-            null_count="count_if(value IS NULL)",
-            nan_count="count_if(isnan(value))",
-            infinite_count=f"count_if({is_infinite('value')})",
-            finite_count="count(number)",
-            min_value="min(number)",
-            max_value="max(number)",
-            mean_value=without_overflow("avg", "number"),
-            stddev_value=without_overflow("stddev_pop", "number"),
-        )
-    )
+    values = stack_values(rows, columns).withColumn("number", finite("value"))
+    counts = {
+        "null_count": F.count_if(F.isnull("value")),
+        "nan_count": F.count_if(F.isnan("value")),
+        "infinite_count": F.count_if(is_infinite("value")),
+        "finite_count": F.count("number"),
+    }
+    moments = {
+        "min_value": F.min("number"),
+        "max_value": F.max("number"),
+        "mean_value": without_overflow(F.avg, "number"),
+        "stddev_value": without_overflow(F.stddev_pop, "number"),
+    }
+    statistics = values.groupBy("column_no").agg(*(value.alias(name) for name, value in (counts | moments).items()))
     # Counted apart, distinct values cross the shuffle alone instead of each with the state of all the statistics.
-    distinct = values.groupBy("column_no").agg(*named(distinct_count="count(DISTINCT number)"))
-    counts, moments = statistics.columns[:5], statistics.columns[5:]
-    return name_columns(statistics.join(distinct, "column_no").select(*counts, "distinct_count", *moments), columns)
+    distinct = values.groupBy("column_no").agg(F.count_distinct("number").alias("distinct_count"))
+    profile = statistics.join(distinct, "column_no").select("column_no", *counts, "distinct_count", *moments)
+    return name_columns(profile, columns)
 
 
 def feature_separation(flows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Per column, ``auc``: the chance that an attack flow's value exceeds a benign flow's, ties counting half."""
-    groups = _two_samples(flows.where(IS_LABELLED), columns, in_first=IS_ATTACK)
-    cumulative = groups.with_windows(second_so_far=running_sum("in_second")).rows
-    wins = "sum(in_first * (second_so_far - in_second / 2))"
+    groups = _two_samples(flows.where(is_labelled()), columns, is_attack(), "attacks", "benign")
+    cumulative = groups.with_windows(benign_so_far=RunningSum("benign")).rows
+    attacks, benign = F.sum("attacks"), F.sum("benign")
+    wins = F.sum(F.col("attacks") * (F.col("benign_so_far") - F.col("benign") / 2))
     separation = cumulative.groupBy("column_no").agg(
-        *named(
-            attack_values="sum(in_first)",
-            benign_values="sum(in_second)",
-            auc=f"try_divide({wins}, double(sum(in_first)) * sum(in_second))",
-        )
+        attacks.alias("attack_values"),
+        benign.alias("benign_values"),
+        F.try_divide(wins, attacks.cast("double") * benign).alias("auc"),
     )
-    return name_columns(separation, columns)
+    return _for_every_column(separation, columns, ["attack_values", "benign_values"])
 
 
 def feature_drift(flows: DataFrame, feed: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Per column, the Kolmogorov-Smirnov distance between the export (old) and the feed's messages (new)."""
-    quoted = [quote(column) for column in columns]
-    old = flows.selectExpr(*quoted, "true AS _is_old")
-    new = distinct_messages(feed, *quoted).selectExpr(*quoted, "false AS _is_old")
-    cumulative = _two_samples(old.union(new), columns, in_first="_is_old").with_windows(
-        old_so_far=running_sum("in_first"),
-        new_so_far=running_sum("in_second"),
-        old_total=group_sum("in_first"),
-        new_total=group_sum("in_second"),
+    old = flows.select(quote_all(columns))
+    both = distinct_messages(feed, *quote_all(columns)).unionByName(old, allowMissingColumns=True)
+    cumulative = _two_samples(both, columns, F.isnull("message_id"), "old", "new").with_windows(
+        old_so_far=RunningSum("old"), new_so_far=RunningSum("new"), old_total=GroupSum("old"), new_total=GroupSum("new")
     )
+    distance = F.abs(F.try_divide("old_so_far", "old_total") - F.try_divide("new_so_far", "new_total"))
     drift = cumulative.rows.groupBy("column_no").agg(
-        *named(
-            old_count="max(old_total)",
-            new_count="max(new_total)",
-            ks_distance="max(abs(try_divide(old_so_far, old_total) - try_divide(new_so_far, new_total)))",
-        )
+        F.sum("old").alias("old_count"), F.sum("new").alias("new_count"), F.max(distance).alias("ks_distance")
     )
-    return name_columns(drift, columns)
-
+    return _for_every_column(drift, columns, ["old_count", "new_count"])
 
-def _two_samples(rows: DataFrame, columns: Sequence[str], in_first: str) -> OrderedGroups:
-    """Per column and distinct value, its occurrences ``in_first`` and ``in_second`` sample.
 
-    All gaps of a column share one row that counts nothing, which keeps a column without values in the result.
-    """
-    values = stack_values(rows, columns, f"{in_first} AS is_first")
+def _two_samples(rows: DataFrame, columns: Sequence[str], in_first: Column, first: str, second: str) -> OrderedGroups:
+    """Per column and distinct finite value, its occurrences in the two samples, under the given names."""
     counts = (
-        values.selectExpr("column_no", "is_first", f"{finite('value')} AS value")
+        stack_values(rows.withColumn("_in_first", in_first), columns, "_in_first")
+        .where(is_finite("value"))
         .groupBy("column_no", "value")
-        .agg(*named(in_first="count(if(is_first, value, NULL))", in_second="count(if(is_first, NULL, value))"))
+        .agg(F.count_if("_in_first").alias(first), F.count_if(~F.col("_in_first")).alias(second))
     )
     return OrderedGroups.of(counts, ["column_no"], ["value"])
+
+
+def _for_every_column(statistics: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
+    """Name the columns, and give those without any finite value a row whose counts are 0."""
+    names = small_table(statistics.sparkSession, list(enumerate(columns)), "column_no INT, column_name STRING")
+    return names.join(statistics, "column_no", "left").drop("column_no").fillna(0, counts)

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import IS_ATTACK
+from flowsieve.functions.columns import present
+from flowsieve.functions.flows import is_attack
+from flowsieve.functions.numbers import total
 from flowsieve.functions.times import SECOND, micros
-from flowsieve.operators.ordered import OrderedGroups, earlier_max
+from flowsieve.operators.ordered import EarlierMax, OrderedGroups
 from flowsieve.operators.versions import distinct_messages
 
 ALLOWED_SECONDS = (60, 600, 3600, 86400)
@@ -16,19 +18,21 @@ ALLOWED_SECONDS = (60, 600, 3600, 86400)
 def late_flow_audit(feed: DataFrame, allowed_seconds: Sequence[int] = ALLOWED_SECONDS) -> DataFrame:
     """Per allowance, the messages that lag by more than that behind the latest start among those sent earlier."""
     messages = distinct_messages(
-        feed.where("started_at IS NOT NULL"), "sent_at", f"{micros('started_at')} AS start", f"{IS_ATTACK} AS is_attack"
+        feed.where(present("started_at")), "sent_at", micros("started_at").alias("start"), is_attack().alias("attack")
     )
-    counts = messages.groupBy("sent_at", "start").agg(*named(messages="count(*)", attacks="count_if(is_attack)"))
-    # Messages sent together stand in the order of their starts, so none of them can make another look late.
-    lags = OrderedGroups.of(counts, [], ["sent_at", "start"]).with_windows(front=earlier_max("start")).rows
-
-    def late(count: str, seconds: int) -> str:
-        return f"coalesce(sum(if(front - start > {seconds * SECOND}L, {count}, 0)), 0)"
-
-    audits = ", ".join(
-        f"struct({seconds}, coalesce(sum(messages), 0), {late('messages', seconds)}, {late('attacks', seconds)})"
-        for seconds in allowed_seconds
-    )
-    return lags.selectExpr(f"array({audits}) AS audits").selectExpr(
-        "inline(audits) AS (allowed_seconds, total_messages, late_messages, late_attack_messages)"
+    counts = messages.groupBy("sent_at", "start").agg(
+        F.count("*").alias("messages"), F.count_if("attack").alias("attacks")
     )
+    # Messages sent together stand in the order of their starts, so none of them can make another look late.
+    lags = OrderedGroups.of(counts, [], ["sent_at", "start"]).with_windows(front=EarlierMax("start")).rows
+
+    def audit(seconds: int) -> Column:
+        is_late = F.col("front") - F.col("start") > seconds * SECOND
+        return F.struct(
+            F.lit(seconds).alias("allowed_seconds"),
+            total("messages").alias("total_messages"),
+            total("messages", where=is_late).alias("late_messages"),
+            total("attacks", where=is_late).alias("late_attack_messages"),
+        )
+
+    return lags.agg(F.array(*map(audit, allowed_seconds)).alias("audits")).select(F.inline("audits"))

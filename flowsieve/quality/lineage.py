@@ -1,11 +1,12 @@
 """Accounting for what cleaning does to an export: which rows merge, which are filled, and which contradict."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, quote, quote_all, same_keys
-from flowsieve.functions.flows import IS_ATTACK, IS_BENIGN, IS_LABELLED
-from flowsieve.functions.numbers import double_literal, finite, without_overflow
-from flowsieve.operators.cleaning import columns_of_type, fill_gaps, fit_means
+from flowsieve.functions.columns import any_of, column, quote_all, same_keys
+from flowsieve.functions.flows import is_attack, is_benign, is_labelled
+from flowsieve.functions.numbers import finite, total, without_overflow
+from flowsieve.operators.cleaning import fill_gaps, fit_means
 from flowsieve.operators.measures import name_columns, stack_values
 from flowsieve.operators.skew import HotKeys
 from flowsieve.schema import ID_COLUMNS
@@ -18,22 +19,22 @@ def silver_lineage(flows: DataFrame) -> DataFrame:
     ``first_row_idx`` names the group and ``group_size`` counts it. ``same_before_cleaning`` is false for a row
     that only the filling of gaps made equal to the group's first.
     """
-    means = fit_means(flows)
-    content = _content_columns(flows)
-    raw = {f"_raw_{number}": quote(column) for number, column in enumerate(means)}
-    rows = fill_gaps(flows.select("*", *named(**raw)), means).selectExpr("*", f"xxhash64({quote_all(content)}) AS _hash")
+    means, content = fit_means(flows), _content_columns(flows)
+    raw = {f"_raw_{number}": column(name) for number, name in enumerate(means)}
+    rows = fill_gaps(flows.withColumns(raw), means).withColumn("_hash", F.xxhash64(*quote_all(content)))
 
     # Most rows are unique, which their hashes alone prove. Only the others are compared column by column.
-    shared_hashes = write_scratch_table(rows.groupBy("_hash").count().where("count > 1"), "shared-hashes")
+    shared_hashes = write_scratch_table(rows.groupBy("_hash").count().where(F.col("count") > 1), "shared-hashes")
     repeated = HotKeys.from_weights(shared_hashes, ["_hash"], "count")
     suspects = checkpoint(repeated.join(rows, shared_hashes.select("_hash"), ["_hash"], "left_semi"))
 
-    first_values = {name: f"min_by({name}, row_idx)" for name in raw}
-    groups = suspects.groupBy("_hash", *map(quote, content)).agg(
-        *named(first_row_idx="min(row_idx)", group_size="count(*)", **first_values)
+    groups = suspects.groupBy("_hash", *quote_all(content)).agg(
+        F.min("row_idx").alias("first_row_idx"),
+        F.count("*").alias("group_size"),
+        *(F.min_by(name, "row_idx").alias(name) for name in raw),
     )
     members = repeated.scatter(suspects, ["_hash"]).alias("member")
-    firsts = repeated.replicate(groups.where("group_size > 1"), ["_hash"]).alias("first")
+    firsts = repeated.replicate(groups.where(F.col("group_size") > 1), ["_hash"]).alias("first")
     return members.join(firsts, same_keys("member", "first", repeated.salted(["_hash"]) + content)).select(
         *ID_COLUMNS, "first_row_idx", "group_size", same_keys("member", "first", raw).alias("same_before_cleaning")
     )
@@ -41,43 +42,51 @@ def silver_lineage(flows: DataFrame) -> DataFrame:
 
 def layer_reconciliation(flows: DataFrame) -> DataFrame:
     """Per label: raw rows, their distinct IDs, rows that get a fill value, distinct rows before and after filling."""
-    means = fit_means(flows)
-    content = [quote(column) for column in _content_columns(flows)]
-    gets_filled = " OR ".join(f"{finite(quote(name))} IS NULL" for name, mean in means.items() if mean is not None)
-    bronze = flows.groupBy(*content).agg(*named(raw_rows="count(*)"))
-    filled = fill_gaps(bronze.selectExpr("*", f"if({gets_filled or 'false'}, raw_rows, 0) AS filled_rows"), means)
-    silver = filled.groupBy(*content).agg(
-        *named(raw_rows="sum(raw_rows)", filled_rows="sum(filled_rows)", distinct_bronze_rows="count(*)")
+    means, content = fit_means(flows), quote_all(_content_columns(flows))
+    gets_filled = any_of(finite(column(name)).isNull() for name, mean in means.items() if mean is not None)
+    raw_counts = flows.groupBy("label").agg(
+        F.count("*").alias("raw_rows"),
+        F.count_distinct("flow_id").alias("flow_ids"),
+        F.count_if(gets_filled).alias("filled_rows"),
+    )
+    silver = fill_gaps(flows.select(content).distinct(), means).groupBy(content).agg(F.count("*").alias("_merged"))
+    layer_counts = silver.groupBy("label").agg(
+        F.sum("_merged").alias("distinct_bronze_rows"), F.count("*").alias("silver_rows")
     )
-    row_counts = silver.selectExpr("label", "raw_rows", "filled_rows", "distinct_bronze_rows", "1L AS silver_rows")
-    id_counts = flows.select("label", "flow_id").distinct().selectExpr("label", "1L AS flow_ids")
-    figures = ("raw_rows", "flow_ids", "filled_rows", "distinct_bronze_rows", "silver_rows")
-    counts = row_counts.unionByName(id_counts, allowMissingColumns=True)
-    return counts.groupBy("label").agg(*named(**{figure: f"sum({figure})" for figure in figures}))
+    counts = raw_counts.unionByName(layer_counts, allowMissingColumns=True)
+    return counts.groupBy("label").agg(*(total(figure).alias(figure) for figure in counts.columns[1:]))
 
 
 def label_conflicts(flows: DataFrame) -> DataFrame:
     """Records that occur both as attack and as benign, and so survive deduplication twice."""
-    record = [quote(column) for column in _content_columns(flows) if column != "label"]
-    counts = named(
-        first_row_idx="min(row_idx)", attack_rows=f"count_if({IS_ATTACK})", benign_rows=f"count_if({IS_BENIGN})"
+    record = quote_all(name for name in _content_columns(flows) if name != "label")
+    return (
+        flows.where(is_labelled())
+        .groupBy(record)
+        .agg(
+            F.min("row_idx").alias("first_row_idx"),
+            F.count_if(is_attack()).alias("attack_rows"),
+            F.count_if(is_benign()).alias("benign_rows"),
+        )
+        .where(F.least("attack_rows", "benign_rows") > 0)
+        .select("first_row_idx", "src_ip", "dst_ip", "dst_port", "attack_rows", "benign_rows")
     )
-    conflicts = flows.where(IS_LABELLED).groupBy(*record).agg(*counts).where("attack_rows > 0 AND benign_rows > 0")
-    return conflicts.select("first_row_idx", "src_ip", "dst_ip", "dst_port", "attack_rows", "benign_rows")
 
 
 def imputation_impact(flows: DataFrame) -> DataFrame:
     """Per label and floating-point column, the label's mean before and after gaps get the whole-table mean."""
     means = fit_means(flows)
-    values = stack_values(flows, list(means), "label").selectExpr("label", "column_no", f"{finite('value')} AS value")
+    values = stack_values(flows, list(means), "label").withColumn("value", finite("value"))
     observed = values.groupBy("label", "column_no").agg(
-        *named(row_count="count(*)", gap_count="count_if(value IS NULL)", observed_mean=without_overflow("avg", "value"))
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("value")).alias("gap_count"),
+        without_overflow(F.avg, "value").alias("observed_mean"),
     )
-    fill_value = f"array({', '.join(map(double_literal, means.values()))})[column_no]"
-    observed_part = "coalesce(observed_mean, 0) * ((row_count - gap_count) / row_count)"
-    impact = observed.selectExpr("*", f"{observed_part} + {fill_value} * (gap_count / row_count) AS filled_mean")
-    return name_columns(impact, list(means))
+    fill_value = F.get(F.lit(list(means.values())).cast("array<double>"), "column_no")
+    gap_share = F.col("gap_count") / F.col("row_count")
+    filled_mean = F.coalesce("observed_mean", F.lit(0.0)) * (1 - gap_share) + fill_value * gap_share
+    return name_columns(observed.withColumn("filled_mean", filled_mean), list(means))
 
 
 def _content_columns(flows: DataFrame) -> list[str]:
-    return [column for column in flows.columns if column not in ID_COLUMNS]
+    return [name for name in flows.columns if name not in ID_COLUMNS]

@@ -1,20 +1,20 @@
 """Strict CSV ingestion, which sets aside the lines that lenient reading would pad, cut or null without a word."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import quote, text_literal
+from flowsieve.functions.columns import quote, quote_all
 from flowsieve.functions.parsing import parse_as
 from flowsieve.schema import BRONZE_FILE_SCHEMA, EXPORT_LAYOUT, EXPORT_SCHEMA, FLOW_SCHEMA
-from flowsieve.sources.csv_files import PLAIN_CSV, is_header, text_schema
+from flowsieve.sources.csv_files import PLAIN_CSV, text_schema
 from flowsieve.sources.layers import split_into_layers
 
 _LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 _FINDINGS = ("field_count", "reason", "bad_column")
+_TEXT_FIELDS = {name: f"{name}_text" for name in FLOW_SCHEMA.names}
 
-_WITHOUT_QUOTED_TEXT = """regexp_replace(line_text, '(^|,)"(?:[^"]++|"")*+', '$1')"""
-_BARE_LINE = f"""if(contains(line_text, '"'), {_WITHOUT_QUOTED_TEXT}, line_text)"""
-_FIELD_COUNT = f"octet_length({_BARE_LINE}) - octet_length(replace({_BARE_LINE}, ',')) + 1"
+_NOT_BLANK = r"[^\x00- ]"
+_QUOTED_TEXT = '(^|,)"(?:[^"]++|"")*+'
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -23,28 +23,26 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a good line, else ``too_few_fields`` or ``too_many_fields`` by its ``field_count``, or
     ``bad_value``. For a bad value, ``bad_column`` is the table name of the first column that cannot be read.
     """
-    fields = F.from_csv("line_text", text_schema(FLOW_SCHEMA.names).toDDL(), PLAIN_CSV.reader_options)
-    # Behind a generator, a line is split once; as a struct it would be split again for every field a filter tests.
-    split = lines.where(r"line_text RLIKE r'[^\x00- ]'").select(*_LINE_COLUMNS, F.inline(F.array(fields)))
-    # Table names and file headers differ only in case here and there, so the text fields get a prefix.
-    texts = split.withColumnsRenamed({name: f"text_{name}" for name in FLOW_SCHEMA.names})
-    values = (
-        f"{parse_as(f'text_{name}', kind.simpleString())} AS {quote(header)}" for name, header, kind in EXPORT_LAYOUT
+    fields = F.from_csv("line_text", text_schema(list(_TEXT_FIELDS.values())).toDDL(), PLAIN_CSV.reader_options)
+    values = {header: parse_as(F.col(_TEXT_FIELDS[name]), kind.simpleString()) for name, header, kind in EXPORT_LAYOUT}
+    unreadable = (
+        F.when(F.isnotnull(_TEXT_FIELDS[name]) & F.isnull(quote(header)), name) for name, header, _ in EXPORT_LAYOUT
     )
-    unreadable = " ".join(
-        f"WHEN text_{name} IS NOT NULL AND {quote(header)} IS NULL THEN {text_literal(name)}"
-        for name, header, _ in EXPORT_LAYOUT
+    surplus = F.col("field_count") - len(EXPORT_LAYOUT)
+    reason = (
+        F.when(surplus < 0, "too_few_fields")
+        .when(surplus > 0, "too_many_fields")
+        .when(F.isnotnull("bad_column"), "bad_value")
     )
-    width = len(EXPORT_LAYOUT)
-    reason = f"""CASE WHEN field_count < {width} THEN 'too_few_fields'
-                      WHEN field_count > {width} THEN 'too_many_fields'
-                      WHEN bad_column IS NOT NULL THEN 'bad_value' END"""
     return (
-        texts.where(f"NOT {is_header('text_row_idx', EXPORT_SCHEMA.names[0])}")
-        .selectExpr("*", *values, f"{_FIELD_COUNT} AS field_count")
-        .selectExpr("*", f"if(field_count = {width}, CASE {unreadable} END, NULL) AS bad_column")
-        .selectExpr("*", f"{reason} AS reason")
-        .select(*_LINE_COLUMNS, *_FINDINGS, *map(quote, EXPORT_SCHEMA.names))
+        lines.where(F.col("line_text").rlike(_NOT_BLANK))
+        # Behind a generator, a line is split once; as a struct it would be split again for every field that is tested.
+        .select(*_LINE_COLUMNS, F.inline(F.array(fields)))
+        .where(~F.col(_TEXT_FIELDS["row_idx"]).eqNullSafe(EXPORT_SCHEMA.names[0]))
+        .withColumns({"field_count": _field_count(F.col("line_text")), **values})
+        .withColumn("bad_column", F.when(surplus == 0, F.coalesce(*unreadable)))
+        .withColumn("reason", reason)
+        .select(*_LINE_COLUMNS, *_FINDINGS, *quote_all(values))
     )
 
 
@@ -53,6 +51,12 @@ def ingest_strictly(lines: DataFrame, root: str, file_format: str = "json") -> d
 
     ``bronze`` has the good lines as typed rows, and ``quarantine`` the others with their text and the findings.
     """
-    sorted_out = check_lines(lines).selectExpr("*", "if(reason IS NULL, 'bronze', 'quarantine') AS layer")
+    sorted_out = check_lines(lines).withColumn("layer", F.when(F.isnull("reason"), "bronze").otherwise("quarantine"))
     columns = {"bronze": BRONZE_FILE_SCHEMA.names, "quarantine": [*_LINE_COLUMNS, *_FINDINGS]}
     return split_into_layers(sorted_out, root, columns, file_format)
+
+
+def _field_count(line: Column) -> Column:
+    """One more than the commas outside quotes."""
+    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_TEXT, "$1")).otherwise(line)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1

@@ -1,10 +1,9 @@
 """Pairs of columns in a wide export that carry nearly the same information."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, quote_all
+from flowsieve.functions.columns import all_of, quote_all
 from flowsieve.functions.numbers import is_finite
 from flowsieve.operators.cleaning import columns_of_type
 from flowsieve.operators.measures import column_name
@@ -22,36 +21,44 @@ def correlated_pairs(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
     A pair with a column that is constant on those rows has no correlation.
     """
     scaling = Scaling.fit(rows, sorted(columns_of_type(rows, ["double"])))
-    spreads = (
-        pair_moments(rows, scaling)
-        .where("a < b AND rows >= 2")
-        .selectExpr("*", "sum_aa - sum_a * sum_a / rows AS spread_a", "sum_bb - sum_b * sum_b / rows AS spread_b")
-    )
-    trusted = " AND ".join(f"spread_{side} > {_LEAST_TRUSTED_SPREAD} * sum_{side}{side}" for side in "ab")
-    pairs = checkpoint(spreads.selectExpr("*", f"{trusted} AS is_trusted"))
-    correlations = pairs.where("is_trusted").selectExpr(
-        "a", "b", "bigint(rows) AS row_count", "try_divide(sum_ab - sum_a * sum_b / rows, sqrt(spread_a * spread_b)) AS r"
-    )
-    doubtful = pairs.where("NOT is_trusted").select("a", "b").collect()
-    if doubtful:
-        correlations = correlations.union(_correlate_directly(rows, scaling.columns, doubtful))
-    return correlations.where(f"{is_finite('r')} AND abs(r) >= {threshold}d").selectExpr(
-        f"{column_name('int(a)', scaling.columns)} AS column_a",
-        f"{column_name('int(b)', scaling.columns)} AS column_b",
+    pairs = checkpoint(_correlate_moments(pair_moments(rows, scaling)))
+    correlations = pairs.where("is_trusted").drop("is_trusted")
+    doubtful = pairs.where(~F.col("is_trusted"))
+    if not doubtful.isEmpty():
+        correlations = correlations.unionByName(_correlate_directly(rows, scaling.columns, doubtful))
+    return correlations.where(is_finite("r") & (F.abs("r") >= threshold)).select(
+        column_name("a", scaling.columns).alias("column_a"),
+        column_name("b", scaling.columns).alias("column_b"),
         "row_count",
-        "greatest(-1d, least(1d, r)) AS correlation",
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r")).alias("correlation"),
     )
 
 
-def _correlate_directly(rows: DataFrame, columns: list[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+def _correlate_moments(moments: DataFrame) -> DataFrame:
+    """Each pair's ``row_count`` and coefficient ``r``, and whether that ``is_trusted``."""
+    count = F.col("rows")
+    centred = {
+        x + y: F.col(f"sum_{x}{y}") - F.col(f"sum_{x}") * F.col(f"sum_{y}") / count for x, y in ("aa", "bb", "ab")
+    }
+    is_trusted = all_of(centred[square] > F.col(f"sum_{square}") * _LEAST_TRUSTED_SPREAD for square in ("aa", "bb"))
+    return moments.where((F.col("a") < F.col("b")) & (count >= 2)).select(
+        "a",
+        "b",
+        count.cast("bigint").alias("row_count"),
+        F.try_divide(centred["ab"], F.sqrt(centred["aa"] * centred["bb"])).alias("r"),
+        is_trusted.alias("is_trusted"),
+    )
+
+
+def _correlate_directly(rows: DataFrame, columns: list[str], pairs: DataFrame) -> DataFrame:
     """A second pass for the few pairs in which a column is constant, or nearly so, where the other has values."""
-    listed = ", ".join(f"struct({a}, {b})" for a, b in pairs)
+    listed = pairs.agg(F.collect_list(F.struct("a", "b"))).scalar()
     values = (
-        rows.selectExpr(f"array({quote_all(columns)}) AS cells", f"inline(array({listed})) AS (a, b)")
-        .selectExpr("a", "b", "cells[a] AS x", "cells[b] AS y")
-        .where(f"{is_finite('x')} AND {is_finite('y')}")
-    )
-    coefficient = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    return values.groupBy("a", "b").agg(
-        *named(row_count="count(*)", r=f"if(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL)")
+        rows.select(F.array(quote_all(columns)).alias("cells"), listed.alias("pairs"))
+        .select("cells", F.inline("pairs"))
+        .select("a", "b", F.get("cells", "a").alias("x"), F.get("cells", "b").alias("y"))
+        .where(is_finite("x") & is_finite("y"))
     )
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    return values.groupBy("a", "b").agg(F.count("*").alias("row_count"), F.when(both_vary, coefficient).alias("r"))

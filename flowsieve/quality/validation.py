@@ -1,22 +1,24 @@
 """Checking typed flows against the rules of the export: valid labels, key columns, possible values, unique IDs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, quote, text_literal
+from flowsieve.functions.columns import any_of, column, is_true, quote_all
 from flowsieve.schema import TABLE_ROLES, ColumnRoles
 from flowsieve.sources.layers import split_into_layers
 from flowsieve.sources.scratch import write_scratch_table
 
+HIGHEST_PORT = 65535
 
-def row_rules(roles: ColumnRoles = TABLE_ROLES) -> dict[str, str]:
+
+def row_rules(roles: ColumnRoles = TABLE_ROLES) -> dict[str, Column]:
     """The rules that a row can break on its own: name, and the condition under which it is broken."""
-    label, source, port, *measures = map(quote, roles.columns)
-    labels = f"{text_literal(roles.attack_label)}, {text_literal(roles.benign_label)}"
+    label, source, port, *measures = map(column, roles.columns)
     return {
-        "unknown_label": f"{label} IS NULL OR {label} NOT IN ({labels})",
-        "missing_key_column": " OR ".join([f"{source} = ''", *(f"{key} IS NULL" for key in (source, port, *measures))]),
-        "port_out_of_range": f"{port} NOT BETWEEN 0 AND 65535",
-        "negative_measure": " OR ".join(f"{measure} < 0" for measure in measures),
+        "unknown_label": ~is_true(label.isin(roles.attack_label, roles.benign_label)),
+        "missing_key_column": (source == "") | any_of(key.isNull() for key in (source, port, *measures)),
+        "port_out_of_range": ~port.between(0, HIGHEST_PORT),
+        "negative_measure": F.least(*measures) < 0,
     }
 
 
@@ -24,24 +26,24 @@ def with_broken_rules(flows: DataFrame, roles: ColumnRoles = TABLE_ROLES) -> Dat
     """Add the array ``broken_rules``. Of the rows that share a ``flow_id``, all but the first repeat it."""
     roles.require(flows)
     # Both joins are on the unique row number, so a flow ID that is repeated without end makes no hot key.
-    first_rows = flows.groupBy("flow_id").agg(*named(row_idx="min(row_idx)"))
+    first_rows = flows.groupBy("flow_id").agg(F.min("row_idx").alias("row_idx"))
     repeats = write_scratch_table(flows.select("row_idx").join(first_rows, "row_idx", "left_anti"), "repeats")
-    marked = flows.join(repeats.selectExpr("row_idx", "true AS _is_repeat"), "row_idx", "left")
-    rules = row_rules(roles) | {"repeated_flow_id": "_is_repeat"}
-    broken = ", ".join(f"if({condition}, array('{name}'), array())" for name, condition in rules.items())
-    return marked.selectExpr(*map(quote, flows.columns), f"concat({broken}) AS broken_rules")
+    marked = flows.join(repeats.withColumn("_is_repeat", F.lit(True)), "row_idx", "left")
+    rules = row_rules(roles) | {"repeated_flow_id": F.col("_is_repeat")}
+    broken = (F.when(condition, F.lit([name])).otherwise(F.array()) for name, condition in rules.items())
+    return marked.select(*quote_all(flows.columns), F.concat(*broken).alias("broken_rules"))
 
 
 def split_valid_flows(flows: DataFrame, root: str, roles: ColumnRoles = TABLE_ROLES) -> dict[str, str]:
-    """Replace ``root`` with two Parquet tables, and return their paths.
+    """Replace ``root`` with two Parquet tables, and return their paths. A missing key column fails first.
 
     ``valid`` has the rows that break no rule, and ``quarantine`` each other row once with its ``broken_rules``.
     """
     checked = with_broken_rules(flows, roles)
-    sorted_out = checked.selectExpr("*", "if(size(broken_rules) = 0, 'valid', 'quarantine') AS layer")
+    sorted_out = checked.withColumn("layer", F.when(F.size("broken_rules") == 0, "valid").otherwise("quarantine"))
     return split_into_layers(sorted_out, root, {"valid": flows.columns, "quarantine": checked.columns}, "parquet")
 
 
 def violations(checked: DataFrame) -> DataFrame:
     """One row per flow and broken rule."""
-    return checked.selectExpr("row_idx", "flow_id", "explode(broken_rules) AS rule_name")
+    return checked.select("row_idx", "flow_id", F.explode("broken_rules").alias("rule_name"))

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -76,10 +77,14 @@ class ColumnRoles:
         return self.label, self.source, self.port, self.fwd_packets, self.bwd_packets, self.duration
 
     def require(self, flows: DataFrame) -> None:
-        """Raise ``ValueError`` unless every role names a column of ``flows``."""
+        """Raise ``ValueError`` unless every role names a column of ``flows``, and the measures are numbers."""
         missing = sorted(set(self.columns) - set(flows.columns))
         if missing:
             raise ValueError(f"the flows lack required columns: {', '.join(missing)}")
+        measures = (self.fwd_packets, self.bwd_packets, self.duration)
+        untyped = [name for name in measures if not isinstance(flows.schema[name].dataType, NumericType)]
+        if untyped:
+            raise ValueError(f"these columns must be numeric: {', '.join(untyped)}")
 
 
 TABLE_ROLES = ColumnRoles()

@@ -6,17 +6,16 @@ messages. Both can be delivered again, at once or in waves, to the folder that a
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowsieve.functions.numbers import quotient
 from flowsieve.functions.times import micros
 from flowsieve.sources import storage
 from flowsieve.sources.scratch import new_folder
 
 LINES_PER_PART = 50_000
 
-# A restored file is a folder of parts. Its name is kept in hexadecimal, which every file system accepts.
-RESTORED_FILE_NAME = "string(unhex(regexp_extract(_metadata.file_path, '/file=([0-9A-F]*)/[^/]*$')))"
-
 
 class Delivery:
     """Files that wait in waves. Iterating moves one wave after the other into ``folder``."""
@@ -37,6 +36,14 @@ class Delivery:
             yield arrived
 
 
+def restored_file_name() -> Column:
+    """The archived name of the file that a row is read from.
+
+    A restored file is a folder of parts. Its name is kept in hexadecimal, which every file system accepts.
+    """
+    return F.unhex(F.regexp_extract("_metadata.file_path", "/file=([0-9A-F]*)/[^/]*$", 1)).cast("string")
+
+
 def restore_files(lines: DataFrame) -> str:
     """Write archived lines out as text files in a new scratch folder, and return that folder."""
     folder = f"{new_folder(lines.sparkSession, 'restored')}/files"
@@ -47,7 +54,7 @@ def restore_files(lines: DataFrame) -> str:
 def deliver_files(lines: DataFrame, waves: int = 2) -> Delivery:
     """Restore archived lines as text files that arrive in waves, each file whole."""
     delivery = Delivery(lines.sparkSession)
-    _write_files(_in_waves(lines, "bigint(hash(file_name))", waves), delivery.waiting, ["wave"])
+    _write_files(_in_waves(lines, F.hash("file_name"), waves), delivery.waiting, ["wave"])
     return delivery
 
 
@@ -58,17 +65,17 @@ def deliver_feed(messages: DataFrame, waves: int = 2) -> Delivery:
     return delivery
 
 
-def _in_waves(rows: DataFrame, position: str, waves: int) -> DataFrame:
+def _in_waves(rows: DataFrame, position: Column, waves: int) -> DataFrame:
     """Add ``wave``, cutting at quantiles of a whole-number position. The last position is never in wave 0."""
-    shares = ", ".join(f"{wave / waves}d" for wave in range(1, waves + 1))
-    cuts, last = rows.selectExpr(f"percentile_approx({position}, array({shares}), 100)", f"max({position})").first()
-    passed = [f"int({position} > {min(cut, last - 1)}L)" for cut in (cuts or [])[:-1]]
-    return rows.selectExpr("*", f"{' + '.join(passed) or 0} AS wave")
+    shares = [wave / waves for wave in range(1, waves + 1)]
+    cuts, last = rows.agg(F.percentile_approx(position, shares, 100), F.max(position)).first()
+    cuts_passed = ((position > min(cut, last - 1)).cast("int") for cut in (cuts or [])[:-1])
+    return rows.withColumn("wave", sum(cuts_passed, F.lit(0)))
 
 
 def _write_files(lines: DataFrame, folder: str, parents: list[str]) -> None:
     """A long file is cut into runs of lines, so that no single task has to write it."""
     folders = [*parents, "file"]
-    parts = lines.selectExpr("*", "hex(file_name) AS file", f"line_no div {LINES_PER_PART} AS part")
-    ordered = parts.repartition("file", "part").sortWithinPartitions(*folders, "line_no")
+    parts = lines.withColumn("file", F.hex("file_name")).repartition("file", quotient("line_no", LINES_PER_PART))
+    ordered = parts.sortWithinPartitions(*folders, "line_no")
     ordered.select(*folders, "line_text").write.partitionBy(*folders).text(folder)

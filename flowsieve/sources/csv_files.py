@@ -7,20 +7,20 @@ infinity in different ways share a folder and confines the damage of an unreadab
 
 import csv
 from dataclasses import dataclass
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from flowsieve.functions.columns import named, quote, quote_all, text_literal
+from flowsieve.functions.columns import column, quote_all
 from flowsieve.functions.parsing import parse_as
+from flowsieve.sources.tables import small_table
 
 # Inferred types from narrowest to widest: name in the report, Spark type. Text is the last resort.
 INFERRED_TYPES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
 
-OWN_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
 
 @dataclass(frozen=True)
 class CsvDialect:
@@ -46,13 +46,9 @@ def text_schema(names: list[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def is_header(first_field: str, first_header: str) -> str:
-    return f"({first_field} <=> {text_literal(first_header)})"
-
-
-def typed_fields(schema: StructType) -> list[str]:
-    """Expressions that turn like-named text fields into the columns of ``schema``."""
-    return [f"{parse_as(quote(field.name), field.dataType.simpleString())} AS {quote(field.name)}" for field in schema]
+def own_file_name() -> Column:
+    """The name of the file that a row is read from."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: CsvDialect = PLAIN_CSV) -> DataFrame:
@@ -60,7 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: CsvDia
 
     Empty, missing and unreadable fields are null; surplus fields are ignored.
     """
-    return _read_fields(spark.read, path, schema.names, dialect).selectExpr(*typed_fields(schema))
+    return _read_fields(spark.read, path, schema.names, dialect).select(_typed(schema))
 
 
 def watch_csv(
@@ -68,78 +64,81 @@ def watch_csv(
     path: str,
     schema: StructType,
     dialect: CsvDialect = PLAIN_CSV,
-    file_name: str | None = None,
+    file_name: Column | None = None,
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """:func:`read_csv` as a stream of the files that land in a folder.
 
-    With ``file_name``, an expression such as :data:`OWN_FILE_NAME`, each row starts with a column of that name.
+    With ``file_name``, an expression such as :func:`own_file_name`, each row starts with a column of that name.
     """
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    origin = [f"{file_name} AS file_name"] if file_name else []
-    return _read_fields(reader, path, schema.names, dialect).selectExpr(*origin, *typed_fields(schema))
+    origin = [] if file_name is None else [file_name.alias("file_name")]
+    return _read_fields(reader, path, schema.names, dialect).select(*origin, *_typed(schema))
 
 
 def read_header(spark: SparkSession, path: str, dialect: CsvDialect = PLAIN_CSV) -> list[str]:
     """The column names in the first header line found, or none if there is no such line."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where("trim(value) != ''")
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
     if dialect.first_header is not None:
         first_field = F.from_csv("value", "name STRING", dialect.reader_options)["name"]
         lines = lines.where(first_field == dialect.first_header)
-    header = lines.selectExpr("binary(value) AS raw").first()
+    header = lines.select(F.col("value").cast("binary").alias("raw")).first()
     if header is None:
         return []
     return next(csv.reader([header.raw.decode(dialect.encoding)], delimiter=dialect.delimiter))
 
 
 def infer_column_types(
-    spark: SparkSession, path: str, sampling_ratio: float = 0.1, dialect: CsvDialect = PLAIN_CSV, seed: int = 0
+    spark: SparkSession, path: str, sampling_ratio: float = 0.1, dialect: CsvDialect = PLAIN_CSV, tolerance: float = 0
 ) -> DataFrame:
-    """Per column, the narrowest type that fits every non-empty value in a random sample of all files' lines.
+    """Per column, the narrowest type that fits the non-empty values in a random sample of all files' lines.
 
-    Returns ``column_name``, ``column_no`` (from 1) and ``data_type``.
+    Returns ``column_name``, ``column_no`` (from 1) and ``data_type``. ``tolerance`` is the share of values that
+    may fail to fit, which keeps a stray ``n/a`` from turning a column of numbers into text.
     """
     if not 0 < sampling_ratio <= 1:
         raise ValueError("sampling_ratio must be above 0 and at most 1")
     names = read_header(spark, path, dialect)
     if not names:
-        return spark.createDataFrame([], "column_name STRING, column_no INT, data_type STRING")
-    sample = _read_fields(spark.read, path, names, dialect).sample(fraction=float(sampling_ratio), seed=seed)
-    narrowest = " ".join(
-        f"WHEN every({parse_as('field', spark_type)} IS NOT NULL) THEN '{name}'"
+        return small_table(spark, [], "column_name STRING, column_no INT, data_type STRING")
+    sample = _read_fields(spark.read, path, names, dialect).sample(fraction=float(sampling_ratio), seed=0)
+    fitting_types = (
+        F.when(F.count(parse_as(F.col("field"), spark_type)) >= F.count("*") * (1 - tolerance), name)
         for name, spark_type in INFERRED_TYPES.items()
     )
     types = (
-        sample.selectExpr(f"posexplode(array({quote_all(names)})) AS (position, field)")
-        .where("field IS NOT NULL")
-        .groupBy("position")
-        .agg(*named(data_type=f"CASE {narrowest} END"))
-    )
-    columns = spark.sql("SELECT posexplode(:names) AS (position, column_name)", args={"names": names})
-    return columns.join(types, "position", "left").selectExpr(
-        "column_name", "position + 1 AS column_no", "coalesce(data_type, 'string') AS data_type"
+        sample.select(F.posexplode(F.array(quote_all(names))).alias("position", "field"))
+        .where(F.isnotnull("field"))
+        .groupBy((F.col("position") + 1).alias("column_no"))
+        .agg(F.coalesce(*fitting_types).alias("data_type"))
     )
+    header = small_table(spark, list(enumerate(names, start=1)), "column_no INT, column_name STRING")
+    typed = header.join(types, "column_no", "left").fillna({"data_type": "string"})
+    return typed.select("column_name", "column_no", "data_type")
 
 
 def infer_csv_schema(
-    spark: SparkSession, path: str, sampling_ratio: float = 0.1, dialect: CsvDialect = PLAIN_CSV
+    spark: SparkSession, path: str, sampling_ratio: float = 0.1, dialect: CsvDialect = PLAIN_CSV, tolerance: float = 0
 ) -> StructType:
-    """The result of :func:`infer_column_types` as a schema for :func:`read_csv`."""
-    columns = infer_column_types(spark, path, sampling_ratio, dialect).collect()
-    if not columns:
+    """The result of :func:`infer_column_types` as a schema for :func:`read_csv`.
+
+    Whole numbers always get 64 bits, as a line outside the sample may need them.
+    """
+    found = sorted(infer_column_types(spark, path, sampling_ratio, dialect, tolerance).collect(), key=itemgetter(1))
+    if not found:
         raise ValueError(f"no CSV header found in {path}")
-    return StructType(
-        [
-            StructField(column.column_name, DataType.fromDDL(INFERRED_TYPES.get(column.data_type, "string")))
-            for column in sorted(columns, key=lambda column: column.column_no)
-        ]
-    )
+    spark_types = INFERRED_TYPES | {"int": "bigint", "string": "string"}
+    return StructType([StructField(name, DataType.fromDDL(spark_types[kind])) for name, _, kind in found])
 
 
 def _read_fields(
     reader: DataFrameReader | DataStreamReader, path: str, names: list[str], dialect: CsvDialect
 ) -> DataFrame:
     fields = reader.options(recursiveFileLookup=True, **dialect.reader_options).csv(path, text_schema(names))
-    return fields.where(f"NOT {is_header(quote(names[0]), names[0])}")
+    return fields.where(~column(names[0]).eqNullSafe(names[0]))
+
+
+def _typed(schema: StructType) -> list[Column]:
+    return [parse_as(column(field.name), field.dataType.simpleString()).alias(field.name) for field in schema]

@@ -10,16 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flowsieve.functions.columns import quote, same_keys
-from flowsieve.functions.times import on_dates
+from flowsieve.functions.columns import column, quote_all, same_keys
+from flowsieve.functions.times import Dates, on_dates
 from flowsieve.sources import storage
+from flowsieve.sources.scratch import Workspace
+from flowsieve.sources.tables import small_table
 
 _NULL_DATE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def distinct_dates(rows: DataFrame, date_column: str) -> list[str | None]:
-    """The dates that occur, as ISO text. The calendar bounds the list, whatever the number of rows."""
-    dates = rows.select(quote(date_column)).distinct().selectExpr(f"string({quote(date_column)})")
+def distinct_dates(rows: DataFrame, date_column: str) -> Dates:
+    """The dates that occur. The calendar bounds the list, whatever the number of rows."""
+    dates = rows.select(date_column).distinct().select(column(date_column).cast("string"))
     return [day for (day,) in dates.collect()]
 
 
@@ -31,6 +33,14 @@ class Change:
     delete: DataFrame
 
 
+@dataclass(frozen=True)
+class Rewrite:
+    """The dates that a change rewrote, and those of them on which it left no row."""
+
+    dates: Dates
+    emptied: Dates
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """``schema`` includes ``date_column``; rows with a null date have a folder of their own."""
@@ -40,11 +50,11 @@ class DatedTable:
     schema: StructType
     date_column: str
 
-    def read(self, dates: list[str | None] | None = None) -> DataFrame:
+    def read(self, dates: Dates | None = None) -> DataFrame:
         """The stored rows, of all dates or of the given ones. A table that was never written is empty."""
         storage.make_folder(self.spark, self.path)
         rows = self._scan(self.path)
-        return rows if dates is None else rows.where(on_dates(quote(self.date_column), dates))
+        return rows if dates is None else rows.where(on_dates(column(self.date_column), dates))
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -54,28 +64,29 @@ class DatedTable:
         """Replace the dates that occur in ``rows`` and leave the files of all others as they are."""
         self._write(self._clustered(rows), self.path, "dynamic")
 
-    def clear_dates(self, dates: list[str | None]) -> None:
+    def clear_dates(self, dates: Dates) -> None:
         """Leave no row on the given dates."""
         for day in dates:
-            nothing = self.spark.createDataFrame([], self.schema).drop(self.date_column)
+            nothing = small_table(self.spark, [], self.schema).drop(self.date_column)
             nothing.write.parquet(f"{self.path}/{self._folder_of(day)}", mode="overwrite")
 
-    def apply(self, batch: str | int, plan: Callable[[DataFrame], Change]) -> "Rewrite":
+    def apply(self, batch: str | int, plan: Callable[[DataFrame, Workspace], Change]) -> Rewrite:
         """Apply the change that ``plan`` derives from the stored rows, once per batch name.
 
+        The change is read more than once, so ``plan`` should keep costly parts in the workspace that it is given.
         The new content of the touched dates is staged beside the table before any of it is published. A writer
         that stops halfway loses nothing: the next call publishes the staged rows before it reads the table.
         """
         for marker in storage.matching_names(self.spark, f"{self._journal}/*.staged"):
             self._publish(marker.removesuffix(".staged"))
         if not storage.exists(self.spark, f"{self._journal}/{batch}.done"):
-            self._stage(batch, plan(self.read()))
+            self._stage(batch, plan(self.read(), Workspace(f"{self._journal}/work")))
             self._publish(batch)
         return self._recorded(f"{batch}.done")
 
     def _stage(self, batch: str | int, change: Change) -> None:
-        date = quote(self.date_column)
-        dates = distinct_dates(change.insert.select(date).union(change.delete.select(date)), self.date_column)
+        touched = change.insert.select(self.date_column).union(change.delete.select(self.date_column))
+        dates = distinct_dates(touched, self.date_column)
         deleted = same_keys("stored", "deleted", change.delete.columns)
         kept = self.read(dates).alias("stored").join(change.delete.alias("deleted"), deleted, "left_anti")
         self._write(self._clustered(kept.unionByName(change.insert)), self._staged_rows, "static")
@@ -89,11 +100,11 @@ class DatedTable:
         self.clear_dates(self._recorded(f"{batch}.staged").emptied)
         storage.rename(self.spark, f"{self._journal}/{batch}.staged", f"{self._journal}/{batch}.done")
 
-    def _recorded(self, marker: str) -> "Rewrite":
+    def _recorded(self, marker: str) -> Rewrite:
         return Rewrite(**json.loads(storage.read_text(self.spark, f"{self._journal}/{marker}")))
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).selectExpr(*map(quote, self.schema.names))
+        return self.spark.read.schema(self.schema).parquet(path).select(quote_all(self.schema.names))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per date; Spark splits a date that is too large for one task."""
@@ -113,11 +124,3 @@ class DatedTable:
     @property
     def _staged_rows(self) -> str:
         return f"{self._journal}/rows"
-
-
-@dataclass(frozen=True)
-class Rewrite:
-    """The dates that a change rewrote, and those of them on which it left no row."""
-
-    dates: list[str | None]
-    emptied: list[str | None]

@@ -4,22 +4,23 @@ JSON has no infinity or NaN, so writers quote them. Spark's own inference then t
 and cleaning by type passes it over; here such a column stays numeric.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType, VariantType
 
-from flowsieve.functions.columns import named, quote
+from flowsieve.functions.columns import quote
+from flowsieve.functions.numbers import total
 from flowsieve.functions.parsing import ISO_TIME, parse_as
 
-_STRICT_SYNTAX = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_NON_FINITE = "('Infinity', '-Infinity', 'NaN')"
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NON_FINITE = ("Infinity", "-Infinity", "NaN")
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """One row per line that is one complete JSON object. Absent and ill-typed values are null."""
     as_written = StructType([StructField(field.name, _type_to_parse(field.dataType)) for field in schema])
     records = _object_lines(spark, path).select(F.from_json("value", as_written).alias("record"))
-    return records.selectExpr(*(f"{_checked_value(field)} AS {quote(field.name)}" for field in schema))
+    return records.select([_checked_value(field).alias(field.name) for field in schema])
 
 
 def infer_key_types(spark: SparkSession, path: str) -> DataFrame:
@@ -28,24 +29,26 @@ def infer_key_types(spark: SparkSession, path: str) -> DataFrame:
     The type is ``bigint`` for whole numbers, ``double`` for any numbers and the three quoted non-finite
     spellings, and ``string`` for everything else.
     """
-    members = _object_lines(spark, path).selectExpr(
-        "explode(from_json(value, 'MAP<STRING, VARIANT>')) AS (column_name, member)"
+    members = _object_lines(spark, path).select(
+        F.explode(F.from_json("value", "MAP<STRING, VARIANT>")).alias("column_name", "member")
     )
-    is_non_finite = f"kind = 'STRING' AND string(member) IN {_NON_FINITE}"
+    kind, is_non_finite = F.col("kind"), F.col("is_non_finite")
     kinds = (
-        members.where("member IS NOT NULL AND NOT is_variant_null(member)")
-        .selectExpr("*", "schema_of_variant(member) AS kind")
-        .groupBy("column_name", "kind", *named(is_non_finite=is_non_finite))
-        .agg(*named(members="count(*)"))
+        members.where(F.isnotnull("member") & ~F.is_variant_null("member"))
+        .withColumn("kind", F.schema_of_variant("member"))
+        .withColumn("is_non_finite", (kind == "STRING") & F.col("member").cast("string").isin(*_NON_FINITE))
+        .groupBy("column_name", "kind", "is_non_finite")
+        .count()
+    )
+    data_type = (
+        F.when(F.every(kind == "BIGINT"), "bigint")
+        .when(F.every(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") | is_non_finite), "double")
+        .otherwise("string")
     )
     return kinds.groupBy("column_name").agg(
-        *named(
-            data_type="""CASE WHEN every(kind = 'BIGINT') THEN 'bigint'
-                              WHEN every(kind RLIKE '^(BIGINT|DECIMAL|DOUBLE)' OR is_non_finite) THEN 'double'
-                              ELSE 'string' END""",
-            value_count="sum(members)",
-            non_finite_count="sum(if(is_non_finite, members, 0))",
-        )
+        data_type.alias("data_type"),
+        F.sum("count").alias("value_count"),
+        total("count", where=is_non_finite).alias("non_finite_count"),
     )
 
 
@@ -59,9 +62,9 @@ def infer_json_schema(spark: SparkSession, path: str) -> StructType:
 
 def _object_lines(spark: SparkSession, path: str) -> DataFrame:
     # The parser stops after the first value of a line; inside brackets, text after the object is an error.
-    objects = f"from_json(concat('[', value, ']'), 'ARRAY<STRUCT<>>', {_STRICT_SYNTAX})"
-    braced = r"btrim(value, ' \t') LIKE '{%}'"
-    return spark.read.text(path, recursiveFileLookup=True).where(f"{braced} AND array_size({objects}) = 1")
+    objects = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "ARRAY<STRUCT<>>", _STRICT_SYNTAX)
+    is_braced = F.btrim("value", F.lit(" \t")).like("{%}")
+    return spark.read.text(path, recursiveFileLookup=True).where(is_braced & (F.array_size(objects) == 1))
 
 
 def _type_to_parse(wanted: DataType) -> DataType:
@@ -71,10 +74,10 @@ def _type_to_parse(wanted: DataType) -> DataType:
     return StringType() if isinstance(wanted, TimestampNTZType) else wanted
 
 
-def _checked_value(field: StructField) -> str:
-    value = f"record.{quote(field.name)}"
+def _checked_value(field: StructField) -> Column:
+    value = F.col(f"record.{quote(field.name)}")
     if isinstance(field.dataType, StringType):
-        return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
     if isinstance(field.dataType, TimestampNTZType):
         return parse_as(value, "timestamp_ntz", ISO_TIME)
     return value

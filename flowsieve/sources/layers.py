@@ -7,11 +7,12 @@ all-null columns. Each layer therefore carries its format and schema in a small
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from flowsieve.functions.columns import quote, text_literal
+from flowsieve.functions.columns import column, quote_all
 from flowsieve.sources import storage
 from flowsieve.sources.json_files import infer_json_schema, read_json
 
@@ -41,16 +42,16 @@ def split_into_layers(
     Each row goes to the layer that its column ``layer`` names, with the ``columns`` of that layer.
     """
 
-    def where_wanted(column: str) -> str:
-        layers = ", ".join(text_literal(name) for name in columns if column in columns[name])
-        return f"if(layer IN ({layers}), {quote(column)}, NULL) AS {quote(column)}"
+    def where_wanted(name: str) -> Column:
+        wanting = [layer for layer, wanted in columns.items() if name in wanted]
+        return F.when(F.col("layer").isin(wanting), column(name)).alias(name)
 
-    stored = dict.fromkeys(column for wanted in columns.values() for column in wanted)
-    writer = rows.selectExpr("layer", *map(where_wanted, stored)).write.option("partitionOverwriteMode", "static")
+    stored = dict.fromkeys(name for wanted in columns.values() for name in wanted)
+    writer = rows.select("layer", *map(where_wanted, stored)).write.option("partitionOverwriteMode", "static")
     writer.save(root, file_format, "overwrite", partitionBy="layer", **FORMAT_OPTIONS[file_format])
-    paths = {name: f"{root}/layer={name}" for name in columns}
-    for name, path in paths.items():
-        _describe(rows.selectExpr(*map(quote, columns[name])), path, file_format)
+    paths = {layer: f"{root}/layer={layer}" for layer in columns}
+    for layer, path in paths.items():
+        _describe(rows.select(quote_all(columns[layer])), path, file_format)
     return paths
 
 

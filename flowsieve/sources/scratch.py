@@ -1,6 +1,8 @@
 """Working space in the cluster's shared folder, for results that must outlive the executor that made them."""
 
 import tempfile
+from dataclasses import dataclass
+from itertools import cycle
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,25 +41,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class LoopTable:
-    """Holds the latest value of a table that a loop recomputes, as Parquet in the shared folder.
+@dataclass(frozen=True)
+class Workspace:
+    """A folder of named intermediate tables. Storing a name again replaces it, so a job that repeats uses no more.
 
-    Unlike a checkpoint, a written table gives the planner its true size, where estimates would multiply with
-    every join of every iteration. Two folders take turns, so the space used does not grow with the iterations:
-    a stored value stays readable while the next is written, and no longer.
+    Unlike a checkpoint, a written table gives the planner its true size and lets readers skip columns.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = new_folder(spark, purpose)
-        self._stored = 0
+    folder: str
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        path = f"{self._folder}/{self._stored % 2}"
-        self._stored += 1
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute the rows once, and return them as read back from Parquet."""
+        path = f"{self.folder}/{name}"
         rows.write.parquet(path, mode="overwrite")
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back, with true size and column pruning."""
-    return LoopTable(rows.sparkSession, purpose).store(rows)
+    """Store the rows in a workspace of their own in the shared folder."""
+    return Workspace(new_folder(rows.sparkSession, purpose)).store(rows, "rows")
+
+
+class LoopTable:
+    """The latest value of a table that a loop recomputes, kept in the shared folder.
+
+    Two folders take turns, so a stored value stays readable while the next is written, and no longer.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._work = Workspace(new_folder(spark, purpose))
+        self._names = cycle(("even", "odd"))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return self._work.store(rows, next(self._names))

@@ -1,19 +1,24 @@
-"""Flood alerts: a target suddenly gets many messages, whatever their labels, and was not alerted on just before."""
+"""Flood alerts: a target suddenly gets many messages, whatever their labels, and was not alerted on just before.
+
+A ``moment`` is a ``sent_at`` in microseconds.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.times import SECOND, floor_to, from_micros, micros
+from flowsieve.functions.columns import present
+from flowsieve.functions.times import SECOND, date_of, floor_to, from_micros, micros
 from flowsieve.operators.skew import salted_join
 from flowsieve.operators.versions import distinct_messages
 from flowsieve.sources.dated_table import Change, DatedTable
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.scratch import Workspace
 from flowsieve.sources.storage import require_apart
 
 _SCHEMA = "dst_ip STRING, alert_at TIMESTAMP_NTZ, recent_messages BIGINT, recent_sources BIGINT, alert_date DATE"
@@ -31,6 +36,14 @@ class FloodRule:
         if min(self.min_messages, self.window_seconds, self.quiet_seconds) < 1:
             raise ValueError("all parts of a flood rule must be positive")
 
+    @property
+    def window(self) -> int:
+        return self.window_seconds * SECOND
+
+    @property
+    def quiet(self) -> int:
+        return self.quiet_seconds * SECOND
+
 
 DEFAULT_RULE = FloodRule()
 
@@ -47,51 +60,38 @@ def alerts_stream(feed: DataFrame, log_path: str, table_path: str, rule: FloodRu
     that moment on are replaced. The result therefore depends on neither the boundaries nor the order of batches.
     """
     require_apart(feed.sparkSession, log_path, table_path)
-    messages = feed.where("dst_ip IS NOT NULL").selectExpr(
-        "message_id", "dst_ip", "src_ip", f"{micros('sent_at')} AS moment", "date(sent_at) AS sent_date"
+    deliveries = feed.where(present("dst_ip")).select(
+        "message_id", "dst_ip", "src_ip", micros("sent_at").alias("moment"), date_of("sent_at").alias("sent_date")
     )
 
     def judge(arrived: DataFrame, batch: int) -> None:
         spark = arrived.sparkSession
-        (since,) = arrived.selectExpr("min(moment)").first()
+        (since,) = arrived.agg(F.min("moment")).first()
         if since is None:
             return
         DatedTable(spark, f"{log_path}/batch={batch}", arrived.schema, "sent_date").create(arrived)
-        horizon = f"{since - rule.window_seconds * SECOND}L"
+        horizon = F.lit(since - rule.window)
         log = spark.read.schema(arrived.schema).parquet(log_path)
-        recent = log.where(f"sent_date >= date({from_micros(horizon)}) AND moment > {horizon}")
-        alerts_table(spark, table_path).apply(batch, lambda stored: _alerts_since(since, recent, stored, rule))
+        recent = log.where((F.col("sent_date") >= date_of(from_micros(horizon))) & (F.col("moment") > horizon))
+        alerts_table(spark, table_path).apply(batch, partial(_alerts_since, since, recent, rule))
 
-    return messages.writeStream.foreachBatch(judge)
+    return deliveries.writeStream.foreachBatch(judge)
 
 
-def _alerts_since(since: int, deliveries: DataFrame, stored: DataFrame, rule: FloodRule) -> Change:
+def _alerts_since(since: int, deliveries: DataFrame, rule: FloodRule, stored: DataFrame, work: Workspace) -> Change:
     """Replace the stored alerts from the moment ``since`` on. Those before it still keep their targets quiet."""
-    messages = checkpoint(distinct_messages(deliveries, "dst_ip", "src_ip", "moment"))
-    quiet = rule.quiet_seconds * SECOND
-    judged_again = f"alert_at >= {from_micros(f'{since}L')}"
-    quiet_since = from_micros(f"{since - quiet}L")
-    relevant = stored.where(f"alert_date >= date({quiet_since}) AND alert_at > {quiet_since}")
-    earlier = relevant.where(f"NOT {judged_again}").selectExpr("dst_ip", f"{micros('alert_at')} AS moment")
-    alerts = _spaced(earlier.union(_crowded_moments(messages, rule).where(f"moment >= {since}L")), quiet)
-    return Change(
-        insert=checkpoint(_with_evidence(alerts.where(f"alert >= {since}L"), messages, rule)),
-        delete=relevant.where(judged_again).select("alert_date", "dst_ip", "alert_at"),
+    messages = work.store(distinct_messages(deliveries, "dst_ip", "src_ip", "moment"), "messages")
+    is_open = F.col("moment") >= since
+    recent_alerts = (
+        stored.where(F.col("alert_date") >= date_of(from_micros(F.lit(since - rule.quiet))))
+        .withColumn("moment", micros("alert_at"))
+        .where(F.col("moment") > since - rule.quiet)
     )
-
-
-def _with_evidence(alerts: DataFrame, messages: DataFrame, rule: FloodRule) -> DataFrame:
-    """The alerts as stored, with the messages and the sources in the window of each."""
-    window = rule.window_seconds * SECOND
-    # An alert's window overlaps two clock periods of its own length, and is looked for under both.
-    period = floor_to("alert", window)
-    windows = alerts.selectExpr("*", f"explode(array({period}, {period} - {window})) AS period")
-    return (
-        salted_join(messages.selectExpr("*", f"{floor_to('moment', window)} AS period"), windows, ["dst_ip", "period"])
-        .where(f"moment > alert - {window} AND moment <= alert")
-        .groupBy("dst_ip", *named(alert_at=from_micros("alert")))
-        .agg(*named(recent_messages="count(*)", recent_sources="count(DISTINCT src_ip)"))
-        .selectExpr("*", "date(alert_at) AS alert_date")
+    settled = recent_alerts.where(~is_open).select("dst_ip", "moment")
+    raised = _spaced(settled.union(_crowded_moments(messages, rule).where(is_open)), rule.quiet).where(is_open)
+    return Change(
+        insert=work.store(_with_evidence(raised.toDF("dst_ip", "alert"), messages, rule), "raised"),
+        delete=recent_alerts.where(is_open).select("alert_date", "dst_ip", "alert_at"),
     )
 
 
@@ -101,18 +101,20 @@ def _crowded_moments(messages: DataFrame, rule: FloodRule) -> DataFrame:
     Messages are counted per moment first, and no more of a moment's are put in order than the rule can need. The
     rows of a flooded target therefore grow with the time that a batch spans, not with its messages.
     """
-    counts = messages.groupBy("dst_ip", "moment").agg(*named(messages=f"int(least(count(*), {rule.min_messages}))"))
-    oldest = f"lag(moment, {rule.min_messages - 1}) OVER (PARTITION BY dst_ip ORDER BY moment) AS oldest"
+    needed = F.least(F.count("*"), F.lit(rule.min_messages)).cast("int")
+    oldest = F.lag("moment", rule.min_messages - 1).over(Window.partitionBy("dst_ip").orderBy("moment"))
     return (
-        counts.selectExpr("dst_ip", "explode(array_repeat(moment, messages)) AS moment")
-        .selectExpr("*", oldest)
-        .where(f"oldest > moment - {rule.window_seconds * SECOND}L")
+        messages.groupBy("dst_ip", "moment")
+        .agg(needed.alias("messages"))
+        .select("dst_ip", F.explode(F.array_repeat("moment", F.col("messages"))).alias("moment"))
+        .withColumn("oldest", oldest)
+        .where(F.col("oldest") > F.col("moment") - rule.window)
         .drop("oldest")
     )
 
 
 def _spaced(moments: DataFrame, quiet: int) -> DataFrame:
-    """Per target, each moment that comes at least ``quiet`` after the last one chosen, as ``alert``.
+    """Per target, each moment that comes at least ``quiet`` after the last one chosen.
 
     Each choice depends on the one before, which no window function can express. The scan holds only that one.
     """
@@ -121,11 +123,24 @@ def _spaced(moments: DataFrame, quiet: int) -> DataFrame:
         alerted, quiet_until = None, 0
         for batch in batches:
             chosen = []
-            for place, (target, moment) in enumerate(zip(*batch.to_pydict().values())):
+            for place, (target, moment) in enumerate(zip(*batch.to_pydict().values(), strict=True)):
                 if target != alerted or moment >= quiet_until:
                     chosen.append(place)
                     alerted, quiet_until = target, moment + quiet
             yield batch.take(pa.array(chosen, pa.int64()))
 
-    in_order = moments.toDF("dst_ip", "alert").repartition("dst_ip").sortWithinPartitions("dst_ip", "alert")
-    return in_order.mapInArrow(choose, in_order.schema)
+    return moments.repartition("dst_ip").sortWithinPartitions("dst_ip", "moment").mapInArrow(choose, moments.schema)
+
+
+def _with_evidence(alerts: DataFrame, messages: DataFrame, rule: FloodRule) -> DataFrame:
+    """The alerts as they are stored, with the messages and the sources in the window of each."""
+    # An alert's window overlaps two clock periods of its own length, and is looked for under both.
+    period = floor_to("alert", rule.window)
+    windows = alerts.withColumn("period", F.explode(F.array(period, period - rule.window)))
+    return (
+        salted_join(messages.withColumn("period", floor_to("moment", rule.window)), windows, ["dst_ip", "period"])
+        .where((F.col("alert") - F.col("moment")).between(0, rule.window - 1))
+        .groupBy("dst_ip", from_micros("alert").alias("alert_at"))
+        .agg(F.count("*").alias("recent_messages"), F.count_distinct("src_ip").alias("recent_sources"))
+        .withColumn("alert_date", date_of("alert_at"))
+    )

@@ -4,19 +4,27 @@ Spark's session windows would need a watermark and emit an episode only once it
 are the state: each batch merges its flows with the episodes that they come close to.
 """
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import IS_ATTACK
+from flowsieve.functions.flows import is_attack
+from flowsieve.functions.times import date_of
 from flowsieve.operators.episodes import EPISODE_GAP_SECONDS, attack_pieces, combine_pieces, with_episode_start
 from flowsieve.sources.dated_table import Change, DatedTable
+from flowsieve.sources.scratch import Workspace
 from flowsieve.streaming.feed import for_each_stateful_batch, once_per_message
 
 _SCHEMA = """dst_ip STRING, episode_start TIMESTAMP_NTZ, episode_end TIMESTAMP_NTZ, attack_messages BIGINT,
              attack_packets BIGINT, start_date DATE"""
 
+# A stored episode is one big piece.
+_PIECE_COLUMNS = {"episode_end": "last_at", "attack_messages": "flows", "attack_packets": "packets"}
+
 
 def episodes_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, StructType.fromDDL(_SCHEMA), "start_date")
@@ -26,30 +34,23 @@ def episodes_stream(
     feed: DataFrame, table_path: str, gap_seconds: int = EPISODE_GAP_SECONDS, horizon: str | None = None
 ) -> DataStreamWriter:
     """Keep the table equal to the episodes of all attack messages so far, open ones included."""
-    attacks = feed.where(IS_ATTACK).select("message_id", "sent_at", "label", "dst_ip", "started_at", "fwd_pkts")
+    attacks = feed.where(is_attack()).select("message_id", "sent_at", "label", "dst_ip", "started_at", "fwd_pkts")
 
     def merge(messages: DataFrame, batch: int) -> None:
         table = episodes_table(messages.sparkSession, table_path)
-        table.apply(batch, lambda stored: _merged_episodes(stored, messages, gap_seconds))
+        table.apply(batch, partial(_merged_episodes, messages, gap_seconds))
 
     return for_each_stateful_batch(once_per_message(attacks, horizon), merge)
 
 
-def _merged_episodes(stored: DataFrame, messages: DataFrame, gap_seconds: int) -> Change:
-    pieces = attack_pieces(messages, gap_seconds).drop("period")
-    gap = f"INTERVAL {gap_seconds} SECONDS"
-    reach = pieces.groupBy("dst_ip").agg(*named(earliest=f"min(first_at) - {gap}", latest=f"max(last_at) + {gap}"))
-    nearby = stored.join(reach, "dst_ip").where("episode_end >= earliest AND episode_start <= latest")
-    old_pieces = nearby.select("dst_ip", "episode_start", "episode_end", "attack_messages", "attack_packets")
-    episodes = combine_pieces(with_episode_start(pieces.union(old_pieces), gap_seconds), "dst_ip", "episode_start")
-    return Change(
-        insert=episodes.selectExpr(
-            "dst_ip",
-            "episode_start",
-            "last_at AS episode_end",
-            "flows AS attack_messages",
-            "packets AS attack_packets",
-            "date(episode_start) AS start_date",
-        ),
-        delete=nearby.select("start_date", "dst_ip", "episode_start"),
-    )
+def _merged_episodes(messages: DataFrame, gap_seconds: int, stored: DataFrame, work: Workspace) -> Change:
+    pieces, gap = attack_pieces(messages, gap_seconds).drop("period"), timedelta(seconds=gap_seconds)
+    reach = pieces.groupBy("dst_ip").agg((F.min("first_at") - gap).alias("since"), (F.max("last_at") + gap).alias("to"))
+    within_reach = (F.col("episode_end") >= F.col("since")) & (F.col("episode_start") <= F.col("to"))
+    nearby = work.store(stored.join(reach, "dst_ip").where(within_reach), "nearby")
+
+    old_pieces = nearby.withColumnsRenamed({"episode_start": "first_at", **_PIECE_COLUMNS}).select(pieces.columns)
+    episodes = combine_pieces(with_episode_start(pieces.union(old_pieces), gap_seconds), ["dst_ip", "episode_start"])
+    figures = (F.col(piece_name).alias(name) for name, piece_name in _PIECE_COLUMNS.items())
+    merged = episodes.select("dst_ip", "episode_start", *figures, date_of("episode_start").alias("start_date"))
+    return Change(insert=work.store(merged, "merged"), delete=nearby.select("start_date", "dst_ip", "episode_start"))

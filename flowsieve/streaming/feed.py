@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowsieve.functions.times import micros
@@ -35,7 +36,7 @@ def once_per_message(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     """
     if horizon is None:
         return feed.dropDuplicates(["message_id"])
-    timed = feed.selectExpr("*", f"timestamp_micros({micros('sent_at')}) AS _sent").withWatermark("_sent", horizon)
+    timed = feed.withColumn("_sent", F.timestamp_micros(micros("sent_at"))).withWatermark("_sent", horizon)
     return timed.dropDuplicates(["message_id", "_sent"]).drop("_sent")
 
 

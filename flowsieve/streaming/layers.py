@@ -1,6 +1,8 @@
 """Bronze, silver and gold, kept current by streams instead of by a nightly refresh."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from flowsieve.operators.cleaning import Means, drop_columns, fill_gaps
@@ -8,26 +10,26 @@ from flowsieve.operators.reports import FlowTally
 from flowsieve.plans.current_flows import CurrentFlows
 from flowsieve.plans.gold import publish_reports
 from flowsieve.plans.growing_silver import GrowingSilver
-from flowsieve.schema import BRONZE_SCHEMA, EXPORT_SCHEMA, FLOW_COLUMNS, ID_HEADERS, TABLE_ROLES
-from flowsieve.sources.csv_files import OWN_FILE_NAME, watch_csv
+from flowsieve.schema import EXPORT_SCHEMA, FLOW_COLUMNS, ID_HEADERS, TABLE_ROLES
+from flowsieve.sources.csv_files import own_file_name, watch_csv
 from flowsieve.sources.dated_table import DatedTable
 from flowsieve.sources.layers import append_to_layer
 from flowsieve.sources.storage import require_apart
 
 
 def bronze_stream(
-    spark: SparkSession, landing: str, bronze_path: str, file_format: str = "json", file_name: str = OWN_FILE_NAME
+    spark: SparkSession,
+    landing: str,
+    bronze_path: str,
+    file_format: str = "json",
+    file_name: Callable[[], Column] = own_file_name,
 ) -> DataStreamWriter:
     """Append each CSV export that lands in a folder to bronze, with its ``file_name`` on every row."""
     require_apart(spark, landing, bronze_path)
-    exports = watch_csv(spark, landing, EXPORT_SCHEMA, file_name=file_name)
+    exports = watch_csv(spark, landing, EXPORT_SCHEMA, file_name=file_name())
     return append_to_layer(drop_columns(exports, ID_HEADERS), bronze_path, file_format)
 
 
-def silver_table(spark: SparkSession, path: str) -> GrowingSilver:
-    return GrowingSilver(spark, path, BRONZE_SCHEMA)
-
-
 def silver_stream(feed: DataFrame, means: Means, silver_path: str) -> DataStreamWriter:
     """Fill gaps with fixed means and append the rows that silver does not hold yet.
 
@@ -35,7 +37,7 @@ def silver_stream(feed: DataFrame, means: Means, silver_path: str) -> DataStream
     """
     cleaned = fill_gaps(feed.select(*FLOW_COLUMNS), means)
     return cleaned.writeStream.foreachBatch(
-        lambda rows, batch: silver_table(rows.sparkSession, silver_path).append_unseen(rows, batch)
+        lambda rows, batch: GrowingSilver(rows.sparkSession, silver_path).append_unseen(rows, batch)
     )
 
 

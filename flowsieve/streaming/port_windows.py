@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import IS_ATTACK
-from flowsieve.functions.times import from_micros, micros
+from flowsieve.functions.columns import present
+from flowsieve.functions.flows import is_attack
+from flowsieve.functions.times import date_of, from_micros, micros
+from flowsieve.operators.reports import RATE_DECIMALS
 from flowsieve.sources.dated_table import Change, DatedTable
 from flowsieve.streaming.feed import for_each_stateful_batch
 
@@ -31,26 +32,23 @@ def port_windows_stream(
     By default no window ever closes. ``allowed_lateness`` sets a watermark that bounds the state;
     :func:`flowsieve.quality.lateness.late_flow_audit` shows how many messages a given choice would lose.
     """
-    messages = feed.where("started_at IS NOT NULL").selectExpr(
-        "message_id", f"timestamp_micros({micros('started_at')}) AS started", "dst_port", "label"
+    messages = feed.where(present("started_at")).select(
+        "message_id", F.timestamp_micros(micros("started_at")).alias("started"), "dst_port", "label"
     )
     if allowed_lateness:
         messages = messages.withWatermark("started", allowed_lateness)
-    counts = (
+    windows = (
         messages.dropDuplicates(["message_id", "started"])
         .groupBy(F.window("started", length, slide), "dst_port")
-        .agg(*named(total_messages="count(*)", attack_messages=f"count_if({IS_ATTACK})"))
-    )
-    start = from_micros("unix_micros(window.start)")
-    windows = counts.selectExpr(
-        f"{start} AS window_start",
-        "* EXCEPT (window)",
-        "round(attack_messages / total_messages, 4) AS attack_rate",
-        f"date({start}) AS window_date",
+        .agg(F.count("*").alias("total_messages"), F.count_if(is_attack()).alias("attack_messages"))
+        .withColumn("attack_rate", F.round(F.col("attack_messages") / F.col("total_messages"), RATE_DECIMALS))
+        .withColumn("window_start", from_micros(F.unix_micros("window.start")))
+        .withColumn("window_date", date_of("window_start"))
+        .drop("window")
     )
 
     def upsert(changed: DataFrame, batch: int) -> None:
         change = Change(insert=changed, delete=changed.select("window_date", "window_start", "dst_port"))
-        port_windows_table(changed.sparkSession, table_path).apply(batch, lambda stored: change)
+        port_windows_table(changed.sparkSession, table_path).apply(batch, lambda stored, work: change)
 
     return for_each_stateful_batch(windows, upsert).outputMode("update")

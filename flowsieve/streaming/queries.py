@@ -11,15 +11,16 @@ from flowsieve.models.detector import AttackDetector
 from flowsieve.operators.cleaning import fit_means
 from flowsieve.operators.reports import stack_reports
 from flowsieve.plans.gold import read_reports
+from flowsieve.plans.growing_silver import GrowingSilver
 from flowsieve.schema import with_table_names
-from flowsieve.sources.archive import RESTORED_FILE_NAME, Delivery, deliver_feed, deliver_files
+from flowsieve.sources.archive import Delivery, deliver_feed, deliver_files, restored_file_name
 from flowsieve.sources.layers import read_layer
 from flowsieve.sources.scratch import new_folder, write_scratch_table
 from flowsieve.sources.tables import read_feed, read_flows, read_table
 from flowsieve.streaming.alerts import alerts_stream, alerts_table
 from flowsieve.streaming.episodes import episodes_stream, episodes_table
 from flowsieve.streaming.feed import catch_up, watch_feed
-from flowsieve.streaming.layers import bronze_stream, gold_stream, silver_stream, silver_table
+from flowsieve.streaming.layers import bronze_stream, gold_stream, silver_stream
 from flowsieve.streaming.port_windows import port_windows_stream, port_windows_table
 from flowsieve.streaming.screening import known_attackers, known_attackers_stream, read_matches, scoring_stream
 
@@ -27,7 +28,8 @@ from flowsieve.streaming.screening import known_attackers, known_attackers_strea
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze as appended file by file, each row with the name of its CSV export."""
     delivery, root = deliver_files(read_table(spark, data_dir, "csv_lines")), new_folder(spark, "stream")
-    _replay(spark, delivery, bronze_stream(spark, delivery.folder, f"{root}/bronze", file_name=RESTORED_FILE_NAME), root)
+    job = bronze_stream(spark, delivery.folder, f"{root}/bronze", file_name=restored_file_name)
+    _replay(spark, delivery, job, root)
     return with_table_names(read_layer(spark, f"{root}/bronze"))
 
 
@@ -35,7 +37,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's distinct flow records, with the export's means in their gaps."""
     delivery, feed, root = _open_feed(spark, data_dir)
     _replay(spark, delivery, silver_stream(feed, fit_means(read_flows(spark, data_dir)), f"{root}/silver"), root)
-    return silver_table(spark, f"{root}/silver").read()
+    return GrowingSilver(spark, f"{root}/silver").read()
 
 
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Screening live flows against what the last export taught: its known attackers and a trained detector."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import IS_ATTACK
+from flowsieve.functions.columns import present
+from flowsieve.functions.flows import is_attack
 from flowsieve.models.detector import AttackDetector
 from flowsieve.operators.skew import salted_join
 from flowsieve.sources import storage
@@ -18,8 +19,8 @@ _MATCH_SCHEMA = """message_id BIGINT, flow_id STRING, src_ip STRING, dst_ip STRI
 
 def known_attackers(flows: DataFrame) -> DataFrame:
     """Per source with an attack flow: ``past_attack_flows`` and ``last_attack_at``."""
-    attacks = flows.where(f"{IS_ATTACK} AND src_ip IS NOT NULL")
-    return attacks.groupBy("src_ip").agg(*named(past_attack_flows="count(*)", last_attack_at="max(started_at)"))
+    attackers = flows.where(is_attack() & present("src_ip")).groupBy("src_ip")
+    return attackers.agg(F.count("*").alias("past_attack_flows"), F.max("started_at").alias("last_attack_at"))
 
 
 def known_attackers_stream(
@@ -29,7 +30,7 @@ def known_attackers_stream(
 
     The join runs per batch, so that it can salt whichever source is flooding at the time.
     """
-    messages = feed.where("src_ip IS NOT NULL").select("sent_at", *_MESSAGE_COLUMNS)
+    messages = feed.where(present("src_ip")).select("sent_at", *_MESSAGE_COLUMNS)
 
     def append_matches(arrived: DataFrame, batch: int) -> None:
         matches = salted_join(arrived.select(*_MESSAGE_COLUMNS), attackers, ["src_ip"])

@@ -1,52 +1,118 @@
-"""Evidence for a blocking policy: how long attackers stay, and what a nightly blocklist would have stopped.
+"""Evidence for a blocking policy: how long attackers stay, and what blocklists, allowlists and rate limits would do.
 
 Flows are first reduced to one row per source and date, so no window holds more rows than there are dates.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import FLOW_DATE, IS_ATTACK, IS_BENIGN, present
+from flowsieve.functions.columns import present
+from flowsieve.functions.flows import flow_date, is_attack, is_benign
+from flowsieve.functions.numbers import total
+from flowsieve.functions.times import MINUTE, period_start
 from flowsieve.operators.reports import TOP_ROWS
 from flowsieve.sources.scratch import checkpoint
 
+RATE_LIMITS = (1, 2, 5, 10, 30, 100)
+
 
 def attacker_retention(flows: DataFrame) -> DataFrame:
     """Of the sources that first attacked on ``first_date``, how many attack again ``days_later``."""
-    attacks = flows.where(f"{IS_ATTACK} AND {present('src_ip', 'started_at')}")
-    active_days = attacks.selectExpr("src_ip", f"{FLOW_DATE} AS flow_date").distinct()
-    cohorts = (
-        active_days.selectExpr("flow_date", "min(flow_date) OVER (PARTITION BY src_ip) AS first_date")
-        .groupBy("first_date", *named(days_later="datediff(flow_date, first_date)"))
-        .agg(*named(active_sources="count(*)"))
+    return (
+        flows.where(is_attack() & present("src_ip", "started_at"))
+        .select("src_ip", flow_date())
+        .distinct()
+        .withColumn("first_date", F.min("flow_date").over(Window.partitionBy("src_ip")))
+        .groupBy("first_date", F.datediff("flow_date", "first_date").alias("days_later"))
+        .agg(F.count("*").alias("active_sources"))
+        .withColumn("cohort_sources", F.max("active_sources").over(Window.partitionBy("first_date")))
     )
-    return cohorts.selectExpr("*", "max(active_sources) OVER (PARTITION BY first_date) AS cohort_sources")
 
 
 def blocklist_backtest(flows: DataFrame, list_size: int = TOP_ROWS) -> DataFrame:
     """Per date, the attack and benign flows that blocking the top attackers of all earlier dates would have hit."""
-    daily = checkpoint(
-        flows.where("started_at IS NOT NULL")
-        .groupBy(*named(flow_date=FLOW_DATE), "src_ip")
-        .agg(*named(attacks=f"count_if({IS_ATTACK})", benign=f"count_if({IS_BENIGN})"))
-    )
+    daily = checkpoint(_source_days(flows))
     blocked = (
         _blocklists(daily, list_size)
         .join(daily, ["flow_date", "src_ip"], "left")
         .groupBy("flow_date")
-        .agg(*named(listed="count(*)", blocked_attacks="sum(attacks)", blocked_benign="sum(benign)"))
+        .agg(
+            F.count("*").cast("int").alias("listed_sources"),
+            F.sum("attacks").alias("blocked_attack_flows"),
+            F.sum("benign").alias("blocked_benign_flows"),
+        )
+    )
+    return (
+        daily.groupBy("flow_date")
+        .agg(F.sum("attacks").alias("attack_flows"), F.sum("benign").alias("benign_flows"))
+        .join(blocked, "flow_date", "left")
+        .select(
+            "flow_date",
+            "listed_sources",
+            "attack_flows",
+            "blocked_attack_flows",
+            "benign_flows",
+            "blocked_benign_flows",
+        )
+        .fillna(0)
+    )
+
+
+def allowlist_backtest(flows: DataFrame) -> DataFrame:
+    """Per date, the flows that admitting only sources with a clean record would have let through.
+
+    A source's record is clean if it sent benign flows on earlier dates and no attack. Unlike a blocklist, this holds
+    against spoofed addresses, at the price of turning new visitors away.
+    """
+    earlier = Window.partitionBy("src_ip").orderBy("flow_date").rowsBetween(Window.unboundedPreceding, -1)
+    is_clean = present("src_ip") & (F.sum("benign").over(earlier) > 0) & (F.sum("attacks").over(earlier) == 0)
+    admitted = F.col("admitted")
+    return (
+        _source_days(flows)
+        .withColumn("admitted", is_clean)
+        .groupBy("flow_date")
+        .agg(
+            total("attacks").alias("attack_flows"),
+            total("attacks", where=admitted).alias("admitted_attack_flows"),
+            total("benign").alias("benign_flows"),
+            total("benign", where=admitted).alias("admitted_benign_flows"),
+        )
     )
-    totals = daily.groupBy("flow_date").agg(*named(attack_flows="sum(attacks)", benign_flows="sum(benign)"))
-    return totals.join(blocked, "flow_date", "left").selectExpr(
-        "flow_date",
-        "int(coalesce(listed, 0)) AS listed_sources",
-        "attack_flows",
-        "coalesce(blocked_attacks, 0) AS blocked_attack_flows",
-        "benign_flows",
-        "coalesce(blocked_benign, 0) AS blocked_benign_flows",
+
+
+def rate_limit_backtest(flows: DataFrame, limits: Sequence[int] = RATE_LIMITS) -> DataFrame:
+    """Per limit on a source's flows in a clock minute, the attack and benign flows that it would have dropped.
+
+    A limiter knows no labels, so the excess of a minute is charged to them in proportion.
+    """
+    minutes = (
+        flows.where(present("src_ip", "started_at"))
+        .groupBy("src_ip", period_start("started_at", MINUTE))
+        .agg(F.count("*").alias("flows"), *_label_counts())
     )
 
+    def outcome(limit: int) -> Column:
+        dropped_share = F.greatest(1 - limit / F.col("flows"), F.lit(0))
+        return F.struct(
+            F.lit(limit).alias("flows_per_minute"),
+            total("attacks").alias("attack_flows"),
+            total(F.col("attacks") * dropped_share).alias("dropped_attack_flows"),
+            total("benign").alias("benign_flows"),
+            total(F.col("benign") * dropped_share).alias("dropped_benign_flows"),
+        )
+
+    return minutes.agg(F.array(*map(outcome, limits)).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _label_counts() -> list[Column]:
+    return [F.count_if(is_attack()).alias("attacks"), F.count_if(is_benign()).alias("benign")]
+
+
+def _source_days(flows: DataFrame) -> DataFrame:
+    return flows.where(present("started_at")).groupBy(flow_date(), "src_ip").agg(*_label_counts())
+
 
 def _blocklists(daily: DataFrame, list_size: int) -> DataFrame:
     """The ``src_ip`` values listed on each ``flow_date``.
@@ -54,20 +120,20 @@ def _blocklists(daily: DataFrame, list_size: int) -> DataFrame:
     Running totals only grow, so a listed source was also among the leaders of the sources active on its own last
     active day. Only those few leaders are carried forward to later dates, not every source.
     """
-    so_far = "sum(attacks) OVER (PARTITION BY src_ip ORDER BY flow_date) AS so_far"
-    totals = daily.where("attacks > 0 AND src_ip IS NOT NULL").selectExpr("flow_date", "src_ip", so_far)
-    calendar = daily.agg(F.collect_set("flow_date")).scalar()
+    so_far = F.sum("attacks").over(Window.partitionBy("src_ip").orderBy("flow_date"))
+    totals = daily.where((F.col("attacks") > 0) & present("src_ip")).withColumn("so_far", so_far)
+    later_dates = F.filter("calendar", lambda day: day > F.col("flow_date"))
     carried = (
         _leaders(totals, list_size)
-        .withColumn("calendar", calendar)
-        .selectExpr("explode(filter(calendar, day -> day > flow_date)) AS flow_date", "src_ip", "so_far")
+        .withColumn("calendar", daily.agg(F.collect_set("flow_date")).scalar())
+        .select(F.explode(later_dates).alias("flow_date"), "src_ip", "so_far")
         .groupBy("flow_date", "src_ip")
-        .agg(*named(so_far="max(so_far)"))
+        .agg(F.max("so_far").alias("so_far"))
     )
     return _leaders(carried, list_size).select("flow_date", "src_ip")
 
 
 def _leaders(totals: DataFrame, list_size: int) -> DataFrame:
     """Spark applies the limit within every task before the shuffle, so a date's sources never meet in one."""
-    place = "row_number() OVER (PARTITION BY flow_date ORDER BY so_far DESC, src_ip) AS place"
-    return totals.selectExpr("*", place).where(f"place <= {list_size}")
+    place = F.row_number().over(Window.partitionBy("flow_date").orderBy(F.desc("so_far"), "src_ip"))
+    return totals.withColumn("place", place).where(F.col("place") <= list_size)

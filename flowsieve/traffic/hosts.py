@@ -3,111 +3,129 @@
 Flows are always counted by host and a second key first, which spreads a busy host over many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import IS_ATTACK, IS_HALF_OPEN, present
+from flowsieve.functions.columns import present
+from flowsieve.functions.flows import attack_vector, is_attack, is_half_open, is_unanswered
+from flowsieve.functions.numbers import total
 from flowsieve.functions.times import HOUR, from_micros, micros, period_start
-from flowsieve.operators.ordered import OrderedGroups, exact_percentiles, previous
+from flowsieve.operators.ordered import OrderedGroups, Previous, exact_percentiles
 
 
 def source_profiles(flows: DataFrame) -> DataFrame:
     """Per source: volume, reach, active period, and the exact median pause between its flows."""
-    sent = flows.where("src_ip IS NOT NULL")
+    sent = flows.where(present("src_ip"))
     per_endpoint = sent.groupBy("src_ip", "dst_ip", "dst_port").agg(
-        *named(
-            flows="count(*)",
-            attacks=f"count_if({IS_ATTACK})",
-            unanswered="count_if(bwd_pkts = 0)",
-            first_at="min(started_at)",
-            last_at="max(started_at)",
-        )
+        F.count("*").alias("flows"),
+        F.count_if(is_attack()).alias("attacks"),
+        F.count_if(is_unanswered()).alias("unanswered"),
+        F.min("started_at").alias("first_at"),
+        F.max("started_at").alias("last_at"),
     )
     profiles = per_endpoint.groupBy("src_ip").agg(
-        *named(
-            total_flows="sum(flows)",
-            attack_flows="sum(attacks)",
-            distinct_targets="count(DISTINCT dst_ip)",
-            distinct_ports="count(DISTINCT dst_port)",
-            unanswered_flows="sum(unanswered)",
-            first_seen="min(first_at)",
-            last_seen="max(last_at)",
-        )
+        F.sum("flows").alias("total_flows"),
+        F.sum("attacks").alias("attack_flows"),
+        F.count_distinct("dst_ip").alias("distinct_targets"),
+        F.count_distinct("dst_port").alias("distinct_ports"),
+        F.sum("unanswered").alias("unanswered_flows"),
+        F.min("first_at").alias("first_seen"),
+        F.max("last_at").alias("last_seen"),
     )
     return profiles.join(_median_gaps(sent), "src_ip", "left")
 
 
-def _median_gaps(sent: DataFrame) -> DataFrame:
-    starts = sent.where("started_at IS NOT NULL").groupBy("src_ip", *named(start=micros("started_at")))
-    in_order = OrderedGroups.of(starts.agg(*named(flows="count(*)")), ["src_ip"], ["start"])
-    # An instant with n flows is one gap after the instant before it, followed by n - 1 gaps of nothing.
-    gaps = in_order.with_windows(before=previous("start")).rows.selectExpr(
-        "src_ip", "stack(2, start - before, 1L, 0L, flows - 1) AS (value, occurrences)"
-    )
-    counts = (
-        gaps.where("value IS NOT NULL AND occurrences > 0")
-        .groupBy("src_ip", "value")
-        .agg(*named(occurrences="sum(occurrences)"))
-    )
-    return exact_percentiles(counts, ["src_ip"], median_gap_us=50).drop("value_count")
-
-
 def target_profiles(flows: DataFrame) -> DataFrame:
     """Per attacked host: attack volume, number of attackers, main attacker and main port."""
-    attacks = flows.where(f"{IS_ATTACK} AND dst_ip IS NOT NULL")
-    counts = attacks.groupingSets([["dst_ip", "src_ip"], ["dst_ip", "dst_port"]], "dst_ip", "src_ip", "dst_port").agg(
-        *named(by_source="grouping(src_ip) = 0", flows="count(*)", bytes="sum(coalesce(fwd_bytes, 0))")
-    )
-    profiles = counts.groupBy("dst_ip").agg(
-        *named(
-            attack_flows="sum(flows) FILTER (WHERE by_source)",
-            attack_bytes="sum(bytes) FILTER (WHERE by_source)",
-            attack_sources="count(src_ip)",
-            main_source="min(struct(-flows AS descent, src_ip)) FILTER (WHERE src_ip IS NOT NULL)",
-            main_port="min(struct(-flows AS descent, dst_port)) FILTER (WHERE dst_port IS NOT NULL)",
-        )
-    )
-    return profiles.selectExpr(
-        "* EXCEPT (main_source, main_port)",
-        "main_source.src_ip AS top_source",
-        "coalesce(-main_source.descent, 0) AS top_source_flows",
-        "main_port.dst_port AS top_port",
+    attacks = flows.where(is_attack() & present("dst_ip"))
+    counts = _by_source_and_by_port(attacks, ["dst_ip"], total("fwd_bytes").alias("bytes"))
+
+    def most_frequent(name: str) -> Column:
+        return F.min(F.when(present(name), F.struct(F.negative("flows").alias("descent"), name)))
+
+    by_source, main_source = F.col("by_source"), most_frequent("src_ip")
+    return counts.groupBy("dst_ip").agg(
+        total("flows", where=by_source).alias("attack_flows"),
+        total("bytes", where=by_source).alias("attack_bytes"),
+        F.count("src_ip").alias("attack_sources"),
+        main_source["src_ip"].alias("top_source"),
+        F.coalesce(-main_source["descent"], F.lit(0)).alias("top_source_flows"),
+        most_frequent("dst_port")["dst_port"].alias("top_port"),
     )
 
 
 def source_entropy(flows: DataFrame) -> DataFrame:
     """Per host and hour, the Shannon entropy in bits of its flows' sources and of their destination ports."""
-    hourly = flows.where(present("dst_ip", "started_at")).selectExpr(
-        "dst_ip", f"{period_start('started_at', HOUR)} AS hour", "src_ip", "dst_port"
-    )
-    sets = [["dst_ip", "hour", "src_ip"], ["dst_ip", "hour", "dst_port"]]
-    counts = hourly.groupingSets(sets, *hourly.columns).agg(*named(by_source="grouping(src_ip) = 0", flows="count(*)"))
-    total = "sum(flows) FILTER (WHERE by_source)"
+    keys = ["dst_ip", "hour_start"]
+    counts = _by_source_and_by_port(flows.where(present("dst_ip", "started_at")).select("*", _hour_start()), keys)
+    by_source = F.col("by_source")
+    all_flows = total("flows", where=by_source)
 
-    def entropy(chosen: str) -> str:
+    def entropy(chosen: Column) -> Column:
         # -sum(p log p) equals log N - sum(n log n) / N, which needs no join of the counts with their total.
-        bits = f"log2({total}) - sum(flows * log2(flows)) FILTER (WHERE {chosen}) / {total}"
-        return f"if(count_if({chosen}) = 1, 0d, {bits})"
+        bits = F.log2(all_flows) - total(F.col("flows") * F.log2("flows"), where=chosen) / all_flows
+        return F.when(F.count_if(chosen) > 1, bits).otherwise(0.0)
 
-    spread = counts.groupBy("dst_ip", "hour").agg(
-        *named(total_flows=total, source_entropy=entropy("by_source"), port_entropy=entropy("NOT by_source"))
+    return counts.groupBy(*keys).agg(
+        all_flows.alias("total_flows"),
+        entropy(by_source).alias("source_entropy"),
+        entropy(~by_source).alias("port_entropy"),
     )
-    return spread.selectExpr("dst_ip", f"{from_micros('hour')} AS hour_start", "* EXCEPT (dst_ip, hour)")
 
 
 def scanning_sources(flows: DataFrame, min_endpoints: int = 10) -> DataFrame:
     """Sources that leave half-open connections at many (host, port) endpoints within a clock hour."""
-    probes = flows.where(f"{IS_HALF_OPEN} AND {present('src_ip', 'dst_ip', 'dst_port', 'started_at')}")
-    hour_start = from_micros(period_start("started_at", HOUR))
-    endpoints = probes.groupBy("src_ip", *named(hour_start=hour_start), "dst_ip", "dst_port").agg(
-        *named(probes="count(*)")
-    )
+    probes = flows.where(is_half_open() & present("src_ip", "dst_ip", "dst_port", "started_at"))
+    endpoints = probes.groupBy("src_ip", _hour_start(), "dst_ip", "dst_port").count()
     reach = endpoints.groupBy("src_ip", "hour_start").agg(
-        *named(
-            probe_count="sum(probes)",
-            distinct_targets="count(DISTINCT dst_ip)",
-            distinct_ports="count(DISTINCT dst_port)",
-            distinct_endpoints="count(*)",
-        )
+        F.sum("count").alias("probe_count"),
+        F.count_distinct("dst_ip").alias("distinct_targets"),
+        F.count_distinct("dst_port").alias("distinct_ports"),
+        F.count("*").alias("distinct_endpoints"),
+    )
+    return reach.where(F.col("distinct_endpoints") >= min_endpoints)
+
+
+def spoofing_estimate(flows: DataFrame) -> DataFrame:
+    """Per attacked host and technique, the share of attack flows whose source occurs in no other flow at all.
+
+    Real hosts come back and forged addresses do not. Where the share is high, blocking addresses is of no use.
+    """
+    sources = flows.where(present("src_ip")).groupBy("src_ip")
+    rows = sources.agg(F.count("*").alias("flows"), F.min("row_idx").alias("row_idx"))
+    one_offs = rows.where(F.col("flows") == 1).select("row_idx", F.lit(True).alias("is_one_off"))
+    # The join is on the unique row number, so neither a busy source nor a busy target makes a hot key.
+    attacks = flows.where(is_attack() & present("dst_ip")).select("row_idx", "dst_ip", attack_vector())
+    return (
+        attacks.join(one_offs, "row_idx", "left")
+        .groupBy("dst_ip", "attack_vector")
+        .agg(F.count("*").alias("attack_flows"), F.count("is_one_off").alias("one_off_flows"))
+        .withColumn("one_off_share", F.col("one_off_flows") / F.col("attack_flows"))
+    )
+
+
+def _hour_start() -> Column:
+    return from_micros(period_start("started_at", HOUR)).alias("hour_start")
+
+
+def _by_source_and_by_port(flows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """In one pass, the ``flows`` per keys and ``src_ip`` (where ``by_source``) and per keys and ``dst_port``."""
+    both_ways = flows.groupingSets([[*keys, "src_ip"], [*keys, "dst_port"]], *keys, "src_ip", "dst_port")
+    return both_ways.agg((F.grouping("src_ip") == 0).alias("by_source"), F.count("*").alias("flows"), *more)
+
+
+def _median_gaps(sent: DataFrame) -> DataFrame:
+    starts = sent.where(present("started_at")).groupBy("src_ip", micros("started_at").alias("start")).count()
+    in_order = OrderedGroups.of(starts, ["src_ip"], ["start"]).with_windows(before=Previous("start"))
+    # An instant with n flows is one gap after the instant before it, followed by n - 1 gaps of nothing.
+    gaps = F.array(
+        F.struct((F.col("start") - F.col("before")).alias("value"), F.lit(1).alias("gaps")),
+        F.struct(F.lit(0).alias("value"), (F.col("count") - 1).alias("gaps")),
     )
-    return reach.where(f"distinct_endpoints >= {min_endpoints}")
+    counts = (
+        in_order.rows.select("src_ip", F.inline(gaps))
+        .where(present("value") & (F.col("gaps") > 0))
+        .groupBy("src_ip", "value")
+        .agg(F.sum("gaps").alias("occurrences"))
+    )
+    return exact_percentiles(counts, ["src_ip"], median_gap_us=50).drop("value_count")

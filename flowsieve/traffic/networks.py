@@ -2,67 +2,65 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from flowsieve.functions.addresses import first_address, ipv4_number, ipv4_text, is_cidr
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import IS_ATTACK
+from flowsieve.functions.columns import present
+from flowsieve.functions.flows import REFLECTOR_SERVICES, is_attack, is_reflected
+from flowsieve.functions.numbers import total
 from flowsieve.operators.skew import lookup_join
 from flowsieve.sources.scratch import checkpoint
 
 PREFIX_LENGTHS = (32, 24, 16, 8, 0)
 
+_BLOCK = ["prefix_length", "network"]
 _BYTES_PER_BLOCK = 64
 
 
 def attack_by_network(flows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Flows, attack flows and attack sources per owner. Sources without a named owner share the null row."""
-    sources = flows.groupBy("src_ip").agg(*named(flows="count(*)", attacks=f"count_if({IS_ATTACK})"))
+    sources = flows.groupBy("src_ip").agg(F.count("*").alias("flows"), F.count_if(is_attack()).alias("attacks"))
     owned = with_network_name(sources, blocks)
     return owned.groupBy("network_name").agg(
-        *named(
-            total_flows="sum(flows)",
-            attack_flows="sum(attacks)",
-            attack_sources="count_if(attacks > 0 AND src_ip IS NOT NULL)",
-        )
+        F.sum("flows").alias("total_flows"),
+        F.sum("attacks").alias("attack_flows"),
+        F.count_if((F.col("attacks") > 0) & present("src_ip")).alias("attack_sources"),
+    )
+
+
+def reflector_inventory(flows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per owner and abused service, the open servers that reflected attacks and the traffic they sent.
+
+    Reflected traffic carries the server's real address, so its owner can be asked to close the service.
+    """
+    service = F.coalesce(*(F.when(F.col("src_port") == port, name) for port, name in REFLECTOR_SERVICES.items()))
+    servers = (
+        flows.where(is_attack() & is_reflected() & present("src_ip"))
+        .groupBy("src_ip", service.alias("service"))
+        .agg(F.count("*").alias("flows"), total("fwd_bytes").alias("bytes"))
+    )
+    owned = with_network_name(servers, blocks)
+    return owned.groupBy("network_name", "service").agg(
+        F.count("*").alias("reflectors"), F.sum("flows").alias("attack_flows"), F.sum("bytes").alias("attack_bytes")
     )
 
 
 def with_network_name(sources: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add to one row per ``src_ip`` the owner of the most specific block that holds it; the newest entry wins.
+    """Add to distinct rows the owner of the most specific block that holds their ``src_ip``; the newest entry wins.
 
     Longest-prefix matching is an equality join here: an address is looked up once per prefix length in use.
     The registry is measured first, and broadcast only if it is small.
     """
     registry = _registry(blocks)
-    lengths, size = registry.selectExpr(
-        "collect_set(prefix_length)", f"coalesce(sum({_BYTES_PER_BLOCK} + coalesce(octet_length(network_name), 0)), 0)"
-    ).first()
+    size = F.count("*") * _BYTES_PER_BLOCK + total(F.octet_length("network_name"))
+    lengths, registry_bytes = registry.agg(F.collect_set("prefix_length"), size).first()
     lengths = sorted(lengths) or [32]
-    lookups = (
-        sources.selectExpr("*", f"{ipv4_number('src_ip')} AS address")
-        .selectExpr("*", f"explode(array({', '.join(map(str, lengths))})) AS prefix_length")
-        .selectExpr("*", f"{first_address('address', 'prefix_length')} AS network")
-    )
-    matches = lookup_join(lookups, registry, ["prefix_length", "network"], size, "left")
+    lookups = _with_prefixes(sources.withColumn("address", ipv4_number(F.col("src_ip"))), lengths)
+    matches = lookup_join(lookups, registry, _BLOCK, registry_bytes, "left")
     # One lookup per source is kept even if it failed, so that unmatched sources stay in the result.
-    candidates = matches.where(f"block_id IS NOT NULL OR prefix_length = {lengths[0]}")
-    return candidates.groupBy(*sources.columns).agg(*named(network_name="max_by(network_name, prefix_length)"))
-
-
-def _registry(blocks: DataFrame) -> DataFrame:
-    """The newest entry of each block. Text that is not a block's first address and a prefix length is skipped."""
-    parsed = blocks.selectExpr(
-        "block_id",
-        "network_name",
-        f"if({is_cidr('cidr_block')}, int(substring_index(cidr_block, '/', -1)), NULL) AS prefix_length",
-        ipv4_number("substring_index(cidr_block, '/', 1)") + " AS network",
-    )
-    return (
-        parsed.where(f"network = {first_address('network', 'prefix_length')}")
-        .groupBy("prefix_length", "network")
-        .agg(*named(block_id="max(block_id)", network_name="max_by(network_name, block_id)"))
-    )
+    candidates = matches.where(present("block_id") | (F.col("prefix_length") == lengths[0]))
+    return candidates.groupBy(*sources.columns).agg(F.max_by("network_name", "prefix_length").alias("network_name"))
 
 
 def heavy_attack_prefixes(
@@ -72,26 +70,44 @@ def heavy_attack_prefixes(
 
     ``residual_flows`` leaves out what longer reported prefixes explain, and is what must reach the threshold.
     """
-    sources = flows.where(IS_ATTACK).groupBy("src_ip").agg(*named(flows="count(*)"))
-    addresses = checkpoint(sources.selectExpr(f"{ipv4_number('src_ip')} AS address", "flows").dropna())
-    (total,) = addresses.selectExpr("coalesce(sum(flows), 0)").first()
+    sources = flows.where(is_attack()).groupBy("src_ip").count()
+    addresses = checkpoint(sources.select(ipv4_number(F.col("src_ip")).alias("address"), "count").dropna())
+    (all_flows,) = addresses.agg(total("count")).first()
     lengths = sorted(set(prefix_lengths), reverse=True)
 
-    def is_heavy(count: str) -> str:
-        return f"({count} > 0 AND {count} * 100 >= {total}L * {min_percent})"
+    def is_heavy(count: str) -> Column:
+        return (F.col(count) > 0) & (F.col(count) * 100 >= all_flows * min_percent)
 
     # Only a prefix that is heavy in full can have a heavy residual, and each length has at most 100 / min_percent.
     candidates = (
-        addresses.selectExpr("*", f"explode(array({', '.join(map(str, lengths))})) AS prefix_length")
-        .groupBy("prefix_length", *named(network=first_address("address", "prefix_length")))
-        .agg(*named(attack_flows="sum(flows)", residual_flows="sum(flows)"))
+        _with_prefixes(addresses, lengths)
+        .groupBy(*_BLOCK)
+        .agg(F.sum("count").alias("attack_flows"), F.sum("count").alias("residual_flows"))
         .where(is_heavy("attack_flows"))
     )
+    own_length, residual = F.col("prefix_length"), F.col("residual_flows")
     for length in lengths[1:]:
-        inside = f"PARTITION BY {first_address('network', length)}"
-        explained = f"sum(if(prefix_length > {length}, residual_flows, 0)) OVER ({inside})"
-        residual = f"if(prefix_length = {length}, attack_flows - {explained}, residual_flows) AS residual_flows"
-        candidates = candidates.selectExpr("* EXCEPT (residual_flows)", residual).where(is_heavy("residual_flows"))
-    return candidates.selectExpr(
-        f"concat({ipv4_text('network')}, '/', prefix_length) AS cidr_block", "* EXCEPT (network)"
+        inside = Window.partitionBy(first_address(F.col("network"), F.lit(length)))
+        explained = F.sum(F.when(own_length > length, residual).otherwise(0)).over(inside)
+        unexplained = F.when(own_length == length, residual - explained).otherwise(residual)
+        candidates = candidates.withColumn("residual_flows", unexplained).where(is_heavy("residual_flows"))
+    cidr_block = F.concat_ws("/", ipv4_text(F.col("network")), own_length)
+    return candidates.select(cidr_block.alias("cidr_block"), "prefix_length", "attack_flows", "residual_flows")
+
+
+def _with_prefixes(addresses: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each row once per ``prefix_length``, with the ``network`` of that length that holds its ``address``."""
+    per_length = addresses.withColumn("prefix_length", F.explode(F.lit(lengths)))
+    return per_length.withColumn("network", first_address(F.col("address"), F.col("prefix_length")))
+
+
+def _registry(blocks: DataFrame) -> DataFrame:
+    """The newest entry of each block. Text that is not a block's first address and a prefix length is skipped."""
+    text, network = F.col("cidr_block"), F.col("network")
+    return (
+        blocks.withColumn("prefix_length", F.when(is_cidr(text), F.substring_index(text, "/", -1).cast("int")))
+        .withColumn("network", ipv4_number(F.substring_index(text, "/", 1)))
+        .where(network == first_address(network, F.col("prefix_length")))
+        .groupBy(*_BLOCK)
+        .agg(F.max("block_id").alias("block_id"), F.max_by("network_name", "block_id").alias("network_name"))
     )

@@ -6,7 +6,7 @@ from flowsieve.operators.cleaning import silver_of
 from flowsieve.sources.layers import read_layer, write_layer
 from flowsieve.sources.scratch import new_folder
 from flowsieve.sources.tables import read_flows, read_table
-from flowsieve.traffic import blocking, hosts, networks, rankings, sketches, timelines
+from flowsieve.traffic import blocking, hosts, incidents, load, networks, rankings, signatures, sketches
 
 
 def daily_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,16 @@ def scanning_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.scanning_sources(read_flows(spark, data_dir))
 
 
+def spoofing_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each host's attack traffic comes from addresses that never occur again."""
+    return hosts.spoofing_estimate(read_flows(spark, data_dir))
+
+
+def reflector_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open servers that reflect attacks, by owner and service."""
+    return networks.reflector_inventory(read_flows(spark, data_dir), read_table(spark, data_dir, "address_blocks"))
+
+
 def attack_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic by the network that owns its source address, to know whom to contact."""
     return networks.attack_by_network(read_flows(spark, data_dir), read_table(spark, data_dir, "address_blocks"))
@@ -74,29 +84,49 @@ def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocking.blocklist_backtest(read_flows(spark, data_dir))
 
 
+def allowlist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What admitting only sources with a clean record would have let through each day."""
+    return blocking.allowlist_backtest(read_flows(spark, data_dir))
+
+
+def rate_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What limits on a source's flows per minute would have dropped."""
+    return blocking.rate_limit_backtest(read_flows(spark, data_dir))
+
+
+def attack_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packet filter rule that would stop the most attack flows to each host and spare its benign ones."""
+    return signatures.attack_signatures(read_flows(spark, data_dir))
+
+
 def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous attacks on one target, ended by a pause of more than five minutes."""
-    return timelines.attack_episodes(read_flows(spark, data_dir))
+    return incidents.attack_episodes(read_flows(spark, data_dir))
 
 
 def peak_concurrent_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's greatest number of simultaneously open flows."""
-    return timelines.peak_concurrent_flows(read_flows(spark, data_dir))
+    return load.peak_concurrent_flows(read_flows(spark, data_dir))
 
 
 def bandwidth_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and attack bytes per minute."""
-    return timelines.bandwidth_timeline(read_flows(spark, data_dir))
+    return load.bandwidth_timeline(read_flows(spark, data_dir))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute surges of flows to a host against its previous hour."""
-    return timelines.volume_spikes(read_flows(spark, data_dir))
+    return incidents.volume_spikes(read_flows(spark, data_dir))
+
+
+def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each attack episode ran before it showed as a surge."""
+    return incidents.detection_delay(read_flows(spark, data_dir))
 
 
 def benign_flows_under_attack(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often benign flows go unanswered within a minute of an attack flow, and at other times."""
-    return timelines.benign_flows_under_attack(read_flows(spark, data_dir))
+    return incidents.benign_flows_under_attack(read_flows(spark, data_dir))
 
 
 def approx_rolling_sources(spark: SparkSession, data_dir: str) -> DataFrame:

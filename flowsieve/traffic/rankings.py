@@ -1,69 +1,75 @@
 """Refinements of the gold reports: ranks per day, ranks that respect sample size, subtotals and percentiles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named, same_keys
-from flowsieve.functions.flows import ATTACK_VECTOR, FLOW_DATE, IS_ATTACK
+from flowsieve.functions.columns import present, same_keys
+from flowsieve.functions.flows import attack_vector, flow_date, is_attack
+from flowsieve.functions.numbers import total
 from flowsieve.operators.ordered import exact_percentiles, ranked
 from flowsieve.operators.reports import TOP_ROWS
+from flowsieve.sources.scratch import checkpoint
 
 
 def daily_top_sources(silver: DataFrame, top: int = TOP_ROWS) -> DataFrame:
     """Each day's busiest attack sources, with the ``previous_rank`` they had the day before, however low."""
-    attacks = silver.where(f"{IS_ATTACK} AND started_at IS NOT NULL")
-    counts = attacks.groupBy(*named(flow_date=FLOW_DATE), "src_ip").agg(*named(attack_count="count(*)"))
-    ranks = ranked(counts, ["flow_date"], "attack_count", "src_ip", "place")
-    today = ranks.where(f"place <= {top}").alias("today")
-    before = ranks.selectExpr("date_add(flow_date, 1) AS flow_date", "src_ip", "place").alias("before")
-    return today.join(before, same_keys("today", "before", ["flow_date", "src_ip"]), "left").selectExpr(
+    attacks = silver.where(is_attack() & present("started_at"))
+    counts = attacks.groupBy(flow_date(), "src_ip").agg(F.count("*").alias("attack_count"))
+    ranks = checkpoint(ranked(counts, ["flow_date"], "attack_count", "src_ip", "place"))
+    today = ranks.where(F.col("place") <= top).alias("today")
+    before = ranks.select(F.date_add("flow_date", 1).alias("flow_date"), "src_ip", "place").alias("before")
+    return today.join(before, same_keys("today", "before", ["flow_date", "src_ip"]), "left").select(
         "today.flow_date",
-        "int(today.place) AS source_rank",
+        F.col("today.place").cast("int").alias("source_rank"),
         "today.src_ip",
         "attack_count",
-        "int(before.place) AS previous_rank",
+        F.col("before.place").cast("int").alias("previous_rank"),
     )
 
 
 def port_risk_ranking(silver: DataFrame, z: float = 1.96) -> DataFrame:
     """Attacked ports, ranked by the lower Wilson bound of their attack share, so that 999 of 1,000 beats 1 of 1."""
-    counts = silver.groupBy("dst_port").agg(*named(total_flows="count(*)", attack_flows=f"count_if({IS_ATTACK})"))
-    terms = counts.where("attack_flows > 0").selectExpr(
-        "*", "attack_flows / total_flows AS p", "double(total_flows) AS n", f"{z}d AS z"
-    )
-    bound = "(p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)"
-    bounds = terms.selectExpr(*counts.columns, f"{bound} AS rate_lower_bound")
-    return ranked(bounds, [], "rate_lower_bound", "dst_port", "place").selectExpr(
-        *bounds.columns, "int(place) AS port_rank"
+    n = F.col("total_flows").cast("double")
+    p = F.col("attack_flows") / n
+    margin = z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
+    bounds = (
+        silver.groupBy("dst_port")
+        .agg(F.count("*").alias("total_flows"), F.count_if(is_attack()).alias("attack_flows"))
+        .where(F.col("attack_flows") > 0)
+        .withColumn("rate_lower_bound", (p + z * z / (2 * n) - margin) / (1 + z * z / n))
     )
+    ranks = ranked(bounds, [], "rate_lower_bound", "dst_port", "port_rank")
+    return ranks.withColumn("port_rank", F.col("port_rank").cast("int"))
 
 
 def traffic_cube(flows: DataFrame) -> DataFrame:
     """Totals by every subset of date, protocol and label. ``rolled_up`` adds 4, 2 and 1 for those left out."""
     # Summing per source first keeps the eightfold expansion away from the raw rows.
-    per_source = flows.groupBy(*named(flow_date=FLOW_DATE), "protocol", "label", "src_ip").agg(
-        *named(flows="count(*)", fwd_packets="sum(fwd_pkts)", bwd_packets="sum(bwd_pkts)")
+    per_source = flows.groupBy(flow_date(), "protocol", "label", "src_ip").agg(
+        F.count("*").alias("flows"), F.sum("fwd_pkts").alias("fwd_packets"), F.sum("bwd_pkts").alias("bwd_packets")
     )
     cube = per_source.cube("flow_date", "protocol", "label").agg(
-        *named(
-            rolled_up="int(grouping_id())",
-            total_flows="sum(flows)",
-            distinct_sources="count(DISTINCT src_ip)",
-            total_fwd_packets="sum(fwd_packets)",
-            total_bwd_packets="sum(bwd_packets)",
-        )
+        F.sum("flows").alias("total_flows"),
+        F.count_distinct("src_ip").alias("distinct_sources"),
+        F.sum("fwd_packets").alias("total_fwd_packets"),
+        F.sum("bwd_packets").alias("total_bwd_packets"),
+        F.grouping_id().cast("int").alias("rolled_up"),
     )
-    return cube.selectExpr("rolled_up", "* EXCEPT (rolled_up)")
+    return cube.select("rolled_up", *cube.columns[:-1])
 
 
 def duration_percentiles(silver: DataFrame) -> DataFrame:
     """Exact median, 90th and 99th percentile of the flow duration per label."""
-    counts = silver.groupBy("label", *named(value="flow_duration")).agg(*named(occurrences="count(*)"))
+    counts = silver.groupBy("label", F.col("flow_duration").alias("value")).agg(F.count("*").alias("occurrences"))
     percentiles = exact_percentiles(counts, ["label"], p50_duration=50, p90_duration=90, p99_duration=99)
     return percentiles.withColumnRenamed("value_count", "duration_count")
 
 
 def attack_vector_mix(flows: DataFrame) -> DataFrame:
     """Each day's attack flows and bytes by technique, with the technique's share of the day's attack flows."""
-    vectors = flows.where(IS_ATTACK).groupBy(*named(flow_date=FLOW_DATE, attack_vector=ATTACK_VECTOR))
-    totals = vectors.agg(*named(attack_flows="count(*)", attack_bytes="sum(coalesce(fwd_bytes, 0))"))
-    return totals.selectExpr("*", "attack_flows / sum(attack_flows) OVER (PARTITION BY flow_date) AS flow_share")
+    return (
+        flows.where(is_attack())
+        .groupBy(flow_date(), attack_vector())
+        .agg(F.count("*").alias("attack_flows"), total("fwd_bytes").alias("attack_bytes"))
+        .withColumn("flow_share", F.col("attack_flows") / F.sum("attack_flows").over(Window.partitionBy("flow_date")))
+    )

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import named
-from flowsieve.functions.flows import FLOW_DATE, IS_ATTACK, IS_LABELLED, present
-from flowsieve.functions.numbers import is_finite
+from flowsieve.functions.columns import all_of, present
+from flowsieve.functions.flows import flow_date, is_attack, is_labelled
+from flowsieve.functions.numbers import is_finite, quotient
 from flowsieve.operators.measures import name_columns, stack_values
 from flowsieve.schema import MEASURES
 
@@ -24,22 +25,24 @@ _COUNTERS_PER_HEAVY_SOURCE = 16
 def daily_source_sketches(flows: DataFrame) -> DataFrame:
     """Per host and date: ``total_flows`` and a mergeable ``sketch`` of its distinct sources."""
     # The sketch would skip an empty address; it takes the hash like any other.
-    sketch = f"hll_sketch_agg(xxhash64(src_ip), {SOURCE_SKETCH_BITS})"
-    days = flows.where(present("src_ip", "dst_ip", "started_at")).groupBy("dst_ip", *named(flow_date=FLOW_DATE))
-    return days.agg(*named(total_flows="count(*)", sketch=sketch))
+    sketch = F.hll_sketch_agg(F.xxhash64("src_ip"), SOURCE_SKETCH_BITS)
+    days = flows.where(present("src_ip", "dst_ip", "started_at")).groupBy("dst_ip", flow_date())
+    return days.agg(F.count("*").alias("total_flows"), sketch.alias("sketch"))
 
 
 def rolling_sources(sketches: DataFrame, days: int = 7) -> DataFrame:
     """From daily sketches alone, the distinct sources of each host's day and of the ``days`` that end with it."""
-    counted_on = sketches.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
-    windows = counted_on.groupBy("dst_ip", *named(flow_date="date_add(flow_date, age)")).agg(
-        *named(
-            total_flows="max(if(age = 0, total_flows, NULL))",
-            day_sources="max(if(age = 0, hll_sketch_estimate(sketch), NULL))",
-            week_sources="hll_sketch_estimate(hll_union_agg(sketch))",
+    is_own_day = F.col("age") == 0
+    return (
+        sketches.withColumn("age", F.explode(F.lit(list(range(days)))))
+        .groupBy("dst_ip", F.date_add("flow_date", "age").alias("flow_date"))
+        .agg(
+            F.max(F.when(is_own_day, F.col("total_flows"))).alias("total_flows"),
+            F.max(F.when(is_own_day, F.hll_sketch_estimate("sketch"))).alias("day_sources"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("week_sources"),
         )
+        .where(present("total_flows"))
     )
-    return windows.where("total_flows IS NOT NULL")
 
 
 def measure_quantiles(
@@ -49,22 +52,24 @@ def measure_quantiles(
 
     Every task sketches its own rows. The sketches merge in two steps, so no task receives one from every other.
     """
-    values = stack_values(flows.where(IS_LABELLED), columns, "label").where(is_finite("value"))
     sketches = (
-        values.selectExpr("*", f"spark_partition_id() div {_TASKS_PER_MERGE} AS merge_group")
+        stack_values(flows.where(is_labelled()), columns, "label")
+        .where(is_finite("value"))
+        .withColumn("merge_group", quotient(F.spark_partition_id(), _TASKS_PER_MERGE))
         .groupBy("label", "column_no", "merge_group")
-        .agg(*named(sketch=f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE})"))
+        .agg(F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("label", "column_no")
-        .agg(*named(sketch=f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"))
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
-    estimates = ", ".join(f"{percent}, kll_sketch_get_quantile_double(sketch, {percent / 100}d)" for percent in percents)
-    quantiles = sketches.selectExpr(
-        "label",
-        "column_no",
-        "kll_sketch_get_n_double(sketch) AS value_count",
-        f"stack({len(percents)}, {estimates}) AS (pct, estimate)",
+    estimates = (
+        F.struct(
+            F.lit(percent).alias("pct"),
+            F.kll_sketch_get_n_double("sketch").alias("value_count"),
+            F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias("estimate"),
+        )
+        for percent in percents
     )
-    return name_columns(quantiles.select("label", "column_no", "pct", "value_count", "estimate"), columns)
+    return name_columns(sketches.select("label", "column_no", F.inline(F.array(*estimates))), columns)
 
 
 def heavy_sources(flows: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -74,15 +79,25 @@ def heavy_sources(flows: DataFrame, one_in: int = 1000) -> DataFrame:
     of counters has at most ``one_in`` of those. The second pass counts only addresses that hit heavy counters in
     every row, which at most one light address in 4,096 does. The reported counts are therefore exact.
     """
-    sources = flows.where(f"{IS_ATTACK} AND src_ip IS NOT NULL").select("src_ip")
-    width = one_in * _COUNTERS_PER_HEAVY_SOURCE
-    slots = [f"{row * width} + pmod(xxhash64({row}, src_ip), {width})" for row in range(_COUNTER_ROWS)]
-    counters = dict(sources.selectExpr(f"explode(array({', '.join(slots)})) AS slot").groupBy("slot").count().collect())
-    total = sum(counters.values()) // _COUNTER_ROWS
-    heavy_slots = ", ".join(f"{slot}L" for slot, count in counters.items() if count * one_in >= total) or "NULL"
+    sources = flows.where(is_attack() & present("src_ip")).select("src_ip")
+    width = F.lit(one_in * _COUNTERS_PER_HEAVY_SOURCE)
+    slots = [F.pmod(F.xxhash64(F.lit(row), "src_ip"), width) for row in range(_COUNTER_ROWS)]
+    heavy_counters = (
+        sources.select(F.posexplode(F.array(slots)).alias("row", "slot"))
+        .groupBy("row", "slot")
+        .count()
+        .withColumn("all_flows", F.sum("count").over(Window.partitionBy("row")))
+        .where(F.col("count") * one_in >= F.col("all_flows"))
+        .collect()
+    )
+    all_flows = heavy_counters[0].all_flows if heavy_counters else 0
+    hits_heavy_counters = all_of(
+        slot.isin([counter.slot for counter in heavy_counters if counter.row == row]) for row, slot in enumerate(slots)
+    )
     return (
-        sources.where(" AND ".join(f"{slot} IN ({heavy_slots})" for slot in slots))
+        sources.where(hits_heavy_counters)
         .groupBy("src_ip")
-        .agg(*named(estimated_count="count(*)", total_attack_flows=f"{total}L"))
-        .where(f"estimated_count * {one_in} >= total_attack_flows")
+        .agg(F.count("*").alias("estimated_count"))
+        .where(F.col("estimated_count") * one_in >= all_flows)
+        .withColumn("total_attack_flows", F.lit(all_flows).cast("bigint"))
     )

@@ -62,14 +62,16 @@ SELECT grouping(flow_date, protocol, label)::INT AS rolled_up, flow_date, protoc
 FROM (SELECT *, started_at::DATE AS flow_date FROM flows) GROUP BY CUBE (flow_date, protocol, label) HAVING count(*) > 0
 """
 
-ATTACK_VECTOR_MIX = """
-SELECT started_at::DATE AS flow_date,
+_ATTACK_VECTOR = """
     CASE WHEN protocol = 6 AND syn_count > 0 AND ack_count = 0 THEN 'syn_flood'
          WHEN protocol = 6 AND flow_duration >= 10000000 THEN 'slow_tcp'
          WHEN protocol = 6 THEN 'tcp_flood'
          WHEN protocol = 17 AND src_port IN (53, 123, 1900, 11211) THEN 'reflection'
          WHEN protocol = 17 THEN 'udp_flood'
-         ELSE 'other' END AS attack_vector,
+         ELSE 'other' END"""
+
+ATTACK_VECTOR_MIX = f"""
+SELECT started_at::DATE AS flow_date, {_ATTACK_VECTOR} AS attack_vector,
     count(*) AS attack_flows, coalesce(sum(fwd_bytes), 0)::BIGINT AS attack_bytes,
     count(*) / sum(count(*)) OVER (PARTITION BY flow_date) AS flow_share
 FROM flows WHERE label = 'ddos' GROUP BY flow_date, attack_vector
@@ -97,6 +99,13 @@ FROM (
 ) GROUP BY dst_ip
 """
 
+SPOOFING_ESTIMATE = f"""
+SELECT dst_ip, {_ATTACK_VECTOR} AS attack_vector, count(*) AS attack_flows,
+    count(*) FILTER (source_rows = 1) AS one_off_flows, one_off_flows / attack_flows AS one_off_share
+FROM (SELECT *, count(src_ip) OVER (PARTITION BY src_ip) AS source_rows FROM flows)
+WHERE label = 'ddos' AND dst_ip IS NOT NULL GROUP BY dst_ip, attack_vector
+"""
+
 SOURCE_ENTROPY = """
 SELECT dst_ip, hour_start, count(*) AS total_flows, avg(log2(flows / source_flows)) AS source_entropy,
     avg(log2(flows / port_flows)) AS port_entropy
@@ -118,7 +127,7 @@ WHERE protocol = 6 AND syn_count > 0 AND ack_count = 0
 GROUP BY src_ip, hour_start HAVING distinct_endpoints >= 10
 """
 
-ATTACK_BY_NETWORK = rf"""
+_WITH_OWNERS = rf"""
 WITH blocks AS (
     SELECT block_id, network_name, {_address_number("split_part(cidr_block, '/', 1)")} AS low,
         1::BIGINT << (32 - split_part(cidr_block, '/', 2)::INT) AS size
@@ -127,12 +136,22 @@ WITH blocks AS (
     SELECT src_ip, first(network_name ORDER BY size, block_id DESC) AS network_name
     FROM (SELECT DISTINCT src_ip, {_address_number("src_ip")} AS address FROM flows)
     JOIN blocks ON address >= low AND address < low + size WHERE low % size = 0 GROUP BY src_ip
-)
+)"""
+
+ATTACK_BY_NETWORK = f"""{_WITH_OWNERS}
 SELECT network_name, count(*) AS total_flows, count(*) FILTER (label = 'ddos') AS attack_flows,
     count(DISTINCT src_ip) FILTER (label = 'ddos') AS attack_sources
 FROM flows LEFT JOIN owners USING (src_ip) GROUP BY network_name
 """
 
+REFLECTOR_INVENTORY = f"""{_WITH_OWNERS}
+SELECT network_name, service, count(DISTINCT src_ip) AS reflectors, count(*) AS attack_flows,
+    coalesce(sum(fwd_bytes), 0)::BIGINT AS attack_bytes
+FROM flows LEFT JOIN owners USING (src_ip)
+JOIN (VALUES (53, 'dns'), (123, 'ntp'), (1900, 'ssdp'), (11211, 'memcached')) known(src_port, service) USING (src_port)
+WHERE label = 'ddos' AND protocol = 17 AND src_ip IS NOT NULL GROUP BY ALL
+"""
+
 _PREFIX_LEVELS = ", ".join(
     f"""counted_{length} AS (
         SELECT address, explained, {length} AS prefix_length, address >> {32 - length} << {32 - length} AS network,
@@ -179,6 +198,62 @@ SELECT flow_date, (SELECT count(*) FROM listed other WHERE other.flow_date = dat
 FROM dated LEFT JOIN listed USING (flow_date, src_ip) GROUP BY flow_date
 """
 
+ALLOWLIST_BACKTEST = """
+WITH dated AS (SELECT started_at::DATE AS flow_date, src_ip, label FROM flows WHERE started_at IS NOT NULL),
+records AS (
+    SELECT src_ip, min(flow_date) FILTER (label = 'Benign') AS first_benign,
+        min(flow_date) FILTER (label = 'ddos') AS first_attack
+    FROM dated GROUP BY src_ip
+), judged AS (
+    SELECT *, first_benign < flow_date AND (first_attack < flow_date) IS NOT TRUE AS admitted
+    FROM dated LEFT JOIN records USING (src_ip)
+)
+SELECT flow_date, count(*) FILTER (label = 'ddos') AS attack_flows,
+    count(*) FILTER (label = 'ddos' AND admitted) AS admitted_attack_flows,
+    count(*) FILTER (label = 'Benign') AS benign_flows,
+    count(*) FILTER (label = 'Benign' AND admitted) AS admitted_benign_flows
+FROM judged GROUP BY flow_date
+"""
+
+RATE_LIMIT_BACKTEST = """
+WITH paced AS (
+    SELECT label, count(*) OVER (PARTITION BY src_ip, date_trunc('minute', started_at)) AS pace
+    FROM flows WHERE src_ip IS NOT NULL AND started_at IS NOT NULL
+), judged AS (
+    SELECT *, greatest(pace - flows_per_minute, 0) / pace AS chance_of_drop
+    FROM (VALUES (1), (2), (5), (10), (30), (100)) limits(flows_per_minute) LEFT JOIN paced ON pace > 0
+)
+SELECT flows_per_minute, count(*) FILTER (label = 'ddos') AS attack_flows,
+    coalesce(sum(chance_of_drop) FILTER (label = 'ddos'), 0) AS dropped_attack_flows,
+    count(*) FILTER (label = 'Benign') AS benign_flows,
+    coalesce(sum(chance_of_drop) FILTER (label = 'Benign'), 0) AS dropped_benign_flows
+FROM judged GROUP BY flows_per_minute
+"""
+
+ATTACK_SIGNATURES = """
+WITH matches AS (
+    SELECT DISTINCT row_idx, label, dst_ip, protocol, port.test AS dst_port, reflector.test AS src_port,
+        handshake.test AS half_open, size.test AS packet_bytes_from
+    FROM flows,
+        unnest([NULL, dst_port]) port(test),
+        unnest([NULL, if(protocol = 17 AND src_port IN (53, 123, 1900, 11211), src_port, NULL)]) reflector(test),
+        unnest([NULL, if(protocol = 6 AND syn_count > 0 AND ack_count = 0, true, NULL)]) handshake(test),
+        unnest([NULL, if(fwd_pkts > 0 AND fwd_bytes >= 0, fwd_bytes // fwd_pkts // 128 * 128, NULL)]) size(test)
+    WHERE dst_ip IS NOT NULL AND protocol IS NOT NULL
+), rules AS (
+    SELECT * EXCLUDE (row_idx, label), count(*) FILTER (label = 'ddos') AS matched_attack_flows,
+        count(*) FILTER (label = 'Benign') AS matched_benign_flows
+    FROM matches GROUP BY ALL
+), hosts AS (SELECT dst_ip, count(*) AS attack_flows FROM flows WHERE label = 'ddos' GROUP BY dst_ip)
+SELECT rules.*, matched_attack_flows / attack_flows AS attack_coverage FROM rules JOIN hosts USING (dst_ip)
+WHERE matched_attack_flows > 0 AND matched_benign_flows * 49 <= matched_attack_flows
+QUALIFY row_number() OVER (
+    PARTITION BY dst_ip ORDER BY matched_attack_flows DESC, matched_benign_flows,
+        list_count([dst_port, src_port, half_open::INT, packet_bytes_from]) DESC, protocol,
+        dst_port NULLS FIRST, src_port NULLS FIRST, half_open NULLS FIRST, packet_bytes_from NULLS FIRST
+) = 1
+"""
+
 ATTACK_EPISODES = f"""
 SELECT dst_ip, min(started_at) AS episode_start, max(started_at) AS episode_end, count(*) AS attack_flows,
     count(DISTINCT src_ip) AS attack_sources, coalesce(sum(fwd_pkts), 0)::BIGINT AS attack_packets
@@ -226,6 +301,15 @@ FROM windows now LEFT JOIN windows past ON past.dst_ip = now.dst_ip
 WHERE now.total_flows >= 10 GROUP BY 1, 2, 3, 5 HAVING now.total_flows > 5 * baseline_flows
 """
 
+DETECTION_DELAY = f"""
+SELECT attacks.dst_ip, min(started_at) AS episode_start, count(*) AS attack_flows,
+    min(window_start) + INTERVAL 5 MINUTE AS detected_at,
+    (epoch_us(detected_at) - epoch_us(episode_start)) / 1e6 AS delay_seconds
+FROM ({episodes("flows")}) attacks LEFT JOIN ({VOLUME_SPIKES}) spikes
+    ON spikes.dst_ip = attacks.dst_ip AND window_start = time_bucket(INTERVAL 5 MINUTE, started_at)
+GROUP BY attacks.dst_ip, episode
+"""
+
 BENIGN_FLOWS_UNDER_ATTACK = """
 WITH attacks AS (SELECT dst_ip, started_at FROM flows WHERE label = 'ddos' AND started_at IS NOT NULL), benign AS (
     SELECT *, EXISTS (
