@@ -14,7 +14,7 @@ from flowsieve.sources import queries as sources
 from flowsieve.streaming import queries as streaming
 from flowsieve.traffic import queries as traffic
 
-Query = Callable[[SparkSession, str], DataFrame]
+type Query = Callable[[SparkSession, str], DataFrame]
 
 
 def ready_made_queries() -> dict[str, Query]:

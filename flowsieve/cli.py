@@ -1,40 +1,25 @@
 """The command line: ``python -m flowsieve --help``."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
+from flowsieve.catalog import ready_made_queries
 from flowsieve.plans import refresh
 from flowsieve.plans.incremental import IncrementalRefresh
 from flowsieve.plans.settings import RefreshSettings, parse_schema
 from flowsieve.session import start_session
 from flowsieve.sources.layers import FORMAT_OPTIONS
+from flowsieve.streaming.jobs import STREAM_JOBS
 
 log = logging.getLogger("flowsieve")
 
-_QUERY_PACKAGES = ("sources", "operators", "plans", "quality", "traffic", "graph", "models", "streaming")
 _PATH_OPTIONS = ("input", "bronze", "silver", "gold")
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the ``queries`` modules that return a table, by name."""
-    modules = [import_module(f"flowsieve.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and inspect.signature(function).return_annotation is DataFrame
-    }
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 on success and 1 on failure, for a scheduler to act on."""
     options = _parser().parse_args(arguments)
@@ -48,33 +33,34 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="flowsieve", description="Clean and analyse labelled network flows.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="flowsieve", description="Clean and analyse labelled network flows.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable[[argparse.Namespace], None], purpose: str, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
+    def command(name: str, run: Callable[[Namespace], None], purpose: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 
-    settings = argparse.ArgumentParser(add_help=False)
-    settings.add_argument("--settings", type=Path, help="TOML file of refresh settings, which the options override")
-    for name in _PATH_OPTIONS:
-        settings.add_argument(f"--{name}", dest=f"{name}_path", metavar="PATH")
-    settings.add_argument("--schema", help="'standard', 'infer' or a DDL column list")
-    settings.add_argument("--sampling-ratio", type=float, help="share of the CSV lines from which types are inferred")
-    settings.add_argument("--layer-format", choices=FORMAT_OPTIONS, help="format of bronze and silver")
-
     for name, stage in refresh.STAGES.items():
-        command(name, _run_stage, _summary(stage), settings)
-    whole = command("refresh", _run_refresh, "Run ingest, transform and aggregate, retrying a failed stage.", settings)
-    whole.add_argument("--retries", type=int, default=2)
-    whole.add_argument("--pause-seconds", type=float, default=30)
+        _add_refresh_options(command(name, _run_stage, _summary(stage)))
+
+    whole = command("refresh", _run_refresh, "Run ingest, transform and aggregate, retrying a failed stage.")
+    _add_refresh_options(whole)
+    whole.add_argument("--retries", type=int, default=refresh.RETRIES)
+    whole.add_argument("--pause-seconds", type=float, default=refresh.PAUSE_SECONDS)
 
     incremental = command("incremental", _run_incremental, "Take in new CSV files and bring silver up to date.")
     incremental.add_argument("--landing", required=True, metavar="PATH", help="folder in which the CSV files arrive")
     incremental.add_argument("--root", required=True, metavar="PATH", help="folder for bronze, means and silver")
 
+    stream = command("stream", _run_stream, "Start or resume a streaming job.")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--landing", required=True, metavar="PATH", help="folder in which the input files arrive")
+    stream.add_argument("--root", required=True, metavar="PATH", help="folder for the job's tables and checkpoint")
+    stream.add_argument("--export", metavar="PATH", help="Parquet flows to learn from, for the first start only")
+    stream.add_argument("--once", action="store_true", help="stop after catching up with what has arrived")
+
     command("list", _list_queries, "List the ready-made queries.")
     query = command("query", _run_query, "Run a ready-made query over a folder of tables.")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
@@ -84,7 +70,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _settings(options: argparse.Namespace) -> RefreshSettings:
+def _add_refresh_options(command: ArgumentParser) -> None:
+    command.add_argument("--settings", type=Path, help="TOML file of refresh settings, which the options override")
+    for name in _PATH_OPTIONS:
+        command.add_argument(f"--{name}", dest=f"{name}_path", metavar="PATH")
+    command.add_argument("--schema", help="'standard', 'infer' (the default) or a DDL column list")
+    command.add_argument("--sampling-ratio", type=float, help="share of the CSV lines from which types are inferred")
+    command.add_argument("--layer-format", choices=FORMAT_OPTIONS, help="format of bronze and silver")
+
+
+def _settings(options: Namespace) -> RefreshSettings:
     settings = RefreshSettings.from_toml(options.settings.read_text("utf-8")) if options.settings else RefreshSettings()
     names = [*(f"{name}_path" for name in _PATH_OPTIONS), "sampling_ratio", "layer_format"]
     given = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
@@ -93,25 +88,35 @@ def _settings(options: argparse.Namespace) -> RefreshSettings:
     return replace(settings, **given)
 
 
-def _run_stage(options: argparse.Namespace) -> None:
+def _run_stage(options: Namespace) -> None:
     refresh.STAGES[options.command](start_session(), _settings(options))
 
 
-def _run_refresh(options: argparse.Namespace) -> None:
+def _run_refresh(options: Namespace) -> None:
     attempts = refresh.scheduled_refresh(start_session(), _settings(options), options.retries, options.pause_seconds)
     log.info("refresh complete, attempts per stage: %s", attempts)
 
 
-def _run_incremental(options: argparse.Namespace) -> None:
+def _run_incremental(options: Namespace) -> None:
     IncrementalRefresh(start_session(), options.landing, options.root).run()
 
 
-def _list_queries(_: argparse.Namespace) -> None:
+def _run_stream(options: Namespace) -> None:
+    job = STREAM_JOBS[options.job](start_session(), options.landing, options.root)
+    if options.export:
+        job.prepare(job.spark.read.parquet(options.export))
+    if options.once:
+        job.catch_up()
+    else:
+        job.start().awaitTermination()
+
+
+def _list_queries(_: Namespace) -> None:
     for name, query in ready_made_queries().items():
         print(f"{name:27}{_summary(query)}")
 
 
-def _run_query(options: argparse.Namespace) -> None:
+def _run_query(options: Namespace) -> None:
     result = ready_made_queries()[options.name](start_session(), options.data)
     if options.output:
         result.write.save(options.output, options.format, **FORMAT_OPTIONS[options.format])

@@ -27,6 +27,7 @@ def botnet_communities(flows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS,
     ``community_id`` is the smallest address of its community and ``community_size`` the number of members.
     ``strikes`` counts the source's strikes and ``loyalty`` is the share of them that belong to its community.
     A source seen in one strike, as spoofed addresses are, joins that strike's community but has no say in it.
+    One whose attacks all lack a target or a time is in no strike and stays alone, with a null ``loyalty``.
     """
     hits = _Hits.of(flows, gap_seconds)
     voters, saved = hits.of_repeaters(), LoopTable(flows.sparkSession, "strike-labels")
@@ -41,13 +42,17 @@ def botnet_communities(flows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS,
     communities = sources.groupBy("label").agg(
         F.min("src_ip").alias("community_id"), F.count("*").alias("community_size")
     )
-    return salted_join(sources, communities, ["label"]).select(
+    placed = salted_join(sources, communities, ["label"]).select(
         "src_ip",
         "community_id",
         "community_size",
         F.col("all_votes").alias("strikes"),
         (F.col("votes") / F.col("all_votes")).alias("loyalty"),
     )
+    unplaceable = flows.where(is_attack() & present("src_ip") & ~present("dst_ip", "started_at"))
+    loners = unplaceable.select("src_ip").distinct().join(sources, "src_ip", "left_anti")
+    alone = {"community_id": F.col("src_ip"), "community_size": F.lit(1), "strikes": F.lit(0)}
+    return placed.unionByName(loners.withColumns(alone), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

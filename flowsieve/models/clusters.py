@@ -35,12 +35,15 @@ class FlowClusters:
         points = flows.withColumns(size_point()).select(*SIZE_AXES)
         grid = points.groupBy(*(F.floor(F.col(axis) / _CELL_SIDE).alias(f"cell_{axis}") for axis in SIZE_AXES))
         cells = checkpoint(grid.agg(F.count("*").alias("flows"), *(F.avg(axis).alias(axis) for axis in SIZE_AXES)))
-        if cells.isEmpty():
+        anchors = cells.select(*SIZE_AXES).take(clusters + 1)
+        if not anchors:
             return cls([], [], [])
-        vectors = VectorAssembler(inputCols=list(SIZE_AXES), outputCol="features").transform(cells)
-        model = KMeans(k=clusters, weightCol="flows", maxIter=max_iterations, tol=0.01, seed=seed).fit(vectors)
-        found = cls._measure(points, sorted(tuple(map(float, centre)) for centre in model.clusterCenters()))
-        # k-means can end with too few clusters when a handful of points are repeated over and over.
+        if len(anchors) > clusters:
+            vectors = VectorAssembler(inputCols=list(SIZE_AXES), outputCol="features").transform(cells)
+            k_means = KMeans(k=clusters, weightCol="flows", maxIter=max_iterations, tol=0.01, seed=seed)
+            anchors = k_means.fit(vectors).clusterCenters()
+        found = cls._measure(points, sorted(tuple(map(float, anchor)) for anchor in anchors))
+        # If the points crowd into too few cells, those farthest from all anchors start the missing clusters.
         while len(found.anchors) < clusters:
             distances = points.select(F.array_min(_squared_distances(found.anchors)).alias("distance"), *SIZE_AXES)
             distance, *farthest = distances.orderBy(distances.columns, ascending=False).first()

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from flowsieve.functions.columns import ColumnOrName, quote_all
 
@@ -35,6 +36,7 @@ class HotKeys:
     """
 
     salts: dict[int, int]
+    key_types: list[DataType]
 
     @classmethod
     def from_weights(cls, rows: DataFrame, keys: list[str], weight: ColumnOrName) -> "HotKeys":
@@ -42,12 +44,11 @@ class HotKeys:
         rows_per_salt = _rows_per_salt(rows)
         sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.sum(weight).alias("size"))
         heaviest = sizes.where(F.col("size") > rows_per_salt).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
-        return cls(
-            {
-                key_hash: min(2 ** int(size // rows_per_salt).bit_length(), MAX_SALTS)
-                for key_hash, size in heaviest.collect()
-            }
-        )
+        salts = {
+            key_hash: min(2 ** int(size // rows_per_salt).bit_length(), MAX_SALTS)
+            for key_hash, size in heaviest.collect()
+        }
+        return cls(salts, [rows.schema[key].dataType for key in keys])
 
     @classmethod
     def find(cls, rows: DataFrame, keys: list[str]) -> "HotKeys":
@@ -76,10 +77,12 @@ class HotKeys:
         return self.scatter(rows, keys).join(self.replicate(partners, keys), self.salted(keys), how).drop(SALT)
 
     def _count(self, keys: list[str]) -> Column:
+        # An int and an equal bigint join but hash differently, so both sides hash their keys as the same types.
+        own_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in zip(keys, self.key_types, strict=True)))
         hashes_by_count = defaultdict(list)
         for key_hash, count in self.salts.items():
             hashes_by_count[count].append(key_hash)
-        cases = (F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in hashes_by_count.items())
+        cases = (F.when(own_hash.isin(hashes), count) for count, hashes in hashes_by_count.items())
         return F.coalesce(*cases, F.lit(1))
 
 

@@ -4,8 +4,8 @@ Stages pass data only through stored layers and replace their output whole, so e
 """
 
 import logging
-import time
 from collections.abc import Callable, Mapping
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +13,17 @@ from flowsieve.operators.cleaning import clean, drop_columns
 from flowsieve.operators.reports import FlowTally
 from flowsieve.plans.gold import publish_reports
 from flowsieve.plans.settings import RefreshSettings
-from flowsieve.sources.csv_files import infer_csv_schema, read_csv
+from flowsieve.sources.csv_files import read_csv
+from flowsieve.sources.csv_types import infer_csv_schema
 from flowsieve.sources.layers import read_layer, write_layer
 from flowsieve.sources.storage import require_apart
 
 log = logging.getLogger(__name__)
 
-Stage = Callable[[SparkSession, RefreshSettings], None]
+RETRIES = 2
+PAUSE_SECONDS = 30
+
+type Stage = Callable[[SparkSession, RefreshSettings], None]
 
 
 class StageFailed(RuntimeError):
@@ -70,8 +74,8 @@ STAGES: Mapping[str, Stage] = {"ingest": ingest, "transform": transform, "aggreg
 def scheduled_refresh(
     spark: SparkSession,
     settings: RefreshSettings,
-    retries: int = 2,
-    pause_seconds: float = 30,
+    retries: int = RETRIES,
+    pause_seconds: float = PAUSE_SECONDS,
     stages: Mapping[str, Stage] = STAGES,
 ) -> dict[str, int]:
     """The entry point for a nightly scheduler: run the stages in order, repeating only one that fails.
@@ -91,7 +95,7 @@ def scheduled_refresh(
                 if attempt > retries:
                     raise StageFailed(name, attempt) from error
                 log.warning("stage %s failed, trying again in %s s: %s", name, pause_seconds, error)
-                time.sleep(pause_seconds)
+                sleep(pause_seconds)
             else:
                 attempts[name] = attempt
                 break

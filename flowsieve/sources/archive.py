@@ -48,6 +48,8 @@ def restore_files(lines: DataFrame) -> str:
     """Write archived lines out as text files in a new scratch folder, and return that folder."""
     folder = f"{new_folder(lines.sparkSession, 'restored')}/files"
     _write_files(lines, folder, [])
+    if not storage.matching_names(lines.sparkSession, f"{folder}/file=*"):
+        storage.write_text(lines.sparkSession, f"{folder}/empty.txt", "")
     return folder
 
 

@@ -1,25 +1,25 @@
-"""Flow exports as CSV files, read with declared or with inferred types.
+"""Flow exports as CSV files, read as a table or watched as a stream.
 
-Exports get concatenated, so a header may stand anywhere in a file; it is recognised by its first field.
+Exports get concatenated, so a header may stand anywhere in a file; it is recognised by its first name.
 Spark's reader splits the lines into text fields and :func:`parse_as` types them, which lets files that spell
 infinity in different ways share a folder and confines the damage of an unreadable field to that field.
 """
 
 import csv
+import re
+from collections import Counter
 from dataclasses import dataclass
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from flowsieve.functions.columns import column, quote_all
+from flowsieve.functions.columns import column, is_true, quote_all
 from flowsieve.functions.parsing import parse_as
-from flowsieve.sources.tables import small_table
 
-# Inferred types from narrowest to widest: name in the report, Spark type. Text is the last resort.
-INFERRED_TYPES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
+# The names that read_header gives to unnamed and repeated columns.
+_MADE_UNIQUE = re.compile(r"Unnamed: \d+|.*\.\d+")
 
 
 @dataclass(frozen=True)
@@ -27,12 +27,14 @@ class CsvDialect:
     """How the files are written. Fields may be double-quoted, with inner quotes doubled, and are never trimmed.
 
     ``first_header`` lets inference find the header where files were split, so that some start without one.
+    With ``check_headers``, a header that names other columns than the schema fails the read.
     """
 
     delimiter: str = ","
     encoding: str = "UTF-8"
     null_value: str = ""
     first_header: str | None = None
+    check_headers: bool = False
 
     @property
     def reader_options(self) -> dict[str, str]:
@@ -56,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: CsvDia
 
     Empty, missing and unreadable fields are null; surplus fields are ignored.
     """
-    return _read_fields(spark.read, path, schema.names, dialect).select(_typed(schema))
+    return read_fields(spark.read, path, schema.names, dialect).select(_typed(schema))
 
 
 def watch_csv(
@@ -75,11 +77,14 @@ def watch_csv(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     origin = [] if file_name is None else [file_name.alias("file_name")]
-    return _read_fields(reader, path, schema.names, dialect).select(*origin, *_typed(schema))
+    return read_fields(reader, path, schema.names, dialect).select(*origin, *_typed(schema))
 
 
 def read_header(spark: SparkSession, path: str, dialect: CsvDialect = PLAIN_CSV) -> list[str]:
-    """The column names in the first header line found, or none if there is no such line."""
+    """The column names in the first header line found, or none if there is no such line.
+
+    Names are made unique as pandas does it: an empty first name is ``Unnamed: 0``, a second ``Length`` is ``Length.1``.
+    """
     lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
     if dialect.first_header is not None:
         first_field = F.from_csv("value", "name STRING", dialect.reader_options)["name"]
@@ -87,57 +92,34 @@ def read_header(spark: SparkSession, path: str, dialect: CsvDialect = PLAIN_CSV)
     header = lines.select(F.col("value").cast("binary").alias("raw")).first()
     if header is None:
         return []
-    return next(csv.reader([header.raw.decode(dialect.encoding)], delimiter=dialect.delimiter))
-
-
-def infer_column_types(
-    spark: SparkSession, path: str, sampling_ratio: float = 0.1, dialect: CsvDialect = PLAIN_CSV, tolerance: float = 0
-) -> DataFrame:
-    """Per column, the narrowest type that fits the non-empty values in a random sample of all files' lines.
-
-    Returns ``column_name``, ``column_no`` (from 1) and ``data_type``. ``tolerance`` is the share of values that
-    may fail to fit, which keeps a stray ``n/a`` from turning a column of numbers into text.
-    """
-    if not 0 < sampling_ratio <= 1:
-        raise ValueError("sampling_ratio must be above 0 and at most 1")
-    names = read_header(spark, path, dialect)
-    if not names:
-        return small_table(spark, [], "column_name STRING, column_no INT, data_type STRING")
-    sample = _read_fields(spark.read, path, names, dialect).sample(fraction=float(sampling_ratio), seed=0)
-    fitting_types = (
-        F.when(F.count(parse_as(F.col("field"), spark_type)) >= F.count("*") * (1 - tolerance), name)
-        for name, spark_type in INFERRED_TYPES.items()
-    )
-    types = (
-        sample.select(F.posexplode(F.array(quote_all(names))).alias("position", "field"))
-        .where(F.isnotnull("field"))
-        .groupBy((F.col("position") + 1).alias("column_no"))
-        .agg(F.coalesce(*fitting_types).alias("data_type"))
-    )
-    header = small_table(spark, list(enumerate(names, start=1)), "column_no INT, column_name STRING")
-    typed = header.join(types, "column_no", "left").fillna({"data_type": "string"})
-    return typed.select("column_name", "column_no", "data_type")
-
-
-def infer_csv_schema(
-    spark: SparkSession, path: str, sampling_ratio: float = 0.1, dialect: CsvDialect = PLAIN_CSV, tolerance: float = 0
-) -> StructType:
-    """The result of :func:`infer_column_types` as a schema for :func:`read_csv`.
-
-    Whole numbers always get 64 bits, as a line outside the sample may need them.
-    """
-    found = sorted(infer_column_types(spark, path, sampling_ratio, dialect, tolerance).collect(), key=itemgetter(1))
-    if not found:
-        raise ValueError(f"no CSV header found in {path}")
-    spark_types = INFERRED_TYPES | {"int": "bigint", "string": "string"}
-    return StructType([StructField(name, DataType.fromDDL(spark_types[kind])) for name, _, kind in found])
+    (written,) = csv.reader([header.raw.decode(dialect.encoding)], delimiter=dialect.delimiter)
+    names, seen = [], Counter()
+    for position, text in enumerate(written):
+        name = text or f"Unnamed: {position}"
+        names.append(f"{name}.{seen[name.lower()]}" if seen[name.lower()] else name)
+        seen[name.lower()] += 1
+    return names
 
 
-def _read_fields(
+def read_fields(
     reader: DataFrameReader | DataStreamReader, path: str, names: list[str], dialect: CsvDialect
 ) -> DataFrame:
+    """The fields of every line that is neither blank nor a header, as text."""
     fields = reader.options(recursiveFileLookup=True, **dialect.reader_options).csv(path, text_schema(names))
-    return fields.where(~column(names[0]).eqNullSafe(names[0]))
+    is_header = column(names[0]) == names[0]
+    if _MADE_UNIQUE.fullmatch(names[0]) and len(names) > 1:
+        is_header |= column(names[0]).isNull() & (column(names[1]) == names[1])
+    if dialect.check_headers:
+        is_header = F.when(is_header, _checked_header(names))
+    return fields.where(~is_true(is_header))
+
+
+def _checked_header(names: list[str]) -> Column:
+    """True if the fields spell their own names, and an error if not."""
+    expected = [name for name in names if not _MADE_UNIQUE.fullmatch(name)]
+    found = F.concat_ws(", ", *quote_all(expected))
+    mismatch = F.raise_error(F.concat(F.lit("a CSV header differs from the schema: "), found))
+    return F.when(found == ", ".join(expected), True).otherwise(mismatch)
 
 
 def _typed(schema: StructType) -> list[Column]:

@@ -79,6 +79,9 @@ def read_layer(
         stored_format = description["format"]
         stored_schema = StructType.fromJson(description["schema"])
         return spark.read.load(path, stored_format, stored_schema, **FORMAT_OPTIONS[stored_format])
+    # A writer that fails leaves its folder empty, and reading that as an empty layer would wipe out the next one.
+    if not spark.read.text(path, recursiveFileLookup=True).inputFiles():
+        raise ValueError(f"{path} holds no data files")
     if file_format == "json":
         return read_json(spark, path, schema or infer_json_schema(spark, path))
     return spark.read.load(path, file_format, schema)

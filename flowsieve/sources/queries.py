@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.schema import BRONZE_FILE_SCHEMA, EXPORT_SCHEMA, with_table_names
 from flowsieve.sources.archive import restore_files
-from flowsieve.sources.csv_files import CsvDialect, infer_column_types, read_csv
+from flowsieve.sources.csv_files import CsvDialect, read_csv
+from flowsieve.sources.csv_types import infer_column_types
 from flowsieve.sources.json_files import infer_key_types, read_json
 from flowsieve.sources.tables import read_table
 

@@ -1,5 +1,5 @@
-"""Structured Streaming jobs over landing CSV files and the live message feed.
+"""Structured Streaming over landing CSV files and the live message feed.
 
-Each job returns a ``DataStreamWriter``. Start it with a checkpoint and any trigger, or hand it to
-:func:`flowsieve.streaming.feed.catch_up`. All resume after a stop without losing or repeating anything.
+The ``*_stream`` functions turn a stream from any source into a ``DataStreamWriter``. :mod:`flowsieve.streaming.jobs`
+ties each to a landing folder and a checkpoint. All resume after a stop without losing or repeating anything.
 """

@@ -54,15 +54,10 @@ def for_each_stateful_batch(stream: DataFrame, handle: Callable[[DataFrame, int]
     return stream.writeStream.foreachBatch(computed_once)
 
 
-def start(spark: SparkSession, job: DataStreamWriter, checkpoint_path: str) -> StreamingQuery:
-    """Start or resume a job. Its state goes to RocksDB unless the session has chosen otherwise."""
+def start_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str) -> StreamingQuery:
+    """Start or resume a stream. Its state goes to RocksDB unless the session has chosen otherwise."""
     with _defaults(spark, _STATE_DEFAULTS):
-        return job.start(checkpointLocation=checkpoint_path)
-
-
-def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint_path: str) -> None:
-    """Process everything that has arrived since the checkpoint was last used, then stop."""
-    start(spark, job.trigger(availableNow=True), checkpoint_path).awaitTermination()
+        return writer.start(checkpointLocation=checkpoint_path)
 
 
 @contextmanager

@@ -1,8 +1,6 @@
 """Bronze, silver and gold, kept current by streams instead of by a nightly refresh."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from flowsieve.operators.cleaning import Means, drop_columns, fill_gaps
@@ -10,23 +8,14 @@ from flowsieve.operators.reports import FlowTally
 from flowsieve.plans.current_flows import CurrentFlows
 from flowsieve.plans.gold import publish_reports
 from flowsieve.plans.growing_silver import GrowingSilver
-from flowsieve.schema import EXPORT_SCHEMA, FLOW_COLUMNS, ID_HEADERS, TABLE_ROLES
-from flowsieve.sources.csv_files import own_file_name, watch_csv
+from flowsieve.schema import FLOW_COLUMNS, ID_HEADERS, TABLE_ROLES
 from flowsieve.sources.dated_table import DatedTable
 from flowsieve.sources.layers import append_to_layer
 from flowsieve.sources.storage import require_apart
 
 
-def bronze_stream(
-    spark: SparkSession,
-    landing: str,
-    bronze_path: str,
-    file_format: str = "json",
-    file_name: Callable[[], Column] = own_file_name,
-) -> DataStreamWriter:
-    """Append each CSV export that lands in a folder to bronze, with its ``file_name`` on every row."""
-    require_apart(spark, landing, bronze_path)
-    exports = watch_csv(spark, landing, EXPORT_SCHEMA, file_name=file_name())
+def bronze_stream(exports: DataFrame, bronze_path: str, file_format: str = "json") -> DataStreamWriter:
+    """Append a stream of parsed CSV exports to bronze, without the identifier columns."""
     return append_to_layer(drop_columns(exports, ID_HEADERS), bronze_path, file_format)
 
 

@@ -4,91 +4,69 @@ The archived input is delivered in waves. After each wave the job resumes from i
 and in the end its stored table is returned.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-
-from flowsieve.models.detector import AttackDetector
-from flowsieve.operators.cleaning import fit_means
-from flowsieve.operators.reports import stack_reports
-from flowsieve.plans.gold import read_reports
-from flowsieve.plans.growing_silver import GrowingSilver
-from flowsieve.schema import with_table_names
+from pyspark.sql import Column, DataFrame, SparkSession
+
 from flowsieve.sources.archive import Delivery, deliver_feed, deliver_files, restored_file_name
-from flowsieve.sources.layers import read_layer
-from flowsieve.sources.scratch import new_folder, write_scratch_table
+from flowsieve.sources.scratch import new_folder
 from flowsieve.sources.tables import read_feed, read_flows, read_table
-from flowsieve.streaming.alerts import alerts_stream, alerts_table
-from flowsieve.streaming.episodes import episodes_stream, episodes_table
-from flowsieve.streaming.feed import catch_up, watch_feed
-from flowsieve.streaming.layers import bronze_stream, gold_stream, silver_stream
-from flowsieve.streaming.port_windows import port_windows_stream, port_windows_table
-from flowsieve.streaming.screening import known_attackers, known_attackers_stream, read_matches, scoring_stream
+from flowsieve.streaming import jobs
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze as appended file by file, each row with the name of its CSV export."""
-    delivery, root = deliver_files(read_table(spark, data_dir, "csv_lines")), new_folder(spark, "stream")
-    job = bronze_stream(spark, delivery.folder, f"{root}/bronze", file_name=restored_file_name)
-    _replay(spark, delivery, job, root)
-    return with_table_names(read_layer(spark, f"{root}/bronze"))
+    exports = deliver_files(read_table(spark, data_dir, "csv_lines"))
+    return _replay(exports, _RestoredBronzeJob(spark, exports.folder, new_folder(spark, "stream")))
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's distinct flow records, with the export's means in their gaps."""
-    delivery, feed, root = _open_feed(spark, data_dir)
-    _replay(spark, delivery, silver_stream(feed, fit_means(read_flows(spark, data_dir)), f"{root}/silver"), root)
-    return GrowingSilver(spark, f"{root}/silver").read()
+    return _replay_feed(jobs.SilverJob, read_feed(spark, data_dir), read_flows(spark, data_dir))
 
 
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four gold tables, stacked, over the latest version of each flow in the feed."""
-    delivery, feed, root = _open_feed(spark, data_dir)
-    _replay(spark, delivery, gold_stream(feed, f"{root}/state", f"{root}/gold"), root)
-    return stack_reports(read_reports(spark, f"{root}/gold"))
+    return _replay_feed(jobs.GoldJob, read_feed(spark, data_dir))
 
 
 def stream_port_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attack rate of each port in ten-minute windows that start every five minutes."""
-    delivery, feed, root = _open_feed(spark, data_dir)
-    _replay(spark, delivery, port_windows_stream(feed, f"{root}/windows"), root)
-    return port_windows_table(spark, f"{root}/windows").read().drop("window_date")
+    return _replay_feed(jobs.PortWindowsJob, read_feed(spark, data_dir))
 
 
 def stream_attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's attack episodes per target."""
-    delivery, feed, root = _open_feed(spark, data_dir)
-    _replay(spark, delivery, episodes_stream(feed, f"{root}/episodes"), root)
-    return episodes_table(spark, f"{root}/episodes").read().drop("start_date")
+    return _replay_feed(jobs.EpisodesJob, read_feed(spark, data_dir))
 
 
 def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for targets with five messages in five minutes, at least half an hour apart."""
-    delivery, feed, root = _open_feed(spark, data_dir)
-    _replay(spark, delivery, alerts_stream(feed, f"{root}/log", f"{root}/alerts"), root)
-    return alerts_table(spark, f"{root}/alerts").read().drop("alert_date")
+    return _replay_feed(jobs.AlertsJob, read_feed(spark, data_dir))
 
 
 def stream_known_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's messages whose source attacked in the export."""
-    delivery, feed, root = _open_feed(spark, data_dir)
-    attackers = write_scratch_table(known_attackers(read_flows(spark, data_dir)), "attackers")
-    _replay(spark, delivery, known_attackers_stream(feed, attackers, f"{root}/matches"), root)
-    return read_matches(spark, f"{root}/matches")
+    return _replay_feed(jobs.KnownAttackersJob, read_feed(spark, data_dir), read_flows(spark, data_dir))
 
 
 def stream_attack_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's score from a detector that was trained on the export and saved."""
-    delivery, feed, root = _open_feed(spark, data_dir)
-    AttackDetector.train(read_flows(spark, data_dir)).save(f"{root}/model")
-    _replay(spark, delivery, scoring_stream(feed, AttackDetector.load(f"{root}/model"), f"{root}/scores"), root)
-    return read_layer(spark, f"{root}/scores")
+    return _replay_feed(jobs.ScoringJob, read_feed(spark, data_dir), read_flows(spark, data_dir))
+
+
+class _RestoredBronzeJob(jobs.BronzeJob):
+    def file_name(self) -> Column:
+        return restored_file_name()
 
 
-def _open_feed(spark: SparkSession, data_dir: str) -> tuple[Delivery, DataFrame, str]:
-    delivery = deliver_feed(read_feed(spark, data_dir))
-    return delivery, watch_feed(spark, delivery.folder), new_folder(spark, "stream")
+def _replay_feed(kind: type[jobs.StreamJob], feed: DataFrame, export: DataFrame | None = None) -> DataFrame:
+    messages = deliver_feed(feed)
+    job = kind(feed.sparkSession, messages.folder, new_folder(feed.sparkSession, "stream"))
+    if export is not None:
+        job.prepare(export)
+    return _replay(messages, job)
 
 
-def _replay(spark: SparkSession, delivery: Delivery, job: DataStreamWriter, root: str) -> None:
+def _replay(delivery: Delivery, job: jobs.StreamJob) -> DataFrame:
     for _ in delivery:
-        catch_up(spark, job, f"{root}/checkpoint")
+        job.catch_up()
+    return job.result()

@@ -2,20 +2,25 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowsieve.schema import FEED_SCHEMA, FLOW_SCHEMA
+from flowsieve.schema import EXPORT_SCHEMA, FEED_SCHEMA, FLOW_SCHEMA
+from flowsieve.sources.tables import small_table
 
 INF, NAN = math.inf, math.nan
 NOON = datetime(2025, 3, 5, 12)
+CSV_HEADER = ",".join(EXPORT_SCHEMA.names)
 
 ORDINARY_FLOW = {
     "src_ip": "10.0.0.1",
@@ -66,16 +71,15 @@ def message_records(changes: Iterable[Mapping]) -> pa.Table:
 
 
 def flows_of(spark: SparkSession, *changes: Mapping) -> DataFrame:
-    return spark.createDataFrame(flow_records(changes))
+    return spark.createDataFrame(flow_records(changes), FLOW_SCHEMA)
 
 
 def messages_of(spark: SparkSession, *changes: Mapping) -> DataFrame:
-    return spark.createDataFrame(message_records(changes))
+    return spark.createDataFrame(message_records(changes), FEED_SCHEMA)
 
 
 def table_of(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(arrow_table((dict(zip(names, row, strict=True)) for row in rows), schema))
+    return small_table(spark, list(rows), schema)
 
 
 def write_tables(folder: Path, **tables: pa.Table) -> str:
@@ -86,6 +90,24 @@ def write_tables(folder: Path, **tables: pa.Table) -> str:
     return str(folder)
 
 
+def write_lines(path: Path, *lines: str) -> str:
+    """Write a text file and return its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), "utf-8")
+    return str(path.parent)
+
+
+def csv_line(**changes: object) -> str:
+    """An ordinary flow as a line of a CSV export. Changed fields are written as they are given."""
+    record = {"row_idx": 0, "flow_id": "f", **ORDINARY_FLOW, **changes}
+    return ",".join(_csv_field(record[name]) for name in FLOW_SCHEMA.names)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """Spark names its files anew in every write, so an unchanged set means an untouched table."""
+    return set(folder.rglob("part-*"))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -97,7 +119,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in the table's own order."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
@@ -105,19 +127,37 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     expected_rows = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else map(tuple, expected)
     ours, theirs = sorted(rows_of(actual), key=_sort_key), sorted(expected_rows, key=_sort_key)
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}: {ours[:5]} and {theirs[:5]}"
-    for our_row, their_row in zip(ours, theirs):
+    for our_row, their_row in zip(ours, theirs, strict=True):
         assert len(our_row) == len(their_row) and all(map(_close, our_row, their_row)), f"{our_row} != {their_row}"
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Equal column names, column types and rows."""
+    """Equal column names, column types and rows, of which there must be some for that to mean anything."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert expected.num_rows > 0
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
-def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
-    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+def area_under_curve(scores: pd.DataFrame, column: str) -> float:
+    """The chance that an attack flow scores higher than a benign one."""
+    labelled = scores[scores.label.isin(["ddos", "Benign"])]
+    is_attack = labelled.label == "ddos"
+    attacks, benign = is_attack.sum(), (~is_attack).sum()
+    return (labelled[column].rank()[is_attack].sum() - attacks * (attacks + 1) / 2) / (attacks * benign)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def _csv_field(value: object) -> str:
+    if isinstance(value, datetime):
+        return value.isoformat(" ", "microseconds")
+    return "" if value is None else str(value)
 
 
 def _sort_key(row: Sequence) -> tuple:
