@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import present
-from flowsieve.functions.flows import attack_vector
+from flowsieve.functions.flows import attack_vector, is_attack
 from flowsieve.operators.episodes import EPISODE_GAP_SECONDS, episode_members
 from flowsieve.operators.skew import HotKeys, salted_join
 from flowsieve.sources.scratch import LoopTable, checkpoint, write_scratch_table

@@ -46,7 +46,8 @@ GROUP BY 1, 2, 3, 4 HAVING shared_sources >= 2 AND jaccard >= 0.1
 _SUSPICION_STEPS = ", ".join(
     f"""step_{step} AS MATERIALIZED (
         SELECT nodes.*, 0.15 * nodes.base + 0.85 * sum(earlier.score / earlier.degree) AS score
-        FROM nodes JOIN arcs ON a = nodes.address JOIN step_{step - 1} earlier ON b = earlier.address GROUP BY 1, 2, 3, 4
+        FROM nodes JOIN arcs ON a = nodes.address JOIN step_{step - 1} earlier ON b = earlier.address
+        GROUP BY 1, 2, 3, 4
     )"""
     for step in range(1, 11)
 )

@@ -17,7 +17,8 @@ SELECT line_id, file_name, line_no, field_count,
          ELSE 'bad_value' END AS reason,
     bad_column
 FROM (
-    SELECT *, len(fields)::INT AS field_count, CASE WHEN len(fields) <> 22 THEN NULL {_FIRST_UNREADABLE} END AS bad_column
+    SELECT *, len(fields)::INT AS field_count,
+        CASE WHEN len(fields) <> 22 THEN NULL {_FIRST_UNREADABLE} END AS bad_column
     FROM ({CSV_FIELDS})
 ) WHERE field_count <> 22 OR bad_column IS NOT NULL
 """
@@ -28,7 +29,8 @@ UNION ALL SELECT row_idx, flow_id, 'missing_key_column' FROM flows
     WHERE coalesce(src_ip, '') = '' OR dst_port IS NULL OR flow_duration IS NULL OR fwd_pkts IS NULL OR bwd_pkts IS NULL
 UNION ALL SELECT row_idx, flow_id, 'port_out_of_range' FROM flows WHERE dst_port < 0 OR dst_port > 65535
 UNION ALL SELECT row_idx, flow_id, 'negative_measure' FROM flows WHERE least(flow_duration, fwd_pkts, bwd_pkts) < 0
-UNION ALL SELECT row_idx, flow_id, 'repeated_flow_id' FROM flows QUALIFY row_idx > min(row_idx) OVER (PARTITION BY flow_id)
+UNION ALL SELECT row_idx, flow_id, 'repeated_flow_id' FROM flows
+    QUALIFY row_idx > min(row_idx) OVER (PARTITION BY flow_id)
 """
 
 SILVER_LINEAGE = f"""
@@ -44,7 +46,8 @@ _GETS_FILLED = " OR ".join(
 
 LAYER_RECONCILIATION = f"""
 WITH raw AS (
-    SELECT label, count(*) AS raw_rows, count(DISTINCT flow_id) AS flow_ids, count(*) FILTER (gets_filled) AS filled_rows
+    SELECT label, count(*) AS raw_rows, count(DISTINCT flow_id) AS flow_ids,
+        count(*) FILTER (gets_filled) AS filled_rows
     FROM (SELECT *, {_GETS_FILLED} AS gets_filled FROM flows) GROUP BY label
 ), bronze AS (
     SELECT label, count(*) AS distinct_bronze_rows FROM (SELECT DISTINCT * FROM ({BRONZE})) GROUP BY label
@@ -119,7 +122,8 @@ FROM shares GROUP BY column_name
 REDUNDANT_FEATURES = f"""
 WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM probe_flows),
 cells AS MATERIALIZED (FROM ({stacked("numbered", PROBE_FLOATS, "row_no")}) WHERE isfinite(value))
-SELECT a.column_name AS column_a, b.column_name AS column_b, count(*) AS row_count, corr(a.value, b.value) AS correlation
+SELECT a.column_name AS column_a, b.column_name AS column_b, count(*) AS row_count,
+    corr(a.value, b.value) AS correlation
 FROM cells a JOIN cells b ON a.row_no = b.row_no AND a.column_name < b.column_name
 GROUP BY column_a, column_b
 HAVING min(a.value) < max(a.value) AND min(b.value) < max(b.value) AND abs(correlation) >= 0.9

@@ -19,7 +19,9 @@ _EXPORT_MEANS_IN_GAPS = ", ".join(
     for name, kind in FLOW_FLOATS.items()
 )
 
-FEED_SILVER = f"SELECT DISTINCT * EXCLUDE (message_id, sent_at, flow_id) REPLACE ({_EXPORT_MEANS_IN_GAPS}) FROM flow_feed"
+FEED_SILVER = f"""
+SELECT DISTINCT * EXCLUDE (message_id, sent_at, flow_id) REPLACE ({_EXPORT_MEANS_IN_GAPS}) FROM flow_feed
+"""
 
 FEED_GOLD = stacked_gold(LATEST_MESSAGES)
 

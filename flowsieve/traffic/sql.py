@@ -110,7 +110,8 @@ SOURCE_ENTROPY = """
 SELECT dst_ip, hour_start, count(*) AS total_flows, avg(log2(flows / source_flows)) AS source_entropy,
     avg(log2(flows / port_flows)) AS port_entropy
 FROM (
-    SELECT dst_ip, date_trunc('hour', started_at) AS hour_start, count(*) OVER (PARTITION BY dst_ip, hour_start) AS flows,
+    SELECT dst_ip, date_trunc('hour', started_at) AS hour_start,
+        count(*) OVER (PARTITION BY dst_ip, hour_start) AS flows,
         count(*) OVER (PARTITION BY dst_ip, hour_start, src_ip) AS source_flows,
         count(*) OVER (PARTITION BY dst_ip, hour_start, dst_port) AS port_flows
     FROM flows WHERE dst_ip IS NOT NULL AND started_at IS NOT NULL
@@ -175,7 +176,8 @@ FROM ({" UNION ALL ".join(f"FROM counted_{length}" for length in (32, 24, 16, 8,
 
 ATTACKER_RETENTION = """
 WITH active AS (
-    SELECT DISTINCT src_ip, started_at::DATE AS flow_date, (min(started_at) OVER (PARTITION BY src_ip))::DATE AS first_date
+    SELECT DISTINCT src_ip, started_at::DATE AS flow_date,
+        (min(started_at) OVER (PARTITION BY src_ip))::DATE AS first_date
     FROM flows WHERE label = 'ddos' AND src_ip IS NOT NULL AND started_at IS NOT NULL
 ), cohorts AS (SELECT first_date, count(DISTINCT src_ip) AS cohort_sources FROM active GROUP BY first_date)
 SELECT first_date, (flow_date - first_date)::INT AS days_later, count(*) AS active_sources, cohort_sources
@@ -269,7 +271,8 @@ WITH spans AS (
 )
 SELECT dst_ip, total_flows, count(*) AS peak_flows, peak_at, count(*) FILTER (label = 'ddos') AS attack_flows_at_peak
 FROM instants JOIN spans USING (dst_ip) WHERE started_at <= peak_at AND peak_at < ended_at
-GROUP BY dst_ip, total_flows, peak_at QUALIFY row_number() OVER (PARTITION BY dst_ip ORDER BY count(*) DESC, peak_at) = 1
+GROUP BY dst_ip, total_flows, peak_at
+QUALIFY row_number() OVER (PARTITION BY dst_ip ORDER BY count(*) DESC, peak_at) = 1
 """
 
 BANDWIDTH_TIMELINE = """
@@ -325,14 +328,17 @@ FROM benign GROUP BY ALL
 
 HEAVY_SOURCES = """
 SELECT src_ip, count(*) AS estimated_count, (sum(count(*)) OVER ())::BIGINT AS total_attack_flows
-FROM flows WHERE label = 'ddos' AND src_ip IS NOT NULL GROUP BY src_ip QUALIFY estimated_count * 1000 >= total_attack_flows
+FROM flows WHERE label = 'ddos' AND src_ip IS NOT NULL GROUP BY src_ip
+QUALIFY estimated_count * 1000 >= total_attack_flows
 """
 
 EXACT_ROLLING_SOURCES = """
 WITH seen AS (
     SELECT dst_ip, started_at::DATE AS flow_date, src_ip FROM flows
     WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL AND started_at IS NOT NULL
-), days AS (SELECT dst_ip, flow_date, count(*) AS total_flows, count(DISTINCT src_ip) AS day_sources FROM seen GROUP BY ALL)
+), days AS (
+    SELECT dst_ip, flow_date, count(*) AS total_flows, count(DISTINCT src_ip) AS day_sources FROM seen GROUP BY ALL
+)
 SELECT days.*, count(DISTINCT src_ip) AS week_sources
 FROM days JOIN seen ON seen.dst_ip = days.dst_ip AND days.flow_date - seen.flow_date BETWEEN 0 AND 6 GROUP BY ALL
 """

@@ -16,7 +16,8 @@ def test_columns_are_dropped_by_exact_name(spark):
 
 
 def test_infinities_become_null_and_nothing_else_changes(spark):
-    rows = table_of(spark, "d DOUBLE, f FLOAT, s STRING", [(INF, -INF, "Infinity"), (NAN, 1.5, None), (1e308, None, "")])
+    records = [(INF, -INF, "Infinity"), (NAN, 1.5, None), (1e308, None, "")]
+    rows = table_of(spark, "d DOUBLE, f FLOAT, s STRING", records)
     result = infinite_to_null(rows)
     assert result.dtypes == rows.dtypes
     assert_same_rows(result, [(None, None, "Infinity"), (NAN, 1.5, None), (1e308, None, "")])

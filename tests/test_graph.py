@@ -111,4 +111,6 @@ def test_every_attack_source_of_odd_rows_is_in_exactly_one_community(spark, odd_
     sources = read_flows(spark, odd_dir).where("label = 'ddos'").select("src_ip").dropna().distinct().collect()
     assert sorted(member.src_ip for member in members) == sorted(source for (source,) in sources)
     sizes = Counter(member.community_id for member in members)
-    assert all(member.community_size == sizes[member.community_id] and 0 < member.loyalty <= 1 for member in members)
+    for member in members:
+        assert member.community_size == sizes[member.community_id]
+        assert 0 < member.loyalty <= 1 if member.strikes else (member.community_size, member.loyalty) == (1, None)

@@ -108,7 +108,7 @@ def test_clusters_are_tight_and_distances_are_to_their_true_means(spark, sample_
     assert np.square(flows.distance).sum() < 0.3 * np.square(points - points.mean(axis=0)).sum()
 
 
-@pytest.mark.parametrize(("durations", "clusters"), [([None, -1, 0, 5], 2), ([1000] * 50 + [1001, 1002, 1003, 1004], 5)])
+@pytest.mark.parametrize(("durations", "clusters"), [([None, -1, 0, 5], 2), ([900] * 50 + [901, 902, 903, 904], 5)])
 def test_there_are_fewer_clusters_only_with_fewer_distinct_points(spark, durations, clusters):
     flows = flows_of(spark, *({"flow_duration": duration} for duration in durations))
     found = FlowClusters.fit(flows, clusters=5)

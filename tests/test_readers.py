@@ -16,7 +16,8 @@ from tests.support import INF, NAN, assert_same_rows, write_lines
 
 
 def test_an_unreadable_field_damages_only_itself(spark, tmp_path):
-    lines = ["n,rate,name", "1,inf,a", "", "n,rate,name", 'x,-Infinity,"b, ""c"""', "3,nan", '4,,"",surplus', '5,1e2,"d,']
+    header = "n,rate,name"
+    lines = [header, "1,inf,a", "", header, 'x,-Infinity,"b, ""c"""', "3,nan", '4,,"",surplus', '5,1e2,"d,']
     schema = StructType.fromDDL("n INT, rate DOUBLE, name STRING")
     expected = [(1, INF, "a"), (None, -INF, 'b, "c"'), (3, NAN, None), (4, None, None), (5, 100.0, "d,")]
     assert_same_rows(read_csv(spark, write_lines(tmp_path / "a.csv", *lines), schema), expected)

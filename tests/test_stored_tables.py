@@ -70,7 +70,7 @@ def test_the_newest_version_wins_in_whatever_order_batches_come(spark, tmp_path)
     current = CurrentFlows(spark, str(tmp_path))
     current.start_from(flows_of(spark, {"flow_id": "a"}, {"flow_id": "b"}, {"flow_id": "b", "label": "last row"}))
     newer = messages_of(spark, {"flow_id": "a", "sent_at": at(9), "label": None, "started_at": NEXT_NOON})
-    older = messages_of(spark, {"flow_id": "a", "message_id": 5, "label": "stale"}, {"flow_id": "c", "started_at": None})
+    older = messages_of(spark, {"flow_id": "a", "message_id": 5, "label": "old"}, {"flow_id": "c", "started_at": None})
     for batch, messages in [(0, newer), (1, older), (1, older)]:
         current.merge(messages, batch)
     expected = [("a", 0, NEXT_NOON, None), ("b", None, NOON, "last row"), ("c", 1, None, "ddos")]

@@ -37,7 +37,8 @@ def test_an_episode_is_detected_when_its_first_surging_window_ends(spark):
 
 def test_a_flow_that_ends_as_another_starts_does_not_overlap_it(spark):
     spans = [(0, 10, "ddos"), (10, 10, "ddos"), (15, 1, "Benign"), (18, 1, "ddos")]
-    flows = flows_of(spark, *({"started_at": at(s), "flow_duration": d * SECOND, "label": kind} for s, d, kind in spans))
+    changes = ({"started_at": at(start), "flow_duration": span * SECOND, "label": kind} for start, span, kind in spans)
+    flows = flows_of(spark, *changes)
     assert_same_rows(load.peak_concurrent_flows(flows), [("10.9.0.1", 4, 2, at(15), 1)])
 
 
@@ -67,7 +68,8 @@ def test_a_blocklist_knows_only_earlier_days(spark):
     flows = flows_of(spark, *({"src_ip": ip, "started_at": NOON + timedelta(days=day)} for ip, day in attacks))
     days = blocking.blocklist_backtest(flows, list_size=1)
     assert "WindowGroupLimit" in plan_of(days)
-    assert rows_of(days.orderBy("flow_date").select("listed_sources", "blocked_attack_flows")) == [(0, 0), (1, 1), (1, 1)]
+    blocked = days.orderBy("flow_date").select("listed_sources", "blocked_attack_flows")
+    assert rows_of(blocked) == [(0, 0), (1, 1), (1, 1)]
 
 
 def test_a_rate_limit_charges_the_excess_to_both_labels(spark):
@@ -123,5 +125,6 @@ def test_quantiles_keep_their_error_bound_once_the_sketch_has_to_forget(spark):
 def test_heavy_sources_stand_out_among_many_spoofed_ones(spark):
     number = F.col("id")
     source = F.when(number < 30_000, "flood").when(number < 30_100, "just").when(number < 30_199, "nearly")
-    flows = spark.range(100_000).withColumns({"src_ip": source.otherwise(number.cast("string")), "label": F.lit("ddos")})
+    spoofed = number.cast("string")
+    flows = spark.range(100_000).withColumns({"src_ip": source.otherwise(spoofed), "label": F.lit("ddos")})
     assert_same_rows(sketches.heavy_sources(flows), [("flood", 30_000, 100_000), ("just", 100, 100_000)])
