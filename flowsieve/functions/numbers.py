@@ -27,6 +27,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:
+    """The nearest value from ``low`` to ``high``. Null counts as ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def quotient(value: ColumnOrName, divisor: Column | int) -> Column:
     """Whole-number division, which stays exact where ``/`` would round to a double."""
     return F.call_function("div", value, F.lit(divisor))

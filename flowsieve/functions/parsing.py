@@ -7,9 +7,9 @@ Here text must have the spelling of its type before it is cast, and is null othe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = "[+-]?[0-9]+"
-_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_FLOATING = f"{_DECIMAL}|-?Infinity|-?inf|NaN|nan"
+# For numbers it is enough to admit the right characters, as the cast rejects them in any wrong order.
+_INTEGER = "[0-9+-]++"
+_FLOATING = "[0-9.eE+-]++|-?Infinity|-?inf|NaN|nan"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 CSV_TIME = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}"

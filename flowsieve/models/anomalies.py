@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import TCP, UDP, is_benign
+from flowsieve.functions.numbers import clamp
 from flowsieve.models.features import BINS, FIRST_CLIENT_PORT, Feature
 
 # What an empty cell counts as, so that its surprise is great but finite.
@@ -48,7 +49,7 @@ class BenignProfile:
 
 def _cells() -> list[Column]:
     """A flow's cell in each histogram."""
-    syn, ack = (F.least(F.greatest(flag, F.lit(0)), F.lit(2)) for flag in ("syn_count", "ack_count"))
+    syn, ack = clamp("syn_count", 0, 2), clamp("ack_count", 0, 2)
     handshake = (
         F.when(F.col("protocol") == TCP, 3 * syn + ack)
         .when(F.col("protocol") == UDP, F.when(F.col("src_port") < FIRST_CLIENT_PORT, 9).otherwise(10))

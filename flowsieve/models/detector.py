@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import flow_date
-from flowsieve.functions.numbers import total
+from flowsieve.functions.numbers import clamp, total
 from flowsieve.models.features import PATTERN, count_patterns
 from flowsieve.operators.tasks import run_together
 from flowsieve.sources.scratch import checkpoint
@@ -77,7 +77,9 @@ class AttackDetector:
 
     def score_patterns(self, patterns: DataFrame) -> DataFrame:
         """Add ``attack_score`` to rows that have their bins already."""
-        return PipelineModel(self.model.stages[1:]).transform(patterns).drop("_features")
+        scored = PipelineModel(self.model.stages[1:]).transform(patterns).drop("_features")
+        # Rounding in the weighted sums can put a leaf's share just outside its range.
+        return scored.withColumn("attack_score", clamp("attack_score", 0, 1))
 
 
 def classify(flows: DataFrame, detector: AttackDetector, threshold: float = 0.5) -> DataFrame:

@@ -34,7 +34,7 @@ class Feature:
         """Bin 0 holds gaps and negative values, so nothing has to be learned to fill them."""
         last = min(math.log2(1 + self.ceiling) * self.bins_per_doubling, BINS - 2)
         scaled = f"1 + int(least(log2(1d + {self.value}) * {self.bins_per_doubling}d, {int(last)}))"
-        return f"if({self.value} >= 0 AND {self.value} < double('Infinity'), {scaled}, 0)"
+        return f"coalesce(CASE WHEN {self.value} >= 0 AND {self.value} < double('Infinity') THEN {scaled} END, 0)"
 
 
 FEATURES = {

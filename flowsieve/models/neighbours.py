@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import is_true
 from flowsieve.functions.flows import SIZE_AXES, is_labelled, size_point
-from flowsieve.functions.numbers import squared_distance
+from flowsieve.functions.numbers import clamp, squared_distance
 from flowsieve.operators.skew import lookup_join, salted_join
 from flowsieve.sources.scratch import LoopTable, write_scratch_table
 
@@ -76,7 +76,7 @@ def _promising(children: DataFrame, level: int) -> DataFrame:
     side = _FINEST_SIDE * 2**level
     point, delegate = [F.col(axis) for axis in _POINT], [F.col(axis) for axis in _DELEGATE]
     corner = (F.floor(axis / side) * side for axis in delegate)
-    edge = [F.least(F.greatest(axis, low), low + side) for axis, low in zip(point, corner, strict=True)]
+    edge = [clamp(axis, low, low + side) for axis, low in zip(point, corner, strict=True)]
     measured = children.select(
         *_POINT,
         *_ANSWER,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import quote, quote_all
 from flowsieve.functions.numbers import finite, without_overflow
-from flowsieve.operators.measures import name_columns, stack_values
+from flowsieve.operators.measures import for_every_column, stack_values
 from flowsieve.schema import ID_COLUMNS
 
 FLOATING_TYPES = ("float", "double")
@@ -34,13 +34,7 @@ def infinite_to_null(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -
 def column_means(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> DataFrame:
     """Per column: ``mean_value`` of the finite values, their ``finite_count``, and the ``gap_count`` of the rest."""
     columns = columns_of_type(rows, types)
-    values = stack_values(rows, columns).withColumn("value", finite("value"))
-    means = values.groupBy("column_no").agg(
-        without_overflow(F.avg, "value").alias("mean_value"),
-        F.count("value").alias("finite_count"),
-        F.count_if(F.isnull("value")).alias("gap_count"),
-    )
-    return name_columns(means, columns)
+    return for_every_column(_mean_per_column(rows, columns), columns, ["finite_count", "gap_count"])
 
 
 def fit_means(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> Means:
@@ -49,10 +43,9 @@ def fit_means(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> Means
     A floating-point sum depends on the order of its terms. Fetching the means fixes them, so every task and
     every later attempt of a task fills in the same value.
     """
-    means = dict.fromkeys(columns_of_type(rows, types))
-    if means:
-        means.update(column_means(rows, types).select("column_name", "mean_value").collect())
-    return means
+    columns = columns_of_type(rows, types)
+    means = dict(_mean_per_column(rows, columns).select("column_no", "mean_value").collect()) if columns else {}
+    return {name: means.get(number) for number, name in enumerate(columns)}
 
 
 def fill_gaps(rows: DataFrame, means: Means) -> DataFrame:
@@ -84,5 +77,14 @@ def silver_of(flows: DataFrame) -> DataFrame:
     return clean(drop_columns(flows, ID_COLUMNS))
 
 
+def _mean_per_column(rows: DataFrame, columns: list[str]) -> DataFrame:
+    values = stack_values(rows, columns).withColumn("value", finite("value"))
+    return values.groupBy("column_no").agg(
+        without_overflow(F.avg, "value").alias("mean_value"),
+        F.count("value").alias("finite_count"),
+        F.count_if(F.isnull("value")).alias("gap_count"),
+    )
+
+
 def _to_null(rows: DataFrame, names: Collection[str], values: list[float]) -> DataFrame:
     return rows.replace(values, None, quote_all(name for name in columns_of_type(rows) if name in names))

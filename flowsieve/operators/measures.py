@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import ColumnOrName, column, quote
+from flowsieve.sources.tables import small_table
 
 
 def stack_values(rows: DataFrame, columns: Sequence[str], *keep: ColumnOrName) -> DataFrame:
@@ -26,3 +27,9 @@ def column_name(number: ColumnOrName, columns: Sequence[str]) -> Column:
 def name_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``column_no`` by ``column_name``, in the same place."""
     return rows.withColumn("column_no", column_name("column_no", columns)).withColumnRenamed("column_no", "column_name")
+
+
+def for_every_column(statistics: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
+    """Like :func:`name_columns` for one row per column, and with ``counts`` of 0 for a column that has none."""
+    names = small_table(statistics.sparkSession, list(enumerate(columns)), "column_no INT, column_name STRING")
+    return names.join(statistics, "column_no", "left").drop("column_no").fillna(0, counts)

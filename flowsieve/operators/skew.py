@@ -60,7 +60,8 @@ class HotKeys:
         """Give each row a salt. It is a hash of the row, so a task that is run again makes the same choice."""
         if not self.salts:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(*quote_all(rows.columns)), self._count(keys)).cast("int"))
+        # Counts are powers of two. A remainder would count as nullable, and Spark would compute it twice to test that.
+        return rows.withColumn(SALT, F.hash(*quote_all(rows.columns)).bitwiseAND(self._count(keys) - 1))
 
     def replicate(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Repeat each row once for every salt of its key."""

@@ -1,8 +1,4 @@
-"""A stored table with the current record of every flow, kept up to date from the message feed.
-
-The table is laid out by flow date. New flows and most corrections concern recent days, so a merge reads only the
-key columns of the older days and rewrites none of them.
-"""
+"""Stored tables with the current record of every flow, kept up to date from the message feed."""
 
 from functools import partial
 
@@ -14,35 +10,55 @@ from flowsieve.functions.flows import flow_date
 from flowsieve.operators.versions import MESSAGE_ORDER, latest_per_flow
 from flowsieve.schema import FLOW_COLUMNS, FLOW_SCHEMA, MESSAGE_FIELDS
 from flowsieve.sources.dated_table import Change, DatedTable, Rewrite
+from flowsieve.sources.layers import read_layer, write_layer
 from flowsieve.sources.scratch import Workspace
 
 
-class CurrentFlows:
-    """``flow_id``, the ``message_id`` and ``sent_at`` of the winning message, and the chosen flow columns."""
+class LatestMessages:
+    """Per ``flow_id``, the ``message_id`` and ``sent_at`` of its newest message, and the chosen flow columns.
+
+    The table is laid out by flow date. New flows and most corrections concern recent days, so a merge reads only the
+    key columns of the other days and rewrites none of them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, flow_columns: tuple[str, ...] = FLOW_COLUMNS):
         fields = [FLOW_SCHEMA["flow_id"], *MESSAGE_FIELDS, *(FLOW_SCHEMA[name] for name in flow_columns)]
         self._columns = [field.name for field in fields]
         self.table = DatedTable(spark, path, StructType([*fields, StructField("flow_date", DateType())]), "flow_date")
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("flow_date")
+    def merge(self, messages: DataFrame, batch: str | int) -> Rewrite:
+        """Insert new flows and replace older versions. Neither order nor repetition of batches matters."""
+        return self.table.apply(batch, partial(_newer_versions, messages.select(*self._columns, flow_date())))
+
+
+class CurrentFlows:
+    """An export overlaid with the latest messages, in the folders ``export`` and ``messages`` of ``path``.
+
+    Corrections are scattered over all days of the export, so replacing its rows in place would rewrite all of it
+    for every batch. Any message beats an exported row, which is therefore left where it is and hidden from readers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._export_path = f"{path}/export"
+        self._messages = LatestMessages(spark, f"{path}/messages")
 
     def start_from(self, flows: DataFrame) -> None:
-        """Replace the table by an export, in which the highest ``row_idx`` wins. Its rows have no message."""
-        no_message = {field.name: F.lit(None).cast(field.dataType) for field in MESSAGE_FIELDS}
-        self.table.create(self._dated(latest_per_flow(flows, ["row_idx"]).withColumns(no_message)))
+        """Replace the export. Of its rows that share a ``flow_id``, the one with the highest ``row_idx`` is kept."""
+        write_layer(latest_per_flow(flows, ["row_idx"]).select("flow_id", *FLOW_COLUMNS), self._export_path, "parquet")
 
-    def merge(self, messages: DataFrame, batch: str | int) -> Rewrite:
-        """Insert new flows and replace older versions. Neither order nor repetition of batches matters."""
-        return self.table.apply(batch, partial(_newer_versions, self._dated(messages)))
+    def merge(self, messages: DataFrame, batch: str | int) -> None:
+        """Insert new flows and replace older versions, at a cost that does not depend on the size of the export."""
+        self._messages.merge(messages, batch)
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._columns, flow_date())
+    def read(self) -> DataFrame:
+        """One row per flow. ``message_id`` and ``sent_at`` are null where the record is still that of the export."""
+        sent = self._messages.table.read().drop("flow_date")
+        unchanged = read_layer(self._spark, self._export_path).join(sent, "flow_id", "left_anti")
+        return sent.unionByName(unchanged, allowMissingColumns=True)
 
 
 def _newer_versions(messages: DataFrame, stored: DataFrame, work: Workspace) -> Change:
-    # Nulls sort first inside a struct, so any message beats a row of the export.
     version = F.struct(*MESSAGE_ORDER)
     # Spark can send a small batch to the stored keys for a semi join; an outer join would have to shuffle them all.
     known = stored.join(messages.select("flow_id").distinct(), "flow_id", "left_semi").select(

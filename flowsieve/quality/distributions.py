@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from flowsieve.functions.columns import quote_all
 from flowsieve.functions.flows import is_attack, is_labelled
 from flowsieve.functions.numbers import finite, is_finite, is_infinite, without_overflow
-from flowsieve.operators.measures import name_columns, stack_values
+from flowsieve.operators.measures import for_every_column, stack_values
 from flowsieve.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from flowsieve.operators.versions import distinct_messages
 from flowsieve.schema import MEASURES
-from flowsieve.sources.tables import small_table
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
@@ -38,7 +37,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFr
     # Counted apart, distinct values cross the shuffle alone instead of each with the state of all the statistics.
     distinct = values.groupBy("column_no").agg(F.count_distinct("number").alias("distinct_count"))
     profile = statistics.join(distinct, "column_no").select("column_no", *counts, "distinct_count", *moments)
-    return name_columns(profile, columns)
+    return for_every_column(profile, columns, [*counts, "distinct_count"])
 
 
 def feature_separation(flows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
@@ -52,7 +51,7 @@ def feature_separation(flows: DataFrame, columns: Sequence[str] = MEASURES) -> D
         benign.alias("benign_values"),
         F.try_divide(wins, attacks.cast("double") * benign).alias("auc"),
     )
-    return _for_every_column(separation, columns, ["attack_values", "benign_values"])
+    return for_every_column(separation, columns, ["attack_values", "benign_values"])
 
 
 def feature_drift(flows: DataFrame, feed: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
@@ -66,7 +65,7 @@ def feature_drift(flows: DataFrame, feed: DataFrame, columns: Sequence[str] = ME
     drift = cumulative.rows.groupBy("column_no").agg(
         F.sum("old").alias("old_count"), F.sum("new").alias("new_count"), F.max(distance).alias("ks_distance")
     )
-    return _for_every_column(drift, columns, ["old_count", "new_count"])
+    return for_every_column(drift, columns, ["old_count", "new_count"])
 
 
 def _two_samples(rows: DataFrame, columns: Sequence[str], in_first: Column, first: str, second: str) -> OrderedGroups:
@@ -78,9 +77,3 @@ def _two_samples(rows: DataFrame, columns: Sequence[str], in_first: Column, firs
         .agg(F.count_if("_in_first").alias(first), F.count_if(~F.col("_in_first")).alias(second))
     )
     return OrderedGroups.of(counts, ["column_no"], ["value"])
-
-
-def _for_every_column(statistics: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
-    """Name the columns, and give those without any finite value a row whose counts are 0."""
-    names = small_table(statistics.sparkSession, list(enumerate(columns)), "column_no INT, column_name STRING")
-    return names.join(statistics, "column_no", "left").drop("column_no").fillna(0, counts)

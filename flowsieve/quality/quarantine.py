@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from flowsieve.functions.columns import quote, quote_all
 from flowsieve.functions.parsing import parse_as
 from flowsieve.schema import BRONZE_FILE_SCHEMA, EXPORT_LAYOUT, EXPORT_SCHEMA, FLOW_SCHEMA
-from flowsieve.sources.csv_files import PLAIN_CSV, text_schema
+from flowsieve.sources.csv_files import is_blank, split_line
 from flowsieve.sources.layers import split_into_layers
 
 _LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 _FINDINGS = ("field_count", "reason", "bad_column")
 _TEXT_FIELDS = {name: f"{name}_text" for name in FLOW_SCHEMA.names}
 
-_NOT_BLANK = r"[^\x00- ]"
 _QUOTED_TEXT = '(^|,)"(?:[^"]++|"")*+'
 
 
@@ -23,7 +22,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a good line, else ``too_few_fields`` or ``too_many_fields`` by its ``field_count``, or
     ``bad_value``. For a bad value, ``bad_column`` is the table name of the first column that cannot be read.
     """
-    fields = F.from_csv("line_text", text_schema(list(_TEXT_FIELDS.values())).toDDL(), PLAIN_CSV.reader_options)
+    line = F.col("line_text")
     values = {header: parse_as(F.col(_TEXT_FIELDS[name]), kind.simpleString()) for name, header, kind in EXPORT_LAYOUT}
     unreadable = (
         F.when(F.isnotnull(_TEXT_FIELDS[name]) & F.isnull(quote(header)), name) for name, header, _ in EXPORT_LAYOUT
@@ -35,11 +34,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnotnull("bad_column"), "bad_value")
     )
     return (
-        lines.where(F.col("line_text").rlike(_NOT_BLANK))
-        # Behind a generator, a line is split once; as a struct it would be split again for every field that is tested.
-        .select(*_LINE_COLUMNS, F.inline(F.array(fields)))
+        lines.where(~is_blank(line))
+        .select(*_LINE_COLUMNS, split_line(line, list(_TEXT_FIELDS.values())))
         .where(~F.col(_TEXT_FIELDS["row_idx"]).eqNullSafe(EXPORT_SCHEMA.names[0]))
-        .withColumns({"field_count": _field_count(F.col("line_text")), **values})
+        .withColumns({"field_count": _field_count(line), **values})
         .withColumn("bad_column", F.when(surplus == 0, F.coalesce(*unreadable)))
         .withColumn("reason", reason)
         .select(*_LINE_COLUMNS, *_FINDINGS, *quote_all(values))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import all_of, quote_all
-from flowsieve.functions.numbers import is_finite
+from flowsieve.functions.numbers import clamp, is_finite
 from flowsieve.operators.cleaning import columns_of_type
 from flowsieve.operators.measures import column_name
 from flowsieve.operators.moments import Scaling, pair_moments
@@ -30,7 +30,7 @@ def correlated_pairs(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
         column_name("a", scaling.columns).alias("column_a"),
         column_name("b", scaling.columns).alias("column_b"),
         "row_count",
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r")).alias("correlation"),
+        clamp("r", -1, 1).alias("correlation"),
     )
 
 

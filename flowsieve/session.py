@@ -4,8 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Checkpoints are dropped as soon as no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM only interprets longer methods, which whole-stage code generation makes for wide exports.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Without ``master``, the cluster is the one that ``spark-submit`` or the Spark defaults name."""
-    builder = SparkSession.builder.appName("flowsieve").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("flowsieve").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -2,6 +2,7 @@
 
 Raw files are archived as tables of ``file_name``, ``line_no`` and ``line_text``, and the live feed as a table of
 messages. Both can be delivered again, at once or in waves, to the folder that a job or a stream reads.
+An empty archive is delivered as one empty file.
 """
 
 from collections.abc import Iterator
@@ -48,8 +49,6 @@ def restore_files(lines: DataFrame) -> str:
     """Write archived lines out as text files in a new scratch folder, and return that folder."""
     folder = f"{new_folder(lines.sparkSession, 'restored')}/files"
     _write_files(lines, folder, [])
-    if not storage.matching_names(lines.sparkSession, f"{folder}/file=*"):
-        storage.write_text(lines.sparkSession, f"{folder}/empty.txt", "")
     return folder
 
 
@@ -64,6 +63,8 @@ def deliver_feed(messages: DataFrame, waves: int = 2) -> Delivery:
     """Replay archived messages as Parquet files that arrive in waves, in the order in which they were sent."""
     delivery = Delivery(messages.sparkSession)
     _in_waves(messages, micros("sent_at"), waves).write.parquet(delivery.waiting, partitionBy="wave")
+    if not storage.matching_names(messages.sparkSession, f"{delivery.waiting}/wave=*"):
+        messages.write.parquet(f"{delivery.waiting}/wave=0")
     return delivery
 
 
@@ -81,3 +82,5 @@ def _write_files(lines: DataFrame, folder: str, parents: list[str]) -> None:
     parts = lines.withColumn("file", F.hex("file_name")).repartition("file", quotient("line_no", LINES_PER_PART))
     ordered = parts.sortWithinPartitions(*folders, "line_no")
     ordered.select(*folders, "line_text").write.partitionBy(*folders).text(folder)
+    if not storage.matching_names(lines.sparkSession, f"{folder}/*=*"):
+        storage.write_text(lines.sparkSession, "/".join([folder, *(f"{name}=0" for name in folders), "empty.txt"]), "")

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from flowsieve.functions.columns import column, is_true, quote_all
 from flowsieve.functions.parsing import parse_as
+from flowsieve.sources.storage import MAX_BYTES_PER_BATCH
 
 # The names that read_header gives to unnamed and repeated columns.
 _MADE_UNIQUE = re.compile(r"Unnamed: \d+|.*\.\d+")
@@ -44,21 +45,12 @@ class CsvDialect:
 PLAIN_CSV = CsvDialect()
 
 
-def text_schema(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def own_file_name() -> Column:
-    """The name of the file that a row is read from."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: CsvDialect = PLAIN_CSV) -> DataFrame:
     """One row per line that is neither blank nor a header, with fields bound to ``schema`` by position.
 
     Empty, missing and unreadable fields are null; surplus fields are ignored.
     """
-    return read_fields(spark.read, path, schema.names, dialect).select(_typed(schema))
+    return _read_fields(spark.read, path, schema.names, dialect).select(_typed(schema))
 
 
 def watch_csv(
@@ -67,45 +59,68 @@ def watch_csv(
     schema: StructType,
     dialect: CsvDialect = PLAIN_CSV,
     file_name: Column | None = None,
-    max_files_per_batch: int | None = None,
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
     """:func:`read_csv` as a stream of the files that land in a folder.
 
     With ``file_name``, an expression such as :func:`own_file_name`, each row starts with a column of that name.
     """
-    reader = spark.readStream
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
     origin = [] if file_name is None else [file_name.alias("file_name")]
-    return read_fields(reader, path, schema.names, dialect).select(*origin, *_typed(schema))
+    return _read_fields(reader, path, schema.names, dialect).select(*origin, *_typed(schema))
+
+
+def own_file_name() -> Column:
+    """The name of the file that a row is read from."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def read_lines(spark: SparkSession, path: str, dialect: CsvDialect = PLAIN_CSV) -> DataFrame:
+    """The lines of the files, not yet split, as ``line_text``."""
+    line = F.col("value")
+    if dialect.encoding.upper() != "UTF-8":
+        line = F.decode(line.cast("binary"), dialect.encoding)
+    return spark.read.text(path, recursiveFileLookup=True).select(line.alias("line_text"))
 
 
-def read_header(spark: SparkSession, path: str, dialect: CsvDialect = PLAIN_CSV) -> list[str]:
-    """The column names in the first header line found, or none if there is no such line.
+def is_blank(line: Column) -> Column:
+    return ~line.rlike(r"[^\x00- ]")
+
+
+def split_line(line: Column, names: list[str], dialect: CsvDialect = PLAIN_CSV) -> Column:
+    """The text fields of a line, to be selected as columns with the given names.
+
+    This is a generator so that a line is split once; a struct would be made again for every field that is tested.
+    """
+    return F.inline(F.array(F.from_csv(line, _text_schema(names), dialect.reader_options)))
+
+
+def read_header(lines: DataFrame, dialect: CsvDialect = PLAIN_CSV) -> list[str]:
+    """The column names in the first header among :func:`read_lines`, or none if there is no such line.
 
     Names are made unique as pandas does it: an empty first name is ``Unnamed: 0``, a second ``Length`` is ``Length.1``.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
+    line = F.col("line_text")
+    candidates = lines.where(~is_blank(line))
     if dialect.first_header is not None:
-        first_field = F.from_csv("value", "name STRING", dialect.reader_options)["name"]
-        lines = lines.where(first_field == dialect.first_header)
-    header = lines.select(F.col("value").cast("binary").alias("raw")).first()
+        split = candidates.select(line, split_line(line, ["first_name"], dialect))
+        candidates = split.where(F.col("first_name") == dialect.first_header)
+    header = candidates.first()
     if header is None:
         return []
-    (written,) = csv.reader([header.raw.decode(dialect.encoding)], delimiter=dialect.delimiter)
+    (written,) = csv.reader([header.line_text], delimiter=dialect.delimiter)
     names, seen = [], Counter()
     for position, text in enumerate(written):
         name = text or f"Unnamed: {position}"
-        names.append(f"{name}.{seen[name.lower()]}" if seen[name.lower()] else name)
+        repeats = seen[name.lower()]
+        names.append(f"{name}.{repeats}" if repeats else name)
         seen[name.lower()] += 1
     return names
 
 
-def read_fields(
-    reader: DataFrameReader | DataStreamReader, path: str, names: list[str], dialect: CsvDialect
-) -> DataFrame:
-    """The fields of every line that is neither blank nor a header, as text."""
-    fields = reader.options(recursiveFileLookup=True, **dialect.reader_options).csv(path, text_schema(names))
+def without_headers(fields: DataFrame, dialect: CsvDialect = PLAIN_CSV) -> DataFrame:
+    """Drop from split lines those that start with the name of their first column."""
+    names = fields.columns
     is_header = column(names[0]) == names[0]
     if _MADE_UNIQUE.fullmatch(names[0]) and len(names) > 1:
         is_header |= column(names[0]).isNull() & (column(names[1]) == names[1])
@@ -122,5 +137,16 @@ def _checked_header(names: list[str]) -> Column:
     return F.when(found == ", ".join(expected), True).otherwise(mismatch)
 
 
+def _read_fields(
+    reader: DataFrameReader | DataStreamReader, path: str, names: list[str], dialect: CsvDialect
+) -> DataFrame:
+    fields = reader.options(recursiveFileLookup=True, **dialect.reader_options).csv(path, _text_schema(names))
+    return without_headers(fields, dialect)
+
+
+def _text_schema(names: list[str]) -> str:
+    return ", ".join(f"{name} STRING" for name in quote_all(names))
+
+
 def _typed(schema: StructType) -> list[Column]:
     return [parse_as(column(field.name), field.dataType.simpleString()).alias(field.name) for field in schema]

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from flowsieve.functions.columns import quote_all
 from flowsieve.functions.parsing import parse_as
-from flowsieve.sources.csv_files import PLAIN_CSV, CsvDialect, read_fields, read_header
+from flowsieve.sources.csv_files import PLAIN_CSV, CsvDialect, read_header, read_lines, split_line, without_headers
 from flowsieve.sources.tables import small_table
 
 # A sample is only drawn if it can be expected to hold this many lines.
@@ -31,12 +31,13 @@ def infer_column_types(
     """
     if not 0 < sampling_ratio <= 1:
         raise ValueError("sampling_ratio must be above 0 and at most 1")
-    names = read_header(spark, path, dialect)
+    lines = read_lines(spark, path, dialect)
+    names = read_header(lines, dialect)
     if not names:
         return small_table(spark, [], "column_name STRING, column_no INT, data_type STRING")
+    sample = lines.sample(fraction=float(sampling_ratio), seed=0).select(split_line(lines.line_text, names, dialect))
     types = (
-        read_fields(spark.read, path, names, dialect)
-        .sample(fraction=float(sampling_ratio), seed=0)
+        without_headers(sample, dialect)
         .select(F.posexplode(F.array(quote_all(names))).alias("position", "field"))
         .where(F.isnotnull("field"))
         .groupBy((F.col("position") + 1).alias("column_no"))
@@ -53,7 +54,7 @@ def infer_csv_schema(
     """The result of :func:`infer_column_types` as a schema to read with. Input too small to sample is read in full."""
     if 0 < sampling_ratio < 1:
         enough = round(MIN_SAMPLE_LINES / sampling_ratio)
-        if len(spark.read.text(path, recursiveFileLookup=True).select().take(enough)) < enough:
+        if len(read_lines(spark, path, dialect).select().take(enough)) < enough:
             sampling_ratio = 1
     found = sorted(infer_column_types(spark, path, sampling_ratio, dialect, tolerance).collect(), key=itemgetter(1))
     if not found:

@@ -18,7 +18,7 @@ from flowsieve.sources.json_files import infer_json_schema, read_json
 
 DESCRIPTION_FILE = "_layer.json"
 
-# Spark's JSON default cuts times to milliseconds, which would make distinct flows equal.
+# Options for writing. Spark's JSON default cuts times to milliseconds, which would make distinct flows equal.
 FORMAT_OPTIONS = {
     "json": {
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -78,7 +78,7 @@ def read_layer(
         description = json.loads(storage.read_text(spark, f"{path}/{DESCRIPTION_FILE}"))
         stored_format = description["format"]
         stored_schema = StructType.fromJson(description["schema"])
-        return spark.read.load(path, stored_format, stored_schema, **FORMAT_OPTIONS[stored_format])
+        return spark.read.load(path, stored_format, stored_schema)
     # A writer that fails leaves its folder empty, and reading that as an empty layer would wipe out the next one.
     if not spark.read.text(path, recursiveFileLookup=True).inputFiles():
         raise ValueError(f"{path} holds no data files")

@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A stream works off a backlog of files in batches of at most this size.
+MAX_BYTES_PER_BATCH = 256 << 30
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path or URI."""

@@ -10,8 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from flowsieve.functions.times import micros
 from flowsieve.operators.tasks import cached
 from flowsieve.schema import FEED_SCHEMA
-
-MAX_BYTES_PER_BATCH = 256 << 30
+from flowsieve.sources.storage import MAX_BYTES_PER_BATCH
 
 # State lives on disk instead of on the heap, and a batch saves only what it changed.
 _STATE_DEFAULTS = {
@@ -23,7 +22,7 @@ _STATE_DEFAULTS = {
 
 
 def watch_feed(spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The messages in the Parquet files that land in a folder. A backlog is worked off in batches of bounded size."""
+    """The messages in the Parquet files that land in a folder."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
     return reader.schema(FEED_SCHEMA).parquet(path)
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flowsieve.operators.cleaning import Means, drop_columns, fill_gaps
 from flowsieve.operators.reports import FlowTally
-from flowsieve.plans.current_flows import CurrentFlows
+from flowsieve.plans.current_flows import LatestMessages
 from flowsieve.plans.gold import publish_reports
 from flowsieve.plans.growing_silver import GrowingSilver
 from flowsieve.schema import FLOW_COLUMNS, ID_HEADERS, TABLE_ROLES
@@ -42,7 +42,7 @@ def update_gold(messages: DataFrame, batch: int, state_path: str, gold_path: str
     Tallying a date again, rather than subtracting old versions, also corrects minima and maxima.
     """
     spark = messages.sparkSession
-    current = CurrentFlows(spark, f"{state_path}/flows", TABLE_ROLES.columns)
+    current = LatestMessages(spark, f"{state_path}/flows", TABLE_ROLES.columns)
     rewrite = current.merge(messages, batch)
     changed = FlowTally.of(current.table.read(rewrite.dates), TABLE_ROLES, "flow_date").combined("flow_date").rows
     tallies = DatedTable(spark, f"{state_path}/tallies", changed.schema, "flow_date")

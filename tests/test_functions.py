@@ -32,7 +32,8 @@ def test_first_address_for_every_prefix_length(spark):
 @pytest.mark.parametrize(
     ("type_name", "readable", "unreadable"),
     [
-        ("int", {"-2147483648": -(2**31), "+7": 7, "007": 7}, ["2147483648", "1.0", "1e3", " 1", "n/a"]),
+        ("int", {"-2147483648": -(2**31), "+7": 7, "007": 7}, ["2147483648", "1.0", "1e3", " 1", "-", "1-", "+-1"]),
+        ("float", {"1.": 1.0, "-5E+1": -50.0}, [".", "e", "1e", "1.2.3", "--1", "n/a"]),
         ("double", {"1e-2": 0.01, ".5": 0.5, "-inf": -INF, "Infinity": INF, "nan": NAN}, ["1d", "0x1p3", "INF", "1 "]),
         (
             "timestamp_ntz",
