@@ -3,7 +3,8 @@
 Pairing up the targets of every source would be quadratic in a source that attacks everyone. Prefix filtering
 (Chaudhuri, Ganti and Kaushik, ICDE 2006) avoids that and misses nothing. If the smaller target of a pair must share
 n of its sources, it shares at least one outside its n - 1 most widespread. So only its rarer sources propose
-partners, and its widespread ones are merely looked up for the pairs that were proposed.
+partners, and its widespread ones are merely looked up for the pairs that were proposed. Small targets carry their
+sources with them, so that two of them are settled as they meet and dropped before any shuffle if they share too few.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import present
 from flowsieve.functions.flows import is_attack
-from flowsieve.operators.ordered import GroupSum, OrderedGroups, RunningSum
+from flowsieve.operators.ordered import GroupList, GroupSum, OrderedGroups, RunningSum
 from flowsieve.operators.skew import HotKeys, salted_join
 from flowsieve.sources.scratch import checkpoint
 
+SMALL_TARGET_SOURCES = 32
+
 _PAIR = ("target", "partner", "size", "partner_size")
 
 
@@ -28,9 +31,9 @@ def shared_attacker_targets(flows: DataFrame, min_jaccard: float = 0.1, min_shar
 
     attacks = _ranked_sources(flows).withColumn("held_back", needed(size + size) - 1)
     is_rare = F.col("place") <= size - F.col("held_back")
-    proposals = _propose(attacks.where(is_rare), attacks)
-    hopeful = checkpoint(proposals.where(shared + F.col("held_back") >= needed(size + partner_size)).drop("held_back"))
-    pairs = _add_shared(hopeful, attacks.where(~is_rare), attacks)
+    proposals = checkpoint(_propose(attacks.where(is_rare), attacks, needed(size + partner_size)))
+    completed = _add_shared(proposals.where(~_are_small()), attacks.where(~is_rare), attacks)
+    pairs = proposals.where(_are_small()).unionByName(completed)
 
     in_order, jaccard = F.col("target") < F.col("partner"), shared / (size + partner_size - shared)
     return pairs.where((shared >= min_shared) & (jaccard >= min_jaccard)).select(
@@ -47,6 +50,7 @@ def _ranked_sources(flows: DataFrame) -> DataFrame:
     """Per ``target`` of ``size`` sources, each ``source`` with its ``reach`` in targets and its ``place`` by reach.
 
     A source with a single target is shared with nobody. It counts towards the size and is then left out.
+    Every row of a small target lists all its remaining ``sources``; for other targets that list is empty.
     """
     attacks = flows.where(is_attack() & present("src_ip", "dst_ip"))
     attacks = checkpoint(attacks.select("src_ip", "dst_ip").toDF("source", "target").distinct())
@@ -59,18 +63,32 @@ def _ranked_sources(flows: DataFrame) -> DataFrame:
     ranked = OrderedGroups.of(counted, ["target"], ["reach", "source"]).with_windows(
         place=RunningSum("count"), size=GroupSum("count")
     )
-    return checkpoint(ranked.rows.where(present("reach")).drop("count"))
+    listed = ranked.with_windows(sources=GroupList(F.when(F.col("size") <= SMALL_TARGET_SOURCES, F.col("source"))))
+    return checkpoint(listed.rows.where(present("reach")).drop("count"))
+
+
+def _are_small() -> Column:
+    return F.col("partner_size") <= SMALL_TARGET_SOURCES
 
 
-def _propose(rare: DataFrame, attacks: DataFrame) -> DataFrame:
-    """Pairs of a ``target`` and a ``partner`` at least as large, with the target's rare sources ``shared`` by both."""
-    partners = attacks.select("source", "target", "size").toDF("source", "partner", "partner_size")
+def _propose(rare: DataFrame, attacks: DataFrame, needed: Column) -> DataFrame:
+    """Pairs of a ``target`` and a ``partner`` at least as large whose overlap can still be what is needed.
+
+    ``shared`` is the whole overlap of two small targets, and otherwise counts only the target's rare sources.
+    """
+    partners = attacks.select("source", "target", "size", "sources").toDF(
+        "source", "partner", "partner_size", "partner_sources"
+    )
+    overlap = F.when(_are_small(), F.size(F.array_intersect("sources", "partner_sources")))
     return (
         HotKeys.from_weights(rare, ["source"], "reach")
-        .join(partners, rare.select("source", "target", "size", "held_back"), ["source"])
+        .join(partners, rare.drop("reach", "place"), ["source"])
         .where(F.struct("size", "target") < F.struct("partner_size", "partner"))
+        .where(~_are_small() | (overlap >= needed))
         .groupBy(*_PAIR, "held_back")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.coalesce(F.max(overlap), F.count("*")).alias("shared"))
+        .where(F.col("shared") + F.col("held_back") >= needed)
+        .drop("held_back")
     )
 
 

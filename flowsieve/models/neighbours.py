@@ -1,18 +1,19 @@
 """Labels for unlabelled flows, from the most similar labelled flow.
 
 Flows are points on the logarithms of duration, packets and bytes. The labelled ones are indexed by nested grids
-that keep one delegate per cell, and each unlabelled point descends through those grids with one join per level.
-It keeps only the cells that could still hold a point clearly nearer than the nearest delegate seen so far.
-Every answer is therefore within 1.25 times the true least distance plus 0.05, the diagonal of the finest cell.
+that keep one delegate per cell. The delegates of an unlabelled point's own cells give a first guess. Unless that is
+very near, the point then descends through the grids with one join per level, keeping only the cells that could hold
+a clearly nearer point than the best so far. Every answer is therefore within 1.25 times the true least distance plus
+0.05, the diagonal of the finest cell.
 """
 
 import math
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import is_true
+from flowsieve.functions.columns import is_true, present
 from flowsieve.functions.flows import SIZE_AXES, is_labelled, size_point
 from flowsieve.functions.numbers import clamp, squared_distance
 from flowsieve.operators.skew import lookup_join, salted_join
@@ -36,61 +37,86 @@ def nearest_labelled_flow(flows: DataFrame) -> DataFrame:
     """Per flow without a valid label: ``neighbour_row_idx``, its ``suggested_label`` and the true ``distance``."""
     points = flows.withColumns(size_point()).select("row_idx", "label", *_POINT)
     unlabelled = write_scratch_table(points.where(~is_true(is_labelled())).drop("label"), "unlabelled")
-    index = write_scratch_table(_grid_index(points.where(is_labelled()).toDF(*_ANSWER, *_DELEGATE)), "grid")
-    cell_counts = dict(index.groupBy("level").count().collect())
+    index = _GridIndex(points.where(is_labelled()).toDF(*_ANSWER, *_DELEGATE))
+    guesses = write_scratch_table(index.guess(unlabelled.select(_POINT).distinct()), "guesses")
+    improved = index.search(guesses.where(F.col("distance") > ABSOLUTE_SLACK))
+    answers = _nearest(guesses.unionByName(improved).where(present(*_ANSWER)))
+    return salted_join(unlabelled, answers, _POINT).select("row_idx", *_ANSWER, "distance")
 
-    saved = LoopTable(flows.sparkSession, "frontier")
-    frontier = unlabelled.select(_POINT).distinct().withColumns({"parent": F.lit(0), "best": F.lit(math.inf)})
-    for level in _LEVELS:
-        searches, cells = frontier.select(*_POINT, "parent", "best"), index.where(F.col("level") == level)
-        children = lookup_join(searches, cells, ["parent"], cell_counts.get(level, 0) * _BYTES_PER_CELL)
-        frontier = saved.store(_promising(children, level))
-    nearest = frontier.groupBy(_POINT).agg(F.min(F.struct("distance", *_ANSWER)).alias("nearest"))
-    return salted_join(unlabelled, nearest.select(*_POINT, "nearest.*"), _POINT).select("row_idx", *_ANSWER, "distance")
 
-
-def _grid_index(labelled: DataFrame) -> DataFrame:
+class _GridIndex:
     """Per ``level`` and ``cell``, the ``parent`` cell and the delegate: its flow with the lowest row number."""
-    finest_cell = sum(
-        F.shiftleft(F.floor(F.col(axis) / _FINEST_SIDE), number * _AXIS_BITS) for number, axis in enumerate(_DELEGATE)
-    )
-    finest = labelled.groupBy(finest_cell.alias("finest")).agg(F.min(F.struct(labelled.columns)).alias("delegate"))
-    ancestors = (
-        F.struct(
-            F.lit(level).alias("level"),
-            F.col("finest").bitwiseAND(_mask(level)).alias("cell"),
-            F.col("finest").bitwiseAND(_mask(above)).alias("parent"),
+
+    def __init__(self, labelled: DataFrame):
+        finest = labelled.groupBy(_finest_cell(_DELEGATE)).agg(F.min(F.struct(labelled.columns)).alias("delegate"))
+        cells = (
+            finest.select("delegate", _enclosing_cells())
+            .groupBy("level", "cell", "parent")
+            .agg(F.min("delegate").alias("delegate"))
         )
+        self._cells = write_scratch_table(cells.select("level", "cell", "parent", "delegate.*"), "grid")
+        counts = self._cells.groupBy("level").count().collect()
+        self._bytes = {level: count * _BYTES_PER_CELL for level, count in counts}
+
+    def guess(self, points: DataFrame) -> DataFrame:
+        """Per point, the nearest delegate of its own cells. If all are empty, the distance is infinite."""
+        own_cells = points.select("*", _finest_cell(_POINT)).select(*_POINT, _enclosing_cells()).drop("parent")
+        delegates = lookup_join(own_cells, self._cells, ["level", "cell"], sum(self._bytes.values()), "left")
+        return _nearest(delegates.withColumn("distance", F.coalesce(_distance(), F.lit(math.inf))))
+
+    def search(self, guesses: DataFrame) -> DataFrame:
+        """Further delegates for each point, among which is a good enough one unless the guess is."""
+        saved = LoopTable(guesses.sparkSession, "frontier")
+        frontier = guesses.withColumns({"parent": F.lit(0), "best": F.col("distance")})
+        for level in _LEVELS:
+            searches, cells = frontier.select(*_POINT, "parent", "best"), self._cells.where(F.col("level") == level)
+            children = lookup_join(searches, cells, ["parent"], self._bytes.get(level, 0))
+            frontier = saved.store(_promising(children, level))
+        return frontier.select(guesses.columns)
+
+
+def _finest_cell(axes: list[str]) -> Column:
+    places = (F.floor(F.col(axis) / _FINEST_SIDE) for axis in axes)
+    return sum(F.shiftleft(place, number * _AXIS_BITS) for number, place in enumerate(places)).alias("finest")
+
+
+def _enclosing_cells() -> Column:
+    """One row per ``level``, with the ``cell`` around the ``finest`` one and its ``parent``."""
+
+    def enclosing(level: int) -> Column:
+        bits_per_axis = (1 << _AXIS_BITS) - (1 << level)
+        return F.col("finest").bitwiseAND(sum(bits_per_axis << number * _AXIS_BITS for number in range(len(_POINT))))
+
+    cells = (
+        F.struct(F.lit(level).alias("level"), enclosing(level).alias("cell"), enclosing(above).alias("parent"))
         for above, level in pairwise((_AXIS_BITS, *_LEVELS))
     )
-    return (
-        finest.select("delegate", F.inline(F.array(*ancestors)))
-        .groupBy("level", "cell", "parent")
-        .agg(F.min("delegate").alias("delegate"))
-        .select("level", "cell", "parent", "delegate.*")
-    )
+    return F.inline(F.array(*cells))
+
+
+def _distance(to: list[Column] | None = None) -> Column:
+    """From the point to its delegate, or to the given coordinates."""
+    return F.sqrt(squared_distance(list(map(F.col, _POINT)), to or list(map(F.col, _DELEGATE))))
 
 
 def _promising(children: DataFrame, level: int) -> DataFrame:
     """Of each point's cells at this level, those that hold its best delegate or could hold a clearly better one."""
     side = _FINEST_SIDE * 2**level
-    point, delegate = [F.col(axis) for axis in _POINT], [F.col(axis) for axis in _DELEGATE]
-    corner = (F.floor(axis / side) * side for axis in delegate)
-    edge = [clamp(axis, low, low + side) for axis, low in zip(point, corner, strict=True)]
+    corner = (F.floor(F.col(axis) / side) * side for axis in _DELEGATE)
+    edge = [clamp(axis, low, low + side) for axis, low in zip(_POINT, corner, strict=True)]
     measured = children.select(
         *_POINT,
         *_ANSWER,
         "best",
         F.col("cell").alias("parent"),
-        F.sqrt(squared_distance(point, delegate)).alias("distance"),
-        (F.sqrt(squared_distance(point, edge)) * RELATIVE_SLACK + ABSOLUTE_SLACK).alias("good_enough"),
+        _distance().alias("distance"),
+        (_distance(to=edge) * RELATIVE_SLACK + ABSOLUTE_SLACK).alias("good_enough"),
     )
     promising = (F.col("distance") <= F.col("best")) | (F.col("good_enough") < F.col("best"))
-    improved = F.min("distance").over(Window.partitionBy(_POINT))
+    improved = F.least("best", F.min("distance").over(Window.partitionBy(_POINT)))
     return measured.where(promising).withColumn("best", improved).where(promising)
 
 
-def _mask(level: int) -> int:
-    """The bits of a finest cell's number that name the cell around it at this level."""
-    per_axis = (1 << _AXIS_BITS) - (1 << level)
-    return sum(per_axis << number * _AXIS_BITS for number in range(len(_POINT)))
+def _nearest(candidates: DataFrame) -> DataFrame:
+    nearest = candidates.groupBy(_POINT).agg(F.min(F.struct("distance", *_ANSWER)).alias("nearest"))
+    return nearest.select(*_POINT, "nearest.*")

@@ -71,6 +71,22 @@ class GroupSum(GroupWindow):
         return F.coalesce(carry, inside)
 
 
+class GroupList(GroupWindow):
+    """The group's non-null values as an array. The caller must see to it that they are few."""
+
+    def over(self, value: ColumnOrName, window: WindowSpec) -> Column:
+        return F.collect_list(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def summary(self, position: Column) -> Column:
+        return F.collect_list(self.value)
+
+    def carry(self, summary: ColumnOrName, slices: WindowSpec) -> Column:
+        return F.flatten(self.over(summary, slices))
+
+    def combine(self, inside: Column, carry: Column) -> Column:
+        return F.coalesce(carry, inside)
+
+
 class EarlierMax(GroupWindow):
     """Greatest value in the group's earlier rows."""
 

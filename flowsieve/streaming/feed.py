@@ -3,7 +3,9 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -27,18 +29,38 @@ def watch_feed(spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BY
     return reader.schema(FEED_SCHEMA).parquet(path)
 
 
+def event_time(timestamp: str) -> Column:
+    """A zone-less timestamp read as UTC, since watermarks take only instants."""
+    return F.timestamp_micros(micros(timestamp))
+
+
 def once_per_message(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop repeated deliveries.
 
     By default every message ID is remembered, so nothing is ever too late. A ``horizon`` such as ``"7 days"``
     bounds that state, at the price of ignoring messages sent more than that before the newest one seen.
     """
+    thinned = drop_nearby_repeats(feed)
     if horizon is None:
-        return feed.dropDuplicates(["message_id"])
-    timed = feed.withColumn("_sent", F.timestamp_micros(micros("sent_at"))).withWatermark("_sent", horizon)
+        return thinned.dropDuplicates(["message_id"])
+    timed = thinned.withColumn("_sent", event_time("sent_at")).withWatermark("_sent", horizon)
     return timed.dropDuplicates(["message_id", "_sent"]).drop("_sent")
 
 
+def drop_nearby_repeats(feed: DataFrame) -> DataFrame:
+    """Keep one delivery of each message per Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` combines nothing beforehand, and would send all copies of a message to one task.
+    """
+
+    def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    return feed.mapInArrow(first_deliveries, feed.schema)
+
+
 def for_each_stateful_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """``foreachBatch`` behind a stateful operator, which saves its state only when a batch is computed in full.
 

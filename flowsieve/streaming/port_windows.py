@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 
 from flowsieve.functions.columns import present
 from flowsieve.functions.flows import is_attack
-from flowsieve.functions.times import date_of, from_micros, micros
+from flowsieve.functions.times import date_of, from_micros
 from flowsieve.operators.reports import RATE_DECIMALS
 from flowsieve.sources.dated_table import Change, DatedTable
-from flowsieve.streaming.feed import for_each_stateful_batch
+from flowsieve.streaming.feed import drop_nearby_repeats, event_time, for_each_stateful_batch
 
 _SCHEMA = """window_start TIMESTAMP_NTZ, dst_port INT, total_messages BIGINT, attack_messages BIGINT,
              attack_rate DOUBLE, window_date DATE"""
@@ -32,9 +32,8 @@ def port_windows_stream(
     By default no window ever closes. ``allowed_lateness`` sets a watermark that bounds the state;
     :func:`flowsieve.quality.lateness.late_flow_audit` shows how many messages a given choice would lose.
     """
-    messages = feed.where(present("started_at")).select(
-        "message_id", F.timestamp_micros(micros("started_at")).alias("started"), "dst_port", "label"
-    )
+    deliveries = feed.where(present("started_at")).select("message_id", "started_at", "dst_port", "label")
+    messages = drop_nearby_repeats(deliveries).withColumn("started", event_time("started_at"))
     if allowed_lateness:
         messages = messages.withWatermark("started", allowed_lateness)
     windows = (

@@ -67,7 +67,7 @@ def test_the_core_survives_a_long_cascade_of_removals(spark):
 def test_no_pair_of_targets_is_missed_although_one_source_attacks_all(spark, min_jaccard, min_shared):
     random = Random(0)
     attackers = {
-        f"target {number:02}": {"everywhere", *(f"source {random.randrange(60)}" for _ in range(random.randrange(30)))}
+        f"target {number:02}": {"everywhere", *(f"source {random.randrange(99)}" for _ in range(random.randrange(70)))}
         for number in range(40)
     }
     attackers |= {f"twin of {target}": attackers[target] ^ {"source 0", "source 1"} for target in list(attackers)[:10]}

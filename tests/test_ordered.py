@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from flowsieve.operators.ordered import (
     EarlierMax,
     Following,
+    GroupList,
     GroupSum,
     OrderedGroups,
     Previous,
@@ -31,12 +32,14 @@ def skewed_rows(spark):
 def test_sliced_windows_equal_ordinary_ones(skewed_rows, keys):
     groups = OrderedGroups.of(skewed_rows, keys, ["place"])
     assert groups.cut_groups
+    place_of_zero = F.when(F.col("value") == 0, F.col("place"))
     sliced = groups.with_windows(
         so_far=RunningSum("value"),
         total=GroupSum("value"),
         record=EarlierMax("value"),
         before=Previous("value"),
         after=Following("value"),
+        zeros=GroupList(place_of_zero),
     )
     in_order = Window.partitionBy(*keys).orderBy("place")
     expected = skewed_rows.select(
@@ -46,8 +49,9 @@ def test_sliced_windows_equal_ordinary_ones(skewed_rows, keys):
         F.max("value").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         F.lag("value").over(in_order),
         F.lead("value").over(in_order),
+        F.sort_array(F.collect_list(place_of_zero).over(Window.partitionBy(*keys))),
     )
-    assert_same_rows(sliced.rows, expected)
+    assert_same_rows(sliced.rows.withColumn("zeros", F.sort_array("zeros")), expected)
 
 
 def test_a_hot_group_is_shared_among_tasks(skewed_rows):

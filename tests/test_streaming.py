@@ -11,7 +11,7 @@ from flowsieve.models.detector import AttackDetector
 from flowsieve.sources.tables import read_feed, read_flows, table_path
 from flowsieve.streaming import jobs, queries, sql
 from flowsieve.streaming.alerts import FloodRule
-from flowsieve.streaming.feed import once_per_message, start_stream, watch_feed
+from flowsieve.streaming.feed import drop_nearby_repeats, once_per_message, start_stream, watch_feed
 from tests.support import (
     CSV_HEADER,
     area_under_curve,
@@ -129,6 +129,13 @@ def test_a_horizon_bounds_the_remembered_messages(spark, tmp_path, land):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_an_endlessly_repeated_message_is_thinned_before_the_shuffle(spark):
+    deliveries = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
+    thinned = drop_nearby_repeats(deliveries)
+    assert thinned.distinct().count() == 60_001
+    assert thinned.where("message_id = -1").count() == 9
+
+
 def test_misuse_is_reported_before_a_stream_starts(spark, odd_dir, new_job):
     with pytest.raises(ValueError, match="must be prepared"):
         new_job(jobs.SilverJob).catch_up()
