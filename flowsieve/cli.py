@@ -2,11 +2,13 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from flowsieve.catalog import ready_made_queries
 from flowsieve.plans import refresh
 from flowsieve.plans.incremental import IncrementalRefresh
@@ -35,6 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="flowsieve", description="Clean and analyse labelled network flows.")
+    parser.add_argument("--master", help="Spark master URL, if spark-submit does not give one")
+    parser.add_argument("--conf", type=_key_value, action="append", metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable[[Namespace], None], purpose: str) -> ArgumentParser:
@@ -79,6 +83,17 @@ def _add_refresh_options(command: ArgumentParser) -> None:
     command.add_argument("--layer-format", choices=FORMAT_OPTIONS, help="format of bronze and silver")
 
 
+def _key_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
+def _session(options: Namespace) -> SparkSession:
+    return start_session(options.master, dict(options.conf or []))
+
+
 def _settings(options: Namespace) -> RefreshSettings:
     settings = RefreshSettings.from_toml(options.settings.read_text("utf-8")) if options.settings else RefreshSettings()
     names = [*(f"{name}_path" for name in _PATH_OPTIONS), "sampling_ratio", "layer_format"]
@@ -89,20 +104,20 @@ def _settings(options: Namespace) -> RefreshSettings:
 
 
 def _run_stage(options: Namespace) -> None:
-    refresh.STAGES[options.command](start_session(), _settings(options))
+    refresh.STAGES[options.command](_session(options), _settings(options))
 
 
 def _run_refresh(options: Namespace) -> None:
-    attempts = refresh.scheduled_refresh(start_session(), _settings(options), options.retries, options.pause_seconds)
+    attempts = refresh.scheduled_refresh(_session(options), _settings(options), options.retries, options.pause_seconds)
     log.info("refresh complete, attempts per stage: %s", attempts)
 
 
 def _run_incremental(options: Namespace) -> None:
-    IncrementalRefresh(start_session(), options.landing, options.root).run()
+    IncrementalRefresh(_session(options), options.landing, options.root).run()
 
 
 def _run_stream(options: Namespace) -> None:
-    job = STREAM_JOBS[options.job](start_session(), options.landing, options.root)
+    job = STREAM_JOBS[options.job](_session(options), options.landing, options.root)
     if options.export:
         job.prepare(job.spark.read.parquet(options.export))
     if options.once:
@@ -117,7 +132,7 @@ def _list_queries(_: Namespace) -> None:
 
 
 def _run_query(options: Namespace) -> None:
-    result = ready_made_queries()[options.name](start_session(), options.data)
+    result = ready_made_queries()[options.name](_session(options), options.data)
     if options.output:
         result.write.save(options.output, options.format, **FORMAT_OPTIONS[options.format])
     else:

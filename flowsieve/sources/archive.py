@@ -40,7 +40,8 @@ class Delivery:
 def restored_file_name() -> Column:
     """The archived name of the file that a row is read from.
 
-    A restored file is a folder of parts. Its name is kept in hexadecimal, which every file system accepts.
+    A restored file is a folder of parts. Its name is kept in hexadecimal, so it may hold any character, but only
+    half as many bytes as the file system allows.
     """
     return F.unhex(F.regexp_extract("_metadata.file_path", "/file=([0-9A-F]*)/[^/]*$", 1)).cast("string")
 
@@ -63,7 +64,7 @@ def deliver_feed(messages: DataFrame, waves: int = 2) -> Delivery:
     """Replay archived messages as Parquet files that arrive in waves, in the order in which they were sent."""
     delivery = Delivery(messages.sparkSession)
     _in_waves(messages, micros("sent_at"), waves).write.parquet(delivery.waiting, partitionBy="wave")
-    if not storage.matching_names(messages.sparkSession, f"{delivery.waiting}/wave=*"):
+    if not any(storage.matching_names(messages.sparkSession, f"{delivery.waiting}/wave=*")):
         messages.write.parquet(f"{delivery.waiting}/wave=0")
     return delivery
 
@@ -82,5 +83,5 @@ def _write_files(lines: DataFrame, folder: str, parents: list[str]) -> None:
     parts = lines.withColumn("file", F.hex("file_name")).repartition("file", quotient("line_no", LINES_PER_PART))
     ordered = parts.sortWithinPartitions(*folders, "line_no")
     ordered.select(*folders, "line_text").write.partitionBy(*folders).text(folder)
-    if not storage.matching_names(lines.sparkSession, f"{folder}/*=*"):
+    if not any(storage.matching_names(lines.sparkSession, f"{folder}/*=*")):
         storage.write_text(lines.sparkSession, "/".join([folder, *(f"{name}=0" for name in folders), "empty.txt"]), "")

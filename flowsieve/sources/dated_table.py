@@ -58,6 +58,7 @@ class DatedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        storage.require_replaceable(self.spark, self.path)
         self._write(self._clustered(rows), self.path, "static")
 
     def replace_dates(self, rows: DataFrame) -> None:

@@ -30,6 +30,7 @@ FORMAT_OPTIONS = {
 
 def write_layer(rows: DataFrame, path: str, file_format: str = "json") -> None:
     """Replace the folder at ``path`` with the rows. The description is written last and marks it complete."""
+    storage.require_replaceable(rows.sparkSession, path)
     rows.write.save(path, file_format, "overwrite", **FORMAT_OPTIONS[file_format])
     _describe(rows, path, file_format)
 
@@ -46,6 +47,7 @@ def split_into_layers(
         wanting = [layer for layer, wanted in columns.items() if name in wanted]
         return F.when(F.col("layer").isin(wanting), column(name)).alias(name)
 
+    storage.require_replaceable(rows.sparkSession, root)
     stored = dict.fromkeys(name for wanted in columns.values() for name in wanted)
     writer = rows.select("layer", *map(where_wanted, stored)).write.option("partitionOverwriteMode", "static")
     writer.save(root, file_format, "overwrite", partitionBy="layer", **FORMAT_OPTIONS[file_format])
@@ -69,7 +71,7 @@ def is_described(spark: SparkSession, path: str) -> bool:
 def read_layer(
     spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "json"
 ) -> DataFrame:
-    """Read a layer as it describes itself.
+    """Read a layer as it describes itself. A damaged line in it fails the read.
 
     ``schema`` and ``file_format`` apply to folders that another program wrote. Their JSON is checked line by
     line, and its schema is inferred if none is given.
@@ -78,7 +80,7 @@ def read_layer(
         description = json.loads(storage.read_text(spark, f"{path}/{DESCRIPTION_FILE}"))
         stored_format = description["format"]
         stored_schema = StructType.fromJson(description["schema"])
-        return spark.read.load(path, stored_format, stored_schema)
+        return spark.read.load(path, stored_format, stored_schema, mode="FAILFAST")
     # A writer that fails leaves its folder empty, and reading that as an empty layer would wipe out the next one.
     if not spark.read.text(path, recursiveFileLookup=True).inputFiles():
         raise ValueError(f"{path} holds no data files")

@@ -1,14 +1,22 @@
 """The few file operations that jobs need besides Spark's readers and writers, on any Hadoop file system."""
 
+import re
+from collections.abc import Iterator
+from itertools import islice
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # A stream works off a backlog of files in batches of at most this size.
 MAX_BYTES_PER_BATCH = 256 << 30
 
+# What a table's folder may hold: part files, partition folders, other JSON or Parquet files, and hidden entries.
+_TABLE_ENTRY = re.compile(r"part-.*|.*=.*|.*\.(jsonl?|parquet)(\.\w+)?|[_.].*")
+_ENTRIES_CHECKED = 200
 
-def locate(spark: SparkSession, path: str):
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path or URI."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -24,10 +32,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The last path component of everything that matches a glob pattern."""
     file_system, location = locate(spark, pattern)
-    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
+    return (status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -67,3 +75,11 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
             if folder.startswith(other) or other.startswith(folder):
                 raise ValueError(f"paths overlap: {other} and {folder}")
         seen.append(folder)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``ValueError`` if what is at the path does not look like a table, as after a slip in the settings."""
+    file_system, location = locate(spark, path)
+    entries = islice(matching_names(spark, f"{path}/*"), _ENTRIES_CHECKED)
+    if file_system.isFile(location) or not all(map(_TABLE_ENTRY.fullmatch, entries)):
+        raise ValueError(f"{path} is not a table and will not be replaced")

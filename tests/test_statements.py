@@ -93,6 +93,7 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement_on_odd_rows(spark, odd_dir, name):
     result = QUERIES[name](spark, odd_dir)
+    assert not spark.sparkContext._jsc.getPersistentRDDs(), "blocks were left on the executors"
     assert not any(join in plan_of(result) for join in ("CartesianProduct", "BroadcastNestedLoopJoin"))
     assert_matches_sql(result, STATEMENTS[name], odd_dir)
 

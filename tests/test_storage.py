@@ -12,7 +12,7 @@ from flowsieve.sources.layers import read_layer, split_into_layers, write_layer
 from flowsieve.sources.scratch import SHARED_FOLDER_SETTING, new_folder, shared_folder
 from flowsieve.sources.storage import require_apart
 from flowsieve.sources.tables import read_flows
-from tests.support import INF, NAN, assert_same_rows, data_files, flows_of, table_of
+from tests.support import INF, NAN, assert_same_rows, data_files, flows_of, table_of, write_lines
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 _DATED = "key STRING, amount INT, day DATE"
@@ -29,6 +29,25 @@ def test_a_layer_comes_back_as_it_was_written(spark, tmp_path, file_format):
         assert_same_rows(stored, flows)
 
 
+def test_a_damaged_layer_is_not_read_as_rows_of_nulls(spark, tmp_path):
+    write_layer(flows_of(spark, {}), str(tmp_path))
+    # A cut-off line, made up for the test.
+    write_lines(tmp_path / "part-extra.json", '{"src_ip": "10.')
+    with pytest.raises(Exception, match="part-extra.json"):
+        read_layer(spark, str(tmp_path)).collect()
+
+
+def test_only_something_that_looks_like_a_table_is_replaced(spark, tmp_path):
+    write_layer(spark.range(1), write_lines(tmp_path / "table" / "stale.json", '{"id": 7}'))
+    assert_same_rows(read_layer(spark, str(tmp_path / "table")), [(0,)])
+    export = tmp_path / "raw" / "export.csv"
+    write_lines(export, "precious")
+    for mistake in (export, export.parent, tmp_path):
+        with pytest.raises(ValueError, match="will not be replaced"):
+            write_layer(spark.range(1), str(mistake))
+    assert export.exists()
+
+
 def test_silver_read_without_its_schema_loses_no_value(spark, odd_dir):
     silver = silver_of(read_flows(spark, odd_dir)).drop("bulk_rate")
     inferred = queries.silver_json_scan(spark, odd_dir)
