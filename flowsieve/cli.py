@@ -63,6 +63,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, metavar="PATH", help="folder in which the input files arrive")
     stream.add_argument("--root", required=True, metavar="PATH", help="folder for the job's tables and checkpoint")
     stream.add_argument("--export", metavar="PATH", help="Parquet flows to learn from, for the first start only")
+    stream.add_argument("--horizon", help="such as '7 days': bound the job's state, and ignore older messages")
     stream.add_argument("--once", action="store_true", help="stop after catching up with what has arrived")
 
     command("list", _list_queries, "List the ready-made queries.")
@@ -117,7 +118,7 @@ def _run_incremental(options: Namespace) -> None:
 
 
 def _run_stream(options: Namespace) -> None:
-    job = STREAM_JOBS[options.job](_session(options), options.landing, options.root)
+    job = STREAM_JOBS[options.job](_session(options), options.landing, options.root, options.horizon)
     if options.export:
         job.prepare(job.spark.read.parquet(options.export))
     if options.once:

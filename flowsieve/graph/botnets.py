@@ -8,7 +8,7 @@ outvoted instead of fusing them.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import present
@@ -24,7 +24,7 @@ _INERTIA = 1.5
 def botnet_communities(flows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS, max_passes: int = 20) -> DataFrame:
     """One row per attack source.
 
-    ``community_id`` is the smallest address of its community and ``community_size`` the number of members.
+    ``community_id`` is the most active member of its community and ``community_size`` the number of members.
     ``strikes`` counts the source's strikes and ``loyalty`` is the share of them that belong to its community.
     A source seen in one strike, as spoofed addresses are, joins that strike's community but has no say in it.
     One whose attacks all lack a target or a time is in no strike and stays alone, with a null ``loyalty``.
@@ -40,7 +40,7 @@ def botnet_communities(flows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS,
 
     sources = checkpoint(hits.source_labels(labels))
     communities = sources.groupBy("label").agg(
-        F.min("src_ip").alias("community_id"), F.count("*").alias("community_size")
+        _most_votes("src_ip").alias("community_id"), F.count("*").alias("community_size")
     )
     placed = salted_join(sources, communities, ["label"]).select(
         "src_ip",
@@ -88,8 +88,12 @@ class _Hits:
 
 def _plurality(votes: DataFrame, key: str) -> DataFrame:
     """Per key, the ``label`` with the most ``votes`` out of ``all_votes``. In a tie the oldest strike's label wins."""
-    winner = F.min(F.struct(F.negative("votes"), "label"))["label"]
     counted = votes.groupBy(key, "label").agg(F.sum("vote").alias("votes"))
     return counted.groupBy(key).agg(
-        winner.alias("label"), F.max("votes").alias("votes"), F.sum("votes").alias("all_votes")
+        _most_votes("label").alias("label"), F.max("votes").alias("votes"), F.sum("votes").alias("all_votes")
     )
+
+
+def _most_votes(name: str) -> Column:
+    """The value of the column in the row with the most ``votes``, and the smallest such value in a tie."""
+    return F.min(F.struct(F.negative("votes"), name))[name]

@@ -26,7 +26,7 @@ def k_core(links: DataFrame, k: int = 3) -> DataFrame:
     link_table, degree_table = LoopTable(spark, "core-links"), LoopTable(spark, "core-degrees")
     links = link_table.store(links)
     remaining = total = write_scratch_table(degrees(links), "degrees")
-    hubs = HotKeys.from_weights(total, ["address"], "degree")
+    hubs = HotKeys.from_counts(total, ["address"], "degree")
     while not remaining.where(F.col("degree") < k).isEmpty():
         for end in ("a", "b"):
             links = hubs.join(links, remaining.toDF(end, f"degree_{end}"), [end])

@@ -80,8 +80,9 @@ def _propose(rare: DataFrame, attacks: DataFrame, needed: Column) -> DataFrame:
         "source", "partner", "partner_size", "partner_sources"
     )
     overlap = F.when(_are_small(), F.size(F.array_intersect("sources", "partner_sources")))
+    meetings = rare.groupBy("source").agg(F.sum("reach").alias("pairs"))
     return (
-        HotKeys.from_weights(rare, ["source"], "reach")
+        HotKeys.from_counts(meetings, ["source"], "pairs")
         .join(partners, rare.drop("reach", "place"), ["source"])
         .where(F.struct("size", "target") < F.struct("partner_size", "partner"))
         .where(~_are_small() | (overlap >= needed))

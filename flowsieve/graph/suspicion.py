@@ -27,7 +27,7 @@ def suspicion_rank(flows: DataFrame, steps: int = 10, damping: float = 0.85) ->
     share = (F.col("score") * damping / F.col("degree")).alias("score")
     totals = [F.max("degree").alias("degree"), F.bool_or("is_seed").alias("is_seed"), F.sum("score").alias("score")]
 
-    hubs = HotKeys.from_weights(nodes, ["address"], "degree")
+    hubs = HotKeys.from_counts(nodes, ["address"], "degree")
     keys = hubs.salted(["address"])
     placed = hubs.scatter(arcs.drop("attacked"), ["address"]).repartition(*keys).sortWithinPartitions(*keys)
     scores, saved = nodes.withColumn("score", base), LoopTable(flows.sparkSession, "scores")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from flowsieve.functions.columns import ColumnOrName, quote_all
+from flowsieve.functions.columns import quote_all
 
 ROWS_PER_SALT_SETTING = "spark.flowsieve.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 25_000
@@ -39,22 +39,23 @@ class HotKeys:
     key_types: list[DataType]
 
     @classmethod
-    def from_weights(cls, rows: DataFrame, keys: list[str], weight: ColumnOrName) -> "HotKeys":
-        """From rows that are already counted: ``weight`` says how many rows each one stands for."""
-        rows_per_salt = _rows_per_salt(rows)
-        sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.sum(weight).alias("size"))
-        heaviest = sizes.where(F.col("size") > rows_per_salt).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
+    def from_counts(cls, counts: DataFrame, keys: list[str], count: str) -> "HotKeys":
+        """From one row per key, whose column ``count`` says how many rows the key has."""
+        rows_per_salt = _rows_per_salt(counts)
+        sizes = counts.where(F.col(count) > rows_per_salt).select(F.xxhash64(*keys), count)
+        heaviest = sizes.orderBy(F.desc(count)).limit(MAX_HOT_KEYS)
         salts = {
             key_hash: min(2 ** int(size // rows_per_salt).bit_length(), MAX_SALTS)
             for key_hash, size in heaviest.collect()
         }
-        return cls(salts, [rows.schema[key].dataType for key in keys])
+        return cls(salts, [counts.schema[key].dataType for key in keys])
 
     @classmethod
     def find(cls, rows: DataFrame, keys: list[str]) -> "HotKeys":
         """Estimate the rows per key from a thin sample, which is enough to see a hot one and shuffles very little."""
         fraction = min(1.0, _PROBES_PER_SALT / _rows_per_salt(rows))
-        return cls.from_weights(rows.sample(fraction=fraction, seed=0), keys, F.lit(1 / fraction))
+        estimates = rows.sample(fraction=fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+        return cls.from_counts(estimates, keys, "_rows")
 
     def scatter(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Give each row a salt. It is a hash of the row, so a task that is run again makes the same choice."""

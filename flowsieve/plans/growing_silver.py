@@ -18,11 +18,16 @@ _STORED_SCHEMA = StructType([*BRONZE_SCHEMA, StructField("batch", LongType()), S
 
 
 def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that do not occur in ``unwanted``. A leading hash spares the join most whole-row comparisons."""
+    """The rows that do not occur in ``unwanted``.
+
+    Only unwanted rows with a matching hash are compared in full. The hashes of a small batch can be sent to a large
+    table, which then is not shuffled.
+    """
     row_hash = F.xxhash64(*quote_all(rows.columns))
+    offered = rows.withColumn("_hash", row_hash)
+    lookalikes = unwanted.withColumn("_hash", row_hash).join(offered.select("_hash"), "_hash", "left_semi")
     equal = same_keys("offered", "unwanted", ["_hash", *rows.columns])
-    offered = rows.withColumn("_hash", row_hash).alias("offered")
-    return offered.join(unwanted.withColumn("_hash", row_hash).alias("unwanted"), equal, "left_anti").drop("_hash")
+    return offered.alias("offered").join(lookalikes.alias("unwanted"), equal, "left_anti").drop("_hash")
 
 
 @dataclass(frozen=True)

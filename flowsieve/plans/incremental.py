@@ -2,8 +2,8 @@
 
 New files move the column means, and with them every value that was filled in before. Silver is therefore kept in
 two parts. Rows without a gap to fill never change and are only ever added to. Rows with one are set aside, filled
-again after each batch, and replace their former selves. The means come from stored per-batch means, so no run
-reads all of bronze again.
+again after each batch, and replace their former selves. The means come from stored per-batch means, and of the
+earlier complete rows a run reads only the floating-point columns and the dates that its new rows have.
 """
 
 from dataclasses import dataclass
@@ -85,7 +85,9 @@ class IncrementalRefresh:
         holds_mean = any_of(
             F.col(name) == F.lit(mean).cast(BRONZE_SCHEMA[name].dataType) for name, mean in means.items()
         )
-        filled = without_rows(deduplicate(fill_gaps(with_gaps, means)), self.silver.read(batch >= 0, holds_mean))
+        filled, lookalikes = deduplicate(fill_gaps(with_gaps, means)), self.silver.read(batch >= 0, holds_mean)
+        if not lookalikes.isEmpty():
+            filled = without_rows(filled, lookalikes)
         self.silver.replace_batch(filled, _FILLED_BATCH)
 
     def _store(self, rows: DataFrame, table: str, batch: int) -> None:

@@ -25,7 +25,7 @@ def silver_lineage(flows: DataFrame) -> DataFrame:
 
     # Most rows are unique, which their hashes alone prove. Only the others are compared column by column.
     shared_hashes = write_scratch_table(rows.groupBy("_hash").count().where(F.col("count") > 1), "shared-hashes")
-    repeated = HotKeys.from_weights(shared_hashes, ["_hash"], "count")
+    repeated = HotKeys.from_counts(shared_hashes, ["_hash"], "count")
     suspects = checkpoint(repeated.join(rows, shared_hashes.select("_hash"), ["_hash"], "left_semi"))
 
     groups = suspects.groupBy("_hash", *quote_all(content)).agg(

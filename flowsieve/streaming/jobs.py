@@ -26,11 +26,15 @@ from flowsieve.streaming.screening import known_attackers, known_attackers_strea
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A job holds nothing but its paths, so one that is made anew with the same ones goes on where the last stopped."""
+    """A job that is made anew with the same paths goes on where the last stopped.
+
+    A ``horizon`` such as ``"7 days"`` bounds the state of the jobs that keep one. They then ignore older messages.
+    """
 
     spark: SparkSession
     landing: str
     root: str
+    horizon: str | None = None
 
     def __post_init__(self) -> None:
         require_apart(self.spark, self.landing, self.root)
@@ -117,7 +121,7 @@ class PortWindowsJob(StreamJob):
     """Keeps the attack rate of each port in sliding windows."""
 
     def writer(self) -> DataStreamWriter:
-        return port_windows_stream(self._feed(), self.table_path)
+        return port_windows_stream(self._feed(), self.table_path, allowed_lateness=self.horizon)
 
     def result(self) -> DataFrame:
         return port_windows_table(self.spark, self.table_path).read().drop("window_date")
@@ -127,7 +131,7 @@ class EpisodesJob(StreamJob):
     """Keeps the attack episodes of each target."""
 
     def writer(self) -> DataStreamWriter:
-        return episodes_stream(self._feed(), self.table_path)
+        return episodes_stream(self._feed(), self.table_path, horizon=self.horizon)
 
     def result(self) -> DataFrame:
         return episodes_table(self.spark, self.table_path).read().drop("start_date")
@@ -150,7 +154,8 @@ class KnownAttackersJob(StreamJob):
         write_layer(known_attackers(flows), self.learned_path, "parquet")
 
     def writer(self) -> DataStreamWriter:
-        return known_attackers_stream(self._feed(), read_layer(self.spark, self._learned()), self.table_path)
+        attackers = read_layer(self.spark, self._learned())
+        return known_attackers_stream(self._feed(), attackers, self.table_path, self.horizon)
 
     def result(self) -> DataFrame:
         return read_matches(self.spark, self.table_path)
@@ -163,7 +168,7 @@ class ScoringJob(StreamJob):
         AttackDetector.train(flows).save(self.learned_path)
 
     def writer(self) -> DataStreamWriter:
-        return scoring_stream(self._feed(), self._detector, self.table_path)
+        return scoring_stream(self._feed(), self._detector, self.table_path, self.horizon)
 
     def result(self) -> DataFrame:
         return read_layer(self.spark, self.table_path)

@@ -34,7 +34,7 @@ def land(tmp_path):
 
 @pytest.fixture
 def new_job(spark, tmp_path):
-    return lambda kind: kind(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
+    return lambda kind, **more: kind(spark, str(tmp_path / "landing"), str(tmp_path / "job"), **more)
 
 
 def forget_that_batch_finished(tmp_path, batch):
@@ -129,6 +129,15 @@ def test_a_horizon_bounds_the_remembered_messages(spark, tmp_path, land):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_with_a_horizon_old_windows_stay_stored_but_take_no_more_messages(land, new_job):
+    job = new_job(jobs.PortWindowsJob, horizon="1 hour")
+    for messages in ([{"started_at": at(0)}, {"started_at": at(7200)}], [{"message_id": 2, "started_at": at(1)}]):
+        land(message_records(messages))
+        job.catch_up()
+    windows = job.result().select("window_start", "total_messages")
+    assert_same_rows(windows, [(at(seconds), 1) for seconds in (-300, 0, 6900, 7200)])
+
+
 def test_an_endlessly_repeated_message_is_thinned_before_the_shuffle(spark):
     deliveries = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
     thinned = drop_nearby_repeats(deliveries)
