@@ -1,20 +1,14 @@
-"""How the flow measures are distributed: their profile, their power to tell attacks apart, and their drift.
-
-The rank statistics are exact. Equal values are counted before the shuffle, and the distinct values of a measure
-are put in order across tasks by :class:`OrderedGroups`.
-"""
+"""How the flow measures are distributed: their profile, and their power to tell attacks from benign flows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import quote_all
 from flowsieve.functions.flows import is_attack, is_labelled
 from flowsieve.functions.numbers import finite, is_finite, is_infinite, without_overflow
 from flowsieve.operators.measures import for_every_column, stack_values
-from flowsieve.operators.ordered import GroupSum, OrderedGroups, RunningSum
-from flowsieve.operators.versions import distinct_messages
+from flowsieve.operators.ordered import OrderedGroups, RunningSum
 from flowsieve.schema import MEASURES
 
 
@@ -41,9 +35,18 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFr
 
 
 def feature_separation(flows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
-    """Per column, ``auc``: the chance that an attack flow's value exceeds a benign flow's, ties counting half."""
-    groups = _two_samples(flows.where(is_labelled()), columns, is_attack(), "attacks", "benign")
-    cumulative = groups.with_windows(benign_so_far=RunningSum("benign")).rows
+    """Per column, ``auc``: the chance that an attack flow's value exceeds a benign flow's, ties counting half.
+
+    It is exact. Equal values are counted before the shuffle, and the distinct ones are put in order across tasks.
+    """
+    counts = (
+        stack_values(flows.where(is_labelled()).withColumn("_is_attack", is_attack()), columns, "_is_attack")
+        .where(is_finite("value"))
+        .groupBy("column_no", "value")
+        .agg(F.count_if("_is_attack").alias("attacks"), F.count_if(~F.col("_is_attack")).alias("benign"))
+    )
+    in_order = OrderedGroups.of(counts, ["column_no"], ["value"])
+    cumulative = in_order.with_windows(benign_so_far=RunningSum("benign")).rows
     attacks, benign = F.sum("attacks"), F.sum("benign")
     wins = F.sum(F.col("attacks") * (F.col("benign_so_far") - F.col("benign") / 2))
     separation = cumulative.groupBy("column_no").agg(
@@ -52,28 +55,3 @@ def feature_separation(flows: DataFrame, columns: Sequence[str] = MEASURES) -> D
         F.try_divide(wins, attacks.cast("double") * benign).alias("auc"),
     )
     return for_every_column(separation, columns, ["attack_values", "benign_values"])
-
-
-def feature_drift(flows: DataFrame, feed: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
-    """Per column, the Kolmogorov-Smirnov distance between the export (old) and the feed's messages (new)."""
-    old = flows.select(quote_all(columns))
-    both = distinct_messages(feed, *quote_all(columns)).unionByName(old, allowMissingColumns=True)
-    cumulative = _two_samples(both, columns, F.isnull("message_id"), "old", "new").with_windows(
-        old_so_far=RunningSum("old"), new_so_far=RunningSum("new"), old_total=GroupSum("old"), new_total=GroupSum("new")
-    )
-    distance = F.abs(F.try_divide("old_so_far", "old_total") - F.try_divide("new_so_far", "new_total"))
-    drift = cumulative.rows.groupBy("column_no").agg(
-        F.sum("old").alias("old_count"), F.sum("new").alias("new_count"), F.max(distance).alias("ks_distance")
-    )
-    return for_every_column(drift, columns, ["old_count", "new_count"])
-
-
-def _two_samples(rows: DataFrame, columns: Sequence[str], in_first: Column, first: str, second: str) -> OrderedGroups:
-    """Per column and distinct finite value, its occurrences in the two samples, under the given names."""
-    counts = (
-        stack_values(rows.withColumn("_in_first", in_first), columns, "_in_first")
-        .where(is_finite("value"))
-        .groupBy("column_no", "value")
-        .agg(F.count_if("_in_first").alias(first), F.count_if(~F.col("_in_first")).alias(second))
-    )
-    return OrderedGroups.of(counts, ["column_no"], ["value"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.quality import distributions, lateness, lineage
+from flowsieve.quality import distributions, drift, lateness, lineage
 from flowsieve.quality.quarantine import ingest_strictly
 from flowsieve.quality.redundancy import correlated_pairs
 from flowsieve.quality.validation import split_valid_flows, violations
@@ -55,7 +55,7 @@ def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each measure's distribution in the feed is from that in the export."""
-    return distributions.feature_drift(read_flows(spark, data_dir), read_feed(spark, data_dir))
+    return drift.feature_drift(read_flows(spark, data_dir), read_feed(spark, data_dir))
 
 
 def redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:

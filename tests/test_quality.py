@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from flowsieve.quality.distributions import feature_drift, feature_separation
+from flowsieve.quality.distributions import feature_separation
+from flowsieve.quality.drift import feature_drift
 from flowsieve.quality.lateness import late_flow_audit
 from flowsieve.quality.lineage import silver_lineage
 from flowsieve.quality.quarantine import ingest_strictly
@@ -72,6 +73,28 @@ def test_drift_counts_each_message_once(spark):
     assert_same_rows(feature_drift(flows, feed, ["fwd_pkts"]), [("fwd_pkts", 4, 2, 0.5)])
 
 
+def test_drift_is_exact_for_values_that_lie_close_together_or_far_apart(spark):
+    random = np.random.default_rng(0)
+
+    def sample(shift):
+        return {
+            "byte_rate": 1000 + random.normal(shift, 1, 300) / 1e6,
+            "pkt_rate": random.normal(shift - 50, 1, 300),
+            "iat_mean": random.choice([-1e308, -5e-324, -0.0, 0.0, 5e-324, 1e308], 300),
+        }
+
+    def records(columns):
+        return ({name: float(values[row]) for name, values in columns.items()} for row in range(300))
+
+    old, new = sample(0), sample(0.2)
+    expected = [
+        (name, 300, 300, max(abs((old[name] <= x).mean() - (new[name] <= x).mean()) for x in [*old[name], *new[name]]))
+        for name in old
+    ]
+    drift = feature_drift(flows_of(spark, *records(old)), messages_of(spark, *records(new)), list(old))
+    assert_same_rows(drift, expected)
+
+
 def test_a_message_is_late_only_against_those_sent_before_it(spark):
     sent_and_started = [(0, 1000), (0, 0), (1, 940), (1, 939.999999)]
     feed = messages_of(spark, *({"sent_at": at(sent), "started_at": at(started)} for sent, started in sent_and_started))
