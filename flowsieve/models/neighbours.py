@@ -29,6 +29,7 @@ _ANSWER = ("neighbour_row_idx", "suggested_label")
 # 2^11 of the finest cells span the logarithm of any bigint. A cell of level n is 2^n times as wide as the finest.
 _FINEST_SIDE = 0.999 * ABSOLUTE_SLACK / math.sqrt(len(SIZE_AXES))
 _AXIS_BITS = 11
+_TOP_LEVEL = 9
 _LEVELS = (8, 6, 4, 2, 0)
 _BYTES_PER_CELL = 128
 
@@ -67,7 +68,7 @@ class _GridIndex:
     def search(self, guesses: DataFrame) -> DataFrame:
         """Further delegates for each point, among which is a good enough one unless the guess is."""
         saved = LoopTable(guesses.sparkSession, "frontier")
-        frontier = guesses.withColumns({"parent": F.lit(0), "best": F.col("distance")})
+        frontier = _top_cells_in_reach(guesses.withColumnRenamed("distance", "best"))
         for level in _LEVELS:
             searches, cells = frontier.select(*_POINT, "parent", "best"), self._cells.where(F.col("level") == level)
             children = lookup_join(searches, cells, ["parent"], self._bytes.get(level, 0))
@@ -89,11 +90,22 @@ def _enclosing_cells() -> Column:
 
     cells = (
         F.struct(F.lit(level).alias("level"), enclosing(level).alias("cell"), enclosing(above).alias("parent"))
-        for above, level in pairwise((_AXIS_BITS, *_LEVELS))
+        for above, level in pairwise((_TOP_LEVEL, *_LEVELS))
     )
     return F.inline(F.array(*cells))
 
 
+def _top_cells_in_reach(points: DataFrame) -> DataFrame:
+    """Each point once per cell of the top level that lies within ``best`` of it on every axis, as ``parent``."""
+    side, last_place = _FINEST_SIDE * 2**_TOP_LEVEL, 2 ** (_AXIS_BITS - _TOP_LEVEL) - 1
+    reach, cells = F.col("best"), points.withColumn("parent", F.lit(0))
+    for number, axis in enumerate(_POINT):
+        first, last = (F.floor(clamp((F.col(axis) + offset) / side, 0, last_place)) for offset in (-reach, reach))
+        cells = cells.withColumn("place", F.explode(F.sequence(first, last)))
+        cells = cells.withColumn("parent", F.col("parent") + F.shiftleft("place", _TOP_LEVEL + number * _AXIS_BITS))
+    return cells
+
+
 def _distance(to: list[Column] | None = None) -> Column:
     """From the point to its delegate, or to the given coordinates."""
     return F.sqrt(squared_distance(list(map(F.col, _POINT)), to or list(map(F.col, _DELEGATE))))

@@ -10,12 +10,14 @@ from flowsieve.functions.columns import column, quote, quote_all
 from flowsieve.functions.numbers import total
 from flowsieve.schema import TABLE_ROLES, ColumnRoles
 
+# The names of the tables in the gold folder.
 TOP_SOURCE_IPS = "top_source_ips"
 TRAFFIC_BY_LABEL = "traffic_by_label"
 ATTACK_RATE_BY_PORT = "attack_rate_by_port"
 FLOW_DURATION_STATS = "flow_duration_stats"
 REPORT_NAMES = (TOP_SOURCE_IPS, TRAFFIC_BY_LABEL, ATTACK_RATE_BY_PORT, FLOW_DURATION_STATS)
 
+# The length of the top lists, and the decimals to which rates and mean durations are rounded.
 TOP_ROWS = 20
 RATE_DECIMALS = 4
 DURATION_DECIMALS = 2

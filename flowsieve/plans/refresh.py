@@ -20,6 +20,7 @@ from flowsieve.sources.storage import require_apart
 
 log = logging.getLogger(__name__)
 
+# How often a failed stage is tried again, and after how long.
 RETRIES = 2
 PAUSE_SECONDS = 30
 

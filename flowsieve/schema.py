@@ -48,8 +48,10 @@ EXPORT_LAYOUT = (
 FLOW_SCHEMA = StructType([StructField(name, kind) for name, _, kind in EXPORT_LAYOUT])
 EXPORT_SCHEMA = StructType([StructField(header, kind) for _, header, kind in EXPORT_LAYOUT])
 
+# The identifiers that bronze drops, by table name and by file header.
 ID_COLUMNS = ("row_idx", "flow_id")
 ID_HEADERS = ("Unnamed: 0", "Flow ID")
+
 FLOW_COLUMNS = tuple(name for name in FLOW_SCHEMA.names if name not in ID_COLUMNS)
 MEASURES = FLOW_COLUMNS[FLOW_COLUMNS.index("flow_duration") : FLOW_COLUMNS.index("label")]
 BRONZE_SCHEMA = StructType([FLOW_SCHEMA[name] for name in FLOW_COLUMNS])
