@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM only interprets longer methods, which whole-stage code generation makes for wide exports.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Noting the Python call site of every column expression takes most of the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

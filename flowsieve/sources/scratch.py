@@ -50,10 +50,10 @@ class Workspace:
 
     folder: str
 
-    def store(self, rows: DataFrame, name: str) -> DataFrame:
+    def store(self, rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
         """Compute the rows once, and return them as read back from Parquet."""
         path = f"{self.folder}/{name}"
-        rows.write.parquet(path, mode="overwrite")
+        rows.write.parquet(path, mode="overwrite", compression=compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
