@@ -2,15 +2,16 @@
 
 import os
 from collections.abc import Callable, Sequence
-from itertools import batched, chain
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from flowsieve.llm.arrays import offsets_of, row_sums, spread
+from flowsieve.llm.arrays import as_lists, offsets_of, spread
 from flowsieve.llm.corpus import once_per_worker
 from flowsieve.llm.words import Words, classify
 from flowsieve.operators.tasks import ship_with_tasks
@@ -21,7 +22,8 @@ ship_with_tasks(__name__)
 TOKENIZER_BATCH_BYTES = 6 << 20
 
 _WORDS_PER_CALL = 256
-_DIVIDER = "\x01"
+# The ids that a cache may hold for each word of its capacity, so that very long words cannot swell it.
+_IDS_PER_WORD = 8
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _IS_MARK = np.isin(np.arange(256), list(b".,;:!?#*$%&"))
 
@@ -37,28 +39,52 @@ def flattened(rows: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordCache:
-    """Remembers the ids of up to about ``capacity`` words. When it is full, it forgets the newer, rarer half."""
+    """Remembers the ids of up to about ``capacity`` words. When it is full, it forgets the newer, rarer half.
 
-    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], capacity: int = 900_000):
+    Words are looked up among sorted hashes and then compared, so a collision costs time but never gives wrong ids.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], capacity: int = 1_500_000):
         self._encode_words, self._capacity = encode_words, capacity
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+        self._words, self._ids = pa.array([], pa.large_string()), np.zeros(0, dtype=np.int32)
+        self._offsets = np.zeros(1, dtype=np.int64)
+        self._hashes, self._numbers = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int32)
 
     def encode(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in order, and their number per text. ``offsets`` delimit the texts among the words."""
-        if len(self._words) > self._capacity:
-            self._words, self._offsets = self._words[: self._capacity // 2], self._offsets[: self._capacity // 2 + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids, new_sizes = self._encode_words(numbered.dictionary[known:].to_pylist())
-        self._words, self._ids = numbered.dictionary, np.append(self._ids, new_ids)
-        self._offsets = np.append(self._offsets[:-1], self._offsets[-1] + offsets_of(new_sizes))
-
-        numbers = numbered.indices.to_numpy()[known:]
-        starts = self._offsets.take(numbers)
-        sizes = self._offsets.take(numbers + 1) - starts
-        return self._ids.take(spread(starts, sizes)), row_sums(sizes, offsets)
+        if len(self._words) > self._capacity or len(self._ids) > _IDS_PER_WORD * self._capacity:
+            self._keep(min(self._capacity, int(np.searchsorted(self._offsets, _IDS_PER_WORD * self._capacity))) // 2)
+        distinct = words.dictionary_encode()
+        numbers, uses = self._numbers_of(distinct.dictionary), distinct.indices.to_numpy()
+        starts = self._offsets[numbers]
+        sizes = self._offsets[numbers + 1] - starts
+        lists = as_lists(self._ids[spread(starts, sizes)], sizes).take(uses)
+        return lists.values.to_numpy(), np.diff(lists.offsets.to_numpy()[offsets]).astype(np.int64)
+
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """The place of each of these distinct words in the cache, into which it is put if need be."""
+        hashes = Words.unsplit(words).hashes()
+        order, numbers = np.argsort(hashes), np.full(len(words), -1, dtype=np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        if len(self._words):
+            numbers[order] = self._numbers.take(places, mode="clip")
+            numbers[pc.not_equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)] = -1
+
+        is_new = numbers < 0
+        new_words = words.filter(is_new)
+        ids, sizes = self._encode_words(new_words.to_pylist())
+        numbers[is_new] = len(self._words) + np.arange(len(new_words))
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), np.append(self._ids, ids)
+        self._offsets = np.append(self._offsets[:-1], self._offsets[-1] + offsets_of(sizes))
+        order, places = order[is_new[order]], places[is_new[order]]
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._numbers = np.insert(self._numbers, places, numbers[order])
+        return numbers
+
+    def _keep(self, count: int) -> None:
+        self._words, self._offsets = self._words[:count], self._offsets[: count + 1]
+        self._ids, kept = self._ids[: self._offsets[-1]], self._numbers < count
+        self._hashes, self._numbers = self._hashes[kept], self._numbers[kept]
 
 
 def library_encoder(spark: SparkSession, definition: bytes, by_word: bool = False) -> Callable:
@@ -76,7 +102,9 @@ class _LibraryEncoder:
         # Spark gives each task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
-        self._divider, self._cache = self.each([_DIVIDER])[0], WordCache(self._together)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._ends_word, self._cache = np.array([token.endswith(suffix) for token in tokens]), WordCache(self._together)
 
     def each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         calls = (self._tokenizer.encode_batch_fast(list(part), add_special_tokens=False) for part in batched(texts, 16))
@@ -89,9 +117,14 @@ class _LibraryEncoder:
         return self._cache.encode(words.strings(), words.offsets)
 
     def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Many words per call, each followed by a divider, unless its id turns out to be ambiguous."""
-        ids, _ = self.each([f" {_DIVIDER} ".join((*part, "")) for part in batched(words, _WORDS_PER_CALL)])
-        dividers = np.flatnonzero(np.isin(ids, self._divider))
-        if len(dividers) != len(words):
-            return self.each(words)
-        return np.delete(ids, dividers), np.diff(dividers, prepend=-1) - 1
+        """A call costs as much as a word does. So words of letters go many to a call, and are told apart by the
+        tokens that end a word, provided that each turns out to have exactly one."""
+        is_plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+        parts = [self.each(list(compress(words, ~is_plain)))]
+        for group in batched(compress(words, is_plain), _WORDS_PER_CALL):
+            ids, _ = self.each([" ".join(group)])
+            ends = np.flatnonzero(self._ends_word[ids])
+            parts.append((ids, np.diff(ends, prepend=-1)) if len(ends) == len(group) else self.each(list(group)))
+        ids, sizes = map(np.concatenate, zip(*parts, strict=True))
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        return ids[spread(offsets_of(sizes)[places], sizes[places])], sizes[places]

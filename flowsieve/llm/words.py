@@ -34,12 +34,19 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> "Words":
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        data = np.frombuffer(b"\n".join([*encoded, b" " * 8]), dtype=np.uint8)
-        text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
-        edges = np.flatnonzero(np.diff(classify(data, separators), prepend=True))
+        whole = cls.unsplit(texts)
+        edges = np.flatnonzero(np.diff(classify(whole.data, separators), prepend=True))
         starts, ends = edges[::2].copy(), edges[1::2].copy()
-        return cls(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
+        return cls(whole.data, whole.text_starts, starts, ends, np.searchsorted(starts, whole.text_starts))
+
+    @classmethod
+    def unsplit(cls, texts: pa.Array) -> "Words":
+        """Each text as one word."""
+        padded = pa.concat_arrays([texts.cast(pa.large_binary()), pa.array([b" " * 8], pa.large_binary())])
+        lists = pa.LargeListArray.from_arrays([0, len(padded)], padded)
+        data = np.frombuffer(pc.binary_join(lists, pa.scalar(b"\n", pa.large_binary()))[0].as_buffer(), dtype=np.uint8)
+        edges = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+        return cls(data, edges, edges[:-1], edges[1:] - 1, np.arange(len(edges)))
 
     @property
     def counts(self) -> np.ndarray:
