@@ -59,6 +59,9 @@ class Kind:
     spell: Callable[[Column, Column], Column]
     padding: Sequence[str] = digits
 
+    def look_alike(self, identity: Column, lot: Lot) -> Column:
+        return F.concat(self.draw(identity, lot), lot.extension(_literals(self.padding)))
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -84,6 +87,11 @@ def by_kind(kind: Column, result: Callable[[Kind], Column]) -> Column:
     return F.coalesce(*(F.when(kind == name, result(rules)) for name, rules in KINDS.items()))
 
 
+def _literals(words: Iterable[str]) -> Column:
+    """An array from one literal, which Spark folds, instead of from one per word."""
+    return F.split(F.lit(" ".join(words)), " ")
+
+
 def _characters(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit("(?s)."), 0)
 
@@ -93,11 +101,9 @@ def _scramble(classes: Iterable[str], head: str = "^", tail: str = "$") -> Calla
 
     def draw(value: Column, lot: Lot) -> Column:
         def redraw(character: Column, place: Column, free: Column) -> Column:
-            options = (
-                F.when(F.lit(peers).contains(character), F.substring(F.lit(peers), lot.below(len(peers), place) + 1, 1))
-                for peers in classes
-            )
-            return F.when(place.between(free[0], free[1]), F.coalesce(*options, character)).otherwise(character)
+            peers = F.get(F.filter(_literals(classes), lambda members: members.contains(character)), 0)
+            drawn = F.substring(peers, lot.below(F.length(peers), place) + 1, 1)
+            return F.coalesce(F.when(place.between(free[0], free[1]), drawn), character)
 
         before, after = (F.length(F.regexp_extract(value, pattern, 0)) for pattern in (head, tail))
         return bind(
@@ -141,7 +147,7 @@ def _draw_ipv4(_: Column, lot: Lot) -> Column:
 
 def _draw_given_name(name: Column, lot: Lot) -> Column:
     """Another name of the same script and gender, or a double name once those run short."""
-    peers = F.coalesce(*(F.when(name.isin(names), F.lit(names)) for names in GIVEN_NAMES.values()))
+    peers = F.filter(F.array(*map(_literals, GIVEN_NAMES.values())), lambda names: F.array_contains(names, name))[0]
     second_names = F.transform(peers, lambda peer: F.concat(F.lit("-"), peer))
     return F.concat(peers[lot.below(F.size(peers), 0)], lot.extension(second_names))
 

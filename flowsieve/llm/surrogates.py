@@ -74,12 +74,12 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     work = Workspace(new_folder(entities.sparkSession, "surrogates"))
     pending = work.store(entities, "entities")
     taken, assigned = pending.toDF(*_SURROGATE), []
+    digest = _hmac(key, F.concat_ws(" ", "kind", "attempt", "identity"))
+    drawn = F.explode(F.transform(F.array(digest), _draw))
     for first in count(0, _ATTEMPTS_PER_PASS):
         attempts = pending.withColumn("attempt", F.explode(F.lit(list(range(first, first + _ATTEMPTS_PER_PASS)))))
-        digest = _hmac(key, F.concat_ws(" ", "kind", "attempt", "identity"))
-        drawn = attempts.withColumn("surrogate", F.explode(F.transform(F.array(digest), _draw)))
-        proposals = drawn.join(taken, _SURROGATE, "left_anti").groupBy(*_ENTITY)
-        proposals = proposals.agg(F.min_by("surrogate", "attempt").alias("surrogate"))
+        free = attempts.withColumn("surrogate", drawn).join(taken, _SURROGATE, "left_anti")
+        proposals = free.groupBy(*_ENTITY).agg(F.min_by("surrogate", "attempt").alias("surrogate"))
         winners = work.store(proposals.groupBy(*_SURROGATE).agg(F.min("identity").alias("identity")), f"won-{first}")
         assigned.append(winners)
         pending = work.store(pending.join(winners, _ENTITY, "left_anti"), f"pending-{first}")
@@ -94,11 +94,8 @@ def _content_key(texts: DataFrame) -> bytes:
 
 
 def _draw(digest: Column) -> Column:
-    def padded(kind: Kind) -> Column:
-        return F.concat(kind.draw(F.col("identity"), lot), lot.extension(F.lit(list(kind.padding))))
-
     lot = Lot(digest, F.col("attempt"))
-    return by_kind(F.col("kind"), padded)
+    return by_kind(F.col("kind"), lambda kind: kind.look_alike(F.col("identity"), lot))
 
 
 def _hmac(key: bytes, message: Column) -> Column:
