@@ -37,6 +37,13 @@ def quotient(value: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
 
 
+def rounded_ratio(numerator: Column, count: Column, decimals: int) -> Column:
+    """A whole decimal divided by a positive count, as a double. Halves round away from zero, without any error."""
+    scale, rest = 10**decimals, (numerator % count).cast("long")
+    fraction = quotient(2 * scale * rest + F.when(rest < 0, -count).otherwise(count), 2 * count)
+    return ((quotient(numerator, count).cast("decimal(20,0)") * scale + fraction) / scale).cast("double")
+
+
 def total(value: ColumnOrName, where: Column | None = None) -> Column:
     """The sum over all rows or over those that meet a condition. It is 0, not null, without any value."""
     return F.coalesce(F.sum(value if where is None else F.when(where, as_column(value))), F.lit(0))

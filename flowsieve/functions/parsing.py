@@ -14,8 +14,10 @@ _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 CSV_TIME = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}"
 ISO_TIME = _DATE + r"T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?"
+ORDINARY_TIME = _DATE + r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6}0{0,3})?)?)?"
 
 _SPELLINGS = {
+    "boolean": "(?i:true|false)",
     "tinyint": _INTEGER,
     "smallint": _INTEGER,
     "int": _INTEGER,

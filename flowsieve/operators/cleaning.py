@@ -4,15 +4,15 @@ import math
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import quote, quote_all
-from flowsieve.functions.numbers import finite, without_overflow
-from flowsieve.operators.measures import for_every_column, stack_values
 from flowsieve.schema import ID_COLUMNS
+from flowsieve.sources.tables import small_table
 
 FLOATING_TYPES = ("float", "double")
 
+_SMALLER_SCALE = 2.0**-600
+
 # Fill values by column name. None stands for a column without any finite value.
 type Means = Mapping[str, float | None]
 
@@ -33,8 +33,9 @@ def infinite_to_null(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -
 
 def column_means(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> DataFrame:
     """Per column: ``mean_value`` of the finite values, their ``finite_count``, and the ``gap_count`` of the rest."""
-    columns = columns_of_type(rows, types)
-    return for_every_column(_mean_per_column(rows, columns), columns, ["finite_count", "gap_count"])
+    means = _mean_per_column(rows, columns_of_type(rows, types))
+    schema = "column_name STRING, mean_value DOUBLE, finite_count BIGINT, gap_count BIGINT"
+    return small_table(rows.sparkSession, means, schema)
 
 
 def fit_means(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> Means:
@@ -43,9 +44,7 @@ def fit_means(rows: DataFrame, types: Collection[str] = FLOATING_TYPES) -> Means
     A floating-point sum depends on the order of its terms. Fetching the means fixes them, so every task and
     every later attempt of a task fills in the same value.
     """
-    columns = columns_of_type(rows, types)
-    means = dict(_mean_per_column(rows, columns).select("column_no", "mean_value").collect()) if columns else {}
-    return {name: means.get(number) for number, name in enumerate(columns)}
+    return {name: mean for name, mean, _, _ in _mean_per_column(rows, columns_of_type(rows, types))}
 
 
 def fill_gaps(rows: DataFrame, means: Means) -> DataFrame:
@@ -77,13 +76,19 @@ def silver_of(flows: DataFrame) -> DataFrame:
     return clean(drop_columns(flows, ID_COLUMNS))
 
 
-def _mean_per_column(rows: DataFrame, columns: list[str]) -> DataFrame:
-    values = stack_values(rows, columns).withColumn("value", finite("value"))
-    return values.groupBy("column_no").agg(
-        without_overflow(F.avg, "value").alias("mean_value"),
-        F.count("value").alias("finite_count"),
-        F.count_if(F.isnull("value")).alias("gap_count"),
-    )
+def _mean_per_column(rows: DataFrame, columns: list[str], scale: float = 1) -> list[tuple]:
+    """Each column's name, mean, finite values and gaps. A sum that overflows is taken again on a smaller scale."""
+    if not columns:
+        return []
+    values = [f"if(abs({name}) < double('inf'), {name} * {scale}D, NULL)" for name in quote_all(columns)]
+    sums, counts = (", ".join(f"{aggregate}({value})" for value in values) for aggregate in ("sum", "count"))
+    total, sums, counts = rows.selectExpr("count(*)", f"array({sums})", f"array({counts})").first()
+    means = {
+        name: (name, own_sum / count / scale if count else None, count, total - count)
+        for name, own_sum, count in zip(columns, sums, counts, strict=True)
+    }
+    overflowed = [name for name, own_sum in zip(columns, sums, strict=True) if not math.isfinite(own_sum or 0)]
+    return list((means | {row[0]: row for row in _mean_per_column(rows, overflowed, _SMALLER_SCALE)}).values())
 
 
 def _to_null(rows: DataFrame, names: Collection[str], values: list[float]) -> DataFrame:

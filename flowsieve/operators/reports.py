@@ -3,11 +3,13 @@
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
-from flowsieve.functions.columns import column, quote, quote_all
-from flowsieve.functions.numbers import total
+from flowsieve.functions.columns import any_of, column, quote, quote_all
+from flowsieve.functions.numbers import rounded_ratio
+from flowsieve.functions.parsing import parse_as
 from flowsieve.schema import TABLE_ROLES, ColumnRoles
 
 # The names of the tables in the gold folder.
@@ -22,14 +24,32 @@ TOP_ROWS = 20
 RATE_DECIMALS = 4
 DURATION_DECIMALS = 2
 
-_SUMS = ("flows", "fwd_packets", "bwd_packets", "duration_sum", "durations")
+_SUMS = ("flows", "attacks", "fwd_sum", "fwd_count", "bwd_sum", "bwd_count", "duration_sum", "duration_count")
+_EXTREMES = {"shortest": F.min, "longest": F.max}
+# The keys that reports group on, and the figures that they need for each.
+_FIGURES_BY_KEY = {"label": (*_SUMS, *_EXTREMES), "port": ("flows", "attacks"), "attacker": ("attacks",)}
+
+
+def with_numeric_roles(flows: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """Where stray values left a column with a role too wide a type: ports as whole numbers and measures as doubles.
+
+    Values that cannot be read so are null.
+    """
+    types, port = dict(flows.dtypes), column(roles.port)
+    measures = (roles.fwd_packets, roles.bwd_packets, roles.duration)
+    numbers = {name: parse_as(column(name), "double") for name in measures if types.get(name) == "string"}
+    if types.get(roles.port) == "string":
+        numbers[roles.port] = parse_as(port, "bigint")
+    elif types.get(roles.port) == "double":
+        numbers[roles.port] = F.when(port % 1 == 0, port.try_cast("bigint"))
+    return flows.withColumns(numbers)
 
 
 @dataclass(frozen=True)
 class FlowTally:
     """What the reports need to know about a set of flows, as sums and extremes that can be combined.
 
-    One scan of silver therefore serves all four reports, and the tallies of separate days add up to the whole.
+    One scan of silver therefore serves all four reports, and the tallies of separate batches add up to the whole.
     Reports name their key column as ``roles`` does. Null keys form groups of their own.
     """
 
@@ -37,58 +57,75 @@ class FlowTally:
     roles: ColumnRoles = TABLE_ROLES
 
     @classmethod
-    def of(cls, flows: DataFrame, roles: ColumnRoles = TABLE_ROLES, *keep: str) -> "FlowTally":
-        """One tally row per flow, with the ``keep`` columns carried along."""
+    def of(
+        cls, flows: DataFrame, roles: ColumnRoles = TABLE_ROLES, *keep: str, weight: Column | int = 1
+    ) -> "FlowTally":
+        """One tally row per flow, with the ``keep`` columns carried along. A ``weight`` of -1 takes a flow back."""
         roles.require(flows)
         is_attack = column(roles.label).cast("string").eqNullSafe(roles.attack_label)
-        duration = column(roles.duration)
+        duration, weight = column(roles.duration), F.lit(weight).cast("long")
+        # A 64-bit sum of microseconds can overflow, and a floating-point one depends on the order of its terms.
+        is_whole = isinstance(flows.schema[roles.duration].dataType, IntegralType)
+        measures = {
+            "fwd": column(roles.fwd_packets),
+            "bwd": column(roles.bwd_packets),
+            "duration": duration.cast("decimal(38,0)" if is_whole else "double"),
+        }
         rows = flows.select(
             *keep,
             column(roles.label).alias("label"),
-            is_attack.alias("is_attack"),
-            F.when(is_attack, column(roles.source)).alias("attacker"),
             column(roles.port).alias("port"),
-            F.lit(1).alias("flows"),
-            column(roles.fwd_packets).alias("fwd_packets"),
-            column(roles.bwd_packets).alias("bwd_packets"),
-            # A trillion durations in microseconds would overflow a 64-bit sum.
-            duration.cast("double").alias("duration_sum"),
-            duration.isNotNull().cast("int").alias("durations"),
-            duration.alias("shortest"),
-            duration.alias("longest"),
+            F.when(is_attack, column(roles.source)).alias("attacker"),
+            is_attack.alias("is_attack"),
+            weight.alias("flows"),
+            (weight * is_attack.cast("int")).alias("attacks"),
+            *((weight * value).alias(f"{name}_sum") for name, value in measures.items()),
+            *((weight * value.isNotNull().cast("int")).alias(f"{name}_count") for name, value in measures.items()),
+            *(duration.alias(name) for name in _EXTREMES),
         )
         return cls(rows, roles)
 
+    def without_extremes(self) -> "FlowTally":
+        """Only what can be taken back again."""
+        return replace(self, rows=self.rows.withColumns({name: F.when(F.lit(False), F.col(name)) for name in _EXTREMES}))
+
+    def by_key(self) -> "FlowTally":
+        """Each row once for every ``key`` that a report groups it on, with only that key's value and figures."""
+        if "key" in self.rows.columns:
+            return self
+        keys = F.when(F.col("is_attack"), F.lit(list(_FIGURES_BY_KEY))).otherwise(F.lit(["label", "port"]))
+        users = {
+            name: [key for key, figures in _FIGURES_BY_KEY.items() if name in (key, *figures)]
+            for name in (*_FIGURES_BY_KEY, *_SUMS, *_EXTREMES)
+        }
+        needed = {name: F.when(F.col("key").isin(own), F.col(name)) for name, own in users.items()}
+        return replace(self, rows=self.rows.withColumn("key", F.explode(keys)).withColumns(needed).drop("is_attack"))
+
     def combined(self, *keep: str) -> "FlowTally":
-        """The same tally in as few rows as the reports and the ``keep`` columns allow."""
-        rows = self.rows.groupBy(*keep, "label", "is_attack", "attacker", "port").agg(
-            *(F.sum(name).alias(name) for name in _SUMS),
-            F.min("shortest").alias("shortest"),
-            F.max("longest").alias("longest"),
+        """The same tally in one row per label, port and attacker, within each value of the ``keep`` columns."""
+        rows = self.by_key().rows.groupBy(*keep, "key", *_FIGURES_BY_KEY).agg(
+            *(F.sum(name).alias(name) for name in _SUMS), *(pick(name).alias(name) for name, pick in _EXTREMES.items())
         )
-        return replace(self, rows=rows)
+        return replace(self, rows=rows.where(any_of(F.col(name) != 0 for name in _SUMS)))
 
     def top_source_ips(self, top: int = TOP_ROWS) -> DataFrame:
         """The sources with the most attack flows."""
-        return (
-            self.rows.where("is_attack")
-            .groupBy(F.col("attacker").alias(self.roles.source))
-            .agg(F.sum("flows").alias("attack_count"))
-            .orderBy(report_order(TOP_SOURCE_IPS, self.roles))
-            .limit(top)
-        )
+        counts = self._grouped("attacker", self.roles.source).agg(F.sum("attacks").alias("attack_count"))
+        return counts.orderBy(report_order(TOP_SOURCE_IPS, self.roles)).limit(top)
 
     def traffic_by_label(self) -> DataFrame:
         """Flows and packets per label."""
-        totals = self.rows.groupBy(F.col("label").alias(self.roles.label)).agg(
-            *(F.sum(name).alias(f"total_{name}") for name in ("flows", "fwd_packets", "bwd_packets"))
+        packets = (
+            F.when(F.sum(f"{side}_count") > 0, F.sum(f"{side}_sum")).alias(f"total_{side}_packets")
+            for side in ("fwd", "bwd")
         )
+        totals = self._grouped("label", self.roles.label).agg(F.sum("flows").alias("total_flows"), *packets)
         return totals.orderBy(report_order(TRAFFIC_BY_LABEL, self.roles))
 
     def attack_rate_by_port(self, top: int = TOP_ROWS, decimals: int = RATE_DECIMALS) -> DataFrame:
         """The ports with the highest share of attack flows, however few flows they have."""
-        flows, attacks = F.sum("flows"), total("flows", where=F.col("is_attack"))
-        rates = self.rows.groupBy(F.col("port").alias(self.roles.port)).agg(
+        flows, attacks = F.sum("flows"), F.sum("attacks")
+        rates = self._grouped("port", self.roles.port).agg(
             flows.alias("total_flows"),
             attacks.alias("attack_flows"),
             F.round(attacks / flows, decimals).alias("attack_rate"),
@@ -96,13 +133,21 @@ class FlowTally:
         return rates.orderBy(report_order(ATTACK_RATE_BY_PORT, self.roles)).limit(top)
 
     def flow_duration_stats(self, decimals: int = DURATION_DECIMALS) -> DataFrame:
-        """Mean, least and greatest duration per label."""
-        return self.rows.groupBy(F.col("label").alias(self.roles.label)).agg(
-            F.round(F.try_divide(F.sum("duration_sum"), F.sum("durations")), decimals).alias("mean_duration"),
-            F.min("shortest").alias("min_duration"),
-            F.max("longest").alias("max_duration"),
+        """Mean, least and greatest duration per label. The mean of whole durations is exact in any order of rows."""
+        length, count = F.sum("duration_sum"), F.nullif(F.sum("duration_count"), F.lit(0))
+        is_whole = isinstance(self.rows.schema["duration_sum"].dataType, DecimalType)
+        mean = rounded_ratio(length, count, decimals) if is_whole else F.round(length / count, decimals)
+        return self._grouped("label", self.roles.label).agg(
+            mean.alias("mean_duration"), F.min("shortest").alias("min_duration"), F.max("longest").alias("max_duration")
         )
 
+    def _grouped(self, key: str, name: str) -> GroupedData:
+        if "key" in self.rows.columns:
+            rows = self.rows.where(F.col("key") == key)
+        else:
+            rows = self.rows.where("is_attack") if key == "attacker" else self.rows
+        return rows.groupBy(F.col(key).alias(name))
+
     def report(self, name: str, top: int = TOP_ROWS) -> DataFrame:
         """One of :data:`REPORT_NAMES`."""
         builders = {

@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for the queries inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
+    """Tell columns apart that differ only in case, as those of files may."""
+    return session_setting(spark, "spark.sql.caseSensitive", True)
+
+
 def run_together[Result](spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time. All have ended before the first failure is raised."""
     with ThreadPoolExecutor() as pool:

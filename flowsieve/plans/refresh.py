@@ -10,11 +10,12 @@ from time import sleep
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators.cleaning import clean, drop_columns
-from flowsieve.operators.reports import FlowTally
+from flowsieve.operators.reports import FlowTally, with_numeric_roles
+from flowsieve.operators.tasks import exact_names
 from flowsieve.plans.gold import publish_reports
 from flowsieve.plans.settings import RefreshSettings
-from flowsieve.sources.csv_files import read_csv
-from flowsieve.sources.csv_types import infer_csv_schema
+from flowsieve.sources.csv_files import read_csv, read_text_fields
+from flowsieve.sources.csv_types import infer_schema, misfits, typed_fields
 from flowsieve.sources.layers import read_layer, write_layer
 from flowsieve.sources.storage import require_apart
 
@@ -36,37 +37,53 @@ class StageFailed(RuntimeError):
         self.attempts = attempts
 
 
-def read_input(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
-    """The raw flows, with the declared schema or an inferred one."""
-    (path,) = settings.paths("input_path")
-    if settings.input_format != "csv":
-        return read_layer(spark, path, settings.input_schema, settings.input_format)
-    schema = settings.input_schema
-    if schema is None:
-        schema = infer_csv_schema(spark, path, settings.sampling_ratio, settings.csv, settings.type_tolerance)
-        log.info("inferred schema: %s", schema.simpleString())
-    return read_csv(spark, path, schema, settings.csv)
-
-
 def ingest(spark: SparkSession, settings: RefreshSettings) -> None:
-    """Replace bronze by the raw flows without the dropped columns. Nothing is shuffled."""
-    require_apart(spark, *settings.paths("input_path", "bronze_path"))
-    bronze = drop_columns(read_input(spark, settings), settings.drop_columns)
-    write_layer(bronze, settings.bronze_path, settings.layer_format)
+    """Replace bronze by the raw flows without the dropped columns. No flow is shuffled."""
+    path, bronze_path = settings.paths("input_path", "bronze_path")
+    require_apart(spark, path, bronze_path)
+    with exact_names(spark):
+        if settings.input_format != "csv":
+            flows = read_layer(spark, path, settings.input_schema, settings.input_format)
+        elif settings.input_schema is not None:
+            flows = read_csv(spark, path, settings.input_schema, settings.csv)
+        else:
+            flows = _with_inferred_types(spark, settings)
+        write_layer(drop_columns(flows, settings.drop_columns), bronze_path, settings.layer_format)
 
 
 def transform(spark: SparkSession, settings: RefreshSettings) -> None:
     """Replace silver by stored bronze with its gaps filled and its duplicates merged."""
     require_apart(spark, *settings.paths("bronze_path", "silver_path"))
-    bronze = read_layer(spark, settings.bronze_path, settings.layer_schema, settings.layer_format)
-    write_layer(clean(bronze, settings.clean_types), settings.silver_path, settings.layer_format)
+    with exact_names(spark):
+        bronze = read_layer(spark, settings.bronze_path, settings.layer_schema, settings.layer_format)
+        write_layer(clean(bronze, settings.clean_types), settings.silver_path, settings.layer_format)
 
 
 def aggregate(spark: SparkSession, settings: RefreshSettings) -> None:
     """Replace the four gold tables by the reports on stored silver."""
     require_apart(spark, *settings.paths("silver_path", "gold_path"))
-    silver = read_layer(spark, settings.silver_path, settings.layer_schema, settings.layer_format)
-    publish_reports(FlowTally.of(silver, settings.roles), settings.gold_path, settings.gold_format, settings.top_rows)
+    with exact_names(spark):
+        silver = read_layer(spark, settings.silver_path, settings.layer_schema, settings.layer_format)
+        if settings.input_schema is None:
+            silver = with_numeric_roles(silver, settings.roles)
+        tally = FlowTally.of(silver, settings.roles)
+        publish_reports(tally, settings.gold_path, settings.gold_format, settings.top_rows)
+
+
+def _with_inferred_types(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
+    """The CSV input. Values that do not fit are stored if there is a path for them, and else fail the read."""
+    path, dialect, rejects_path = settings.input_path, settings.csv, settings.rejects_path
+    fields = read_text_fields(spark, path, dialect)
+    if not fields.columns:
+        raise ValueError(f"no CSV header found in {path}")
+    judged = fields if settings.sampling_ratio == 1 else read_text_fields(spark, path, dialect, settings.sampling_ratio)
+    schema = infer_schema(drop_columns(judged, settings.drop_columns), dialect, settings.type_tolerance)
+    log.info("inferred schema: %s", schema.simpleString())
+    if rejects_path:
+        layers = (settings.bronze_path, settings.silver_path, settings.gold_path)
+        require_apart(spark, path, rejects_path, *filter(None, layers))
+        write_layer(misfits(fields, schema, dialect), rejects_path)
+    return typed_fields(fields, schema, dialect, strict=not rejects_path)
 
 
 STAGES: Mapping[str, Stage] = {"ingest": ingest, "transform": transform, "aggregate": aggregate}

@@ -19,8 +19,9 @@ class RefreshSettings:
     """Paths may be any Hadoop URI, and a stage that runs alone needs only its own two.
 
     ``input_schema`` types the input, and without the dropped columns a layer that another program wrote.
-    ``None`` infers it: for CSV from ``sampling_ratio`` of the lines, where a share of ``type_tolerance`` of a
-    column's values may be unreadable as its type.
+    ``None`` infers it from all lines, so that every value fits. For CSV, a ``sampling_ratio`` below 1 saves time, and
+    a ``type_tolerance`` keeps a column typed despite that share of stray text. A value that then does not fit fails
+    the run, unless ``rejects_path`` names a table to store such values in.
     """
 
     input_path: str | None = None
@@ -30,8 +31,9 @@ class RefreshSettings:
 
     input_format: str = "csv"
     input_schema: StructType | None = None
-    sampling_ratio: float = 0.1
-    type_tolerance: float = 0.01
+    sampling_ratio: float = 1
+    type_tolerance: float = 0
+    rejects_path: str | None = None
     csv: CsvDialect = PLAIN_CSV
 
     drop_columns: tuple[str, ...] = ID_HEADERS

@@ -19,6 +19,9 @@ from pyspark.sql.types import (
 ATTACK_LABEL = "ddos"
 BENIGN_LABEL = "Benign"
 
+# The key in a column's metadata under which inference records the name of the type that it found.
+INFERRED_TYPE = "inferred_type"
+
 # The columns of a flow export in file order: name in tables, header in files, type.
 EXPORT_LAYOUT = (
     ("row_idx", "Unnamed: 0", LongType()),

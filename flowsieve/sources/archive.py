@@ -17,6 +17,8 @@ from flowsieve.sources.scratch import new_folder
 
 LINES_PER_PART = 50_000
 
+_DIGITS_PER_FOLDER = 200
+
 
 class Delivery:
     """Files that wait in waves. Iterating moves one wave after the other into ``folder``."""
@@ -40,10 +42,11 @@ class Delivery:
 def restored_file_name() -> Column:
     """The archived name of the file that a row is read from.
 
-    A restored file is a folder of parts. Its name is kept in hexadecimal, so it may hold any character, but only
-    half as many bytes as the file system allows.
+    A restored file is a folder of parts. Its name is kept in hexadecimal, so it may hold any character, and over
+    as many nested folders as its length needs.
     """
-    return F.unhex(F.regexp_extract("_metadata.file_path", "/file=([0-9A-F]*)/[^/]*$", 1)).cast("string")
+    pieces = F.regexp_extract_all("_metadata.file_path", F.lit(r"/name\d+=x([0-9A-F]*)(?=/)"))
+    return F.unhex(F.concat_ws("", pieces)).cast("string")
 
 
 def restore_files(lines: DataFrame) -> str:
@@ -56,31 +59,42 @@ def restore_files(lines: DataFrame) -> str:
 def deliver_files(lines: DataFrame, waves: int = 2) -> Delivery:
     """Restore archived lines as text files that arrive in waves, each file whole."""
     delivery = Delivery(lines.sparkSession)
-    _write_files(_in_waves(lines, F.hash("file_name"), waves), delivery.waiting, ["wave"])
+    _write_files(_in_waves(lines, waves, F.hash("file_name")), delivery.waiting, ["wave"])
     return delivery
 
 
 def deliver_feed(messages: DataFrame, waves: int = 2) -> Delivery:
-    """Replay archived messages as Parquet files that arrive in waves, in the order in which they were sent."""
+    """Replay archived messages as Parquet files that arrive in waves, in the order in which they were sent.
+
+    If all were sent at the same time, they arrive in the order of their IDs.
+    """
     delivery = Delivery(messages.sparkSession)
-    _in_waves(messages, micros("sent_at"), waves).write.parquet(delivery.waiting, partitionBy="wave")
+    waved = _in_waves(messages, waves, micros("sent_at"), F.col("message_id"))
+    waved.write.parquet(delivery.waiting, partitionBy="wave")
     if not any(storage.matching_names(messages.sparkSession, f"{delivery.waiting}/wave=*")):
         messages.write.parquet(f"{delivery.waiting}/wave=0")
     return delivery
 
 
-def _in_waves(rows: DataFrame, position: Column, waves: int) -> DataFrame:
-    """Add ``wave``, cutting at quantiles of a whole-number position. The last position is never in wave 0."""
+def _in_waves(rows: DataFrame, waves: int, position: Column, *fallbacks: Column) -> DataFrame:
+    """Add ``wave``, cutting at quantiles of the first whole-number position that varies. The last is not in wave 0."""
     shares = [wave / waves for wave in range(1, waves + 1)]
-    cuts, last = rows.agg(F.percentile_approx(position, shares, 100), F.max(position)).first()
+    cuts, first, last = rows.agg(F.percentile_approx(position, shares, 100), F.min(position), F.max(position)).first()
+    if first == last and fallbacks:
+        return _in_waves(rows, waves, *fallbacks)
     cuts_passed = ((position > min(cut, last - 1)).cast("int") for cut in (cuts or [])[:-1])
     return rows.withColumn("wave", sum(cuts_passed, F.lit(0)))
 
 
 def _write_files(lines: DataFrame, folder: str, parents: list[str]) -> None:
     """A long file is cut into runs of lines, so that no single task has to write it."""
-    folders = [*parents, "file"]
-    parts = lines.withColumn("file", F.hex("file_name")).repartition("file", quotient("line_no", LINES_PER_PART))
+    digits = 2 * (lines.agg(F.max(F.octet_length("file_name"))).first()[0] or 1)
+    pieces = {
+        f"name{start}": F.concat(F.lit("x"), F.substring(F.hex("file_name"), start + 1, _DIGITS_PER_FOLDER))
+        for start in range(0, digits, _DIGITS_PER_FOLDER)
+    }
+    folders = [*parents, *pieces]
+    parts = lines.repartition("file_name", quotient("line_no", LINES_PER_PART)).withColumns(pieces)
     ordered = parts.sortWithinPartitions(*folders, "line_no")
     ordered.select(*folders, "line_text").write.partitionBy(*folders).text(folder)
     if not any(storage.matching_names(lines.sparkSession, f"{folder}/*=*")):

@@ -7,8 +7,9 @@ infinity in different ways share a folder and confines the damage of an unreadab
 
 import csv
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from flowsieve.functions.columns import column, is_true, quote_all
 from flowsieve.functions.parsing import parse_as
+from flowsieve.operators.skew import lookup_join
+from flowsieve.sources.scratch import write_scratch_table
 from flowsieve.sources.storage import MAX_BYTES_PER_BATCH
 
 # The names that read_header gives to unnamed and repeated columns.
@@ -29,6 +32,10 @@ class CsvDialect:
 
     ``first_header`` lets inference find the header where files were split, so that some start without one.
     With ``check_headers``, a header that names other columns than the schema fails the read.
+
+    The rest applies where types are inferred. With ``match_by_header``, each file starts with a header of its own,
+    columns are matched by name and unnamed ones dropped. ``time_format`` is a Spark pattern for times that are not
+    written as in ISO 8601. ``export_types_only`` leaves booleans, dates and times without microseconds as text.
     """
 
     delimiter: str = ","
@@ -36,6 +43,9 @@ class CsvDialect:
     null_value: str = ""
     first_header: str | None = None
     check_headers: bool = False
+    match_by_header: bool = False
+    time_format: str | None = None
+    export_types_only: bool = False
 
     @property
     def reader_options(self) -> dict[str, str]:
@@ -53,6 +63,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: CsvDia
     return _read_fields(spark.read, path, schema.names, dialect).select(_typed(schema))
 
 
+def read_text_fields(
+    spark: SparkSession, path: str, dialect: CsvDialect = PLAIN_CSV, sampling_ratio: float = 1
+) -> DataFrame:
+    """All lines of values, or a random share, as text columns named by the header. Without a header there are none."""
+    if not 0 < sampling_ratio <= 1:
+        raise ValueError("sampling_ratio must be above 0 and at most 1")
+    lines = read_lines(spark, path, dialect)
+    if dialect.match_by_header:
+        return _matched_by_header(lines, dialect, sampling_ratio)
+    if not (names := read_header(lines, dialect)):
+        return lines.select().limit(0)
+    if sampling_ratio == 1:
+        return _read_fields(spark.read, path, names, dialect)
+    sample = lines.sample(fraction=sampling_ratio, seed=0)
+    return without_headers(sample.select(split_line(F.col("line_text"), names, dialect)), dialect)
+
+
 def watch_csv(
     spark: SparkSession,
     path: str,
@@ -106,9 +133,14 @@ def read_header(lines: DataFrame, dialect: CsvDialect = PLAIN_CSV) -> list[str]:
         split = candidates.select(line, split_line(line, ["first_name"], dialect))
         candidates = split.where(F.col("first_name") == dialect.first_header)
     header = candidates.first()
-    if header is None:
-        return []
-    (written,) = csv.reader([header.line_text], delimiter=dialect.delimiter)
+    return [] if header is None else _unique_names(_written_names(header.line_text, dialect))
+
+
+def _written_names(header: str, dialect: CsvDialect) -> list[str]:
+    return next(csv.reader([header], delimiter=dialect.delimiter))
+
+
+def _unique_names(written: list[str]) -> list[str]:
     names, seen = [], Counter()
     for position, text in enumerate(written):
         name = text or f"Unnamed: {position}"
@@ -129,6 +161,31 @@ def without_headers(fields: DataFrame, dialect: CsvDialect = PLAIN_CSV) -> DataF
     return fields.where(~is_true(is_header))
 
 
+def _matched_by_header(lines: DataFrame, dialect: CsvDialect, sampling_ratio: float) -> DataFrame:
+    """Only the distinct headers are collected. Each line is told the header of its file by a join."""
+    line, file, layout = F.col("line_text"), F.col("_metadata.file_path").alias("file"), F.col("layout")
+    opening = lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank(line))
+    numbered = opening.select(file, line, F.monotonically_increasing_id().alias("place"))
+    headers = numbered.groupBy("file").agg(F.min_by(line, "place").alias("header"))
+    headers = write_scratch_table(headers.withColumn("layout", F.xxhash64("header")), "headers")
+    distinct = sorted(headers.groupBy("header", "layout").agg(F.sum(F.octet_length("file") + 32)).collect())
+
+    places, width = defaultdict(dict), 1
+    for header, number, _ in distinct:
+        written = _written_names(header, dialect)
+        width = max(width, len(written))
+        for place, name in compress(enumerate(_unique_names(written)), written):
+            places[name][number] = f"field_{place}"
+    sample = lines.where(~is_blank(line)).select(file, line).sample(fraction=float(sampling_ratio), seed=0)
+    told = lookup_join(sample, headers.drop("header"), ["file"], sum(size for _, _, size in distinct))
+    fields = split_line(line, [f"field_{place}" for place in range(width)], dialect)
+    columns = [
+        F.coalesce(*(F.when(layout == number, F.col(field)) for number, field in by_layout.items())).alias(name)
+        for name, by_layout in places.items()
+    ]
+    return told.where(F.xxhash64(line) != layout).select(layout, fields).select(columns)
+
+
 def _checked_header(names: list[str]) -> Column:
     """True if the fields spell their own names, and an error if not."""
     expected = [name for name in names if not _MADE_UNIQUE.fullmatch(name)]

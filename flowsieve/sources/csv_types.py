@@ -1,75 +1,119 @@
-"""Inferring the column types of CSV exports from a random sample of their lines.
+"""Inferring the column types of CSV exports, and reading their fields as those types without losing a value.
 
 Spark's own inference takes a column for text as soon as it meets ``inf`` or a header in the middle of a file.
 """
 
-from operator import itemgetter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from flowsieve.functions.columns import quote_all
-from flowsieve.functions.parsing import parse_as
-from flowsieve.sources.csv_files import PLAIN_CSV, CsvDialect, read_header, read_lines, split_line, without_headers
+from flowsieve.functions.columns import column, quote_all
+from flowsieve.functions.parsing import ORDINARY_TIME, parse_as
+from flowsieve.schema import INFERRED_TYPE
+from flowsieve.sources.csv_files import PLAIN_CSV, CsvDialect, read_text_fields
 from flowsieve.sources.tables import small_table
 
-# A sample is only drawn if it can be expected to hold this many lines.
-MIN_SAMPLE_LINES = 100
-
-# The Spark type in which each inferred type is read. A whole number outside the sample may need 64 bits.
-_READ_AS = {"int": "bigint", "bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
+# The types that can be inferred, narrowest first, and the Spark type in which each is read.
+# Whole numbers always get 64 bits, so that tomorrow's layer has the same schema as today's.
+_READ_AS = {
+    "int": "bigint",
+    "bigint": "bigint",
+    "double": "double",
+    "boolean": "boolean",
+    "date": "date",
+    "timestamp": "timestamp_ntz",
+    "string": "string",
+}
+# A value of one type also fits these, besides text.
+_WIDER = {"int": ("bigint", "double"), "bigint": ("double",), "date": ("timestamp",)}
 
 
 def infer_column_types(
-    spark: SparkSession, path: str, sampling_ratio: float = 0.1, dialect: CsvDialect = PLAIN_CSV, tolerance: float = 0
+    spark: SparkSession, path: str, sampling_ratio: float = 1, dialect: CsvDialect = PLAIN_CSV, tolerance: float = 0
 ) -> DataFrame:
-    """Per column, the narrowest type that fits the non-empty values in a sample of all files' lines.
-
-    Returns ``column_name``, ``column_no`` (from 1) and ``data_type``: ``int``, ``bigint``, ``double``, ``timestamp``
-    or ``string``. Up to a share of ``tolerance``, stray text such as ``n/a`` does not make a column text.
-    """
-    if not 0 < sampling_ratio <= 1:
-        raise ValueError("sampling_ratio must be above 0 and at most 1")
-    lines = read_lines(spark, path, dialect)
-    names = read_header(lines, dialect)
-    if not names:
-        return small_table(spark, [], "column_name STRING, column_no INT, data_type STRING")
-    sample = lines.sample(fraction=float(sampling_ratio), seed=0).select(split_line(lines.line_text, names, dialect))
-    types = (
-        without_headers(sample, dialect)
-        .select(F.posexplode(F.array(quote_all(names))).alias("position", "field"))
-        .where(F.isnotnull("field"))
-        .groupBy((F.col("position") + 1).alias("column_no"))
-        .agg(_narrowest_type(F.col("field"), tolerance).alias("data_type"))
-    )
-    header = small_table(spark, list(enumerate(names, start=1)), "column_no INT, column_name STRING")
-    typed = header.join(types, "column_no", "left").fillna({"data_type": "string"})
-    return typed.select("column_name", "column_no", "data_type")
+    """Per column: ``column_name``, ``column_no`` (from 1) and the ``data_type`` that :func:`infer_schema` finds."""
+    schema = infer_schema(read_text_fields(spark, path, dialect, sampling_ratio), dialect, tolerance)
+    rows = [(field.name, number, field.metadata[INFERRED_TYPE]) for number, field in enumerate(schema, start=1)]
+    return small_table(spark, rows, "column_name STRING, column_no INT, data_type STRING")
 
 
 def infer_csv_schema(
-    spark: SparkSession, path: str, sampling_ratio: float = 0.1, dialect: CsvDialect = PLAIN_CSV, tolerance: float = 0
+    spark: SparkSession, path: str, sampling_ratio: float = 1, dialect: CsvDialect = PLAIN_CSV, tolerance: float = 0
 ) -> StructType:
-    """The result of :func:`infer_column_types` as a schema to read with. Input too small to sample is read in full."""
-    if 0 < sampling_ratio < 1:
-        enough = round(MIN_SAMPLE_LINES / sampling_ratio)
-        if len(read_lines(spark, path, dialect).select().take(enough)) < enough:
-            sampling_ratio = 1
-    found = sorted(infer_column_types(spark, path, sampling_ratio, dialect, tolerance).collect(), key=itemgetter(1))
-    if not found:
+    """The schema of the files, judged on all their lines unless ``sampling_ratio`` asks for a random share."""
+    schema = infer_schema(read_text_fields(spark, path, dialect, sampling_ratio), dialect, tolerance)
+    if not schema:
         raise ValueError(f"no CSV header found in {path}")
-    return StructType([StructField(name, DataType.fromDDL(_READ_AS[kind])) for name, _, kind in found])
+    return schema
+
+
+def infer_schema(fields: DataFrame, dialect: CsvDialect = PLAIN_CSV, tolerance: float = 0) -> StructType:
+    """For each column of text, the narrowest type that fits its values, and text if it has none.
+
+    Up to a share of ``tolerance``, stray text such as ``n/a`` does not make a column text.
+    """
+    values = fields.select(F.posexplode(F.array(quote_all(fields.columns)).cast("array<string>")))
+    kinds = values.where(F.isnotnull("col")).groupBy("pos", _narrowest_type(F.col("col"), dialect)).count()
+    counts = [{} for _ in fields.columns]
+    for position, kind, count in kinds.collect():
+        counts[position][kind] = count
+    chosen = zip(fields.columns, (_common_type(own, tolerance) for own in counts), strict=True)
+    types = {kind: DataType.fromDDL(name) for kind, name in _READ_AS.items()}
+    return StructType([StructField(name, types[kind], metadata={INFERRED_TYPE: kind}) for name, kind in chosen])
+
+
+def typed_fields(fields: DataFrame, schema: StructType, dialect: CsvDialect, strict: bool = True) -> DataFrame:
+    """Text fields in their inferred types. A value that does not fit fails the job, or unless ``strict`` is null."""
+
+    def typed(field: StructField) -> Column:
+        text, value = column(field.name), _value(field, dialect)
+        message = F.concat(F.lit(f"{field.name} was inferred as {field.metadata[INFERRED_TYPE]} but holds: "), text)
+        checked = F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message))) if strict else value
+        return checked.alias(field.name, metadata=field.metadata)
+
+    return fields.select([typed(field) for field in schema])
+
+
+def misfits(fields: DataFrame, schema: StructType, dialect: CsvDialect) -> DataFrame:
+    """Every value that does not fit its column's type: ``column_name``, ``value`` and all ``fields`` of its line."""
+
+    def if_unfit(field: StructField) -> Column:
+        text = column(field.name)
+        entry = F.struct(F.lit(field.name).alias("column_name"), text.alias("value"))
+        return F.when(text.isNotNull() & _value(field, dialect).isNull(), entry)
+
+    unfit = F.inline(F.array_compact(F.array([if_unfit(field) for field in schema])))
+    return fields.select(unfit, F.array(quote_all(fields.columns)).alias("fields"))
+
+
+def _value(field: StructField, dialect: CsvDialect) -> Column:
+    return _parser(field.metadata[INFERRED_TYPE], dialect)(column(field.name))
+
+
+def _parser(kind: str, dialect: CsvDialect) -> Callable[[Column], Column]:
+    def any_time(text: Column) -> Column:
+        usual = parse_as(text, "timestamp_ntz", None if dialect.export_types_only else ORDINARY_TIME)
+        if dialect.time_format is None:
+            return usual
+        own_format = F.lit(dialect.time_format)
+        is_own = F.try_to_timestamp(text, own_format).isNotNull()
+        return F.when(is_own, F.to_timestamp_ntz(text, own_format)).otherwise(usual)
+
+    return any_time if kind == "timestamp" else lambda text: parse_as(text, _READ_AS[kind])
+
 
+def _narrowest_type(text: Column, dialect: CsvDialect) -> Column:
+    """Tests stop at the first that fits, so most fields cost one or two."""
+    others = ["double", "timestamp"] if dialect.export_types_only else ["double", "boolean", "date", "timestamp"]
+    whole = (F.when(parse_as(text, kind).isNotNull(), kind) for kind in ("int", "bigint"))
+    rest = (F.when(_parser(kind, dialect)(text).isNotNull(), kind) for kind in others)
+    return F.coalesce(*whole, *rest, F.lit("string"))
 
-def _narrowest_type(field: Column, tolerance: float) -> Column:
-    def fitting(type_name: str) -> Column:
-        return F.count(parse_as(field, type_name))
 
-    numbers, enough = fitting("double"), F.count(field) * (1 - tolerance)
-    number_type = F.when(fitting("int") == numbers, "int").when(fitting("bigint") == numbers, "bigint")
-    return (
-        F.when(numbers >= enough, number_type.otherwise("double"))
-        .when(fitting("timestamp_ntz") >= enough, "timestamp")
-        .otherwise("string")
-    )
+def _common_type(counts: dict[str, int], tolerance: float) -> str:
+    """The narrowest type that all counted kinds of value fit."""
+    is_stray = counts.get("string", 0) <= tolerance * sum(counts.values())
+    seen = [kind for kind in counts if kind != "string" or not is_stray] or ["string"]
+    return next(kind for kind in _READ_AS if all(kind in (own, *_WIDER.get(own, ()), "string") for own in seen))

@@ -8,19 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType, VariantType
 
-from flowsieve.functions.columns import quote
 from flowsieve.functions.numbers import total
 from flowsieve.functions.parsing import ISO_TIME, parse_as
+from flowsieve.schema import INFERRED_TYPE
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NON_FINITE = ("Infinity", "-Infinity", "NaN")
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One row per line that is one complete JSON object. Absent and ill-typed values are null."""
-    as_written = StructType([StructField(field.name, _type_to_parse(field.dataType)) for field in schema])
-    records = _object_lines(spark, path).select(F.from_json("value", as_written).alias("record"))
-    return records.select([_checked_value(field).alias(field.name) for field in schema])
+    """One row per line that is one complete JSON object. Absent and ill-typed values are null.
+
+    A column that was inferred as text keeps numbers and nested values too, as they are written.
+    """
+    as_written = StructType([StructField(field.name, _type_to_parse(field)) for field in schema])
+    # Fields are taken by position, since keys may differ only in case.
+    numbered = StructType([StructField(f"field_{place}", field.dataType) for place, field in enumerate(as_written)])
+    records = _object_lines(spark, path).select(F.inline(F.array(F.from_json("value", as_written).cast(numbered))))
+    values = (_checked_value(F.col(name), field) for name, field in zip(numbered.names, schema, strict=True))
+    return records.select([value.alias(f.name, metadata=f.metadata) for value, f in zip(values, schema, strict=True)])
 
 
 def infer_key_types(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +63,8 @@ def infer_json_schema(spark: SparkSession, path: str) -> StructType:
     keys = sorted(infer_key_types(spark, path).collect())
     if not keys:
         raise ValueError(f"no JSON values found in {path}")
-    return StructType([StructField(key.column_name, DataType.fromDDL(key.data_type)) for key in keys])
+    fields = (StructField(name, DataType.fromDDL(kind), metadata={INFERRED_TYPE: kind}) for name, kind, *_ in keys)
+    return StructType(list(fields))
 
 
 def _object_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,16 +74,15 @@ def _object_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).where(is_braced & (F.array_size(objects) == 1))
 
 
-def _type_to_parse(wanted: DataType) -> DataType:
+def _type_to_parse(field: StructField) -> DataType:
     """Asked for a string, Spark would hand over the text of a number or an object, so it is asked for a variant."""
-    if isinstance(wanted, StringType):
+    if isinstance(field.dataType, StringType) and INFERRED_TYPE not in field.metadata:
         return VariantType()
-    return StringType() if isinstance(wanted, TimestampNTZType) else wanted
+    return StringType() if isinstance(field.dataType, TimestampNTZType) else field.dataType
 
 
-def _checked_value(field: StructField) -> Column:
-    value = F.col(f"record.{quote(field.name)}")
-    if isinstance(field.dataType, StringType):
+def _checked_value(value: Column, field: StructField) -> Column:
+    if isinstance(_type_to_parse(field), VariantType):
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
     if isinstance(field.dataType, TimestampNTZType):
         return parse_as(value, "timestamp_ntz", ISO_TIME)

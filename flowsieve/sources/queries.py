@@ -9,7 +9,7 @@ from flowsieve.sources.csv_types import infer_column_types
 from flowsieve.sources.json_files import infer_key_types, read_json
 from flowsieve.sources.tables import read_table
 
-RESTORED_EXPORTS = CsvDialect(first_header=EXPORT_SCHEMA.names[0])
+RESTORED_EXPORTS = CsvDialect(first_header=EXPORT_SCHEMA.names[0], export_types_only=True)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

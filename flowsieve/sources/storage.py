@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterator
-from itertools import islice
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -11,9 +10,9 @@ from pyspark.sql import SparkSession
 # A stream works off a backlog of files in batches of at most this size.
 MAX_BYTES_PER_BATCH = 256 << 30
 
-# What a table's folder may hold: part files, partition folders, other JSON or Parquet files, and hidden entries.
-_TABLE_ENTRY = re.compile(r"part-.*|.*=.*|.*\.(jsonl?|parquet)(\.\w+)?|[_.].*")
-_ENTRIES_CHECKED = 200
+# What a table's folder may hold: partition folders and hidden entries, and besides those only files of rows.
+_PARTITION_OR_HIDDEN = re.compile(r".*=.*|[_.].*")
+_ROW_FILE = re.compile(r"part-.*|.*\.jsonl?(\.\w+)?")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -80,6 +79,11 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise ``ValueError`` if what is at the path does not look like a table, as after a slip in the settings."""
     file_system, location = locate(spark, path)
-    entries = islice(matching_names(spark, f"{path}/*"), _ENTRIES_CHECKED)
-    if file_system.isFile(location) or not all(map(_TABLE_ENTRY.fullmatch, entries)):
-        raise ValueError(f"{path} is not a table and will not be replaced")
+
+    def belongs(entry: JavaObject) -> bool:
+        name = entry.getPath().getName()
+        return bool(_PARTITION_OR_HIDDEN.fullmatch(name) or _ROW_FILE.fullmatch(name) and entry.isFile())
+
+    if file_system.exists(location):
+        if file_system.isFile(location) or not all(map(belongs, file_system.listStatus(location))):
+            raise ValueError(f"{path} is not a table and will not be replaced")

@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 from flowsieve.schema import EXPORT_SCHEMA
 from flowsieve.sources import queries
 from flowsieve.sources.archive import deliver_feed, restore_files, restored_file_name
-from flowsieve.sources.csv_files import CsvDialect, read_csv
-from flowsieve.sources.csv_types import infer_column_types, infer_csv_schema
+from flowsieve.sources.csv_files import CsvDialect, read_csv, read_text_fields
+from flowsieve.sources.csv_types import infer_column_types, infer_csv_schema, typed_fields
 from flowsieve.sources.json_files import infer_json_schema, infer_key_types, read_json
 from flowsieve.sources.tables import read_feed, read_table
-from tests.support import INF, NAN, assert_same_rows, write_lines
+from tests.support import INF, NAN, assert_same_rows, at, messages_of, table_of, write_lines
 
 
 def test_an_unreadable_field_damages_only_itself(spark, tmp_path):
@@ -46,8 +46,8 @@ def test_inference_picks_the_narrowest_type_that_fits(spark, tmp_path):
 
 
 def test_the_sample_is_drawn_from_every_file(spark, tmp_path):
-    write_lines(tmp_path / "a.csv", "n", *["1"] * 2000)
-    folder = write_lines(tmp_path / "later" / "z.csv", "n", *["1.5"] * 200)
+    folder = write_lines(tmp_path / "a.csv", "n", *["1"] * 2000)
+    write_lines(tmp_path / "later" / "z.csv", "n", *["1.5"] * 200)
     assert_same_rows(infer_column_types(spark, folder, sampling_ratio=0.1), [("n", 1, "double")])
 
 
@@ -56,9 +56,25 @@ def test_tolerance_forgives_stray_text_but_not_a_rare_fraction(spark, tmp_path):
     assert infer_csv_schema(spark, folder, 1, tolerance=0.01).simpleString() == "struct<packets:bigint,rate:double>"
 
 
-def test_a_file_too_small_to_sample_is_judged_in_full(spark, tmp_path):
-    folder = write_lines(tmp_path / "a.csv", "packets,rate", "1,1", "2,1.5")
-    assert infer_csv_schema(spark, folder, 0.1).simpleString() == "struct<packets:bigint,rate:double>"
+def test_booleans_dates_and_times_in_usual_or_given_formats_are_inferred(spark, tmp_path):
+    lines = [
+        "flag,day,time,local,mixed",
+        "true,2025-03-09,2025-03-09 02:30:00,09/03/2025 02:30,true",
+        "False,,2025-03-09T02:30:00.000001,31/12/2025 23:59,1",
+    ]
+    folder, dialect = write_lines(tmp_path / "a.csv", *lines), CsvDialect(time_format="dd/MM/yyyy HH:mm")
+    rows = typed_fields(read_text_fields(spark, folder), infer_csv_schema(spark, folder, dialect=dialect), dialect)
+    early = datetime(2025, 3, 9, 2, 30)
+    late = (False, None, early.replace(microsecond=1), datetime(2025, 12, 31, 23, 59), "1")
+    assert_same_rows(rows, [(True, early.date(), early, early, "true"), late])
+
+
+def test_columns_of_different_files_are_matched_by_their_exact_names(spark, tmp_path):
+    write_lines(tmp_path / "day 1.csv", "", ",n,name", "0,1, a", ",n,name", "1,2")
+    write_lines(tmp_path / "later" / "b.csv", "name,rate,n", "n,inf,3")
+    fields = read_text_fields(spark, str(tmp_path), CsvDialect(match_by_header=True))
+    assert fields.columns == ["n", "name", "rate"]
+    assert_same_rows(fields, [("1", " a", None), ("2", None, None), ("3", "n", "inf")])
 
 
 def test_unnamed_and_repeated_headers_get_names_of_their_own(spark, tmp_path):
@@ -124,3 +140,19 @@ def test_the_feed_is_delivered_whole_and_in_the_order_it_was_sent(spark, odd_dir
     first, second, third = (spark.read.parquet(path).toArrow()["sent_at"].to_pylist() for path in delivery)
     assert max(first) < min(second) and max(second) < min(third)
     assert_same_rows(spark.read.parquet(delivery.folder, recursiveFileLookup=True), feed)
+
+
+def test_keys_that_differ_only_in_case_and_mixed_values_can_be_read(spark, tmp_path):
+    folder = write_lines(tmp_path / "a.json", '{"rate": 1, "Rate": 2}', '{"Rate": "high"}')
+    assert_same_rows(read_json(spark, folder, infer_json_schema(spark, folder)), [("2", 1), ("high", None)])
+
+
+def test_a_file_with_a_long_name_is_restored(spark):
+    lines = [("é" * 125, 1, "long"), ("", 1, "unnamed")]
+    folder = restore_files(table_of(spark, "file_name STRING, line_no BIGINT, line_text STRING", lines))
+    restored = spark.read.text(folder, recursiveFileLookup=True).select(restored_file_name(), "value")
+    assert_same_rows(restored, [(name, text) for name, _, text in lines])
+
+
+def test_messages_sent_at_one_moment_still_arrive_in_waves(spark):
+    assert len(list(deliver_feed(messages_of(spark, *[{"sent_at": at(0)}] * 4)))) == 2

@@ -1,3 +1,5 @@
+from itertools import permutations
+
 import pytest
 
 from flowsieve.operators.reports import REPORT_NAMES, FlowTally
@@ -61,3 +63,9 @@ def test_unusable_columns_are_named_before_any_work(spark):
         FlowTally.of(flows.drop("dst_port"))
     with pytest.raises(ValueError, match="must be numeric: fwd_pkts"):
         FlowTally.of(flows.withColumn("fwd_pkts", flows.label))
+
+
+def test_mean_durations_are_exact_in_any_order_of_rows(spark):
+    orders = enumerate(permutations([2**62, 1, -(2**62)]))
+    flows = flows_of(spark, *({"label": str(n), "flow_duration": value} for n, order in orders for value in order))
+    assert rows_of(FlowTally.of(flows).combined().flow_duration_stats().select("mean_duration")) == [(0.33,)] * 6

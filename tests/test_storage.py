@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from flowsieve.operators.cleaning import silver_of
 from flowsieve.plans import queries
+from flowsieve.sources import batch_log
 from flowsieve.sources.dated_table import Change, DatedTable
 from flowsieve.sources.layers import read_layer, split_into_layers, write_layer
 from flowsieve.sources.scratch import SHARED_FOLDER_SETTING, new_folder, shared_folder
@@ -48,6 +49,25 @@ def test_only_something_that_looks_like_a_table_is_replaced(spark, tmp_path):
     assert export.exists()
 
 
+@pytest.mark.parametrize("precious", ["raw_export.csv", "flows.parquet", "flows.json/part-0.json"])
+def test_one_foreign_entry_among_many_parts_protects_a_folder(spark, tmp_path, precious):
+    for name in (*(f"part-{number:03}.json" for number in range(250)), precious):
+        write_lines(tmp_path / name)
+    with pytest.raises(ValueError, match="will not be replaced"):
+        write_layer(spark.range(1), str(tmp_path))
+
+
+def test_a_batch_log_holds_every_batch_once_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "FAN_IN", 3)
+    log = batch_log.BatchLog(spark, str(tmp_path), StructType.fromDDL("id BIGINT"), ["id"])
+    for batch in (*range(11), 10, 8):
+        log.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert_same_rows(log.read(), spark.range(11))
+    assert len(list(tmp_path.iterdir())) == 5
+    with pytest.raises(ValueError, match="cannot take batch 12"):
+        log.append(spark.range(1), 12)
+
+
 def test_silver_read_without_its_schema_loses_no_value(spark, odd_dir):
     silver = silver_of(read_flows(spark, odd_dir)).drop("bulk_rate")
     inferred = queries.silver_json_scan(spark, odd_dir)
