@@ -19,7 +19,7 @@ from flowsieve.streaming.jobs import STREAM_JOBS
 
 log = logging.getLogger("flowsieve")
 
-_PATH_OPTIONS = ("input", "bronze", "silver", "gold")
+_PATH_OPTIONS = ("input", "bronze", "silver", "gold", "rejects")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -63,7 +63,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, metavar="PATH", help="folder in which the input files arrive")
     stream.add_argument("--root", required=True, metavar="PATH", help="folder for the job's tables and checkpoint")
     stream.add_argument("--export", metavar="PATH", help="Parquet flows to learn from, for the first start only")
-    stream.add_argument("--horizon", help="such as '7 days': bound the job's state, and ignore older messages")
+    stream.add_argument("--horizon", help="such as '7 days': bound the job's state, and drop and count older messages")
     stream.add_argument("--once", action="store_true", help="stop after catching up with what has arrived")
 
     command("list", _list_queries, "List the ready-made queries.")
@@ -80,7 +80,7 @@ def _add_refresh_options(command: ArgumentParser) -> None:
     for name in _PATH_OPTIONS:
         command.add_argument(f"--{name}", dest=f"{name}_path", metavar="PATH")
     command.add_argument("--schema", help="'standard', 'infer' (the default) or a DDL column list")
-    command.add_argument("--sampling-ratio", type=float, help="share of the CSV lines from which types are inferred")
+    command.add_argument("--sampling-ratio", type=float, help="infer types from this share of the CSV lines, not from all")
     command.add_argument("--layer-format", choices=FORMAT_OPTIONS, help="format of bronze and silver")
 
 
@@ -124,7 +124,7 @@ def _run_stream(options: Namespace) -> None:
     if options.once:
         job.catch_up()
     else:
-        job.start().awaitTermination()
+        job.run()
 
 
 def _list_queries(_: Namespace) -> None:

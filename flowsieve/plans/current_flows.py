@@ -1,34 +1,38 @@
 """Stored tables with the current record of every flow, kept up to date from the message feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from flowsieve.functions.flows import flow_date
-from flowsieve.operators.versions import MESSAGE_ORDER, latest_per_flow
+from flowsieve.operators.versions import latest_per_flow
 from flowsieve.schema import FLOW_COLUMNS, FLOW_SCHEMA, MESSAGE_FIELDS
-from flowsieve.sources.dated_table import Change, DatedTable, Rewrite
+from flowsieve.sources.batch_log import BatchLog, with_hash_among
 from flowsieve.sources.layers import read_layer, write_layer
-from flowsieve.sources.scratch import Workspace
 
 
 class LatestMessages:
     """Per ``flow_id``, the ``message_id`` and ``sent_at`` of its newest message, and the chosen flow columns.
 
-    The table is laid out by flow date. New flows and most corrections concern recent days, so a merge reads only the
-    key columns of the other days and rewrites none of them.
+    A merge appends its batch's winners and reads nothing. Older versions are passed over by readers, and dropped
+    whenever the log merges segments.
     """
 
     def __init__(self, spark: SparkSession, path: str, flow_columns: tuple[str, ...] = FLOW_COLUMNS):
         fields = [FLOW_SCHEMA["flow_id"], *MESSAGE_FIELDS, *(FLOW_SCHEMA[name] for name in flow_columns)]
-        self._columns = [field.name for field in fields]
-        self.table = DatedTable(spark, path, StructType([*fields, StructField("flow_date", DateType())]), "flow_date")
+        self.columns = [field.name for field in fields]
+        schema = StructType([*fields, StructField("_hash", LongType())])
+        self.log = BatchLog(spark, path, schema, ["_hash"], latest_per_flow)
+
+    def merge(self, messages: DataFrame, batch: int) -> None:
+        """Insert new flows and replace older versions. Neither the order of messages nor a repeated batch matters."""
+        self.log.append(_hashed(latest_per_flow(messages.select(*self.columns))), batch)
 
-    def merge(self, messages: DataFrame, batch: str | int) -> Rewrite:
-        """Insert new flows and replace older versions. Neither order nor repetition of batches matters."""
-        return self.table.apply(batch, partial(_newer_versions, messages.select(*self._columns, flow_date())))
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current versions of all flows, or of those whose ``flow_id`` occurs in ``among``."""
+        versions = self.log.read()
+        if among is not None:
+            versions = with_hash_among(versions, _hashed(among)).join(among, "flow_id", "left_semi")
+        return latest_per_flow(versions.select(*self.columns))
 
 
 class CurrentFlows:
@@ -47,27 +51,16 @@ class CurrentFlows:
         """Replace the export. Of its rows that share a ``flow_id``, the one with the highest ``row_idx`` is kept."""
         write_layer(latest_per_flow(flows, ["row_idx"]).select("flow_id", *FLOW_COLUMNS), self._export_path, "parquet")
 
-    def merge(self, messages: DataFrame, batch: str | int) -> None:
-        """Insert new flows and replace older versions, at a cost that does not depend on the size of the export."""
+    def merge(self, messages: DataFrame, batch: int) -> None:
+        """Insert new flows and replace older versions. Batches are numbered from 0, and one may be repeated."""
         self._messages.merge(messages, batch)
 
     def read(self) -> DataFrame:
         """One row per flow. ``message_id`` and ``sent_at`` are null where the record is still that of the export."""
-        sent = self._messages.table.read().drop("flow_date")
+        sent = self._messages.read()
         unchanged = read_layer(self._spark, self._export_path).join(sent, "flow_id", "left_anti")
         return sent.unionByName(unchanged, allowMissingColumns=True)
 
 
-def _newer_versions(messages: DataFrame, stored: DataFrame, work: Workspace) -> Change:
-    version = F.struct(*MESSAGE_ORDER)
-    # Spark can send a small batch to the stored keys for a semi join; an outer join would have to shuffle them all.
-    known = stored.join(messages.select("flow_id").distinct(), "flow_id", "left_semi").select(
-        "flow_id", version.alias("stored_version"), F.col("flow_date").alias("stored_date")
-    )
-    is_new = F.isnull("stored_version")
-    offered = latest_per_flow(messages).join(known, "flow_id", "left")
-    accepted = work.store(offered.where(is_new | (version > F.col("stored_version"))), "accepted")
-    return Change(
-        insert=accepted.drop("stored_version", "stored_date"),
-        delete=accepted.where(~is_new).select("flow_id", F.col("stored_date").alias("flow_date")),
-    )
+def _hashed(flows: DataFrame) -> DataFrame:
+    return flows.withColumn("_hash", F.xxhash64("flow_id"))

@@ -1,70 +1,49 @@
 """A silver table that grows batch by batch and still holds every row once."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from flowsieve.functions.columns import all_of, quote_all, same_keys
+from flowsieve.functions.columns import same_keys
 from flowsieve.functions.flows import flow_date
 from flowsieve.functions.times import on_dates
 from flowsieve.operators.cleaning import deduplicate
-from flowsieve.schema import BRONZE_SCHEMA
-from flowsieve.sources import storage
+from flowsieve.schema import BRONZE_SCHEMA, FLOW_COLUMNS
+from flowsieve.sources.batch_log import BatchLog, with_hash_among
 from flowsieve.sources.dated_table import distinct_dates
 
-_STORED_SCHEMA = StructType([*BRONZE_SCHEMA, StructField("batch", LongType()), StructField("flow_date", DateType())])
-
-
-def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that do not occur in ``unwanted``.
-
-    Only unwanted rows with a matching hash are compared in full. The hashes of a small batch can be sent to a large
-    table, which then is not shuffled.
-    """
-    row_hash = F.xxhash64(*quote_all(rows.columns))
-    offered = rows.withColumn("_hash", row_hash)
-    lookalikes = unwanted.withColumn("_hash", row_hash).join(offered.select("_hash"), "_hash", "left_semi")
-    equal = same_keys("offered", "unwanted", ["_hash", *rows.columns])
-    return offered.alias("offered").join(lookalikes.alias("unwanted"), equal, "left_anti").drop("_hash")
+_STORED_SCHEMA = StructType([*BRONZE_SCHEMA, StructField("flow_date", DateType()), StructField("_hash", LongType())])
 
 
-@dataclass(frozen=True)
 class GrowingSilver:
-    """Flow records as Parquet in folders ``batch=<n>/flow_date=<date>``.
+    """Distinct flow records in a batch log, stored with their date and hash and sorted by those.
 
-    Copies of a row share its date, so a batch is compared only with the stored rows of its own dates, however late
-    it comes. It is compared only with earlier batches and replaces its own folder, so it can be repeated.
+    Copies of a row share both. So a batch reads only the hashes of its own dates, however late it comes, and whole
+    stored rows only where a hash matches.
     """
 
-    spark: SparkSession
-    path: str
-
-    def read(self, *conditions: Column) -> DataFrame:
-        """The stored rows. Conditions may also test ``batch`` and ``flow_date``."""
-        storage.make_folder(self.spark, self.path)
-        stored = self.spark.read.schema(_STORED_SCHEMA).parquet(self.path)
-        return stored.where(all_of(conditions)).drop("batch", "flow_date")
+    def __init__(self, spark: SparkSession, path: str):
+        self._log = BatchLog(spark, path, _STORED_SCHEMA, ["flow_date", "_hash"])
 
-    def append_unseen(self, rows: DataFrame, batch: int) -> None:
-        """Store those distinct rows that no batch from 0 up to this one holds."""
-        unseen = deduplicate(rows)
-        if batch > 0:
-            dates = distinct_dates(rows.select(flow_date()), "flow_date")
-            earlier = self.read(F.col("batch").between(0, batch - 1), on_dates(F.col("flow_date"), dates))
-            unseen = without_rows(unseen, earlier)
-        self.replace_batch(unseen, batch)
+    def read(self) -> DataFrame:
+        return self._log.read().select(*FLOW_COLUMNS)
 
-    def replace_batch(self, rows: DataFrame, batch: int) -> None:
-        """Make the rows, unchecked, the content of one batch."""
-        _write_by_date(rows, f"{self.path}/batch={batch}")
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those distinct rows that the table does not hold."""
+        if not len(self._log):
+            return deduplicate(rows)
+        offered = _with_index(rows)
+        same_days = self._log.read().where(on_dates(F.col("flow_date"), distinct_dates(offered, "flow_date")))
+        matches = same_days.select("_hash").join(offered.select("_hash").distinct(), "_hash", "left_semi")
+        lookalikes, equal = with_hash_among(same_days, matches), same_keys("new", "old", ["_hash", *FLOW_COLUMNS])
+        new = _with_index(deduplicate(rows)).alias("new")
+        return new.join(lookalikes.alias("old"), equal, "left_anti").select(*FLOW_COLUMNS)
 
-    def restart(self, rows: DataFrame, batch: int) -> None:
-        """Replace the whole table by one batch of distinct rows."""
-        _write_by_date(deduplicate(rows).withColumn("batch", F.lit(batch)), self.path, "batch")
+    def append_unseen(self, rows: DataFrame, batch: int) -> None:
+        """Store the unseen rows as the batch with this number, counted from 0. Repeating a batch changes nothing."""
+        if batch >= len(self._log):
+            self._log.append(_with_index(self.unseen(rows)), batch)
 
 
-def _write_by_date(rows: DataFrame, path: str, *outer_folders: str) -> None:
-    writer = rows.select("*", flow_date()).hint("rebalance", "flow_date").write
-    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", [*outer_folders, "flow_date"])
+def _with_index(rows: DataFrame) -> DataFrame:
+    return rows.select(*FLOW_COLUMNS, flow_date(), F.xxhash64(*FLOW_COLUMNS).alias("_hash"))

@@ -2,8 +2,8 @@
 
 New files move the column means, and with them every value that was filled in before. Silver is therefore kept in
 two parts. Rows without a gap to fill never change and are only ever added to. Rows with one are set aside, filled
-again after each batch, and replace their former selves. The means come from stored per-batch means, and of the
-earlier complete rows a run reads only the floating-point columns and the dates that its new rows have.
+again once at the end of a run, and replace their former selves. The means come from stored per-batch means, and of
+the earlier complete rows a run reads little more than their hashes.
 """
 
 from dataclasses import dataclass
@@ -11,20 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import all_of, any_of, is_true
+from flowsieve.functions.columns import all_of, is_true
 from flowsieve.functions.numbers import is_finite
-from flowsieve.operators.cleaning import Means, column_means, columns_of_type, deduplicate, drop_columns, fill_gaps
-from flowsieve.plans.growing_silver import GrowingSilver, without_rows
+from flowsieve.operators.cleaning import Means, column_means, columns_of_type, drop_columns, fill_gaps
+from flowsieve.plans.growing_silver import GrowingSilver
 from flowsieve.schema import BRONZE_SCHEMA, EXPORT_SCHEMA, ID_HEADERS, with_table_names
 from flowsieve.sources.csv_files import watch_csv
-from flowsieve.sources.storage import require_apart
-
-_FILLED_BATCH = -1
+from flowsieve.sources.storage import exists, matching_names, require_apart, write_text
 
 
 @dataclass(frozen=True)
 class IncrementalRefresh:
-    """Refreshes the Parquet folders ``bronze``, ``means``, ``gaps`` and ``silver`` of ``root`` from ``landing``.
+    """Refreshes the folders ``bronze``, ``means``, ``gaps``, ``complete`` and ``filled`` of ``root`` from ``landing``.
 
     The record of ingested files is the checkpoint of Spark's file source, in ``root/ingested``. It assigns files
     to a numbered batch before they are read, and every write of a batch replaces a folder, so a run that is
@@ -35,9 +33,10 @@ class IncrementalRefresh:
     landing: str
     root: str
 
-    @property
-    def silver(self) -> GrowingSilver:
-        return GrowingSilver(self.spark, f"{self.root}/silver")
+    def silver(self) -> DataFrame:
+        """The stored complete rows and the stored filled ones."""
+        _, settled_since = self._overall_means()
+        return self._part("complete", settled_since).read().union(self._read("filled"))
 
     def bronze(self) -> DataFrame:
         return self._read("bronze").drop("batch")
@@ -48,22 +47,26 @@ class IncrementalRefresh:
         arrivals = with_table_names(drop_columns(watch_csv(self.spark, self.landing, EXPORT_SCHEMA), ID_HEADERS))
         writer = arrivals.writeStream.foreachBatch(self.take_batch).trigger(availableNow=True)
         writer.start(checkpointLocation=f"{self.root}/ingested").awaitTermination()
+        # The mark follows the refill, so one that a stop cut short is made up for even if no file is new.
+        batches = len(list(matching_names(self.spark, f"{self.root}/means/batch=*")))
+        mark = f"{self.root}/filled/_batches-{batches}"
+        if batches and not exists(self.spark, mark):
+            self._fill_again(*self._overall_means())
+            write_text(self.spark, mark, "")
 
     def take_batch(self, new_rows: DataFrame, batch: int) -> None:
-        """Add one batch of parsed rows to bronze, the means and silver."""
+        """Add one batch of parsed rows to bronze and the means, and its unseen rows to the complete or the gaps."""
         self._store(new_rows, "bronze", batch)
         new_rows = self._read(f"bronze/batch={batch}")
         self._store(column_means(new_rows), "means", batch)
         means, settled_since = self._overall_means()
 
         is_complete = all_of(is_true(is_finite(name)) for name, mean in means.items() if mean is not None)
-        self._store(new_rows.where(~is_complete), "gaps", batch)
-        complete = fill_gaps(new_rows.where(is_complete), means)
-        if batch == settled_since:
-            self.silver.restart(complete, batch)
-        else:
-            self.silver.append_unseen(complete, batch)
-        self._fill_again(means, settled_since)
+        with_gaps = new_rows.where(~is_complete)
+        if 0 < batch == settled_since:
+            with_gaps = with_gaps.union(self._read("bronze").where(F.col("batch") < batch).drop("batch"))
+        for name, rows in {"gaps": with_gaps, "complete": new_rows.where(is_complete)}.items():
+            self._part(name, settled_since).append_unseen(fill_gaps(rows, dict.fromkeys(means)), batch - settled_since)
 
     def _overall_means(self) -> tuple[Means, int]:
         """The means of all batches, and the latest batch that brought some column its first finite value.
@@ -78,17 +81,11 @@ class IncrementalRefresh:
         return means, max((first_batch for _, _, first_batch in columns), default=0)
 
     def _fill_again(self, means: Means, settled_since: int) -> None:
-        batch = F.col("batch")
-        with_gaps = self._read("gaps").where(batch >= settled_since)
-        with_gaps = with_gaps.union(self._read("bronze").where(batch < settled_since)).drop("batch")
-        # A filled row can only equal a complete row that happens to hold one of the means.
-        holds_mean = any_of(
-            F.col(name) == F.lit(mean).cast(BRONZE_SCHEMA[name].dataType) for name, mean in means.items()
-        )
-        filled, lookalikes = deduplicate(fill_gaps(with_gaps, means)), self.silver.read(batch >= 0, holds_mean)
-        if not lookalikes.isEmpty():
-            filled = without_rows(filled, lookalikes)
-        self.silver.replace_batch(filled, _FILLED_BATCH)
+        filled = fill_gaps(self._part("gaps", settled_since).read(), means)
+        self._part("complete", settled_since).unseen(filled).write.parquet(f"{self.root}/filled", mode="overwrite")
+
+    def _part(self, name: str, settled_since: int) -> GrowingSilver:
+        return GrowingSilver(self.spark, f"{self.root}/{name}/since-{settled_since}")
 
     def _store(self, rows: DataFrame, table: str, batch: int) -> None:
         rows.write.parquet(f"{self.root}/{table}/batch={batch}", mode="overwrite")

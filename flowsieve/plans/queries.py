@@ -3,23 +3,41 @@
 Each stores its tables in a new scratch folder and returns what it reads back from there.
 """
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowsieve.functions.columns import quote_all
 from flowsieve.operators import reports
-from flowsieve.operators.cleaning import drop_columns, silver_of
-from flowsieve.operators.tasks import cached
+from flowsieve.operators.cleaning import drop_columns, fit_means, silver_of
+from flowsieve.operators.tasks import cached, exact_names
 from flowsieve.plans import history, refresh
 from flowsieve.plans.current_flows import CurrentFlows
 from flowsieve.plans.daily_traffic import backfill_daily_traffic, daily_traffic_table, publish_daily_traffic
+from flowsieve.plans.flow_archive import FlowArchive
 from flowsieve.plans.gold import read_report, read_reports, write_report
 from flowsieve.plans.incremental import IncrementalRefresh
 from flowsieve.plans.settings import RefreshSettings
-from flowsieve.schema import EXPORT_SCHEMA, FEED_SCHEMA, ID_COLUMNS, TABLE_ROLES, ColumnRoles, with_table_names
+from flowsieve.schema import (
+    EXPORT_SCHEMA,
+    FEED_SCHEMA,
+    ID_COLUMNS,
+    INFERRED_TYPE,
+    TABLE_ROLES,
+    ColumnRoles,
+    with_table_names,
+)
 from flowsieve.sources.archive import deliver_feed, deliver_files, restore_files
 from flowsieve.sources.json_files import infer_json_schema, read_json
 from flowsieve.sources.layers import read_layer, write_layer
+from flowsieve.sources.queries import RESTORED_EXPORTS, bronze_json_scan, csv_scan
 from flowsieve.sources.scratch import new_folder
-from flowsieve.sources.tables import read_feed, read_flows, read_table, table_path
+from flowsieve.sources.tables import read_feed, read_flows, read_table, small_table, table_path
+
+# The first day whose rows the archive keeps.
+ARCHIVE_START = date(2025, 2, 15)
 
 PROBE_ROLES = ColumnRoles(
     label="verdict",
@@ -83,6 +101,32 @@ def configured_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stacked_gold(spark, settings)
 
 
+def inferred_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refresh of the archived CSV exports without a schema: gold stacked, and each bronze column's type."""
+    settings = replace(export_settings(spark, data_dir), input_schema=None, csv=RESTORED_EXPORTS)
+    refresh.full_refresh(spark, settings)
+    return _gold_and_columns(spark, settings, "bronze").drop("mean_value")
+
+
+def foreign_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver and gold from the archived JSON Lines layer without a schema: gold stacked, and each silver column."""
+    bronze = restore_files(read_table(spark, data_dir, "json_lines"))
+    settings = RefreshSettings.under(new_folder(spark, "refresh"), bronze_path=bronze)
+    refresh.transform(spark, settings)
+    refresh.aggregate(spark, settings)
+    return _gold_and_columns(spark, settings, "silver")
+
+
+def flow_archive(spark: SparkSession, data_dir: str, expire_before: date = ARCHIVE_START) -> DataFrame:
+    """Archive the JSON, CSV and typed flows, expire the oldest, and return the totals per origin, date and label."""
+    archive = FlowArchive(spark, new_folder(spark, "archive"))
+    for origin, read in {"json_lines": bronze_json_scan, "csv_lines": csv_scan, "flows": read_flows}.items():
+        archive.load(origin, read(spark, data_dir))
+    archive.expire(expire_before)
+    archive.compact()
+    return archive.summary()
+
+
 def bronze_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the uncleaned flows as a JSON Lines layer, and return them with types and non-finite values intact."""
     return read_layer(spark, _stored(drop_columns(read_flows(spark, data_dir), ID_COLUMNS), "bronze"))
@@ -137,7 +181,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in exports:
         job.run()
     job.run()
-    return job.silver.read()
+    return job.silver()
 
 
 def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,3 +222,19 @@ def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _stacked_gold(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
     return reports.stack_reports(read_reports(spark, settings.gold_path), settings.roles)
+
+
+def _gold_and_columns(spark: SparkSession, settings: RefreshSettings, layer: str) -> DataFrame:
+    """Gold in types that do not depend on what was inferred, and under it one row per column of a stored layer."""
+    with exact_names(spark):
+        rows = read_layer(spark, *settings.paths(f"{layer}_path"))
+        counts, means = rows.select([F.count(name) for name in quote_all(rows.columns)]).first(), fit_means(rows)
+    columns = [
+        (f"{layer}_schema", name, rows.schema[name].metadata.get(INFERRED_TYPE, kind), count, means.get(name))
+        for (name, kind), count in zip(rows.dtypes, counts, strict=True)
+    ]
+    schema = "report_name STRING, column_name STRING, data_type STRING, value_count BIGINT, mean_value DOUBLE"
+    measures = ("total_fwd_packets", "total_bwd_packets", "min_duration", "max_duration")
+    gold = with_table_names(_stacked_gold(spark, settings))
+    gold = gold.withColumns({name: F.col(name).cast("double") for name in measures})
+    return gold.unionByName(small_table(spark, columns, schema), allowMissingColumns=True)

@@ -120,3 +120,14 @@ WITH versions AS (
 SELECT flow_id, (row_number() OVER w)::INT AS version_no, label, sent_at AS valid_from, lead(sent_at) OVER w AS valid_to
 FROM runs WINDOW w AS (PARTITION BY flow_id ORDER BY sent_at NULLS FIRST, message_id)
 """
+
+ARCHIVE_TOTALS = f"""
+SELECT origin, started_at::DATE AS flow_date, label, count(*) AS total_flows,
+    sum(fwd_pkts)::BIGINT AS total_fwd_packets, sum(bwd_pkts)::BIGINT AS total_bwd_packets,
+    if(flow_date < DATE '2025-02-15', 0, total_flows) AS stored_flows
+FROM (
+    SELECT 'json_lines' AS origin, * FROM ({JSON_FLOWS})
+    UNION ALL BY NAME SELECT 'csv_lines' AS origin, * FROM ({CSV_FLOWS})
+    UNION ALL BY NAME SELECT 'flows' AS origin, * FROM flows
+) GROUP BY origin, flow_date, label
+"""

@@ -3,12 +3,14 @@
 A ``moment`` is a ``sent_at`` in microseconds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -17,6 +19,7 @@ from flowsieve.functions.columns import present
 from flowsieve.functions.times import SECOND, date_of, floor_to, from_micros, micros
 from flowsieve.operators.skew import salted_join
 from flowsieve.operators.versions import distinct_messages
+from flowsieve.sources.batch_log import BatchLog
 from flowsieve.sources.dated_table import Change, DatedTable
 from flowsieve.sources.scratch import Workspace
 from flowsieve.sources.storage import require_apart
@@ -55,25 +58,22 @@ def alerts_table(spark: SparkSession, path: str) -> DatedTable:
 def alerts_stream(feed: DataFrame, log_path: str, table_path: str, rule: FloodRule = DEFAULT_RULE) -> DataStreamWriter:
     """Append alerts as the feed advances in ``sent_at``.
 
-    Messages are logged by date, and each batch is judged together with the last minutes before its first message.
+    Messages are logged in order, and each batch is judged together with the last minutes before its first message.
     Should it reach back to moments already judged, as when a second is split between two batches, the alerts from
     that moment on are replaced. The result therefore depends on neither the boundaries nor the order of batches.
     """
     require_apart(feed.sparkSession, log_path, table_path)
-    deliveries = feed.where(present("dst_ip")).select(
-        "message_id", "dst_ip", "src_ip", micros("sent_at").alias("moment"), date_of("sent_at").alias("sent_date")
-    )
+    moment = micros("sent_at").alias("moment")
+    deliveries = feed.where(present("dst_ip")).select("message_id", "dst_ip", "src_ip", moment)
 
     def judge(arrived: DataFrame, batch: int) -> None:
         spark = arrived.sparkSession
+        log = BatchLog(spark, log_path, arrived.schema, ["moment"])
+        log.append(arrived, batch)
         (since,) = arrived.agg(F.min("moment")).first()
-        if since is None:
-            return
-        DatedTable(spark, f"{log_path}/batch={batch}", arrived.schema, "sent_date").create(arrived)
-        horizon = F.lit(since - rule.window)
-        log = spark.read.schema(arrived.schema).parquet(log_path)
-        recent = log.where((F.col("sent_date") >= date_of(from_micros(horizon))) & (F.col("moment") > horizon))
-        alerts_table(spark, table_path).apply(batch, partial(_alerts_since, since, recent, rule))
+        if since is not None:
+            recent = log.read().where(F.col("moment") > since - rule.window)
+            alerts_table(spark, table_path).apply(batch, partial(_alerts_since, since, recent, rule))
 
     return deliveries.writeStream.foreachBatch(judge)
 
@@ -88,48 +88,60 @@ def _alerts_since(since: int, deliveries: DataFrame, rule: FloodRule, stored: Da
         .where(F.col("moment") > since - rule.quiet)
     )
     settled = recent_alerts.where(~is_open).select("dst_ip", "moment")
-    raised = _spaced(settled.union(_crowded_moments(messages, rule).where(is_open)), rule.quiet).where(is_open)
+    raised = _spaced(settled.union(crowded_moments(messages, rule).where(is_open)), rule.quiet).where(is_open)
     return Change(
         insert=work.store(_with_evidence(raised.toDF("dst_ip", "alert"), messages, rule), "raised"),
         delete=recent_alerts.where(is_open).select("alert_date", "dst_ip", "alert_at"),
     )
 
 
-def _crowded_moments(messages: DataFrame, rule: FloodRule) -> DataFrame:
+def crowded_moments(messages: DataFrame, rule: FloodRule) -> DataFrame:
     """The moments that could raise an alert: those whose last ``min_messages`` messages all lie within the window.
 
-    Messages are counted per moment first, and no more of a moment's are put in order than the rule can need. The
-    rows of a flooded target therefore grow with the time that a batch spans, not with its messages.
+    In a clock period as long as the window, that holds for every moment from that many messages on. Only the first
+    few need a closer look, together with the last few of the period before. Each task picks its own first and last
+    few before the shuffle, so a flooded target's messages never meet in one.
     """
-    needed = F.least(F.count("*"), F.lit(rule.min_messages)).cast("int")
-    oldest = F.lag("moment", rule.min_messages - 1).over(Window.partitionBy("dst_ip").orderBy("moment"))
-    return (
-        messages.groupBy("dst_ip", "moment")
-        .agg(needed.alias("messages"))
-        .select("dst_ip", F.explode(F.array_repeat("moment", F.col("messages"))).alias("moment"))
-        .withColumn("oldest", oldest)
-        .where(F.col("oldest") > F.col("moment") - rule.window)
-        .drop("oldest")
-    )
+    moment, needed, period = F.col("moment"), rule.min_messages, ["dst_ip", "period"]
+    timed = messages.select("dst_ip", "message_id", moment, floor_to(moment, rule.window).alias("period"))
+
+    def outermost(direction: Callable[[str], Column], is_first: bool) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*period).orderBy(direction("moment"), direction("message_id")))
+        few = timed.withColumn("place", place).where(F.col("place") <= needed)
+        return few.select("dst_ip", "message_id", moment, "period", F.lit(is_first).alias("is_first"))
+
+    lasts = outermost(F.desc, False).withColumn("period", F.col("period") + rule.window)
+    oldest = F.lag(moment, needed - 1).over(Window.partitionBy(*period).orderBy(moment))
+    edges = outermost(F.asc, True).union(lasts).withColumn("crowded", oldest > moment - rule.window)
+    judged = edges.where("is_first").groupBy("dst_ip", "moment").agg(F.count_if("crowded").alias("crowded"))
+    calm = judged.where(F.col("crowded") == 0)
+    return messages.select("dst_ip", "moment").distinct().join(calm, ["dst_ip", "moment"], "left_anti")
 
 
 def _spaced(moments: DataFrame, quiet: int) -> DataFrame:
     """Per target, each moment that comes at least ``quiet`` after the last one chosen.
 
-    Each choice depends on the one before, which no window function can express. The scan holds only that one.
+    Each choice depends on the one before, which no window function can express. So the cluster sorts and packs each
+    second's moments, and the one task that walks a target gets a row per second and jumps from alert to alert.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alerted, quiet_until = None, 0
         for batch in batches:
-            chosen = []
-            for place, (target, moment) in enumerate(zip(*batch.to_pydict().values(), strict=True)):
-                if target != alerted or moment >= quiet_until:
-                    chosen.append(place)
-                    alerted, quiet_until = target, moment + quiet
-            yield batch.take(pa.array(chosen, pa.int64()))
-
-    return moments.repartition("dst_ip").sortWithinPartitions("dst_ip", "moment").mapInArrow(choose, moments.schema)
+            runs, chosen, start = pc.run_end_encode(batch["dst_ip"]), [], 0
+            for target, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+                own, start = batch["moments"][start:stop].flatten().to_numpy(), stop
+                place = np.searchsorted(own, quiet_until) if target == alerted else 0
+                while place < len(own):
+                    chosen.append({"dst_ip": target, "moment": own[place]})
+                    alerted, quiet_until = target, own[place] + quiet
+                    place = np.searchsorted(own, quiet_until)
+            if chosen:
+                yield pa.RecordBatch.from_pylist(chosen)
+
+    seconds = moments.groupBy("dst_ip", floor_to("moment", SECOND).alias("second"))
+    packed = seconds.agg(F.sort_array(F.collect_list("moment")).alias("moments"))
+    return packed.repartition("dst_ip").sortWithinPartitions("dst_ip", "second").mapInArrow(choose, moments.schema)
 
 
 def _with_evidence(alerts: DataFrame, messages: DataFrame, rule: FloodRule) -> DataFrame:

@@ -1,8 +1,10 @@
 """The streams as jobs that watch a ``landing`` folder and keep all that they store under one ``root``."""
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,14 +25,21 @@ from flowsieve.streaming.layers import bronze_stream, gold_stream, silver_stream
 from flowsieve.streaming.port_windows import port_windows_stream, port_windows_table
 from flowsieve.streaming.screening import known_attackers, known_attackers_stream, read_matches, scoring_stream
 
+log = logging.getLogger(__name__)
+
+_REPORT_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A job that is made anew with the same paths goes on where the last stopped.
 
-    A ``horizon`` such as ``"7 days"`` bounds the state of the jobs that keep one. They then ignore older messages.
+    A ``horizon`` such as ``"7 days"`` bounds the state of the jobs that keep one, and the others refuse it. They then
+    drop older messages, and log how many.
     """
 
+    keeps_state: ClassVar[bool] = False
+
     spark: SparkSession
     landing: str
     root: str
@@ -38,6 +47,8 @@ class StreamJob(ABC):
 
     def __post_init__(self) -> None:
         require_apart(self.spark, self.landing, self.root)
+        if self.horizon and not self.keeps_state:
+            raise ValueError(f"{type(self).__name__} keeps no state that a horizon could bound")
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -55,9 +66,13 @@ class StreamJob(ABC):
         """Process files as they arrive, until the returned query is stopped."""
         return self._start(self.writer())
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
-        self._start(self.writer().trigger(availableNow=True)).awaitTermination()
+    def run(self) -> None:
+        """Process files as they arrive, until the application is stopped."""
+        self._follow(self.start())
+
+    def catch_up(self) -> int:
+        """Process everything that has arrived, then stop. Returns the number of rows dropped as too late."""
+        return self._follow(self._start(self.writer().trigger(availableNow=True)))
 
     @property
     def table_path(self) -> str:
@@ -75,6 +90,17 @@ class StreamJob(ABC):
             raise ValueError(f"{type(self).__name__} must be prepared with an export before its first start")
         return self.learned_path
 
+    def _follow(self, query: StreamingQuery) -> int:
+        dropped, next_batch, ended = 0, 0, False
+        while not ended:
+            ended = query.awaitTermination(_REPORT_SECONDS)
+            for progress in query.recentProgress if self.horizon else []:
+                late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if late and progress.batchId >= next_batch:
+                    log.warning("batch %d dropped %d rows beyond the horizon of %s", progress.batchId, late, self.horizon)
+                    dropped, next_batch = dropped + late, progress.batchId + 1
+        return dropped
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         return start_stream(self.spark, writer, f"{self.root}/checkpoint")
 
@@ -120,6 +146,8 @@ class GoldJob(StreamJob):
 class PortWindowsJob(StreamJob):
     """Keeps the attack rate of each port in sliding windows."""
 
+    keeps_state = True
+
     def writer(self) -> DataStreamWriter:
         return port_windows_stream(self._feed(), self.table_path, allowed_lateness=self.horizon)
 
@@ -130,6 +158,8 @@ class PortWindowsJob(StreamJob):
 class EpisodesJob(StreamJob):
     """Keeps the attack episodes of each target."""
 
+    keeps_state = True
+
     def writer(self) -> DataStreamWriter:
         return episodes_stream(self._feed(), self.table_path, horizon=self.horizon)
 
@@ -150,6 +180,8 @@ class AlertsJob(StreamJob):
 class KnownAttackersJob(StreamJob):
     """Records the messages whose source attacked in an export."""
 
+    keeps_state = True
+
     def prepare(self, flows: DataFrame) -> None:
         write_layer(known_attackers(flows), self.learned_path, "parquet")
 
@@ -164,6 +196,8 @@ class KnownAttackersJob(StreamJob):
 class ScoringJob(StreamJob):
     """Scores every message with a detector that was trained on an export."""
 
+    keeps_state = True
+
     def prepare(self, flows: DataFrame) -> None:
         AttackDetector.train(flows).save(self.learned_path)
 

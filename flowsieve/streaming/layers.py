@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from flowsieve.operators.cleaning import Means, drop_columns, fill_gaps
-from flowsieve.operators.reports import FlowTally
-from flowsieve.plans.current_flows import LatestMessages
-from flowsieve.plans.gold import publish_reports
 from flowsieve.plans.growing_silver import GrowingSilver
-from flowsieve.schema import FLOW_COLUMNS, ID_HEADERS, TABLE_ROLES
-from flowsieve.sources.dated_table import DatedTable
+from flowsieve.plans.live_gold import LiveGold
+from flowsieve.schema import FLOW_COLUMNS, ID_HEADERS
 from flowsieve.sources.layers import append_to_layer
 from flowsieve.sources.storage import require_apart
 
@@ -33,19 +30,6 @@ def silver_stream(feed: DataFrame, means: Means, silver_path: str) -> DataStream
 def gold_stream(feed: DataFrame, state_path: str, gold_path: str) -> DataStreamWriter:
     """Keep the four gold tables equal to the reports on the latest version of every flow."""
     require_apart(feed.sparkSession, state_path, gold_path)
-    return feed.writeStream.foreachBatch(lambda messages, batch: update_gold(messages, batch, state_path, gold_path))
-
-
-def update_gold(messages: DataFrame, batch: int, state_path: str, gold_path: str) -> None:
-    """Merge a batch into the current flows, tally the dates that changed anew, and report on all tallies.
-
-    Tallying a date again, rather than subtracting old versions, also corrects minima and maxima.
-    """
-    spark = messages.sparkSession
-    current = LatestMessages(spark, f"{state_path}/flows", TABLE_ROLES.columns)
-    rewrite = current.merge(messages, batch)
-    changed = FlowTally.of(current.table.read(rewrite.dates), TABLE_ROLES, "flow_date").combined("flow_date").rows
-    tallies = DatedTable(spark, f"{state_path}/tallies", changed.schema, "flow_date")
-    tallies.replace_dates(changed)
-    tallies.clear_dates(rewrite.emptied)
-    publish_reports(FlowTally(tallies.read()), gold_path)
+    return feed.writeStream.foreachBatch(
+        lambda messages, batch: LiveGold(messages.sparkSession, state_path, gold_path).update(messages, batch)
+    )

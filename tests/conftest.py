@@ -71,3 +71,21 @@ def as_if_large(configure: Configure) -> None:
             "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
         }
     )
+
+
+@pytest.fixture
+def written_plans(spark, configure: Configure, monkeypatch) -> list[str]:
+    """Collects the plan of every table that is written or checkpointed during the test."""
+    plans, frame = [], type(spark.range(0))
+    configure({"spark.sql.maxMetadataStringLength": 1_000})
+
+    def recording(original: Callable) -> Callable:
+        def record(rows, *arguments):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return original(rows, *arguments)
+
+        return record
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    return plans

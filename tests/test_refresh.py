@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql.types import StructType
 
 from flowsieve.cli import main
-from flowsieve.plans import refresh
+from flowsieve.plans import queries, refresh
 from flowsieve.plans.gold import read_report, read_reports, write_report
 from flowsieve.plans.settings import RefreshSettings
 from flowsieve.schema import EXPORT_SCHEMA
 from flowsieve.sources.csv_files import CsvDialect
 from flowsieve.sources.layers import read_layer
-from tests.support import CSV_HEADER, assert_same_rows, csv_line, data_files, rows_of, write_lines
+from flowsieve.sources.sql import CSV_FIELDS, JSON_KEY_TYPES
+from tests.support import CSV_HEADER, INF, assert_same_rows, csv_line, data_files, rows_of, run_sql, write_lines
 
 EXPORT = """Unnamed: 0,Flow ID,Src IP,Dst Port,Flow Duration,Tot Fwd Pkts,Tot Bwd Pkts,Rate,Label
 0,f0,10.0.0.1,80,100,2,1,10.0,ddos
@@ -56,6 +57,55 @@ def test_refresh_gives_the_reports_worked_out_by_hand(spark, settings, layer_for
     assert rows_of(read_report(spark, settings.gold_path, "attack_rate_by_port")) == GOLD["attack_rate_by_port"]
 
 
+def land_one_odd_line(tmp_path, lines):
+    write_lines(tmp_path / "raw" / "export.csv", "Packets,Rate,Label", *["1,,0"] * (lines - 2), "1.5,Infinity,ddos")
+
+
+@pytest.mark.parametrize("lines", [999, 1_000, 20_000])
+def test_inferred_types_lose_no_lone_value_at_any_size(spark, settings, tmp_path, lines):
+    land_one_odd_line(tmp_path, lines)
+    refresh.ingest(spark, settings)
+    assert_same_rows(read_layer(spark, settings.bronze_path).distinct(), [(1.0, None, "0"), (1.5, INF, "ddos")])
+
+
+def test_a_value_outside_the_sample_fails_the_run_or_is_stored_as_a_reject(spark, settings, tmp_path):
+    land_one_odd_line(tmp_path, 2_000)
+    sampled = replace(settings, sampling_ratio=0.01)
+    with pytest.raises(Exception, match="Packets was inferred as int but holds: 1.5"):
+        refresh.ingest(spark, sampled)
+    refresh.ingest(spark, replace(sampled, rejects_path=str(tmp_path / "rejects")))
+    line = ["1.5", "Infinity", "ddos"]
+    assert_same_rows(read_layer(spark, str(tmp_path / "rejects")), [("Packets", "1.5", line), ("Label", "ddos", line)])
+
+
+def test_a_foreign_layer_is_cleaned_and_reported_without_a_schema(spark, settings, tmp_path):
+    common = '"Src IP": "a", "Label": "ddos", "Tot Bwd Pkts": 1, "Flow Duration": 5'
+    write_lines(
+        tmp_path / "bronze" / "theirs.json",
+        f'{{{common}, "Dst Port": 80, "Tot Fwd Pkts": 2, "rate": "Infinity", "Rate": 1.5, "label": "x"}}',
+        f'{{{common}, "Dst Port": 80, "Tot Fwd Pkts": 2, "rate": 3, "label": "x"}}',
+        f'{{{common}, "Dst Port": "n/a", "Tot Fwd Pkts": "n/a"}}',
+        '{"cut off',
+    )
+    refresh.transform(spark, settings)
+    refresh.aggregate(spark, settings)
+    gold = read_reports(spark, settings.gold_path)
+    assert_same_rows(gold["traffic_by_label"], [("ddos", 2, 2.0, 2)])
+    assert_same_rows(gold["attack_rate_by_port"], [(80, 1, 1, 1.0), (None, 1, 1, 1.0)])
+
+
+def test_an_inferred_refresh_stores_every_non_empty_field(spark, odd_dir):
+    columns = queries.inferred_refresh(spark, odd_dir).where("report_name = 'bronze_schema'")
+    counts = ", ".join(f"count(nullif(fields[{place}], ''))" for place in range(3, 23))
+    (expected,) = rows_of(run_sql(f"SELECT {counts} FROM ({CSV_FIELDS})", odd_dir))
+    assert_same_rows(columns.select("column_name", "value_count"), zip(EXPORT_SCHEMA.names[2:], expected, strict=True))
+
+
+def test_a_foreign_layer_keeps_all_its_keys_and_their_types(spark, odd_dir):
+    columns = queries.foreign_layer_refresh(spark, odd_dir).where("report_name = 'silver_schema'")
+    assert_same_rows(columns.select("column_name", "data_type"), run_sql(JSON_KEY_TYPES, odd_dir).select([0, 1]))
+
+
 def test_a_rerun_leaves_no_stale_rows_and_spares_other_gold_tables(spark, settings, tmp_path):
     refresh.full_refresh(spark, settings)
     write_report(spark.range(3), settings.gold_path, "other_team")

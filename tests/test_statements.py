@@ -38,6 +38,7 @@ STATEMENTS = {
     "incremental_refresh": plans.SILVER_FROM_CSV,
     "feed_upsert": plans.CURRENT_FLOWS,
     "daily_traffic_backfill": plans.BACKFILLED_DAILY_TRAFFIC,
+    "flow_archive": plans.ARCHIVE_TOTALS,
     "label_history": plans.LABEL_HISTORY,
     "csv_quarantine": quality.CSV_QUARANTINE,
     "flow_validation": quality.FLOW_VALIDATION,
@@ -91,10 +92,11 @@ STATEMENTS = {
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement_on_odd_rows(spark, odd_dir, name):
+def test_query_matches_its_statement_on_odd_rows(spark, odd_dir, written_plans, name):
     result = QUERIES[name](spark, odd_dir)
     assert not spark.sparkContext._jsc.getPersistentRDDs(), "blocks were left on the executors"
-    assert not any(join in plan_of(result) for join in ("CartesianProduct", "BroadcastNestedLoopJoin"))
+    plans = "".join([*written_plans, plan_of(result)])
+    assert not any(join in plans for join in ("CartesianProduct", "BroadcastNestedLoopJoin"))
     assert_matches_sql(result, STATEMENTS[name], odd_dir)
 
 

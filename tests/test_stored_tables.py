@@ -1,15 +1,28 @@
 """The jobs that change a stored table instead of replacing it."""
 
 from datetime import timedelta
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from flowsieve.cli import main
 from flowsieve.operators.cleaning import clean
-from flowsieve.plans.current_flows import CurrentFlows
+from flowsieve.operators.reports import FlowTally, stack_reports
+from flowsieve.operators.versions import latest_per_flow
+from flowsieve.plans.current_flows import CurrentFlows, LatestMessages
 from flowsieve.plans.daily_traffic import backfill_daily_traffic, daily_traffic_table, publish_daily_traffic
+from flowsieve.plans.flow_archive import FlowArchive
+from flowsieve.plans.gold import read_reports
+from flowsieve.plans.growing_silver import GrowingSilver
 from flowsieve.plans.history import label_history
 from flowsieve.plans.incremental import IncrementalRefresh
+from flowsieve.plans.live_gold import LiveGold
+from flowsieve.plans.releases import GoldReleases
+from flowsieve.schema import FLOW_COLUMNS
+from flowsieve.sources import batch_log
+from flowsieve.sources.csv_files import watch_csv
+from flowsieve.sources.dated_table import DatedTable
 from tests.support import (
     CSV_HEADER,
     NOON,
@@ -19,6 +32,7 @@ from tests.support import (
     data_files,
     flows_of,
     messages_of,
+    plan_of,
     write_lines,
 )
 
@@ -36,7 +50,7 @@ def land(tmp_path, name, *changes):
 
 def test_earlier_gaps_follow_the_means_as_files_arrive(job, tmp_path):
     def silver():
-        return job.silver.read().select("byte_rate", "bulk_rate")
+        return job.silver().select("byte_rate", "bulk_rate")
 
     land(tmp_path, "1.csv", {"byte_rate": 2}, {"byte_rate": "inf"})
     job.run()
@@ -63,7 +77,7 @@ def test_a_run_that_stopped_ingests_no_file_twice(job, tmp_path, monkeypatch):
     land(tmp_path, "2.csv", {"byte_rate": 2}, {"byte_rate": 5})
     job.run()
     assert job.bronze().count() == 4
-    assert_same_rows(job.silver.read(), clean(job.bronze()))
+    assert_same_rows(job.silver(), clean(job.bronze()))
 
 
 def test_the_newest_version_wins_in_whatever_order_batches_come(spark, tmp_path):
@@ -99,3 +113,99 @@ def test_a_label_that_returns_starts_a_new_run(spark):
         ("f1", 1, None, None, None),
     ]
     assert_same_rows(label_history(flows_of(spark, {}, {"label": None}), feed.union(feed)), expected)
+
+
+def rows_written(folder, write):
+    before = data_files(folder)
+    write()
+    return sum(pq.read_metadata(path).num_rows for path in data_files(folder) - before)
+
+
+def test_a_one_message_batch_writes_one_row_except_when_segments_merge(spark, tmp_path):
+    latest = LatestMessages(spark, str(tmp_path), ("label",))
+    latest.merge(messages_of(spark, *[{}] * 2_000), 0)
+    corrections = (messages_of(spark, {"sent_at": at(n), "label": str(n)}) for n in range(1, 21))
+    written = [rows_written(tmp_path, partial(latest.merge, rows, n)) for n, rows in enumerate(corrections, 1)]
+    assert written == [*[1] * 6, 2_000, *[1] * 13]
+    assert_same_rows(latest.read().groupBy("label").count(), [("ddos", 1_999), ("20", 1)])
+
+
+def test_live_gold_takes_back_superseded_versions_and_searches_only_for_a_lost_extreme(spark, tmp_path, written_plans):
+    first = messages_of(spark, {"label": "gone", "dst_port": 1}, *({"flow_duration": n // 2} for n in range(500)))
+    one_of_two_shortest = messages_of(spark, {"flow_id": "m1", "sent_at": at(900), "flow_duration": 7})
+    relabelled = {"sent_at": at(900), "label": None, "bwd_pkts": None}
+    last_holders = messages_of(spark, {"flow_id": "m0", **relabelled}, {"flow_id": "m2", **relabelled})
+    gold = LiveGold(spark, str(tmp_path / "state"), str(tmp_path / "gold"))
+    gold.update(first, 0)
+    written_plans.clear()
+    assert rows_written(tmp_path / "state", partial(gold.update, one_of_two_shortest, 1)) < 10
+    assert sum("state/flows/segment" in plan for plan in written_plans) == 1
+    gold.update(last_holders, 2)
+
+    stored = read_reports(spark, str(tmp_path / "gold"))
+    tally = FlowTally.of(latest_per_flow(first.union(one_of_two_shortest).union(last_holders)))
+    assert_same_rows(stack_reports(stored), stack_reports({name: tally.report(name) for name in stored}))
+
+
+def test_silver_reads_whole_stored_rows_only_for_matching_hashes(spark, tmp_path, monkeypatch):
+    def rows(*ports):
+        return flows_of(spark, *({"src_port": port} for port in ports)).select(*FLOW_COLUMNS)
+
+    silver = GrowingSilver(spark, str(tmp_path))
+    silver.append_unseen(rows(*range(100)), 0)
+    assert "Scan parquet" not in plan_of(silver.unseen(rows(100)))
+    assert "EqualTo(_hash" in plan_of(silver.unseen(rows(5, 100)))
+    monkeypatch.setattr(batch_log, "_LISTED_HASHES", 2)
+    assert_same_rows(silver.unseen(rows(1, 2, 3, 100, 100)), rows(100))
+
+
+def test_a_run_of_many_batches_fills_gaps_once(job, tmp_path, monkeypatch):
+    fills, fill_again = [], IncrementalRefresh._fill_again
+    monkeypatch.setattr(IncrementalRefresh, "_fill_again", lambda *arguments: fills.append(fill_again(*arguments)))
+    monkeypatch.setattr("flowsieve.plans.incremental.watch_csv", partial(watch_csv, max_bytes_per_batch=1))
+    for number in range(3):
+        land(tmp_path, f"{number}.csv", {"byte_rate": number}, {"byte_rate": "nan"})
+    job.run()
+    assert (len(list((tmp_path / "tables" / "means").iterdir())), len(fills)) == (3, 1)
+    assert_same_rows(job.silver().select("byte_rate"), [(0.0,), (1.0,), (2.0,)])
+
+
+def test_readers_keep_the_last_release_until_the_next_is_whole(spark, tmp_path, monkeypatch):
+    releases, newer = GoldReleases(spark, str(tmp_path)), FlowTally.of(flows_of(spark, {"src_ip": None}, {"label": None}))
+    releases.publish(FlowTally.of(flows_of(spark, {})), 1)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FlowTally, "flow_duration_stats", lambda _: 1 / 0)
+        releases.publish(newer, 2)
+    assert_same_rows(releases.read()["top_source_ips"], [("10.0.0.1", 1)])
+    releases.publish(newer, 2)
+    changes = releases.record_changes(1, 2).where("measure_name LIKE 'attack%'").drop("report_name", "measure_name")
+    expected = [("10.0.0.1", 1.0, None, "removed"), (None, None, 1.0, "added"), ("80", 1.0, 1.0, "same")]
+    assert_same_rows(changes, [*expected, ("80", 1.0, 0.5, "changed")])
+
+
+def test_an_expiry_that_stopped_after_the_totals_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    def stop_before_deleting(table, *arguments):
+        if table == archive.rows:
+            raise OSError("stopped")
+        stage(table, *arguments)
+
+    archive, stage = FlowArchive(spark, str(tmp_path)), DatedTable._stage
+    flows = flows_of(spark, {}, {}, {"started_at": NEXT_NOON}, {"started_at": None})
+    archive.load("meter", flows)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(DatedTable, "_stage", stop_before_deleting)
+        archive.expire(NEXT_NOON.date())
+    assert archive.summary().count() == 3
+    archive.expire(NEXT_NOON.date())
+    archive.load("meter", flows)
+    summary = archive.summary().select("flow_date", "total_flows", "stored_flows")
+    assert_same_rows(summary, [(NOON.date(), 2, 0), (NEXT_NOON.date(), 1, 1), (None, 1, 1)])
+
+
+def test_small_files_of_the_archive_are_merged(spark, tmp_path, configure):
+    archive = FlowArchive(spark, str(tmp_path))
+    configure({"spark.sql.files.maxRecordsPerFile": 1})
+    archive.load("meter", flows_of(spark, {}, {}, {}, {"started_at": NEXT_NOON}))
+    configure({"spark.sql.files.maxRecordsPerFile": 0})
+    assert archive.compact() == [str(NOON.date())]
+    assert (archive.rows.read().count(), len(archive.rows.read().inputFiles())) == (4, 2)

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowsieve.cli import main
+from flowsieve.functions.times import micros
 from flowsieve.models.detector import AttackDetector
 from flowsieve.sources.tables import read_feed, read_flows, table_path
 from flowsieve.streaming import jobs, queries, sql
-from flowsieve.streaming.alerts import FloodRule
+from flowsieve.streaming.alerts import FloodRule, crowded_moments
 from flowsieve.streaming.feed import drop_nearby_repeats, once_per_message, start_stream, watch_feed
 from tests.support import (
     CSV_HEADER,
@@ -20,7 +21,9 @@ from tests.support import (
     at,
     csv_line,
     message_records,
+    plan_of,
     write_lines,
+    write_tables,
 )
 
 
@@ -119,6 +122,20 @@ def test_alerts_keep_their_distance_and_suppressed_moments_do_not_prolong_it(lan
     assert_same_rows(job.result(), [("10.9.0.1", at(300), 5, 1), ("10.9.0.1", at(2100), 6, 1)])
 
 
+def test_a_flooded_target_with_microsecond_times_is_judged_in_many_tasks(spark, tmp_path, land, new_job, as_if_large):
+    times = np.random.default_rng(0).uniform(0, 9_000, 3_000)
+    feed = message_records({"sent_at": at(t), "dst_ip": str(n % 40 * bool(n % 3))} for n, t in enumerate(times))
+    job = new_job(jobs.AlertsJob)
+    land(feed)
+    job.catch_up()
+    assert_matches_sql(job.result(), sql.FLOOD_ALERTS, write_tables(tmp_path / "tables", flow_feed=feed))
+
+    flood = spark.read.parquet(job.landing).where("dst_ip = '0'").withColumn("moment", micros("sent_at"))
+    crowded = crowded_moments(flood, FloodRule())
+    assert "row_number(), 5, Partial" in plan_of(crowded)
+    assert crowded.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_a_horizon_bounds_the_remembered_messages(spark, tmp_path, land):
     land(message_records([{"sent_at": at(0)}, {"message_id": 0, "sent_at": at(0)}, {"sent_at": at(7200)}]))
     messages = once_per_message(watch_feed(spark, str(tmp_path / "landing")), horizon="1 hour")
@@ -129,11 +146,12 @@ def test_a_horizon_bounds_the_remembered_messages(spark, tmp_path, land):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_with_a_horizon_old_windows_stay_stored_but_take_no_more_messages(land, new_job):
+def test_with_a_horizon_old_windows_stay_stored_but_take_no_more_messages(land, new_job, caplog):
     job = new_job(jobs.PortWindowsJob, horizon="1 hour")
-    for messages in ([{"started_at": at(0)}, {"started_at": at(7200)}], [{"message_id": 2, "started_at": at(1)}]):
-        land(message_records(messages))
-        job.catch_up()
+    land(message_records([{"started_at": at(0)}, {"started_at": at(7200)}]))
+    assert job.catch_up() == 0
+    land(message_records([{"message_id": 2, "started_at": at(1)}]))
+    assert job.catch_up() == 1 and "dropped 1 rows beyond the horizon" in caplog.text
     windows = job.result().select("window_start", "total_messages")
     assert_same_rows(windows, [(at(seconds), 1) for seconds in (-300, 0, 6900, 7200)])
 
@@ -150,5 +168,7 @@ def test_misuse_is_reported_before_a_stream_starts(spark, odd_dir, new_job):
         new_job(jobs.SilverJob).catch_up()
     with pytest.raises(TypeError, match="learns nothing"):
         new_job(jobs.GoldJob).prepare(read_flows(spark, odd_dir))
+    with pytest.raises(ValueError, match="keeps no state"):
+        new_job(jobs.AlertsJob, horizon="1 hour")
     with pytest.raises(ValueError, match="positive"):
         FloodRule(min_messages=0)
