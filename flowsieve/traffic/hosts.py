@@ -6,11 +6,12 @@ Flows are always counted by host and a second key first, which spreads a busy ho
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.columns import present
+from flowsieve.functions.columns import any_of, present
 from flowsieve.functions.flows import attack_vector, is_attack, is_half_open, is_unanswered
 from flowsieve.functions.numbers import total
 from flowsieve.functions.times import HOUR, from_micros, micros, period_start
 from flowsieve.operators.ordered import OrderedGroups, Previous, exact_percentiles
+from flowsieve.operators.skew import salted_join
 
 
 def source_profiles(flows: DataFrame) -> DataFrame:
@@ -90,14 +91,15 @@ def spoofing_estimate(flows: DataFrame) -> DataFrame:
     """Per attacked host and technique, the share of attack flows whose source occurs in no other flow at all.
 
     Real hosts come back and forged addresses do not. Where the share is high, blocking addresses is of no use.
+    A flow may be exported many times, so a source has one flow if all its rows have the same ``flow_id``, or else
+    the same ports, target, protocol and start.
     """
-    sources = flows.where(present("src_ip")).groupBy("src_ip")
-    rows = sources.agg(F.count("*").alias("flows"), F.min("row_idx").alias("row_idx"))
-    one_offs = rows.where(F.col("flows") == 1).select("row_idx", F.lit(True).alias("is_one_off"))
-    # The join is on the unique row number, so neither a busy source nor a busy target makes a hot key.
-    attacks = flows.where(is_attack() & present("dst_ip")).select("row_idx", "dst_ip", attack_vector())
+    connection = F.xxhash64(F.to_json(F.struct("src_port", "dst_ip", "dst_port", "protocol", micros("started_at"))))
+    has_one_flow = any_of(F.min(mark) == F.max(mark) for mark in (F.xxhash64("flow_id"), connection))
+    sources = flows.where(present("src_ip")).groupBy("src_ip").agg(has_one_flow.alias("is_one_off"))
+    attacks = flows.where(is_attack() & present("dst_ip")).select("row_idx", "src_ip", "dst_ip", attack_vector())
     return (
-        attacks.join(one_offs, "row_idx", "left")
+        salted_join(attacks, sources.where("is_one_off"), ["src_ip"], "left")
         .groupBy("dst_ip", "attack_vector")
         .agg(F.count("*").alias("attack_flows"), F.count("is_one_off").alias("one_off_flows"))
         .withColumn("one_off_share", F.col("one_off_flows") / F.col("attack_flows"))

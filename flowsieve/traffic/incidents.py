@@ -58,18 +58,24 @@ def volume_spikes(
 def detection_delay(flows: DataFrame, window_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
     """Per attack episode, when :func:`volume_spikes` would have noticed it without the help of labels.
 
-    ``detected_at`` is the end of the first surging window with one of its flows, and ``delay_seconds`` the time from
-    its start until then. Both are null for an episode that went unnoticed. A pause of one window ends an episode.
+    An episode is detected by the first surging window that has one of its flows and in which at least half of all
+    flows are attacks; a crowd that it merely hides in does not count. ``detected_at`` is the end of that window,
+    ``delay_seconds`` the time from the episode's start until then, and ``surge_attack_flows`` and ``surge_flows``
+    count the window's flows. All are null for an episode that went unnoticed. A pause of one window ends an episode.
     """
     pieces = with_episode_start(attack_pieces(flows, window_seconds), window_seconds)
-    spikes = volume_spikes(flows, window_seconds).select("dst_ip", micros("window_start").alias("period"))
-    alarms = spikes.withColumn("alarm", F.col("period") + window_seconds * SECOND)
+    spikes = volume_spikes(flows, window_seconds).where(2 * F.col("attack_flows") >= F.col("total_flows"))
+    period = micros("window_start")
+    alarm = F.struct((period + window_seconds * SECOND).alias("at"), "attack_flows", "total_flows")
+    alarms = spikes.select("dst_ip", period.alias("period"), alarm.alias("alarm"))
     episodes = combine_pieces(pieces.join(alarms, _HOST_PERIOD, "left"), _EPISODE, F.min("alarm").alias("alarm"))
     return episodes.select(
         *_EPISODE,
         F.col("flows").alias("attack_flows"),
-        from_micros("alarm").alias("detected_at"),
-        ((F.col("alarm") - micros("episode_start")) / SECOND).alias("delay_seconds"),
+        from_micros("alarm.at").alias("detected_at"),
+        ((F.col("alarm.at") - micros("episode_start")) / SECOND).alias("delay_seconds"),
+        F.col("alarm.attack_flows").alias("surge_attack_flows"),
+        F.col("alarm.total_flows").alias("surge_flows"),
     )
 
 

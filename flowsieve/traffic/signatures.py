@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from flowsieve.functions.columns import present
 from flowsieve.functions.flows import is_attack, is_benign, is_half_open, is_labelled, is_reflected
 from flowsieve.functions.numbers import quotient
+from flowsieve.operators.skew import salted_join
+from flowsieve.sources.scratch import checkpoint
 
 PACKET_SIZE_BAND = 128
 
@@ -20,8 +22,11 @@ _RULE_SHAPES = [
 ]
 
 
-def attack_signatures(flows: DataFrame, max_benign_percent: float = 2) -> DataFrame:
-    """Per attacked host, the rule that matches the most attack flows while few of its matches are benign.
+def attack_signatures(flows: DataFrame, max_benign_percent: float = 2, max_harm_percent: float = 2) -> DataFrame:
+    """Per attacked host, the rule that matches the most attack flows while it spares benign ones.
+
+    At most ``max_benign_percent`` of a rule's matches may be benign, and it may match at most ``max_harm_percent`` of
+    the host's benign flows, however large the flood. ``benign_share`` is the share of those that it does match.
 
     A rule is ``protocol`` and whichever of these are not null: ``dst_port``, a reflector's ``src_port``,
     ``half_open``, and mean forward packet size in the band that starts at ``packet_bytes_from``. Among equally good
@@ -29,7 +34,7 @@ def attack_signatures(flows: DataFrame, max_benign_percent: float = 2) -> DataFr
     """
     has_packets = (F.col("fwd_pkts") > 0) & (F.col("fwd_bytes") >= 0)
     size_band = quotient(quotient("fwd_bytes", F.col("fwd_pkts")), PACKET_SIZE_BAND) * PACKET_SIZE_BAND
-    kinds = (
+    kinds = checkpoint(
         flows.where(is_labelled() & present("dst_ip"))
         .withColumn("half_open", F.when(is_half_open(), True))
         .withColumn("src_port", F.when(is_reflected(), F.col("src_port")))
@@ -37,8 +42,10 @@ def attack_signatures(flows: DataFrame, max_benign_percent: float = 2) -> DataFr
         .groupBy("dst_ip", *_TRAITS)
         .agg(F.count_if(is_attack()).alias("attacks"), F.count_if(is_benign()).alias("benign"))
     )
-    # The empty shape matches everything, and supplies the host's total.
-    rules = kinds.groupingSets([["dst_ip", *shape] for shape in [[], *_RULE_SHAPES]], "dst_ip", *_TRAITS).agg(
+    hosts = kinds.groupBy("dst_ip").agg(F.sum("attacks").alias("all_attacks"), F.sum("benign").alias("all_benign"))
+    host = ["dst_ip", "all_attacks", "all_benign"]
+    shapes = [[*host, *shape] for shape in _RULE_SHAPES]
+    rules = salted_join(kinds, hosts, ["dst_ip"]).groupingSets(shapes, *host, *_TRAITS).agg(
         F.sum("attacks").alias("attacks"),
         F.sum("benign").alias("benign"),
         F.bit_count(F.grouping_id()).alias("untested"),
@@ -46,15 +53,15 @@ def attack_signatures(flows: DataFrame, max_benign_percent: float = 2) -> DataFr
     attacks, benign, untested = F.col("attacks"), F.col("benign"), F.col("untested")
     tests_only_values = sum(F.isnull(trait).cast("int") for trait in _TRAITS) == untested
     is_precise = (attacks > 0) & (benign * 100 <= (attacks + benign) * max_benign_percent)
+    is_harmless = benign * 100 <= F.col("all_benign") * max_harm_percent
     ranking = F.struct((-attacks).alias("descent"), benign, untested, *_TRAITS, attacks)
-    best = rules.groupBy("dst_ip").agg(
-        F.min(F.when(present("protocol") & tests_only_values & is_precise, ranking)).alias("rule"),
-        F.max(attacks).alias("all_attacks"),
-    )
-    return best.where(present("rule")).select(
+    acceptable = rules.where(present("protocol") & tests_only_values & is_precise & is_harmless)
+    best = acceptable.groupBy(*host).agg(F.min(ranking).alias("rule"))
+    return best.select(
         "dst_ip",
         *(f"rule.{trait}" for trait in _TRAITS),
         F.col("rule.attacks").alias("matched_attack_flows"),
         F.col("rule.benign").alias("matched_benign_flows"),
         (F.col("rule.attacks") / F.col("all_attacks")).alias("attack_coverage"),
+        (F.col("rule.benign") / F.greatest("all_benign", F.lit(1))).alias("benign_share"),
     )

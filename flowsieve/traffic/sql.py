@@ -101,8 +101,13 @@ FROM (
 
 SPOOFING_ESTIMATE = f"""
 SELECT dst_ip, {_ATTACK_VECTOR} AS attack_vector, count(*) AS attack_flows,
-    count(*) FILTER (source_rows = 1) AS one_off_flows, one_off_flows / attack_flows AS one_off_share
-FROM (SELECT *, count(src_ip) OVER (PARTITION BY src_ip) AS source_rows FROM flows)
+    count(*) FILTER (src_ip IS NOT NULL AND 1 IN (ids, connections)) AS one_off_flows,
+    one_off_flows / attack_flows AS one_off_share
+FROM (
+    SELECT *, count(DISTINCT flow_id) OVER own AS ids,
+        count(DISTINCT (src_port, dst_ip, dst_port, protocol, started_at)) OVER own AS connections
+    FROM flows WINDOW own AS (PARTITION BY src_ip)
+)
 WHERE label = 'ddos' AND dst_ip IS NOT NULL GROUP BY dst_ip, attack_vector
 """
 
@@ -246,9 +251,15 @@ WITH matches AS (
     SELECT * EXCLUDE (row_idx, label), count(*) FILTER (label = 'ddos') AS matched_attack_flows,
         count(*) FILTER (label = 'Benign') AS matched_benign_flows
     FROM matches GROUP BY ALL
-), hosts AS (SELECT dst_ip, count(*) AS attack_flows FROM flows WHERE label = 'ddos' GROUP BY dst_ip)
-SELECT rules.*, matched_attack_flows / attack_flows AS attack_coverage FROM rules JOIN hosts USING (dst_ip)
+), hosts AS (
+    SELECT dst_ip, count(*) FILTER (label = 'ddos') AS attack_flows, count(*) FILTER (label = 'Benign') AS benign_flows
+    FROM flows GROUP BY dst_ip
+)
+SELECT rules.*, matched_attack_flows / attack_flows AS attack_coverage,
+    matched_benign_flows / greatest(benign_flows, 1) AS benign_share
+FROM rules JOIN hosts USING (dst_ip)
 WHERE matched_attack_flows > 0 AND matched_benign_flows * 49 <= matched_attack_flows
+    AND matched_benign_flows * 50 <= benign_flows
 QUALIFY row_number() OVER (
     PARTITION BY dst_ip ORDER BY matched_attack_flows DESC, matched_benign_flows,
         list_count([dst_port, src_port, half_open::INT, packet_bytes_from]) DESC, protocol,
@@ -307,9 +318,11 @@ WHERE now.total_flows >= 10 GROUP BY 1, 2, 3, 5 HAVING now.total_flows > 5 * bas
 DETECTION_DELAY = f"""
 SELECT attacks.dst_ip, min(started_at) AS episode_start, count(*) AS attack_flows,
     min(window_start) + INTERVAL 5 MINUTE AS detected_at,
-    (epoch_us(detected_at) - epoch_us(episode_start)) / 1e6 AS delay_seconds
+    (epoch_us(detected_at) - epoch_us(episode_start)) / 1e6 AS delay_seconds,
+    arg_min(spikes.attack_flows, window_start) AS surge_attack_flows, arg_min(total_flows, window_start) AS surge_flows
 FROM ({episodes("flows")}) attacks LEFT JOIN ({VOLUME_SPIKES}) spikes
     ON spikes.dst_ip = attacks.dst_ip AND window_start = time_bucket(INTERVAL 5 MINUTE, started_at)
+    AND 2 * spikes.attack_flows >= total_flows
 GROUP BY attacks.dst_ip, episode
 """
 

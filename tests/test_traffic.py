@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.numbers import is_finite
 from flowsieve.schema import MEASURES
 from flowsieve.sources.tables import read_flows
-from flowsieve.traffic import blocking, incidents, load, networks, queries, sketches
+from flowsieve.traffic import blocking, hosts, incidents, load, networks, queries, sketches
 from flowsieve.traffic.signatures import attack_signatures
 from flowsieve.traffic.sql import EXACT_ROLLING_SOURCES
 from tests.support import NOON, assert_same_rows, at, flows_of, plan_of, rows_of, run_sql, table_of
@@ -31,10 +31,22 @@ def test_a_benign_flow_is_under_attack_for_exactly_a_minute(spark):
 
 def test_an_episode_is_detected_when_its_first_surging_window_ends(spark):
     flows = flows_of(spark, {"started_at": at(250)}, *[{"started_at": at(310)}] * 10, {"started_at": at(9000)})
-    expected = [("10.9.0.1", at(250), 11, at(600), 350.0), ("10.9.0.1", at(9000), 1, None, None)]
+    expected = [("10.9.0.1", at(250), 11, at(600), 350.0, 10, 10), ("10.9.0.1", at(9000), 1, *[None] * 4)]
     assert_same_rows(incidents.detection_delay(flows), expected)
 
 
+def test_a_benign_crowd_does_not_detect_the_attack_flow_inside_it(spark):
+    flows = flows_of(spark, {}, *[{"label": "Benign"}] * 30)
+    assert_same_rows(incidents.detection_delay(flows), [("10.9.0.1", at(0), 1, *[None] * 4)])
+
+
+def test_a_flow_that_was_exported_twice_is_not_a_returning_host(spark):
+    corrected = [{"src_ip": "corrected", "flow_id": "same", "started_at": start} for start in (at(0), None)]
+    returning = [{"src_ip": "returning", "started_at": at(seconds)} for seconds in (0, 1)]
+    estimate = hosts.spoofing_estimate(flows_of(spark, {}, {}, *corrected, *returning, {"src_ip": None}))
+    assert_same_rows(estimate.select("attack_flows", "one_off_flows"), [(7, 4)])
+
+
 def test_a_flow_that_ends_as_another_starts_does_not_overlap_it(spark):
     spans = [(0, 10, "ddos"), (10, 10, "ddos"), (15, 1, "Benign"), (18, 1, "ddos")]
     changes = ({"started_at": at(start), "flow_duration": span * SECOND, "label": kind} for start, span, kind in spans)
@@ -80,7 +92,13 @@ def test_a_rate_limit_charges_the_excess_to_both_labels(spark):
 def test_a_signature_spares_the_benign_flows_on_the_same_port(spark):
     flood = [{"ack_count": 0, "fwd_bytes": size} for size in (100, 100, 900)]
     flows = flows_of(spark, *flood, {}, {"label": "Benign"})
-    assert_same_rows(attack_signatures(flows), [("10.9.0.1", 6, 80, None, True, None, 3, 0, 0.75)])
+    assert_same_rows(attack_signatures(flows), [("10.9.0.1", 6, 80, None, True, None, 3, 0, 0.75, 0.0)])
+
+
+def test_a_larger_flood_does_not_permit_more_harm(spark):
+    flows = flows_of(spark, *[{"ack_count": 0}] * 1_000, {}, *[{"label": "Benign"}] * 20)
+    rule = attack_signatures(flows).select("half_open", "matched_attack_flows", "matched_benign_flows", "benign_share")
+    assert_same_rows(rule, [(True, 1_000, 0, 0.0)])
 
 
 def test_rolling_source_counts_are_close_to_the_exact_ones(spark, odd_dir):
