@@ -4,6 +4,9 @@ A strike is one technique used in one attack episode on one target, so sources t
 target, timing and technique at once. Sources and strikes take turns adopting the label most common on the other
 side. Sources are never compared pairwise, and unlike in connected components, one host that two botnets share is
 outvoted instead of fusing them.
+
+The turns go on until no strike moves. They cannot cycle: a source's turn never lowers the number of sources that
+agree with their strikes, and a strike moves only if that raises it.
 """
 
 from dataclasses import dataclass, replace
@@ -21,7 +24,7 @@ from flowsieve.sources.scratch import LoopTable, checkpoint, write_scratch_table
 _INERTIA = 1.5
 
 
-def botnet_communities(flows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS, max_passes: int = 20) -> DataFrame:
+def botnet_communities(flows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
     """One row per attack source.
 
     ``community_id`` is the most active member of its community and ``community_size`` the number of members.
@@ -32,7 +35,7 @@ def botnet_communities(flows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS,
     hits = _Hits.of(flows, gap_seconds)
     voters, saved = hits.of_repeaters(), LoopTable(flows.sparkSession, "strike-labels")
     labels = hits.rows.select("strike", F.col("strike").alias("label")).distinct()
-    for _ in range(max_passes):
+    while True:
         moves = saved.store(voters.next_labels(labels).join(labels.toDF("strike", "old_label"), "strike"))
         labels = moves.drop("old_label")
         if moves.where(F.col("label") != F.col("old_label")).isEmpty():

@@ -1,8 +1,8 @@
 """The k-core: what remains when addresses with too few links are removed until none is left to remove.
 
-Every pass counts degrees across the cluster and then lets each task follow the cascade of removals through its
-own run of links. A task sees no removals but its own, so it can only overestimate a degree and never removes too
-much. Long cascades thus take a few passes instead of one pass per step.
+The links are sorted into runs and stored once, with the degrees of their ends. A pass sends them only what has
+changed since, and lets each task follow the cascade of removals through its own runs. A task sees no new removals
+but its own, so it can only overestimate a degree and never removes too much.
 """
 
 from functools import partial
@@ -12,31 +12,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.graph.links import degrees, map_runs, number_ends
-from flowsieve.operators.skew import HotKeys
+from flowsieve.graph.links import degrees, map_stored_runs, number_ends, sorted_into_runs
+from flowsieve.operators.skew import HotKeys, can_broadcast, lookup_join
 from flowsieve.operators.tasks import ship_with_tasks
 from flowsieve.sources.scratch import LoopTable, write_scratch_table
+from flowsieve.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
 
 def k_core(links: DataFrame, k: int = 3) -> DataFrame:
     """Per ``address`` in the core: its ``core_degree`` inside the core and its ``total_degree``."""
-    spark = links.sparkSession
-    link_table, degree_table = LoopTable(spark, "core-links"), LoopTable(spark, "core-degrees")
-    links = link_table.store(links)
-    remaining = total = write_scratch_table(degrees(links), "degrees")
+    spark, links = links.sparkSession, write_scratch_table(links, "links")
+    total = write_scratch_table(degrees(links), "degrees")
     hubs = HotKeys.from_counts(total, ["address"], "degree")
-    while not remaining.where(F.col("degree") < k).isEmpty():
-        for end in ("a", "b"):
-            links = hubs.join(links, remaining.toDF(end, f"degree_{end}"), [end])
-        links = link_table.store(map_runs(links, partial(_peel, k=k), "a STRING, b STRING"))
-        remaining = degree_table.store(degrees(links))
-    return remaining.toDF("address", "core_degree").join(total.toDF("address", "total_degree"), "address")
+    # Spoofed addresses are most of the graph and fall at once, so they are left out of the runs.
+    links = write_scratch_table(_with_degrees(links, total.where(F.col("degree") >= k), hubs).select("a", "b"), "links")
+    live = runs = write_scratch_table(sorted_into_runs(_with_degrees(links, degrees(links), hubs)), "runs")
+
+    removed_table, change_table = LoopTable(spark, "core-removed"), LoopTable(spark, "core-changes")
+    changes = small_table(spark, [], "address STRING, lost BIGINT, removed BOOLEAN")
+    while True:
+        removed = removed_table.store(map_stored_runs(live, partial(_peel, k=k), "address STRING").distinct())
+        if not (size := _bytes_of(removed)):
+            return degrees(live).toDF("address", "core_degree").join(total.toDF("address", "total_degree"), "address")
+        ends = live.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("address", "neighbour"))
+        losses = lookup_join(ends, removed, ["address"], size).select("neighbour", F.lit(1), F.lit(False))
+        news = changes.union(losses).union(removed.select("address", F.lit(0), F.lit(True))).groupBy("address")
+        changes = change_table.store(news.agg(F.sum("lost").alias("lost"), F.bool_or("removed").alias("removed")))
+        live = _after(changes, runs)
+
+
+def _with_degrees(links: DataFrame, known: DataFrame, hubs: HotKeys) -> DataFrame:
+    for end in "ab":
+        links = hubs.join(links, known.toDF(end, f"degree_{end}"), [end])
+    return links
+
+
+def _after(changes: DataFrame, links: DataFrame) -> DataFrame:
+    """The links between addresses that are not removed, with the degrees lowered and still in their runs."""
+    size = _bytes_of(changes)
+    for end in "ab":
+        changed = lookup_join(links, changes.withColumnRenamed("address", end), [end], size, "left")
+        lowered = changed.withColumn(f"degree_{end}", F.col(f"degree_{end}") - F.zeroifnull("lost"))
+        links = lowered.where(~F.col("removed").eqNullSafe(True)).drop("lost", "removed")
+    return links if can_broadcast(changes, size) else sorted_into_runs(links)
+
+
+def _bytes_of(addresses: DataFrame) -> int:
+    return addresses.agg(F.sum(F.octet_length("address") + 48)).first()[0] or 0
 
 
 def _peel(run: pa.Table, k: int) -> pa.Table:
-    """The links of a run that outlast the removals which start and spread inside it."""
+    """The addresses that fall to the removals which start and spread inside a run."""
     addresses, a, b = number_ends(run)
     degree = np.empty(len(addresses), dtype=np.int64)
     degree[a], degree[b] = run["degree_a"].to_numpy(), run["degree_b"].to_numpy()
@@ -53,4 +81,4 @@ def _peel(run: pa.Table, k: int) -> pa.Table:
         np.subtract.at(degree, touched, 1)
         wave = np.unique(touched[(degree[touched] < k) & ~removed[touched]])
         removed[wave] = True
-    return run.select(["a", "b"]).filter(~(removed[a] | removed[b]))
+    return pa.table({"address": addresses.filter(removed)})

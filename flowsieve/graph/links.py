@@ -31,12 +31,21 @@ def degrees(links: DataFrame) -> DataFrame:
     return ends.groupBy("address").agg(F.count("*").alias("degree"))
 
 
-def map_runs(links: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``work`` to runs of about a million links each.
+def sorted_into_runs(links: DataFrame) -> DataFrame:
+    """Keep the links of one target, and of neighbouring targets, together, so that local work gets far.
 
-    Sorting by range keeps the links of one target, and of neighbouring targets, in one run, so that local work
-    gets far. It also cuts a hub with any number of links into even runs, and makes the runs repeatable.
+    Sorting by range also cuts a hub with any number of links into even runs, and makes the runs repeatable.
     """
+    return links.repartitionByRange("b", "a").sortWithinPartitions("b", "a")
+
+
+def map_runs(links: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to sorted runs of about a million links each."""
+    return map_stored_runs(sorted_into_runs(links), work, schema)
+
+
+def map_stored_runs(links: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Like :func:`map_runs`, on the links in the order in which they come."""
 
     def in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, size = [], 0
@@ -49,7 +58,7 @@ def map_runs(links: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
         if size:
             yield from work(pa.Table.from_batches(run)).to_batches()
 
-    return links.repartitionByRange("b", "a").sortWithinPartitions("b", "a").mapInArrow(in_runs, schema)
+    return links.mapInArrow(in_runs, schema)
 
 
 def number_ends(run: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:

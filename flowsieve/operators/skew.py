@@ -96,9 +96,13 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: list[str], how: str
     return HotKeys.find(rows, keys).join(rows, partners, keys, how)
 
 
+def can_broadcast(table: DataFrame, table_bytes: int) -> bool:
+    return table_bytes <= int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], table_bytes: int, how: str = "inner") -> DataFrame:
     """Join with a table of measured size, which is broadcast if it is small enough and else joined with salts."""
-    if table_bytes <= int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))):
+    if can_broadcast(table, table_bytes):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
 

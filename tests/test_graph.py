@@ -13,6 +13,7 @@ from flowsieve.graph.components import connected_components
 from flowsieve.graph.core import k_core
 from flowsieve.graph.overlap import shared_attacker_targets
 from flowsieve.graph.suspicion import suspicion_rank
+from flowsieve.sources.scratch import Workspace
 from flowsieve.sources.tables import read_flows
 from tests.support import assert_same_rows, at, flows_of
 
@@ -62,6 +63,25 @@ def test_the_core_survives_a_long_cascade_of_removals(spark):
     assert_same_rows(k_core(link_runs.address_links(flows_between(spark, pairs))), expected)
 
 
+def test_a_shuffled_cascade_over_several_tasks_rewrites_no_links(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 4})
+    stored, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda work, rows, name: stored.append(rows) or store(work, rows, name))
+    strip = Random(0).sample([f"strip {number}" for number in range(12)], 12)
+    clique = [strip[-1], "a", "b", "c"]
+    pairs = [*pairwise(strip), *zip(strip, strip[2:], strict=False), *combinations(clique, 2)]
+    core = k_core(link_runs.address_links(flows_between(spark, pairs)))
+    assert_same_rows(core.select("address", "core_degree"), [(address, 3) for address in clique])
+    assert len(stored) > 10 and sum("a" in rows.columns for rows in stored) == 3
+
+
+def test_communities_settle_however_many_passes_that_takes(spark):
+    # Neighbouring strikes share ever fewer sources, so the first label takes over one more strike in each pass.
+    shared = [(step, f"{step} {number}") for step in range(23) for number in range(2 * (23 - step))]
+    flows = flows_between(spark, [(source, f"target {step + side:02}") for step, source in shared for side in (0, 1)])
+    assert_same_rows(botnet_communities(flows).select("community_size").distinct(), [(len(shared),)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("min_jaccard", "min_shared"), [(0.1, 2), (0.5, 1)])
 def test_no_pair_of_targets_is_missed_although_one_source_attacks_all(spark, min_jaccard, min_shared):
