@@ -1,6 +1,10 @@
 """Pairs of columns in a wide export that carry nearly the same information."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import all_of, quote_all
@@ -23,8 +27,8 @@ def correlated_pairs(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
     scaling = Scaling.fit(rows, sorted(columns_of_type(rows, ["double"])))
     pairs = checkpoint(_correlate_moments(pair_moments(rows, scaling)))
     correlations = pairs.where("is_trusted").drop("is_trusted")
-    doubtful = pairs.where(~F.col("is_trusted"))
-    if not doubtful.isEmpty():
+    # The number of columns bounds this list, whatever the number of rows.
+    if doubtful := [(a, b) for a, b in pairs.where(~F.col("is_trusted")).select("a", "b").collect()]:
         correlations = correlations.unionByName(_correlate_directly(rows, scaling.columns, doubtful))
     return correlations.where(is_finite("r") & (F.abs("r") >= threshold)).select(
         column_name("a", scaling.columns).alias("column_a"),
@@ -50,15 +54,39 @@ def _correlate_moments(moments: DataFrame) -> DataFrame:
     )
 
 
-def _correlate_directly(rows: DataFrame, columns: list[str], pairs: DataFrame) -> DataFrame:
-    """A second pass for the few pairs in which a column is constant, or nearly so, where the other has values."""
-    listed = pairs.agg(F.collect_list(F.struct("a", "b"))).scalar()
-    values = (
-        rows.select(F.array(quote_all(columns)).alias("cells"), listed.alias("pairs"))
-        .select("cells", F.inline("pairs"))
-        .select("a", "b", F.get("cells", "a").alias("x"), F.get("cells", "b").alias("y"))
-        .where(is_finite("x") & is_finite("y"))
-    )
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    return values.groupBy("a", "b").agg(F.count("*").alias("row_count"), F.when(both_vary, coefficient).alias("r"))
+def _correlate_directly(rows: DataFrame, columns: list[str], pairs: list[tuple[int, int]]) -> DataFrame:
+    """A second pass for the pairs in which a column is constant, or nearly so, where the other has values.
+
+    Each task keeps one set of moments per pair, centred on that pair's own means, and Spark merges those.
+    """
+
+    def centred_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments = {}
+        for batch in batches:
+            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            known = np.isfinite(values)
+            for a, b in pairs:
+                both = values[[a, b]][:, known[a] & known[b]]
+                if size := both.shape[1]:
+                    # Measured from its first value, a constant column has no spread even after rounding.
+                    mean = both[:, 0] + (both - both[:, :1]).mean(axis=1)
+                    count, centre, products = moments.get((a, b), (0, mean, 0))
+                    centred, shift, share = both - mean[:, None], mean - centre, size / (count + size)
+                    products = products + centred @ centred.T + np.outer(shift, shift) * count * share
+                    moments[a, b] = count + size, centre + shift * share, products
+        if moments:
+            flat = [(*pair, count, *centre, *products.flat) for pair, (count, centre, products) in moments.items()]
+            yield pa.record_batch(list(zip(*flat, strict=True)), ["a", "b", "rows", "x", "y", "xx", "xy", "yx", "yy"])
+
+    schema = "a BIGINT, b BIGINT, rows BIGINT, x DOUBLE, y DOUBLE, xx DOUBLE, xy DOUBLE, yx DOUBLE, yy DOUBLE"
+    tasks = rows.select(quote_all(columns)).mapInArrow(centred_moments, schema)
+    pair, count = Window.partitionBy("a", "b"), F.col("rows")
+    shifted = tasks.withColumns({mean: F.col(mean) - F.max_by(mean, count).over(pair) for mean in "xy"})
+    spread = {
+        u + v: F.sum(F.col(u + v) + count * F.col(u) * F.col(v))
+        - F.sum(count * F.col(u)) * F.sum(count * F.col(v)) / F.sum(count)
+        for u, v in ("xx", "xy", "yy")
+    }
+    coefficient = F.try_divide(spread["xy"], F.sqrt(spread["xx"]) * F.sqrt(spread["yy"]))
+    by_pair = shifted.groupBy(*(F.col(name).cast("int").alias(name) for name in "ab"))
+    return by_pair.agg(F.sum(count).alias("row_count"), coefficient.alias("r"))

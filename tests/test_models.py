@@ -20,6 +20,7 @@ from flowsieve.models.mislabels import suspected_mislabels
 from flowsieve.models.neighbours import ABSOLUTE_SLACK, RELATIVE_SLACK, nearest_labelled_flow
 from flowsieve.models.principal_components import PrincipalComponents
 from flowsieve.schema import FLOW_COLUMNS
+from flowsieve.sources.layers import read_layer
 from flowsieve.sources.tables import read_flows, read_table
 from tests.support import NOON, area_under_curve, assert_same_rows, flows_of, rows_of
 
@@ -185,3 +186,13 @@ def test_the_forecast_ignores_a_single_crowd_and_the_days_it_predicts(spark):
     hours = benign_load_forecast(flows, date(2025, 3, 1), date(2025, 3, 6), forecast_days=1)
     busy = {11: (0, 1.0), 12: (9, 2.0), 13: (0, 1.0)}
     assert_same_rows(hours, [(datetime(2025, 3, 6, hour), *busy.get(hour, (0, 0.0))) for hour in range(24)])
+
+
+def test_cluster_centres_and_component_tables_are_stored(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "new_folder", lambda *_: str(tmp_path))
+    sizes = queries.attack_clusters(spark, odd_dir).groupBy("cluster_id").count()
+    assert_same_rows(read_layer(spark, f"{tmp_path}/centres").select("cluster_id", "cluster_size"), sizes)
+    components = queries.feature_components(spark, odd_dir).count()
+    scores, weights = (read_layer(spark, f"{tmp_path}/{name}") for name in ("scores", "weights"))
+    assert_same_rows(scores.select("record_no"), read_table(spark, odd_dir, "probe_flows").select("record_no"))
+    assert len(scores.columns) == 1 + components and weights.count() >= components**2

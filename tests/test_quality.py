@@ -107,3 +107,14 @@ def test_correlation_is_right_where_sums_of_products_would_cancel(spark):
     rows = [*((a, b, 5.0) for a, b in zip(steady, outlier, strict=True)), (None, 1e12, None), (NAN, None, 6.0)]
     pairs = correlated_pairs(table_of(spark, "steady DOUBLE, outlier DOUBLE, constant DOUBLE", rows))
     assert_same_rows(pairs, [("outlier", "steady", 4, float(np.corrcoef(steady, outlier)[0, 1]))])
+
+
+def test_one_row_of_outliers_and_gaps_changes_no_other_pair(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 16})
+    random, names = np.random.default_rng(0), list("abcdef")
+    values = random.normal(size=(200, 1)) + random.normal(scale=0.2, size=(200, 6))
+    values = np.vstack([values, [1e12] * 3 + [NAN] * 3])
+    rows = table_of(spark, ", ".join(f"{name} DOUBLE" for name in names), values.tolist()).repartition(3)
+    shared = {(a, b): values[: 200 + (b < 3), [a, b]] for a in range(6) for b in range(a + 1, 6)}
+    expected = [(names[a], names[b], len(both), float(np.corrcoef(both.T)[0, 1])) for (a, b), both in shared.items()]
+    assert_same_rows(correlated_pairs(rows), expected)
