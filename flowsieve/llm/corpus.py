@@ -1,7 +1,7 @@
 """What all operators share: telling rows apart, and adding columns that tasks compute from bounded batches."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from flowsieve.llm.arrays import portions
-from flowsieve.operators.tasks import ship_with_tasks
+from flowsieve.operators.tasks import session_setting, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -19,7 +19,6 @@ BATCH_BYTES = 1 << 20
 
 # What a row counts towards a batch besides its content, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
-_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -52,15 +51,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free a query's shuffle files as soon as it has stored its result, not at some later collection."""
-    before = spark.conf.get(_RELEASE_SETTING)
-    spark.conf.set(_RELEASE_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SETTING, before)
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
 
 
 def batch_slices(values: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
