@@ -90,10 +90,11 @@ class _Votes:
         lanes = (F.shiftrightunsigned(shingle, k).bitwiseAND(self._ones) for k in range(self.bits))
         return [*(lane * F.col(weight) for lane in lanes), F.col(weight)]
 
-    def fingerprint(self, sums: list[Column]) -> Column:
-        """The bits with more than half the weight: adding a bias makes exactly those lanes carry into a free bit."""
-        *votes, weight = sums
-        bias = ((1 << self.bits - 2) - 1 - F.shiftright(weight, 1)) * self._ones
+    def bias(self, weight: Column) -> Column:
+        """Added to votes, this makes exactly the lanes with more than half the weight carry into a free bit."""
+        return ((1 << self.bits - 2) - 1 - F.shiftright(weight, 1)) * self._ones
+
+    def fingerprint(self, votes: list[Column], bias: Column) -> Column:
         carries = (F.shiftright(vote + bias, self.bits - 2).bitwiseAND(self._ones) for vote in votes)
         return reduce(lambda a, b: a.bitwiseOR(b), (F.shiftleft(carry, k) for k, carry in enumerate(carries)))
 
@@ -126,9 +127,11 @@ class _Benchmark:
         rarity = F.length(F.bin(F.floor(item_count / F.count("*")))).cast("long")
         weights = uses.groupBy("shingle").agg(rarity.alias("weight"))
         shingles = work.store(lookup_join(uses, weights, ["shingle"], shingle_bytes), f"shingles-{width}")
-        sums = [F.sum(vote * F.col("item_uses")) for vote in votes.of("shingle", "weight")]
+        *sums, weight = (F.sum(vote * F.col("item_uses")) for vote in votes.of("shingle", "weight"))
         fingerprints = shingles.groupBy("item").agg(
-            votes.fingerprint(sums).alias("item_print"), sums[-1].alias("item_weight"), F.sum("item_uses").alias("size")
+            votes.fingerprint(sums, votes.bias(weight)).alias("item_print"),
+            weight.alias("item_weight"),
+            F.sum("item_uses").alias("size"),
         )
         return cls(width, sizes, top_weight, votes, shingles, shingle_bytes, fingerprints, item_count)
 
@@ -231,13 +234,18 @@ def _windows(stretches: DataFrame, benchmark: _Benchmark, rule: LeakRule) -> Dat
     step, fields = _stretch_starts(benchmark.sizes), benchmark.votes.bits + 1
     own_starts = ((F.col("place.stretch") + 1) * step - F.col("place.first")).cast("int")
     last_start = F.least(F.size("shingles") - length, own_starts - 1)
-    sums = [votes[(start + length) * fields + field] - votes[start * fields + field] for field in range(fields)]
+    # Named parts are computed once, and so is the fingerprint behind its generator, into which no filter is pushed.
+    # That keeps the generated loop short enough for the JVM to compile.
+    ends = {"low": start * fields, "high": (start + length) * fields}
+    *sums, weight = (F.get(votes, F.col("high") + n) - F.get(votes, F.col("low") + n) for n in range(fields))
     return (
         stretches.withColumn("size", F.explode(F.lit(benchmark.sizes)))
         .withColumn("length", F.least("size", "place.text_size"))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
         .where((hits[start + length] - hits[start]) / F.col("size") >= rule.similarity)
-        .withColumn("fingerprint", benchmark.votes.fingerprint(sums))
+        .withColumns(ends)
+        .withColumn("bias", benchmark.votes.bias(weight))
+        .withColumn("fingerprint", F.explode(F.array(benchmark.votes.fingerprint(sums, F.col("bias")))))
     )
 
 
