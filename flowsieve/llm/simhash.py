@@ -80,7 +80,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     homes = _tiled(many_visitors.replicate(_tiled(many_homes.scatter(homes, ["anchor"])), ["anchor"]))
     visitors = _tiled(many_visitors.scatter(_tiled(many_homes.replicate(visitors, ["anchor"])), ["anchor"]))
     meetings = homes.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True)))
-    ordered = meetings.drop("anchor").repartition("tile").sortWithinPartitions("tile", "visits")
+    # The order is total, so a task that is run again emits the same forest.
+    ordered = meetings.drop("anchor").repartition("tile").sortWithinPartitions("tile", "visits", "fingerprint")
     return ordered.mapInArrow(partial(_compare_at_anchors, max_distance=max_distance), "a BIGINT, b BIGINT").distinct()
 
 

@@ -117,7 +117,9 @@ def _levels(
         partitions = shuffle_partitions(spark)
         buckets = partitions * (1 + candidates // (partitions * _RECORDS_PER_BUCKET))
         level = _Level(length, shorter, length == deciding_length, buckets)
-        windows = deliver(searched.mapInArrow(partial(_send_windows, level=level), PARCELS))
+        # Where a survivor travels depends on its batch, so a task that is run again must form the same batches.
+        ordered = searched.sortWithinPartitions(*_TEXT_KEY)
+        windows = deliver(ordered.mapInArrow(partial(_send_windows, level=level), PARCELS))
         survivors = deliver(windows.mapInArrow(partial(_judge_windows, level=level), PARCELS))
         marks = survivors.mapInArrow(_gather_marks, "_rank BIGINT, _variant BIGINT, _marks BINARY, marked BIGINT")
         with shuffles_released(spark):
