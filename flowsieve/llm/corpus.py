@@ -63,7 +63,7 @@ def batch_slices(values: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
 
 
 def with_computed(
-    rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column, batch_bytes: int = BATCH_BYTES
+    rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column, batch_size: int = BATCH_BYTES
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same name. All others stay in the JVM, untouched.
 
@@ -73,7 +73,7 @@ def with_computed(
     arrow_type, names = to_arrow_type(fields), fields.names
 
     def in_batches(*arrays: pa.Array) -> pa.Array:
-        results = (compute(*(array[part] for array in arrays)) for part in batch_slices(arrays[0], batch_bytes))
+        results = (compute(*(array[part] for array in arrays)) for part in batch_slices(arrays[0], batch_size))
         parts = [pa.StructArray.from_arrays(columns, names).cast(arrow_type) for columns in results]
         return pa.concat_arrays(parts or [pa.array([], arrow_type)])
 

@@ -196,12 +196,14 @@ _TITLE = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET_NAME = r"(?i:pass(?:word|wd)|secret|token|(?:api|access|secret)[_-]?key)"
+# After a colon, only a quoted value or one with a digit is taken for a secret.
+_ASSIGNMENT = r"""["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{0,40}\d))"""
 
 DETECTORS = tuple(
     Detector(parts)
     for parts in (
         (("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}"),),
-        ((None, rf"""{_SECRET_NAME}["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{{0,40}}\d))"""), ("secret", r"""[^\s"',;]{6,}+""")),
+        ((None, _SECRET_NAME + _ASSIGNMENT), ("secret", r"""[^\s"',;]{6,}+""")),
         ((None, "AKIA|ASIA"), ("secret", "[0-9A-Z]{16}")),
         ((None, "gh[pousr]_|xox[abprs]-|sk[-_]|Bearer "), ("secret", r"(?=[\w-]{0,40}\d)[\w-]{20,}+")),
         (("iban", r"[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2}(?: ?\d[0-9A-Z]{3}){1,5}(?: ?\d[0-9A-Z]{0,2})?"),),

@@ -5,7 +5,7 @@ per field, and those bound for one bucket travel as one binary value: difference
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +47,8 @@ def deliver(rows: DataFrame) -> DataFrame:
 
 def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple[str, np.ndarray]]]:
     """For each bucket of a delivered partition, the kind and the records of each of its parcels."""
-    rows = (row for batch in batches for start in range(0, len(batch), 64) for row in batch.slice(start, 64).to_pylist())
-    for _, own in groupby(rows, lambda row: row["bucket"]):
+    few_at_a_time = (batch.slice(start, 64).to_pylist() for batch in batches for start in range(0, len(batch), 64))
+    for _, own in groupby(chain.from_iterable(few_at_a_time), lambda row: row["bucket"]):
         yield ((row["kind"], np.array([_values(field, row["size"]) for field in row["fields"]])) for row in own)
 
 

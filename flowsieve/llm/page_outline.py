@@ -11,7 +11,8 @@ ship_with_tasks(__name__)
 _TOKEN = re.compile(
     r"""(?P<text>[^<]+)
     | <!--.*?(?:-->|\Z) | <[!?][^>]*>?
-    | <(?P<raw>script|style|title|textarea|noscript|iframe|template|svg|select)(?=[\s>])[^>]*(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<raw>script|style|title|textarea|noscript|iframe|template|svg|select)(?=[\s>])[^>]*(?<!/)>
+      .*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+)>?
     | (?P<stray><)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -24,7 +25,7 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre tbody th thead tr".split())
 _FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
-_BOXES = _FURNITURE | frozenset("address article center details div dl fieldset figure main ol section table td ul".split())
+_BOXES = _FURNITURE.union("address article center details div dl fieldset figure main ol section table td ul".split())
 # The open elements that a start tag ends when their end tags were left out.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "a": {"a"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -76,6 +77,10 @@ class Outline:
             elif token["tag"]:
                 self._start(token["tag"].lower(), token["attributes"])
         self._end_block()
+        # The second of three unnamed elements is not the second of four, which an optional banner has pushed there.
+        for branch in self.branches:
+            if ":" in branch.step:
+                branch.step += f" of {self.branches[branch.parent].unnamed_children}"
 
     def _add_text(self, text: str) -> None:
         _, _, in_link, _, hidden = self._open[-1]

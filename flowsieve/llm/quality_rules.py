@@ -108,9 +108,9 @@ def _is_stop_word(word: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     def covered(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda key, start: F.struct(key.alias("key"), start.alias("start"))))
+        placed = F.transform(windows, lambda key, start: F.struct(key.alias("key"), start.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(bind(bind(ordered, _repeated_starts), _words_covered))
+        return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(placed), _repeated_starts), _words_covered))
 
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
     all_windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))

@@ -49,7 +49,7 @@ def encode_pieces(docs: DataFrame, model: bytes, verify: bool = False) -> DataFr
         return [lists, sizes, pc.equal(codec().decode(lists), texts)] if verify else [lists, sizes]
 
     schema = "ids ARRAY<INT>, n_tokens BIGINT" + ", round_trip BOOLEAN" * verify
-    return with_computed(docs, encode, schema, whole_text(), batch_bytes=TOKENIZER_BATCH_BYTES)
+    return with_computed(docs, encode, schema, whole_text(), batch_size=TOKENIZER_BATCH_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: bytes) -> DataFrame:
@@ -144,7 +144,7 @@ class PieceCodec:
         self._ids, self._cache = ordinary, WordCache(self._encode_words)
         self._byte_ids = {int(piece[3:5], 16): n for n, piece in enumerate(pieces) if reader.is_byte(n)}
 
-        surfaces = [b"" if reader.is_control(n) else piece.replace(MARK, " ").encode() for n, piece in enumerate(pieces)]
+        surfaces = [b"" if reader.is_control(n) else text.replace(MARK, " ").encode() for n, text in enumerate(pieces)]
         surfaces[reader.unk_id()] = reader.decode([reader.unk_id()]).encode()
         for value, number in self._byte_ids.items():
             surfaces[number] = bytes([value])

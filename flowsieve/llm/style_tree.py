@@ -30,6 +30,7 @@ _ATTENUATION = 0.9
 # Entropy is measured against a host's number of pages, up to this many: text on so many pages is template anywhere.
 _TEMPLATE_PAGES = 6
 _FURNITURE_DISCOUNT = 0.1
+_BRANCHES_PER_BATCH = 50_000
 
 _BRANCH = pa.struct(
     [("node", pa.int64()), ("style", pa.int64()), ("parent", pa.int32()), ("chars", pa.int64())]
@@ -68,7 +69,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.45) -> DataFra
         pairs = zip(branches.to_pylist(), importances.to_pylist(), strict=True)
         return [pa.array([_kept_branches(*page, min_importance) for page in pairs])]
 
-    pruned = with_computed(weighed, prune, "kept ARRAY<BOOLEAN>", F.col("branches"), F.col("weights"), batch_bytes=50_000)
+    inputs = F.col("branches"), F.col("weights")
+    pruned = with_computed(weighed, prune, "kept ARRAY<BOOLEAN>", *inputs, batch_size=_BRANCHES_PER_BATCH)
     text = F.concat_ws(" ", F.filter("blocks", lambda block: F.col("kept")[block["branch"]])["text"])
     return pruned.select("row.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -111,7 +113,7 @@ def _outlines(pages: pa.Array, hosts: pa.Array) -> Sequence:
 
 def _outline(html: str, host: str) -> tuple[list[dict], list[tuple]]:
     """Digits are left out of a block's feature, so that a date or a counter does not make a template look new."""
-    outline, branches = Outline(html), []
+    outline, branches, blocks = Outline(html), [], []
     for branch in outline.branches:
         above = branches[branch.parent]["node"] if branches else host
         hashes = {"node": _hash(f"{above}/{branch.step}".encode()), "style": _hash(" ".join(branch.style).encode())}
@@ -121,8 +123,8 @@ def _outline(html: str, host: str) -> tuple[list[dict], list[tuple]]:
         branch["chars"] += len(block.text)
         branch["link_chars"] += block.link_chars
         branch["headline"] |= block.headline
-    features = (_hash(block.text.encode().translate(None, b"0123456789")) for block in outline.blocks)
-    return branches, [(block.branch, feature, block.text) for block, feature in zip(outline.blocks, features, strict=True)]
+        blocks.append((block.branch, _hash(block.text.encode().translate(None, b"0123456789")), block.text))
+    return branches, blocks
 
 
 def _hash(data: bytes) -> int:
@@ -135,7 +137,7 @@ def _kept_branches(branches: list[dict], importances: list[float], threshold: fl
     prose = [branch["chars"] - branch["link_chars"] for branch in branches]
     discounts = _discounts(branches, parents, prose)
     weights = [chars * (discount >= threshold) for chars, discount in zip(prose, discounts, strict=True)]
-    important = [importance * discount >= threshold for importance, discount in zip(importances, discounts, strict=True)]
+    important = [value * discount >= threshold for value, discount in zip(importances, discounts, strict=True)]
 
     root = _main_branch(branches, parents, weights, important)
     inside = _inherited(parents, [number == root for number in range(len(parents))])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.llm.corpus import bind
-from flowsieve.llm.entities import DETECTORS, MENTION, SHORT_FORMS, WORD_END, WORD_START, Kind, Lot, by_kind
+from flowsieve.llm.entities import DETECTORS, MENTION, SHORT_FORMS, WORD_END, WORD_START, Lot, by_kind
 from flowsieve.operators.skew import salted_join
 from flowsieve.sources.scratch import Workspace, new_folder
 

@@ -1,5 +1,7 @@
 """The whole pipeline on a made-up corpus, with an invented insult, benchmark item and address."""
 
+from itertools import pairwise
+
 import corpus_pipeline
 from flowsieve.sources.scratch import Workspace
 from flowsieve.sources.tables import read_table
@@ -34,7 +36,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
 
     kept = [{row.doc_id: row for row in table.collect()} for table in tables]
-    assert [kept[n].keys() - kept[n + 1].keys() for n in range(5)] == [toxic_ids, {2, 3, None, 300}, {301}, set(), set()]
+    dropped = [before.keys() - after.keys() for before, after in pairwise(kept)]
+    assert dropped == [toxic_ids, {2, 3, None, 300}, {301}, set(), set()]
     assert "203.0.113.9" not in kept[4][302].text and kept[4][302].n_chars == len(kept[4][302].text)
     assert kept[4][101] == kept[0][101] and kept[5][302].round_trip and kept[5][1].ids == []
 

@@ -18,7 +18,7 @@ _PAGES = "page_id BIGINT, url STRING, html STRING"
 def anonymous_page(number):
     """Nothing in the markup tells the template from the article."""
     title, first, second = (prose((number, part), 5 + 20 * part) for part in range(3))
-    html = f"""<div>{prose("welcome", 30)}</div>
+    html = f"""{"<div>Sale today!</div>" * (number % 3 == 0)}<div>{prose("welcome", 30)}</div>
         <div><h1>{title}</h1><p>{first}<div class=x1>{prose(number % 2, 20)}</div><p>{second}<p>Said everywhere.</div>
         <div>{prose("legal", 200)} Seen {number} times.</div>"""
     return html, f"{title} {first} {second} Said everywhere."
@@ -37,7 +37,7 @@ def test_templates_go_and_articles_stay_on_sites_of_every_kind(spark):
     cases = [
         *((f"https://Big.example:8080/{number}", *anonymous_page(min(number, 20))) for number in range(30)),
         ("http://single.example/", DECLARED_PAGE, f"Head\xadline {prose(1, 99)} link. a b"),
-        *((f"http://copies.example/{n}", f"{copied}<nav>{prose(n, 3)}</nav>", f"Only {prose(0, 40)}") for n in range(3)),
+        *((f"http://copy.example/{n}", f"{copied}<nav>{prose(n, 3)}</nav>", f"Only {prose(0, 40)}") for n in range(3)),
         ("http://empty.example/", "<nav>Menu</nav><article></article><footer>End</footer>", ""),
         *[("http://deep.example/", "<div>" * 3_000 + prose(3, 20_000), prose(3, 20_000))] * 2,
         (None, "plain &lt;text&gt;", "plain <text>"),
@@ -45,8 +45,9 @@ def test_templates_go_and_articles_stay_on_sites_of_every_kind(spark):
         (None, None, ""),
     ]
     pages = table_of(spark, _PAGES, [(None, url, html) for url, html, _ in cases])
-    extracted = extract_main_text(with_clashes(pages, "text", "host", "layout")).select("url", "text", "n_chars", "host")
-    assert_same_rows(extracted, [(url, text, len(text), "clash") for url, _, text in cases])
+    extracted = extract_main_text(with_clashes(pages, "text", "host", "layout"))
+    expected = [(url, text, len(text), "clash") for url, _, text in cases]
+    assert_same_rows(extracted.select("url", "text", "n_chars", "host"), expected)
 
 
 @pytest.mark.parametrize(

@@ -77,7 +77,7 @@ def test_a_store_of_odd_rows_holds_the_ids_of_the_library_in_order(spark, tmp_pa
     encode = library_encoder(spark, read_vocabulary(queries.WORD_TOKENIZER), by_word=True)
     store = TokenStore.write(docs, str(tmp_path), encode, queries.END_ID, ids_per_block=300)
     rows = sorted(store.documents().collect(), key=lambda row: row.start)
-    assert_same_rows(pa.table([[row.doc_id for row in rows], [row.ids for row in rows]], ["doc_id", "ids"]), [(doc_id, word_ids(text)) for doc_id, text in ODD_ROWS])
+    assert_same_rows(store.documents().select("doc_id", "ids"), [(own, word_ids(text)) for own, text in ODD_ROWS])
     assert [row.doc_id for row in rows] == [-(2**63), 1, 2, 3, 4, 5, 6, 6, 7, 7, None, None]
     assert [*(row.start for row in rows), store.total_ids] == [0, *accumulate(row.n_tokens for row in rows)]
 
