@@ -80,7 +80,7 @@ def _add_refresh_options(command: ArgumentParser) -> None:
     for name in _PATH_OPTIONS:
         command.add_argument(f"--{name}", dest=f"{name}_path", metavar="PATH")
     command.add_argument("--schema", help="'standard', 'infer' (the default) or a DDL column list")
-    command.add_argument("--sampling-ratio", type=float, help="infer types from this share of the CSV lines, not from all")
+    command.add_argument("--sampling-ratio", type=float, help="infer types from only this share of the CSV lines")
     command.add_argument("--layer-format", choices=FORMAT_OPTIONS, help="format of bronze and silver")
 
 

@@ -87,7 +87,8 @@ class FlowTally:
 
     def without_extremes(self) -> "FlowTally":
         """Only what can be taken back again."""
-        return replace(self, rows=self.rows.withColumns({name: F.when(F.lit(False), F.col(name)) for name in _EXTREMES}))
+        unknown = {name: F.lit(None).cast(self.rows.schema[name].dataType) for name in _EXTREMES}
+        return replace(self, rows=self.rows.withColumns(unknown))
 
     def by_key(self) -> "FlowTally":
         """Each row once for every ``key`` that a report groups it on, with only that key's value and figures."""

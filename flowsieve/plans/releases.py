@@ -54,9 +54,10 @@ class GoldReleases:
             for name, report in self.read(number).items()
         )
         before, after = F.max(F.when(~is_new, value)), F.max(F.when(is_new, value))
-        change = F.when(F.every(is_new), "added").when(F.every(~is_new), "removed").when(before.eqNullSafe(after), "same")
+        in_both = F.when(before.eqNullSafe(after), "same").otherwise("changed")
+        change = F.when(F.every(is_new), "added").when(F.every(~is_new), "removed").otherwise(in_both)
         changes = reduce(DataFrame.union, figures).groupBy("report_name", "group_key", "measure_name").agg(
-            before.alias("old_value"), after.alias("new_value"), change.otherwise("changed").alias("change_type")
+            before.alias("old_value"), after.alias("new_value"), change.alias("change_type")
         )
         write_report(changes, self.folder(new), "changes")
         return read_report(self.spark, self.folder(new), "changes")

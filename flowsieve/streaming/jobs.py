@@ -97,7 +97,7 @@ class StreamJob(ABC):
             for progress in query.recentProgress if self.horizon else []:
                 late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
                 if late and progress.batchId >= next_batch:
-                    log.warning("batch %d dropped %d rows beyond the horizon of %s", progress.batchId, late, self.horizon)
+                    log.warning("batch %d dropped %d rows beyond the horizon", progress.batchId, late)
                     dropped, next_batch = dropped + late, progress.batchId + 1
         return dropped
 

@@ -171,7 +171,8 @@ def test_a_run_of_many_batches_fills_gaps_once(job, tmp_path, monkeypatch):
 
 
 def test_readers_keep_the_last_release_until_the_next_is_whole(spark, tmp_path, monkeypatch):
-    releases, newer = GoldReleases(spark, str(tmp_path)), FlowTally.of(flows_of(spark, {"src_ip": None}, {"label": None}))
+    releases = GoldReleases(spark, str(tmp_path))
+    newer = FlowTally.of(flows_of(spark, {"src_ip": None}, {"label": None}))
     releases.publish(FlowTally.of(flows_of(spark, {})), 1)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(FlowTally, "flow_duration_stats", lambda _: 1 / 0)
