@@ -21,6 +21,11 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def take_rows(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements and the sizes of the chosen rows."""
+    return values[spread(offsets_of(sizes)[rows], sizes[rows])], sizes[rows]
+
+
 def row_numbers(sizes: np.ndarray) -> np.ndarray:
     """For each element, the row that it lies in."""
     return np.repeat(np.arange(len(sizes)), sizes)

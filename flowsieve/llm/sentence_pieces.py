@@ -10,9 +10,13 @@ on their own, come out as themselves (Berglund and van der Merwe, 2023). Allowin
 path, so the same search returns the ids that the model was trained to give.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from math import inf
+from operator import itemgetter
+from string import punctuation
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from flowsieve.llm.arrays import as_lists, as_strings, offsets_of, row_sums, spread
+from flowsieve.llm.arrays import as_lists, as_strings, offsets_of, row_sums, spread, take_rows
 from flowsieve.llm.corpus import batch_slices, once_per_worker, whole_text, with_computed
-from flowsieve.llm.tokenizing import TOKENIZER_BATCH_BYTES, WordCache, flattened
+from flowsieve.llm.tokenizing import TOKENIZER_BATCH_BYTES, WordCache
+from flowsieve.llm.words import classify
 from flowsieve.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,7 +36,7 @@ ship_with_tasks(__name__)
 MARK = "▁"
 
 _UNKNOWN_PENALTY = 10
-_MEMO_ENTRIES = 300_000
+_MEMO_ENTRIES = 1_000_000
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -72,54 +77,66 @@ class Segmenter:
     """Viterbi search over the pieces in ``scores``. With ``by_merges``, the scores are BPE merge priorities."""
 
     def __init__(self, scores: dict[str, float], by_merges: bool):
-        self._scores, self._by_merges = scores, by_merges
+        self._scores, self._descend = scores, self._descend_by_merges if by_merges else self._descend_by_scores
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._beginnings = {piece[:size] for piece in scores for size in range(len(piece) + 1)}
-        self._endings, self._may_follow = _Memo(self._find_endings), _Memo(self._survive_merging)
-
-    def segment(self, words: Sequence[str]) -> list[list[str]]:
-        """The pieces of each word. A character that the model lacks is a piece by itself."""
-        results, previous = [None] * len(words), ""
-        # Per prefix of the current word: its best score, its last piece, and its tail that may yet become a piece.
-        path = [(0.0, "", "")]
-        for number in sorted(range(len(words)), key=words.__getitem__):
-            word, shared = words[number], 0
+        self._forget()
+
+    def segment(self, words: Iterable[str]) -> Iterator[list[str]]:
+        """The pieces of each word, fastest for sorted words. A character that the model lacks is a piece by itself."""
+        if self._remembered > _MEMO_ENTRIES:
+            self._forget()
+        # Per prefix of the current word: its last piece, the steps that lead on from it, and its best score.
+        path, previous = [("", self._steps[""], 0.0)], ""
+        for word in words:
+            shared = 0
             for letter, earlier in zip(word, previous, strict=False):
                 if letter != earlier:
                     break
                 shared += 1
             del path[shared + 1 :]
-            for letter in word[shared:]:
-                path.append(self._extend(path, letter))
+            self._descend(path, word[shared:])
 
-            pieces, end = [], len(word)
+            pieces, end, previous = [], len(word), word
             while end:
-                pieces.append(path[end][1])
-                end -= len(pieces[-1])
-            results[number], previous = pieces[::-1], word
-        return results
-
-    def _extend(self, path: list[tuple], letter: str) -> tuple:
-        tail, endings = self._endings[path[-1][2] + letter]
-        best, last = -inf, letter
-        for piece, size, score in endings:
-            so_far, before, _ = path[-size]
-            if self._by_merges:
-                if self._may_follow[before, piece]:
-                    return so_far + score, piece, tail
-            elif so_far + score > best:
-                best, last = so_far + score, piece
-        return best, last, tail
-
-    def _find_endings(self, text: str) -> tuple[str, list[tuple]]:
-        """The longest suffix that begins a piece, and all suffixes that are pieces, longest first."""
-        suffixes = [text[start:] for start in range(len(text) + 1)]
-        pieces = (suffix for suffix in suffixes if suffix in self._scores or len(suffix) == 1)
-        endings = [(piece, len(piece), self._scores.get(piece, self._unknown_score)) for piece in pieces]
-        return next(suffix for suffix in suffixes if suffix in self._beginnings), endings
-
-    def _survive_merging(self, pair: tuple[str, str]) -> bool:
-        symbols, priority = list("".join(pair)), self._scores.get
+                pieces.append(piece := path[end][0])
+                end -= len(piece)
+            pieces.reverse()
+            yield pieces
+
+    def _descend_by_scores(self, path: list[tuple], letters: str) -> None:
+        for letter in letters:
+            endings = path[-1][1][letter]
+            options = ((piece, steps, path[back][2] + score) for back, _, (piece, steps, score) in endings)
+            path.append(max(options, key=itemgetter(2)))
+
+    def _descend_by_merges(self, path: list[tuple], letters: str) -> None:
+        for letter in letters:
+            for back, may_follow, node in path[-1][1][letter]:
+                if may_follow[path[back][0]]:
+                    break
+            path.append(node)
+
+    def _forget(self) -> None:
+        """Start afresh the tables that are filled on demand: steps by tail and letter, transitions by two pieces."""
+        self._remembered = 0
+        self._steps = _Memo(lambda tail: _Memo(partial(self._endings, tail)))
+        self._may_follow = _Memo(lambda piece: _Memo(partial(self._survive_merging, after=piece)))
+
+    def _endings(self, tail: str, letter: str) -> tuple:
+        """The pieces that end in the letter, longest first. A tail is the longest suffix that begins any piece."""
+        self._remembered += len(tail) + 1
+        suffixes = [intern((tail + letter)[start:]) for start in range(len(tail) + 2)]
+        steps = self._steps[next(suffix for suffix in suffixes if suffix in self._beginnings)]
+        return tuple(
+            (-len(piece), self._may_follow[piece], (piece, steps, self._scores.get(piece, self._unknown_score)))
+            for piece in suffixes
+            if piece in self._scores or len(piece) == 1
+        )
+
+    def _survive_merging(self, before: str, after: str) -> bool:
+        self._remembered += 1
+        symbols, priority = list(before + after), self._scores.get
         merges = [priority(left + right, -inf) for left, right in pairwise(symbols)]
         while (best := max(merges, default=-inf)) > -inf:
             place = merges.index(best)
@@ -127,7 +144,7 @@ class Segmenter:
             del merges[place]
             for changed in range(max(place - 1, 0), min(place + 1, len(merges))):
                 merges[changed] = priority(symbols[changed] + symbols[changed + 1], -inf)
-        return symbols == [piece for piece in pair if piece]
+        return symbols == ([before, after] if before else [after])
 
 
 class PieceCodec:
@@ -142,7 +159,12 @@ class PieceCodec:
             raise ValueError("the model has pieces that span words")
         self._segmenter = Segmenter({piece: reader.get_score(n) for piece, n in ordinary.items()}, _is_bpe(reader))
         self._ids, self._cache = ordinary, WordCache(self._encode_words)
+        self._joins = np.zeros((256, 256), dtype=bool)
+        for pair in {pair for piece in ordinary for pair in pairwise(piece.encode())}:
+            self._joins[pair] = True
+        self._is_sign = np.array([chr(value) in punctuation and chr(value) in ordinary for value in range(256)])
         self._byte_ids = {int(piece[3:5], 16): n for n, piece in enumerate(pieces) if reader.is_byte(n)}
+        self._is_sign[ord("\n")] = bool(self._byte_ids)
 
         surfaces = [b"" if reader.is_control(n) else text.replace(MARK, " ").encode() for n, text in enumerate(pieces)]
         surfaces[reader.unk_id()] = reader.decode([reader.unk_id()]).encode()
@@ -154,13 +176,20 @@ class PieceCodec:
         self._has_added_mark = np.array([marks_first_word and piece.startswith(MARK) for piece in pieces])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and their number per text. A word is a run of marks and what follows it up to the next mark."""
+        """All ids, and their number per text.
+
+        A word is a run of marks and what follows it up to the next mark. It also ends at a sign or a line break that
+        no piece joins to its neighbour, which leaves far fewer distinct words and cannot change their pieces.
+        """
         marked = [self._model.normalize(text) for text in texts.cast(pa.large_binary()).to_pylist()]
         data, mark = np.frombuffer(b"".join(marked), dtype=np.uint8), MARK.encode()
         text_starts, marks = offsets_of([len(text) for text in marked]), np.flatnonzero(data == mark[0])
         marks = marks[(data[marks + 1] == mark[1]) & (data[marks + 2] == mark[2])]
         is_start = np.zeros(len(data) + 1, dtype=bool)
         is_start[marks[np.diff(marks, prepend=-2 * len(mark)) != len(mark)]] = is_start[text_starts] = True
+        signs = np.flatnonzero(classify(data, self._is_sign))
+        for cuts in (signs, signs[signs + 1 < len(data)] + 1):
+            is_start[cuts[~self._joins[data[cuts - 1], data[cuts]]]] = True
         starts = np.flatnonzero(is_start)
         return self._cache.encode(as_strings(data, starts), np.searchsorted(starts, text_starts))
 
@@ -180,11 +209,12 @@ class PieceCodec:
         return [_as_text(data[start:end]) for start, end in pairwise(edges)]
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows = self._segmenter.segment(words)
-        for number, pieces in enumerate(rows):
-            ids = list(map(self._ids.get, pieces))
-            rows[number] = self._with_unknowns(pieces) if None in ids else ids
-        return flattened(rows)
+        order, ids, ends = sorted(range(len(words)), key=words.__getitem__), [], [0]
+        for pieces in self._segmenter.segment(map(words.__getitem__, order)):
+            known = list(map(self._ids.get, pieces))
+            ids += self._with_unknowns(pieces) if None in known else known
+            ends.append(len(ids))
+        return take_rows(np.array(ids, dtype=np.int32), np.diff(ends), np.argsort(order))
 
     def _with_unknowns(self, pieces: list[str]) -> list[int]:
         """Unknown characters fall back on their bytes. Without byte pieces, a run of them is one unknown id."""
@@ -200,15 +230,13 @@ class PieceCodec:
 
 
 class _Memo(dict):
-    """A function's results by argument, which starts afresh when it is full."""
+    """A function's results by argument."""
 
     def __init__(self, compute: Callable):
         super().__init__()
         self._compute = compute
 
     def __missing__(self, key: object) -> object:
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
         return self.setdefault(key, self._compute(key))
 
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from flowsieve.llm.arrays import as_lists, offsets_of, spread
+from flowsieve.llm.arrays import as_lists, offsets_of, spread, take_rows
 from flowsieve.llm.corpus import once_per_worker
 from flowsieve.llm.words import Words, classify
 from flowsieve.operators.tasks import ship_with_tasks
@@ -126,5 +126,4 @@ class _LibraryEncoder:
             ends = np.flatnonzero(self._ends_word[ids])
             parts.append((ids, np.diff(ends, prepend=-1)) if len(ends) == len(group) else self.each(list(group)))
         ids, sizes = map(np.concatenate, zip(*parts, strict=True))
-        places = np.argsort(np.argsort(is_plain, kind="stable"))
-        return ids[spread(offsets_of(sizes)[places], sizes[places])], sizes[places]
+        return take_rows(ids, sizes, np.argsort(np.argsort(is_plain, kind="stable")))

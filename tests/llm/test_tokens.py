@@ -113,7 +113,7 @@ def test_a_full_cache_forgets_words_without_changing_their_ids():
 
 
 @settings(deadline=None, derandomize=True, max_examples=200)
-@given(st.lists(st.text() | st.text(" ▁aeinst.\n\r=", max_size=60), max_size=5))
+@given(st.lists(st.text() | st.text(" ▁aeinst.,;()\n\r=", max_size=60), max_size=5))
 def test_any_text_gets_the_pieces_that_merging_gives(codec, processor, texts):
     lists = as_lists(*codec.encode(pa.array(texts, pa.string())))
     assert lists.to_pylist() == [processor.encode(text) for text in texts]
@@ -133,6 +133,7 @@ def test_a_unigram_search_finds_the_best_of_all_segmentations():
     def score(pieces):
         return sum(scores.get(piece, -999) for piece in pieces)
 
+    words.sort()
     for word, pieces in zip(words, Segmenter(scores, by_merges=False).segment(words), strict=True):
         assert "".join(pieces) == word and score(pieces) == pytest.approx(max(map(score, segmentations(word))))
 
