@@ -104,10 +104,11 @@ class Outline:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         words = [word.lower() for word in _NAME_WORD.findall(names)]
         furniture = tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
-        _, branch, in_link, in_headline, hidden = self._open[-1]
+        outer, branch, in_link, in_headline, hidden = self._open[-1]
         if is_block:
             branch = self._enter(branch, tag, words, furniture)
-        hidden = hidden or (furniture and not is_block) or _is_hidden(attributes)
+        # Inside a sentence, a class such as "comment" or "alert" is styling.
+        hidden = hidden or (furniture and not is_block and outer in _BOXES) or _is_hidden(attributes)
         self._open.append((tag, branch, in_link or "href" in attributes, in_headline or tag == "h1", hidden))
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
 

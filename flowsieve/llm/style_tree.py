@@ -30,15 +30,16 @@ _ATTENUATION = 0.9
 # Entropy is measured against a host's number of pages, up to this many: text on so many pages is template anywhere.
 _TEMPLATE_PAGES = 6
 _FURNITURE_DISCOUNT = 0.1
+_TEMPLATE_DISCOUNT = 0.05
 _BRANCHES_PER_BATCH = 50_000
 
 _BRANCH = pa.struct(
     [("node", pa.int64()), ("style", pa.int64()), ("parent", pa.int32()), ("chars", pa.int64())]
-    + [("link_chars", pa.int64()), ("headline", pa.bool_()), ("furniture", pa.bool_()), ("article", pa.bool_())]
+    + [("link_chars", pa.int64()), ("headline", pa.int64()), ("furniture", pa.bool_()), ("article", pa.bool_())]
 )
 _BLOCK = pa.struct([("branch", pa.int32()), ("feature", pa.int64()), ("text", pa.string())])
 _OUTLINE = """branches ARRAY<STRUCT<node: BIGINT, style: BIGINT, parent: INT, chars: BIGINT, link_chars: BIGINT,
-    headline: BOOLEAN, furniture: BOOLEAN, article: BOOLEAN>>,
+    headline: BIGINT, furniture: BOOLEAN, article: BOOLEAN>>,
     blocks ARRAY<STRUCT<branch: INT, feature: BIGINT, text: STRING>>"""
 
 
@@ -61,30 +62,36 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.45) -> DataFra
     # Pages with the same branches share one row of importances, which is no larger than one of those pages.
     places = outlines.select("layout", F.posexplode("branches.node").alias("place", "node")).distinct()
     places = work.store(places, "places")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "importance")))["importance"]
-    layouts = salted_join(places, site_style_tree(outlines), ["node"]).groupBy("layout").agg(in_order.alias("weights"))
-    weighed = lookup_join(outlines, layouts, ["layout"], 48 * places.count())
+    in_order = F.sort_array(F.collect_list(F.struct("place", "importance", "usual_chars")))
+    layouts = salted_join(places, site_style_tree(outlines), ["node"]).groupBy("layout").agg(in_order.alias("nodes"))
+    weighed = lookup_join(outlines, layouts, ["layout"], 64 * places.count())
 
-    def prune(branches: pa.Array, importances: pa.Array) -> Sequence:
-        pairs = zip(branches.to_pylist(), importances.to_pylist(), strict=True)
+    def prune(branches: pa.Array, nodes: pa.Array) -> Sequence:
+        pairs = zip(branches.to_pylist(), nodes.to_pylist(), strict=True)
         return [pa.array([_kept_branches(*page, min_importance) for page in pairs])]
 
-    inputs = F.col("branches"), F.col("weights")
+    inputs = F.col("branches"), F.col("nodes")
     pruned = with_computed(weighed, prune, "kept ARRAY<BOOLEAN>", *inputs, batch_size=_BRANCHES_PER_BATCH)
     text = F.concat_ws(" ", F.filter("blocks", lambda block: F.col("kept")[block["branch"]])["text"])
     return pruned.select("row.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def site_style_tree(outlines: DataFrame) -> DataFrame:
-    """Each ``node`` of all hosts with its ``presentation``, ``content`` and composite ``importance``, from 0 to 1."""
+    """Each ``node`` of all hosts with its ``presentation``, ``content`` and composite ``importance``, from 0 to 1.
+
+    ``usual_chars`` is the mean length of its text besides headlines.
+    """
     page = F.xxhash64("branches.node", "blocks.feature").alias("page")
-    styles = outlines.select(page, F.inline("branches")).select("node", "style", "page")
+    body = F.col("chars") - F.col("headline")
+    styles = outlines.select(page, F.inline("branches")).select("node", "style", "page", body.alias("chars"))
     blocks = outlines.select(page, "branches.node", F.inline(F.arrays_zip("blocks.branch", "blocks.feature")))
     features = blocks.select(F.col("node")[F.col("branch")].alias("node"), "feature", "page")
 
     uses = F.col("count")
-    by_style = styles.distinct().groupBy("node", "style").count().groupBy("node")
-    presentations = by_style.agg(
+    totals = F.count("*").alias("count"), F.sum("chars").alias("chars")
+    by_style = styles.distinct().groupBy("node", "style").agg(*totals)
+    presentations = by_style.groupBy("node").agg(
+        (F.sum("chars") / F.sum(uses)).alias("usual_chars"),
         F.sum(uses).alias("pages"),
         F.count("*").alias("styles"),
         (F.log(F.sum(uses)) - F.sum(uses * F.log(uses)) / F.sum(uses)).alias("style_entropy"),
@@ -100,6 +107,7 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
     content_share = F.pow(_ATTENUATION, "styles")
     return presentations.join(contents, "node", "left").select(
         "node",
+        "usual_chars",
         presentation.alias("presentation"),
         content.alias("content"),
         F.round((1 - content_share) * presentation + content_share * content, 9).alias("importance"),
@@ -117,12 +125,12 @@ def _outline(html: str, host: str) -> tuple[list[dict], list[tuple]]:
     for branch in outline.branches:
         above = branches[branch.parent]["node"] if branches else host
         hashes = {"node": _hash(f"{above}/{branch.step}".encode()), "style": _hash(" ".join(branch.style).encode())}
-        branches.append(vars(branch) | hashes | {"chars": 0, "link_chars": 0, "headline": False})
+        branches.append(vars(branch) | hashes | {"chars": 0, "link_chars": 0, "headline": 0})
     for block in outline.blocks:
         branch = branches[block.branch]
         branch["chars"] += len(block.text)
         branch["link_chars"] += block.link_chars
-        branch["headline"] |= block.headline
+        branch["headline"] += len(block.text) * block.headline
         blocks.append((block.branch, _hash(block.text.encode().translate(None, b"0123456789")), block.text))
     return branches, blocks
 
@@ -131,15 +139,15 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
 
-def _kept_branches(branches: list[dict], importances: list[float], threshold: float) -> list[bool]:
+def _kept_branches(branches: list[dict], nodes: list[dict], threshold: float) -> list[bool]:
     """Per branch of one page, whether its own blocks are main text."""
     parents = [branch["parent"] for branch in branches]
     prose = [branch["chars"] - branch["link_chars"] for branch in branches]
     discounts = _discounts(branches, parents, prose)
     weights = [chars * (discount >= threshold) for chars, discount in zip(prose, discounts, strict=True)]
-    important = [value * discount >= threshold for value, discount in zip(importances, discounts, strict=True)]
+    important = [node["importance"] * discount >= threshold for node, discount in zip(nodes, discounts, strict=True)]
 
-    root = _main_branch(branches, parents, weights, important)
+    root = _main_branch(branches, nodes, weights, important)
     inside = _inherited(parents, [number == root for number in range(len(parents))])
     kept = [is_inside and is_important for is_inside, is_important in zip(inside, important, strict=True)]
     if not any(compress(weights, kept)) and (root or not any(kept[1:])):
@@ -164,11 +172,20 @@ def _discounts(branches: list[dict], parents: list[int], prose: list[int]) -> li
     ]
 
 
-def _main_branch(branches: list[dict], parents: list[int], weights: list[int], important: list[bool]) -> int:
-    """The innermost branch with the headline, if any, and most of the important prose of the page or its article."""
-    counted = [weight * (1 if is_important else 0.01) for weight, is_important in zip(weights, important, strict=True)]
-    totals = _totals(parents, counted)
-    headlines = _totals(parents, [b["headline"] and weight >= 1 for b, weight in zip(branches, counted, strict=True)])
+def _main_branch(branches: list[dict], nodes: list[dict], weights: list[int], important: list[bool]) -> int:
+    """The innermost branch with the headline, if any, and most of the important prose of the page or its article.
+
+    A branch also counts what the site usually has there, so that long comments do not outweigh a short article.
+    """
+    parents = [branch["parent"] for branch in branches]
+    bodies, varying_headlines, all_headlines = [], [], []
+    for branch, node, weight, is_important in zip(branches, nodes, weights, important, strict=True):
+        body = max(weight - branch["headline"], 0) + 2 * node["usual_chars"] if weight else 0
+        bodies.append(body if is_important else body * _TEMPLATE_DISCOUNT)
+        all_headlines.append(bool(weight and branch["headline"]))
+        varying_headlines.append(all_headlines[-1] and is_important)
+    totals = _totals(parents, bodies)
+    headlines = _totals(parents, varying_headlines if any(varying_headlines) else all_headlines)
     with_headline = [number for number, count in enumerate(headlines) if count == headlines[0]]
     declared = [number for number in with_headline if branches[number]["article"] and 4 * totals[number] >= totals[0]]
     if declared:

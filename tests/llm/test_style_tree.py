@@ -16,10 +16,11 @@ _PAGES = "page_id BIGINT, url STRING, html STRING"
 
 
 def anonymous_page(number):
-    """Nothing in the markup tells the template from the article."""
+    """Nothing in the markup tells the template, or the comments of readers, from the article."""
     title, first, second = (prose((number, part), 5 + 20 * part) for part in range(3))
     html = f"""{"<div>Sale today!</div>" * (number % 3 == 0)}<div>{prose("welcome", 30)}</div>
         <div><h1>{title}</h1><p>{first}<div class=x1>{prose(number % 2, 20)}</div><p>{second}<p>Said everywhere.</div>
+        <div class=k7><p>{prose((number, "comment"), 90 if number == 1 else 15)}</div>
         <div>{prose("legal", 200)} Seen {number} times.</div>"""
     return html, f"{title} {first} {second} Said everywhere."
 
