@@ -30,7 +30,7 @@ class LatestMessages:
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current versions of all flows, or of those whose ``flow_id`` occurs in ``among``."""
         versions = self.log.read()
-        if among is not None:
+        if among is not None and len(self.log):
             versions = with_hash_among(versions, _hashed(among)).join(among, "flow_id", "left_semi")
         return latest_per_flow(versions.select(*self.columns))
 

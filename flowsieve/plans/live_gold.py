@@ -44,7 +44,7 @@ class LiveGold:
         """The versions that become current, with ``sign`` 1, and those that they supersede, with -1."""
         offered = latest_per_flow(messages.select(*self._flows.columns))
         new = offered.select("flow_id", F.struct("*", F.lit(1).alias("sign")).alias("new"))
-        stored = self._flows.read(among=offered if len(self._flows.log) else None)
+        stored = self._flows.read(among=offered)
         old = stored.select("flow_id", F.struct("*", F.lit(-1).alias("sign")).alias("old"))
         ours, theirs = (F.struct(*(f"{side}.{name}" for name in MESSAGE_ORDER)) for side in ("new", "old"))
         winners = new.join(old, "flow_id", "left").where(F.isnull("old") | (ours > theirs))

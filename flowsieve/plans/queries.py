@@ -235,6 +235,7 @@ def _gold_and_columns(spark: SparkSession, settings: RefreshSettings, layer: str
     ]
     schema = "report_name STRING, column_name STRING, data_type STRING, value_count BIGINT, mean_value DOUBLE"
     measures = ("total_fwd_packets", "total_bwd_packets", "min_duration", "max_duration")
+    types = {"src_ip": "string", "label": "string"} | dict.fromkeys(measures, "double")
     gold = with_table_names(_stacked_gold(spark, settings))
-    gold = gold.withColumns({name: F.col(name).cast("double") for name in measures})
+    gold = gold.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
     return gold.unionByName(small_table(spark, columns, schema), allowMissingColumns=True)
