@@ -47,10 +47,6 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return extended.toDF(*extended.columns[: -len(names)], *names)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free a query's shuffle files as soon as it has stored its result, not at some later collection."""
     return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)

@@ -103,7 +103,10 @@ def _scramble(classes: Iterable[str], head: str = "^", tail: str = "$") -> Calla
         def redraw(character: Column, place: Column, free: Column) -> Column:
             peers = F.get(F.filter(_literals(classes), lambda members: members.contains(character)), 0)
             drawn = F.substring(peers, lot.below(F.length(peers), place) + 1, 1)
-            return F.coalesce(F.when(place.between(free[0], free[1]), drawn), character)
+            # A letter of no class moves to a neighbouring code point, which lies in the same script.
+            nearby = F.lpad(F.hex(F.ascii(character).bitwiseXOR(2 * lot.below(3, place) + 2)), 8, "0")
+            moved = F.when(character.rlike(r"\p{L}"), F.decode(F.unhex(nearby), "UTF-32"))
+            return F.coalesce(F.when(place.between(free[0], free[1]), F.coalesce(drawn, moved)), character)
 
         before, after = (F.length(F.regexp_extract(value, pattern, 0)) for pattern in (head, tail))
         return bind(

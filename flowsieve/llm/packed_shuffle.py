@@ -1,55 +1,102 @@
 """Shuffling small integer records, such as one per word of a corpus, many to a Spark row.
 
 A row of its own would cost each record several times its size. Records are instead held as a matrix with one row
-per field, and those bound for one bucket travel as one binary value: differences, byte plane by byte plane, compressed.
+per field, and those bound for one bucket travel as one parcel of compressed differences. With very many buckets a
+batch would have a record or two for each, so records then change over on the way, one digit of the bucket's number
+per shuffle, and parcels stay large at any size of corpus.
 """
 
-from collections.abc import Iterator
-from itertools import chain, groupby
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain, count, groupby
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.llm.arrays import run_starts
-from flowsieve.llm.corpus import shuffle_partitions
 from flowsieve.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 PARCELS = "bucket BIGINT, kind STRING, size BIGINT, fields ARRAY<BINARY>"
-
-
-def parcels(kind: str, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row of ``PARCELS`` per bucket, holding its records in their given order."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(run_starts(buckets[order]))
-    groups = np.hsplit(records.take(order, axis=1), starts)[1:]
-    compressor = zstandard.ZstdCompressor(level=1)
-    packed = [[compressor.compress(_byte_planes(field)) for field in group] for group in groups]
-    return pa.record_batch(
-        {
-            "bucket": buckets[order[starts]].astype(np.int64),
-            "kind": pa.repeat(kind, len(groups)),
-            "size": np.diff(starts, append=len(order)),
-            "fields": pa.array(packed, pa.list_(pa.binary())),
-        }
-    )
-
-
-def deliver(rows: DataFrame) -> DataFrame:
-    """Deal the buckets evenly over the shuffle partitions, and keep the parcels of each together."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    return rows.repartitionById(partitions, (F.col("bucket") % partitions).cast("int")).sortWithinPartitions("bucket")
-
-
-def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple[str, np.ndarray]]]:
-    """For each bucket of a delivered partition, the kind and the records of each of its parcels."""
+RECORDS_PER_BUCKET = 700_000
+MAX_FAN_OUT = 512
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to ``fan_out ** hops`` buckets. ``address`` gives records of a kind the hash that picks their bucket."""
+
+    partitions: int
+    fan_out: int
+    hops: int
+    address: Callable[[str, np.ndarray], np.ndarray]
+
+    @classmethod
+    def plan(cls, spark: SparkSession, records: int, address: Callable[[str, np.ndarray], np.ndarray]) -> "Route":
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = partitions * (1 + records // (partitions * RECORDS_PER_BUCKET))
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= buckets)
+        return cls(partitions, math.ceil(buckets ** (1 / hops)), hops, address)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan_out**self.hops
+
+    def send(self, kind: str, records: np.ndarray, origin: int, hop: int = 0) -> pa.RecordBatch:
+        """The records as rows of ``PARCELS``. Senders should differ in ``origin``, which spreads the changeovers."""
+        settled = self.fan_out ** (hop + 1)
+        stops = (self.address(kind, records) % settled).astype(np.int64)
+        order = np.argsort((stops // self.fan_out**hop if hop else stops).astype(np.uint16), kind="stable")
+        starts = np.flatnonzero(run_starts(stops[order]))
+        groups = np.hsplit(records.take(order, axis=1), starts)[1:]
+        compressor = zstandard.ZstdCompressor(level=1)
+        packed = [[compressor.compress(_byte_planes(field)) for field in group] for group in groups]
+        return pa.record_batch(
+            {
+                "bucket": stops[order[starts]] + origin % self.buckets // settled * settled,
+                "kind": pa.repeat(kind, len(groups)),
+                "size": np.diff(starts, append=len(order)),
+                "fields": pa.array(packed, pa.list_(pa.binary())),
+            }
+        )
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Bring sent parcels to their buckets, which are dealt evenly over the shuffle partitions."""
+        for hop in range(self.hops):
+            if hop:
+                parcels = parcels.mapInArrow(partial(self._change_over, hop=hop), PARCELS)
+            dealt = parcels.repartitionById(self.partitions, (F.col("bucket") % self.partitions).cast("int"))
+            parcels = dealt.sortWithinPartitions("bucket")
+        return parcels
+
+    def _change_over(self, batches: Iterator[pa.RecordBatch], hop: int) -> Iterator[pa.RecordBatch]:
+        for bucket, loads in by_bucket(batches):
+            yield from (self.send(kind, records, bucket, hop) for kind, records in loads)
+
+
+def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[str, np.ndarray]]]]:
+    """Each bucket of a delivered partition with its records by kind, in loads of bounded size."""
     few_at_a_time = (batch.slice(start, 64).to_pylist() for batch in batches for start in range(0, len(batch), 64))
-    for _, own in groupby(chain.from_iterable(few_at_a_time), lambda row: row["bucket"]):
-        yield ((row["kind"], np.array([_values(field, row["size"]) for field in row["fields"]])) for row in own)
+    for bucket, parcels in groupby(chain.from_iterable(few_at_a_time), lambda parcel: parcel["bucket"]):
+        yield bucket, _loads(parcels)
+
+
+def _loads(parcels: Iterator[dict]) -> Iterator[tuple[str, np.ndarray]]:
+    waiting, size = defaultdict(list), 0
+    for parcel in chain(parcels, [None]):
+        if parcel is None or size > 2 * RECORDS_PER_BUCKET:
+            yield from ((kind, np.hstack(waiting.pop(kind))) for kind in list(waiting))
+            size = 0
+        if parcel:
+            waiting[parcel["kind"]].append(np.array([_values(field, parcel["size"]) for field in parcel["fields"]]))
+            size += parcel["size"]
 
 
 def _byte_planes(values: np.ndarray) -> bytes:

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.arrays import as_lists, mix, offsets_of, row_numbers, row_sums, run_starts, spread
-from flowsieve.llm.corpus import batch_slices, shuffle_partitions, shuffles_released, whole_text, with_computed
-from flowsieve.llm.packed_shuffle import PARCELS, by_bucket, deliver, parcels
+from flowsieve.llm.corpus import batch_slices, shuffles_released, whole_text, with_computed
+from flowsieve.llm.packed_shuffle import PARCELS, RECORDS_PER_BUCKET, Route, by_bucket
 from flowsieve.llm.words import Words, window_hashes
 from flowsieve.operators.skew import lookup_join
 from flowsieve.operators.tasks import ship_with_tasks
@@ -34,7 +34,6 @@ _RANK, _VARIANT, _POSITION, _HASH = range(4)
 _TEXT_KEY = ["_rank", "_variant"]
 
 _BATCH_BYTES = 4 << 20
-_RECORDS_PER_BUCKET = 700_000
 _TYPICAL_WORD_BYTES = 6
 
 
@@ -48,12 +47,12 @@ class _Level:
     length: int
     shorter: int | None
     decides: bool
-    buckets: int
+    route: Route
 
     @property
     def hash_bits(self) -> int:
         """Enough that about one window in a thousand survives by chance."""
-        return 64 if self.decides else min(64, (self.buckets * _RECORDS_PER_BUCKET).bit_length() + 10)
+        return 64 if self.decides else min(64, (self.route.buckets * RECORDS_PER_BUCKET).bit_length() + 10)
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 13, first_length: int = 4) -> DataFrame:
@@ -114,13 +113,12 @@ def _levels(
     spark, shorter = keyed.sparkSession, None
     searched = texts = keyed.select(*_TEXT_KEY, whole_text().alias("text"))
     for length in lengths:
-        partitions = shuffle_partitions(spark)
-        buckets = partitions * (1 + candidates // (partitions * _RECORDS_PER_BUCKET))
-        level = _Level(length, shorter, length == deciding_length, buckets)
+        route = Route.plan(spark, candidates, _address)
+        level = _Level(length, shorter, length == deciding_length, route)
         # Where a survivor travels depends on its batch, so a task that is run again must form the same batches.
         ordered = searched.sortWithinPartitions(*_TEXT_KEY)
-        windows = deliver(ordered.mapInArrow(partial(_send_windows, level=level), PARCELS))
-        survivors = deliver(windows.mapInArrow(partial(_judge_windows, level=level), PARCELS))
+        windows = route.deliver(ordered.mapInArrow(partial(_send_windows, level=level), PARCELS))
+        survivors = route.deliver(windows.mapInArrow(partial(_judge_windows, level=level), PARCELS))
         marks = survivors.mapInArrow(_gather_marks, "_rank BIGINT, _variant BIGINT, _marks BINARY, marked BIGINT")
         with shuffles_released(spark):
             marks = write_scratch_table(marks, "marks")
@@ -139,9 +137,9 @@ def _send_windows(batches: Iterator[pa.RecordBatch], level: _Level) -> Iterator[
     for texts in (batch[part] for batch in batches for part in batch_slices(batch["text"], _BATCH_BYTES)):
         windows = _candidates(texts, level)
         survives, is_open = _settle(windows, level)
-        yield _to_texts(windows, survives, level)
-        windows = windows.compress(is_open, axis=1)
-        yield parcels("windows", windows, windows[_HASH] % level.buckets)
+        origin = int(_address("survivors", windows[:, :1]).sum())
+        yield level.route.send("survivors", windows[:_HASH].compress(survives, axis=1), origin)
+        yield level.route.send("windows", windows.compress(is_open, axis=1), origin)
 
 
 def _candidates(texts: pa.RecordBatch, level: _Level) -> np.ndarray:
@@ -181,38 +179,24 @@ def _settle(windows: np.ndarray, level: _Level) -> tuple[np.ndarray, np.ndarray]
 
 
 def _judge_windows(batches: Iterator[pa.RecordBatch], level: _Level) -> Iterator[pa.RecordBatch]:
-    for bucket in by_bucket(batches):
-        windows, survivors, room = [], [], 2 * _RECORDS_PER_BUCKET
-        for kind, records in bucket:
-            (windows if kind == "windows" else survivors).append(records)
-            room -= records.shape[1]
-            if room < 0:
-                yield from _flush(windows, survivors, level)
-                room = 2 * _RECORDS_PER_BUCKET
-        yield from _flush(windows, survivors, level)
-
-
-def _flush(windows: list[np.ndarray], survivors: list[np.ndarray], level: _Level) -> Iterator[pa.RecordBatch]:
-    """Send on all that is settled, and leave only the open windows in the lists."""
-    if survivors:
-        yield _to_texts(np.hstack(survivors), None, level)
-        survivors.clear()
-    if windows:
-        windows[:] = [np.hstack(windows)]
-        survives, is_open = _settle(windows[0], level)
-        yield _to_texts(windows[0], survives, level)
-        windows[0] = windows[0].compress(is_open, axis=1)
-
-
-def _to_texts(records: np.ndarray, chosen: np.ndarray | None, level: _Level) -> pa.RecordBatch:
-    occurrences = records if chosen is None else records[:_HASH].compress(chosen, axis=1)
-    owners = mix((occurrences[_RANK] ^ occurrences[_VARIANT]).view(np.uint64))
-    return parcels("survivors", occurrences, owners % level.buckets)
+    for bucket, loads in by_bucket(batches):
+        windows = is_open = None
+        for kind, records in loads:
+            if kind == "windows":
+                windows = records if windows is None else np.hstack([windows.compress(is_open, axis=1), records])
+                survives, is_open = _settle(windows, level)
+                records = windows[:_HASH].compress(survives, axis=1)
+            yield level.route.send("survivors", records, bucket)
+
+
+def _address(kind: str, records: np.ndarray) -> np.ndarray:
+    """Windows go to meet their equals, and survivors to meet the others of their text."""
+    return records[_HASH] if kind == "windows" else mix((records[_RANK] ^ records[_VARIANT]).view(np.uint64))
 
 
 def _gather_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket in by_bucket(batches):
-        ranks, variants, positions = np.hstack([records for _, records in bucket])
+    for _, loads in by_bucket(batches):
+        ranks, variants, positions = reduce(_distinct_union, (records for _, records in loads))
         runs = np.flatnonzero(run_starts(ranks, variants))
         order = np.lexsort([variants[runs], ranks[runs]])
         fresh, owners = run_starts(ranks[runs[order]], variants[runs[order]]), np.empty_like(order)
@@ -230,6 +214,13 @@ def _gather_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(columns, [*_TEXT_KEY, "_marks", "marked"])
 
 
+def _distinct_union(records: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """A row that is repeated any number of times sends its survivors as often, and they must not pile up."""
+    both = np.hstack([records, more])
+    both = both.take(np.lexsort(both[::-1]), axis=1)
+    return both.compress(run_starts(*both), axis=1)
+
+
 def _unpack_marks(marks: pa.Array, words: Words) -> np.ndarray:
     """Per word of the batch, whether a marked window starts there."""
     packed = [own or b"" for own in marks.to_pylist()]

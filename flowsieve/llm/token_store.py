@@ -24,7 +24,7 @@ from flowsieve.llm.rans import FrequencyTable, ids_checksum
 from flowsieve.llm.tokenizing import TOKENIZER_BATCH_BYTES
 from flowsieve.operators.tasks import ship_with_tasks
 from flowsieve.sources.scratch import new_folder
-from flowsieve.sources.storage import read_text, write_text
+from flowsieve.sources.storage import exists, read_text, write_text
 from flowsieve.sources.tables import small_table
 
 ship_with_tasks(__name__)
@@ -61,6 +61,8 @@ class TokenStore:
         columns are ignored, an empty table gives an empty store, and a path that holds a store is refused.
         """
         spark = docs.sparkSession
+        if exists(spark, f"{path}/blocks"):
+            raise FileExistsError(f"a token store already exists in {path}")
         order = [F.asc_nulls_last("doc_id"), F.col("tie_break")]
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         ordered = texts.withColumn("tie_break", F.xxhash64("text")).repartitionByRange(*order)

@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from flowsieve.llm import queries, sql, substrings
+from flowsieve.llm import packed_shuffle, queries, sql
 from flowsieve.llm.substrings import longest_shared_passages, remove_repeated_passages
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes, words_of
 from tests.support import assert_matches_sql, assert_same_rows
@@ -26,7 +26,8 @@ def removed_by_hand(rows, size):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_removal_matches_brute_force_with_a_passage_in_a_third_of_the_rows(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "_RECORDS_PER_BUCKET", 200)
+    monkeypatch.setattr(packed_shuffle, "RECORDS_PER_BUCKET", 60)
+    monkeypatch.setattr(packed_shuffle, "MAX_FAN_OUT", 12)
     random = Random(0)
     rows = [
         *ODD_ROWS,
