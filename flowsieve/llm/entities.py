@@ -21,13 +21,15 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γεώργιος Δημήτρης Ιωάννης Κώστας Νίκος Χρήστος".split(),
 }
 TITLES = "Dr Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+STREET_WORDS = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street".split()
 
 # A character is replaced by another of the same class, which keeps script, case and the run of vowels.
 _LOWER_CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëíîïóôöùúûü", "çñ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 _LOWER_CLASSES += ("αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ")
 _LETTER_CLASSES = (digits, *_LOWER_CLASSES, *(letters.upper() for letters in _LOWER_CLASSES))
 _CODE_CLASSES = (digits, "abcdef", "ABCDEF", ascii_lowercase[6:], ascii_uppercase[6:])
-_GENDERED_ENDING = r"(?:[oe]va?|sk[aiy]|[оеё]ва?|ина?|ск(?:ий|ая)|ος|ης|ου)$"
+_GENDERED_ENDING = r"(?<=..)(?:[oe]va?|sk[aiy]|[оеё]ва?|ина?|ск(?:ий|ая)|ος|ης|ου|[aeoаяαη])$"
+_ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 # From this many failed attempts on, a format counts as crowded and look-alikes grow longer, so a free one exists.
 _ATTEMPTS_PER_LENGTH = 12
@@ -65,9 +67,17 @@ class Kind:
 
 @dataclass(frozen=True)
 class Detector:
-    """A mention as consecutive patterns, each with the kind that it holds, or ``None`` for context that stays."""
+    """A mention as consecutive patterns, each with the kind that it holds, or ``None`` for context that stays.
+
+    Where ``checksum`` is given, a match without spaces or dashes must pass it, or any order number would count.
+    """
 
     parts: tuple[tuple[str | None, str], ...]
+    checksum: Callable[[Column], Column] | None = None
+
+    @classmethod
+    def of(cls, *parts: tuple[str | None, str], checksum: Callable[[Column], Column] | None = None) -> "Detector":
+        return cls(parts, checksum)
 
     @property
     def pattern(self) -> str:
@@ -80,7 +90,10 @@ class Detector:
             F.struct(F.lit(kind).cast("string").alias("kind"), F.regexp_extract(mention, whole, n).alias("written"))
             for n, (kind, _) in enumerate(self.parts, 1)
         )
-        return F.when(mention.rlike(whole), F.array(*parts))
+        matches = mention.rlike(whole)
+        if self.checksum:
+            matches = F.when(matches, F.when(mention.rlike("[ -]"), True).otherwise(self.checksum(mention)))
+        return F.when(matches, F.array(*parts))
 
 
 def by_kind(kind: Column, result: Callable[[Kind], Column]) -> Column:
@@ -117,15 +130,25 @@ def _scramble(classes: Iterable[str], head: str = "^", tail: str = "$") -> Calla
     return draw
 
 
+def _luhn_remainder(number: Column) -> Column:
+    def term(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, F.translate(digit, digits, "0246813579")).otherwise(digit).cast("int")
+
+    return F.aggregate(F.transform(F.reverse(_characters(number)), term), F.lit(0), lambda a, b: (a + b) % 10)
+
+
+def _iban_remainder(iban: Column) -> Column:
+    def step(rest: Column, character: Column) -> Column:
+        return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    return F.aggregate(_characters(F.regexp_replace(iban, "^(.{4})(.*)", "$2$1")), F.lit(0), step)
+
+
 def _draw_card(number: Column, lot: Lot) -> Column:
     """Keeps the industry digit and ends in a valid Luhn digit."""
 
     def with_check_digit(body: Column) -> Column:
-        def term(digit: Column, place: Column) -> Column:
-            return F.when(place % 2 == 0, F.translate(digit, digits, "0246813579")).otherwise(digit).cast("int")
-
-        total = F.aggregate(F.transform(F.reverse(_characters(body)), term), F.lit(0), lambda a, b: a + b)
-        return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+        return F.concat(body, F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 
     return bind(_scramble([digits], head="^.")(F.left(number, F.length(number) - 1), lot), with_check_digit)
 
@@ -134,10 +157,7 @@ def _draw_iban(iban: Column, lot: Lot) -> Column:
     """Keeps the country and has valid check digits."""
 
     def with_check_digits(account: Column) -> Column:
-        def step(rest: Column, character: Column) -> Column:
-            return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
-
-        rest = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), step)
+        rest = _iban_remainder(F.concat(country, F.lit("00"), account))
         return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
 
     country = F.left(iban, F.lit(2))
@@ -148,11 +168,20 @@ def _draw_ipv4(_: Column, lot: Lot) -> Column:
     return F.concat_ws(".", *(lot.below(top, place) + 1 for place, top in enumerate((223, 254, 254, 254))))
 
 
-def _draw_given_name(name: Column, lot: Lot) -> Column:
-    """Another name of the same script and gender, or a double name once those run short."""
-    peers = F.filter(F.array(*map(_literals, GIVEN_NAMES.values())), lambda names: F.array_contains(names, name))[0]
-    second_names = F.transform(peers, lambda peer: F.concat(F.lit("-"), peer))
-    return F.concat(peers[lot.below(F.size(peers), 0)], lot.extension(second_names))
+def _draw_name(name: Column, lot: Lot) -> Column:
+    """For a listed given name, another of the same script and gender, or a double name once those run short.
+
+    Any other word of a name becomes an invented one with the same ending, which is where gender shows.
+    """
+
+    def from_list(peers: Column) -> Column:
+        second_names = F.transform(peers, lambda peer: F.concat(F.lit("-"), peer))
+        return F.concat(peers[lot.below(F.size(peers), 0)], lot.extension(second_names))
+
+    lists = F.filter(F.array(*map(_literals, GIVEN_NAMES.values())), lambda names: F.array_contains(names, name))
+    invented = _scramble(_LETTER_CLASSES, tail=_GENDERED_ENDING)(name, lot)
+    lengthened = F.overlay(invented, lot.extension(_characters(F.lower(invented))), 2, 0)
+    return F.coalesce(F.get(F.transform(lists, lambda peers: from_list(peers)), 0), lengthened)
 
 
 def _letters_and_digits(written: Column) -> Column:
@@ -189,39 +218,44 @@ KINDS = {
     "ipv4": Kind(_as_written, _draw_ipv4, _as_drawn),
     "ipv6": Kind(F.lower, _scramble(_CODE_CLASSES), _in_same_case),
     "secret": Kind(_as_written, _scramble(_CODE_CLASSES), _as_drawn),
-    "given_name": Kind(_as_written, _draw_given_name, _as_drawn, [""]),
-    "family_name": Kind(_as_written, _scramble(_LETTER_CLASSES, tail=_GENDERED_ENDING), _as_drawn, ascii_lowercase),
+    "street": Kind(_as_written, _scramble(_LETTER_CLASSES, tail=r"\B(?:stra(?:ß|ss)e|gasse)$|$"), _as_drawn),
+    "name": Kind(_as_written, _draw_name, _as_drawn, [""]),
 }
 
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_FAMILY = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+_GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join(_ALL_GIVEN_NAMES)})"
+_PROPER = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 _TITLE = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
+_NAME, _BETWEEN_NAMES = ("name", _PROPER), (None, r" (?:\p{Lu}\. )?")
+_BEFORE_NAMES = (None, f"{_TITLE}|(?={_GIVEN} )")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_IPV6 = rf"{_HEXTET}(?::{_HEXTET}){{7}}|[23fF][0-9A-Fa-f]{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
+_IBAN = r"[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2}(?: ?\d[0-9A-Z]{3}){1,5}(?: ?\d[0-9A-Z]{0,2})?"
+_CARD = r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"
 _SECRET_NAME = r"(?i:pass(?:word|wd)|secret|token|(?:api|access|secret)[_-]?key)"
 # After a colon, only a quoted value or one with a digit is taken for a secret.
 _ASSIGNMENT = r"""["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{0,40}\d))"""
 
-DETECTORS = tuple(
-    Detector(parts)
-    for parts in (
-        (("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}"),),
-        ((None, _SECRET_NAME + _ASSIGNMENT), ("secret", r"""[^\s"',;]{6,}+""")),
-        ((None, "AKIA|ASIA"), ("secret", "[0-9A-Z]{16}")),
-        ((None, "gh[pousr]_|xox[abprs]-|sk[-_]|Bearer "), ("secret", r"(?=[\w-]{0,40}\d)[\w-]{20,}+")),
-        (("iban", r"[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2}(?: ?\d[0-9A-Z]{3}){1,5}(?: ?\d[0-9A-Z]{0,2})?"),),
-        (("card", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"),),
-        (("national_id", r"\d{3}-\d{2}-\d{4}"),),
-        (("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),),
-        (("ipv6", rf"{_HEXTET}(?::{_HEXTET}){{7}}|[23fF][0-9A-Fa-f]{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"),),
-        ((None, r"(?:\+?1[ .-]?)?"), ("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}")),
-        ((None, r"\+(?:[17]|\d{2,3}?)[ .-]?"), ("phone", r"(?:\(\d{1,4}\) ?|\d)(?:[ .-]?\d){6,11}")),
-        ((None, f"(?:{_TITLE})?"), ("given_name", _GIVEN), (None, " "), ("family_name", _FAMILY)),
-        ((None, _TITLE), ("family_name", _FAMILY)),
-    )
+DETECTORS = (
+    Detector.of(("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}")),
+    Detector.of((None, _SECRET_NAME + _ASSIGNMENT), ("secret", r"""[^\s"',;]{6,}+""")),
+    Detector.of((None, "AKIA|ASIA"), ("secret", "[0-9A-Z]{16}")),
+    Detector.of((None, "gh[pousr]_|xox[abprs]-|sk[-_]|Bearer "), ("secret", r"(?=[\w-]{0,40}\d)[\w-]{20,}+")),
+    Detector.of(("iban", _IBAN), checksum=lambda iban: _iban_remainder(iban) == 1),
+    Detector.of(("card", _CARD), checksum=lambda number: _luhn_remainder(number) == 0),
+    Detector.of(("national_id", r"\d{3}-\d{2}-\d{4}")),
+    Detector.of(("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)")),
+    Detector.of(("ipv6", _IPV6)),
+    Detector.of((None, r"(?:\+?1[ .-]?)?"), ("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}")),
+    Detector.of((None, r"\+(?:[17]|\d{2,3}?)[ .-]?"), ("phone", r"(?:\(\d{1,4}\) ?|\d)(?:[ .-]?\d){6,11}")),
+    Detector.of(("street", rf"\d{{1,5}}(?: {_PROPER}){{1,2}}"), (None, f" (?:{'|'.join(STREET_WORDS)})")),
+    Detector.of(("street", r"\p{Lu}\p{Ll}{2,30}(?:stra(?:ß|ss)e|gasse)"), (None, r" \d{1,4}[a-z]?")),
+    Detector.of(_BEFORE_NAMES, _NAME, _BETWEEN_NAMES, ("name", _GIVEN), _BETWEEN_NAMES, _NAME),
+    Detector.of(_BEFORE_NAMES, _NAME, _BETWEEN_NAMES, _NAME),
+    Detector.of((None, _TITLE), _NAME),
 )
 # One word of a name counts only in a text that has introduced the person.
-SHORT_FORMS = (Detector((("given_name", _GIVEN),)), Detector((("family_name", _FAMILY),)))
+SHORT_NAME = Detector.of(_NAME)
 
 # Mentions start and end at word boundaries. Most words are plainly none, which one look ahead tells.
 _PLAIN_WORD = r"\p{L}\p{Ll}*+[.,]?+(?:\n| \p{Ll})"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.llm.corpus import bind
-from flowsieve.llm.entities import DETECTORS, MENTION, SHORT_FORMS, WORD_END, WORD_START, Lot, by_kind
+from flowsieve.llm.entities import DETECTORS, MENTION, SHORT_NAME, WORD_END, WORD_START, Lot, by_kind
 from flowsieve.operators.skew import salted_join
 from flowsieve.sources.scratch import Workspace, new_folder
 
@@ -109,7 +109,7 @@ def _dissected(text: Column) -> Column:
     """The whole text as ``parts``. If it names people, it is cut again, this time also at single words of the names."""
 
     def with_short_forms(parts: Column) -> Column:
-        names = F.array_distinct(F.filter(parts, lambda part: part["kind"].endswith("_name"))["written"])
+        names = F.array_distinct(F.filter(parts, lambda part: part["kind"] == "name")["written"])
         pattern = F.concat(F.lit(f"{MENTION}|{WORD_START}(?:"), F.concat_ws("|", names), F.lit(f"){WORD_END}"))
         return F.when(F.size(names) > 0, _parts(text, pattern)).otherwise(parts)
 
@@ -121,7 +121,7 @@ def _parts(text: Column, pattern: Column) -> Column:
         return F.array(F.struct(F.lit(None).cast("string").alias("kind"), written.alias("written")))
 
     def gap_and_mention(gap: Column, mention: Column) -> Column:
-        dissections = (detector.dissect(mention) for detector in (*DETECTORS, *SHORT_FORMS))
+        dissections = (detector.dissect(mention) for detector in (*DETECTORS, SHORT_NAME))
         return F.concat(kept(gap), F.coalesce(*dissections, kept(mention)))
 
     return F.flatten(F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, pattern, 0), gap_and_mention))
