@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ RATIOS = {
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "bullet_line_share": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_share": ("n_ellipsis_lines", "n_lines"),
+    "capital_line_share": ("n_capital_lines", "n_lines"),
 }
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -38,6 +40,10 @@ class Rule:
     low: float | None = None
     high: float | None = None
 
+    def __post_init__(self) -> None:
+        if self.measure not in {*RATIOS, *chain(*RATIOS.values())}:
+            raise ValueError(f"no such measure: {self.measure}")
+
     def is_broken(self, counts: Column) -> Column:
         """Null, which counts as unbroken, for a ratio of nothing."""
         parts = RATIOS.get(self.measure)
@@ -54,6 +60,7 @@ DEFAULT_RULES = (
     Rule("duplicate_line_share", high=0.5),
     Rule("bullet_line_share", high=0.9),
     Rule("ellipsis_line_share", high=0.3),
+    Rule("capital_line_share", high=0.5),
 )
 
 
@@ -93,6 +100,7 @@ def _counts(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),
             "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
+            "n_capital_lines": F.size(F.filter(lines, lambda line: ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}"))),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 

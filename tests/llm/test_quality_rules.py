@@ -1,6 +1,8 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 from flowsieve.llm.quality_rules import Rule, apply_quality_rules
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes, words_of
 from tests.support import assert_same_rows, plan_of
@@ -35,8 +37,10 @@ def test_each_rule_names_itself_and_bounds_are_inclusive(spark):
         prose(0, 50) + "#" * 6,
         "\n".join(f"- {prose(line, 9)}..." for line in range(9)),
         " ".join(f"item{number}" for number in range(50)),
+        prose(0, 50).upper(),
     ]
     broken = [[], [], ["symbols_per_word"], ["bullet_line_share", "ellipsis_line_share"], ["stop_word_share"]]
+    broken.append(["capital_line_share"])
     verdicts = apply_quality_rules(documents(spark, enumerate(texts))).select("doc_id", "kept", "failed_rules")
     assert_same_rows(verdicts, [(number, not names, names) for number, names in enumerate(broken)])
 
@@ -45,3 +49,5 @@ def test_the_table_of_rules_can_be_replaced_and_the_corpus_empty(spark):
     docs, rules = documents(spark, [(0, prose(0, 20)), (1, prose(0, 21))]), [Rule("n_words", high=20)]
     assert_same_rows(apply_quality_rules(docs, rules).select("doc_id", "kept"), [(0, True), (1, False)])
     assert apply_quality_rules(docs.limit(0), rules).collect() == []
+    with pytest.raises(ValueError, match="no such measure"):
+        Rule("words", low=1)
