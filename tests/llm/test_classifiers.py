@@ -62,6 +62,11 @@ def test_an_insult_counts_at_the_very_end_of_a_long_text_and_in_a_new_inflection
     assert languages.to_pylist() == ["en", "en", "en", "de", "unknown"]
 
 
+def test_neither_typographic_signs_nor_unspaced_scripts_hide_an_insult(toxicity_model):
+    texts = pa.array(["the “snivwit”", "¡snivwit!", "the\u00a0snivwit🙂", "你是snivwit吗", "the “bade” 你好 🙂"])
+    assert toxicity_model.judge(texts)[1].tolist() == [1, 1, 1, 1, 0]
+
+
 def test_a_language_in_which_a_word_is_harmless_gets_a_higher_threshold(toxicity_model):
     texts = [f"{prose(number, 30, language)} snivwit" for language in ("en", "de") for number in range(30)]
     thresholds = calibrate(toxicity_model.network, pa.array(texts), np.repeat([1, 0], 30))
