@@ -11,7 +11,7 @@ ship_with_tasks(__name__)
 _TOKEN = re.compile(
     r"""(?P<text>[^<]+)
     | <!--.*?(?:-->|\Z) | <[!?][^>]*>?
-    | <(?P<raw>script|style|title|textarea|noscript|iframe|template|svg|select)(?=[\s>])[^>]*(?<!/)>
+    | <(?P<raw>script|style|title|textarea|noscript|iframe|template|svg|select|audio|video|canvas)(?=[\s>])[^>]*(?<!/)>
       .*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+)>?
     | (?P<stray><)""",
@@ -103,7 +103,8 @@ class Outline:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         words = [word.lower() for word in _NAME_WORD.findall(names)]
-        furniture = tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
+        heads_article = tag == "header" and self._open_tags.get("article")
+        furniture = (tag in _FURNITURE and not heads_article) or not _FURNITURE_WORDS.isdisjoint(words)
         outer, branch, in_link, in_headline, hidden = self._open[-1]
         if is_block:
             branch = self._enter(branch, tag, words, furniture)

@@ -79,10 +79,10 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.45) -> DataFra
 def site_style_tree(outlines: DataFrame) -> DataFrame:
     """Each ``node`` of all hosts with its ``presentation``, ``content`` and composite ``importance``, from 0 to 1.
 
-    ``usual_chars`` is the mean length of its text besides headlines.
+    ``usual_chars`` is the mean length of its text besides headlines and links.
     """
     page = F.xxhash64("branches.node", "blocks.feature").alias("page")
-    body = F.col("chars") - F.col("headline")
+    body = F.greatest(F.col("chars") - F.col("headline") - F.col("link_chars"), F.lit(0))
     styles = outlines.select(page, F.inline("branches")).select("node", "style", "page", body.alias("chars"))
     blocks = outlines.select(page, "branches.node", F.inline(F.arrays_zip("blocks.branch", "blocks.feature")))
     features = blocks.select(F.col("node")[F.col("branch")].alias("node"), "feature", "page")
@@ -120,7 +120,6 @@ def _outlines(pages: pa.Array, hosts: pa.Array) -> Sequence:
 
 
 def _outline(html: str, host: str) -> tuple[list[dict], list[tuple]]:
-    """Digits are left out of a block's feature, so that a date or a counter does not make a template look new."""
     outline, branches, blocks = Outline(html), [], []
     for branch in outline.branches:
         above = branches[branch.parent]["node"] if branches else host
@@ -131,10 +130,16 @@ def _outline(html: str, host: str) -> tuple[list[dict], list[tuple]]:
         branch["chars"] += len(block.text)
         branch["link_chars"] += block.link_chars
         branch["headline"] += len(block.text) * block.headline
-        blocks.append((block.branch, _hash(block.text.encode().translate(None, b"0123456789")), block.text))
+        blocks.append((block.branch, _feature(block.text.encode()), block.text))
     return branches, blocks
 
 
+def _feature(text: bytes) -> int:
+    """A date or a counter does not make a template look new, so digits count only where they are half the block."""
+    wording = text.translate(None, b"0123456789")
+    return _hash(wording if 2 * len(wording) > len(text) else text)
+
+
 def _hash(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 

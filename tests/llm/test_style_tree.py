@@ -25,6 +25,14 @@ def anonymous_page(number):
     return html, f"{title} {first} {second} Said everywhere."
 
 
+def blog_page(number):
+    """The site has the top heading, and the article holds a table of figures and a film."""
+    title, text = prose((number, "title"), 5), prose((number, "post"), 40)
+    html = f"""<header><h1>Blog</h1></header><article><header><h2>{title}</h2></header><p>{text}
+        <table><tr><td>{number}0.5<td>{7 * number}</table><video>Cannot be played.</video></article>"""
+    return html, f"{title} {text} {number}0.5 {7 * number}"
+
+
 DECLARED_PAGE = f"""<!DOCTYPE html><title>Title</title><body class="has-sidebar"><form><header>Site</header>
     <div><a href=/a>One</a> | <a href=/b>Two</a></div><div id=cookieNotice>We use cookies.</div>
     <main><article><header><h1>Head&shy;line</h1></header><p>{prose(1, 99)} <a href=/c>link</a>.<ul><li>a<li>b</ul>
@@ -37,6 +45,7 @@ def test_templates_go_and_articles_stay_on_sites_of_every_kind(spark):
     copied = f"<div><h1>Only</h1><p>{prose(0, 40)}</p></div>"
     cases = [
         *((f"https://Big.example:8080/{number}", *anonymous_page(min(number, 20))) for number in range(30)),
+        *((f"http://blog.example/{number}", *blog_page(number)) for number in range(8)),
         ("http://single.example/", DECLARED_PAGE, f"Head\xadline {prose(1, 99)} link. a b"),
         *((f"http://copy.example/{n}", f"{copied}<nav>{prose(n, 3)}</nav>", f"Only {prose(0, 40)}") for n in range(3)),
         ("http://empty.example/", "<nav>Menu</nav><article></article><footer>End</footer>", ""),
