@@ -37,10 +37,10 @@ _BRANCH = pa.struct(
     [("node", pa.int64()), ("style", pa.int64()), ("parent", pa.int32()), ("chars", pa.int64())]
     + [("link_chars", pa.int64()), ("headline", pa.int64()), ("furniture", pa.bool_()), ("article", pa.bool_())]
 )
-_BLOCK = pa.struct([("branch", pa.int32()), ("feature", pa.int64()), ("text", pa.string())])
+_BLOCK = pa.struct([("branch", pa.int32()), ("node", pa.int64()), ("feature", pa.int64()), ("text", pa.string())])
 _OUTLINE = """branches ARRAY<STRUCT<node: BIGINT, style: BIGINT, parent: INT, chars: BIGINT, link_chars: BIGINT,
     headline: BIGINT, furniture: BOOLEAN, article: BOOLEAN>>,
-    blocks ARRAY<STRUCT<branch: INT, feature: BIGINT, text: STRING>>"""
+    blocks ARRAY<STRUCT<branch: INT, node: BIGINT, feature: BIGINT, text: STRING>>"""
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = 0.45) -> DataFrame:
@@ -56,8 +56,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.45) -> DataFra
     rows = pages.select(F.struct("*").alias("row"), html.alias("html"), F.coalesce(host, F.md5(html)).alias("host"))
     outlines = with_computed(rows, _outlines, _OUTLINE, F.col("html"), F.col("host"))
     carried = F.col("row").dropFields("html", "text", "n_chars").alias("row")
-    layout = F.xxhash64("branches.node").alias("layout")
-    outlines = work.store(outlines.select(carried, layout, "branches", "blocks"), "outlines", compression="zstd")
+    hashes = F.xxhash64("branches.node").alias("layout"), F.xxhash64("branches.node", "blocks.feature").alias("page")
+    outlines = work.store(outlines.select(carried, *hashes, "branches", "blocks"), "outlines", compression="zstd")
 
     # Pages with the same branches share one row of importances, which is no larger than one of those pages.
     places = outlines.select("layout", F.posexplode("branches.node").alias("place", "node")).distinct()
@@ -79,13 +79,11 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.45) -> DataFra
 def site_style_tree(outlines: DataFrame) -> DataFrame:
     """Each ``node`` of all hosts with its ``presentation``, ``content`` and composite ``importance``, from 0 to 1.
 
-    ``usual_chars`` is the mean length of its text besides headlines and links.
+    ``usual_chars`` is the mean length of its text besides headlines and links. Equal values of ``page`` count once.
     """
-    page = F.xxhash64("branches.node", "blocks.feature").alias("page")
     body = F.greatest(F.col("chars") - F.col("headline") - F.col("link_chars"), F.lit(0))
-    styles = outlines.select(page, F.inline("branches")).select("node", "style", "page", body.alias("chars"))
-    blocks = outlines.select(page, "branches.node", F.inline(F.arrays_zip("blocks.branch", "blocks.feature")))
-    features = blocks.select(F.col("node")[F.col("branch")].alias("node"), "feature", "page")
+    styles = outlines.select("page", F.inline("branches")).select("node", "style", "page", body.alias("chars"))
+    features = outlines.select("page", F.inline(F.arrays_zip("blocks.node", "blocks.feature")))
 
     uses = F.col("count")
     totals = F.count("*").alias("count"), F.sum("chars").alias("chars")
@@ -130,7 +128,7 @@ def _outline(html: str, host: str) -> tuple[list[dict], list[tuple]]:
         branch["chars"] += len(block.text)
         branch["link_chars"] += block.link_chars
         branch["headline"] += len(block.text) * block.headline
-        blocks.append((block.branch, _feature(block.text.encode()), block.text))
+        blocks.append((block.branch, branch["node"], _feature(block.text.encode()), block.text))
     return branches, blocks
 
 
