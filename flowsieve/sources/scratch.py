@@ -13,20 +13,24 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    """The folder that every executor can reach. A single-machine session may leave it unset, and gets a new one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="flowsieve-"))
+    context.setCheckpointDir(_new_folder_in(spark, f"file:{tempfile.gettempdir()}", "local"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a fresh, empty folder in the shared folder. It lasts until the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/flowsieve-{purpose}-{uuid4().hex}"
+    return _new_folder_in(spark, shared_folder(spark), purpose)
+
+
+def _new_folder_in(spark: SparkSession, parent: str, purpose: str) -> str:
+    path = f"{parent.rstrip('/')}/flowsieve-{purpose}-{uuid4().hex}"
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
