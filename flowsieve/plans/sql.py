@@ -1,7 +1,15 @@
 """DuckDB statements of what the batch jobs store. The tests compare the queries with them."""
 
 from flowsieve.operators.sql import PROBE_FLOATS, SILVER, cleaned
-from flowsieve.sources.sql import CSV_FLOWS, JSON_FLOWS
+from flowsieve.sources.sql import (
+    CSV_CELLS,
+    CSV_COLUMN_TYPES,
+    CSV_FLOWS,
+    JSON_CELLS,
+    JSON_FLOWS,
+    JSON_KEY_TYPES,
+    read_as,
+)
 
 
 def half_up(numerator: str, denominator: str, decimals: int) -> str:
@@ -51,6 +59,50 @@ def stacked_gold(silver: str, attack_label: str = "ddos") -> str:
     )"""
 
 
+def _gold_without_schema(cells: str, types: str) -> str:
+    """The stacked reports from one row per line and column. The names ``types`` and ``records`` stay in scope."""
+    roles = {"fwd_pkts": "Tot Fwd Pkts", "bwd_pkts": "Tot Bwd Pkts", "flow_duration": "Flow Duration"}
+    measures = ", ".join(f"{read_as(f'record[{header!r}]', 'double')} AS {name}" for name, header in roles.items())
+    return rf"""
+    WITH types AS MATERIALIZED ({types}), numbers AS MATERIALIZED (
+        SELECT *, if(isfinite(TRY_CAST(text AS DOUBLE)), TRY_CAST(text AS DOUBLE), NULL) AS number FROM ({cells})
+    ), filled AS (
+        SELECT line_id, column_name, CASE
+            WHEN data_type = 'double' THEN regexp_replace((coalesce(number, mean) + 0)::VARCHAR, '\.0$', '')
+            WHEN data_type LIKE '%int' THEN TRY_CAST(text AS BIGINT)::VARCHAR ELSE text END AS value
+        FROM numbers JOIN types USING (column_name)
+        JOIN (SELECT column_name, avg(number) AS mean FROM numbers GROUP BY 1) USING (column_name)
+    ), records AS MATERIALIZED (
+        SELECT DISTINCT map_from_entries(list((column_name, value) ORDER BY column_name)) AS record
+        FROM filled GROUP BY line_id
+    ), silver AS MATERIALIZED (
+        SELECT record['Src IP'] AS src_ip, record['Label'] AS label, label = 'ddos' AS is_attack,
+            {read_as("record['Dst Port']", "bigint")} AS dst_port, {measures}
+        FROM records)
+    SELECT report_name, src_ip, label, dst_port, * EXCLUDE (report_name, src_ip, label, dst_port) FROM (
+        SELECT 'top_source_ips' AS report_name, * FROM ({_TOP_SOURCE_IPS})
+        UNION ALL BY NAME SELECT 'traffic_by_label' AS report_name, label, count(*) AS total_flows,
+            sum(fwd_pkts) AS total_fwd_packets, sum(bwd_pkts) AS total_bwd_packets FROM silver GROUP BY label
+        UNION ALL BY NAME SELECT 'attack_rate_by_port' AS report_name, * FROM ({_ATTACK_RATE_BY_PORT})
+        UNION ALL BY NAME SELECT 'flow_duration_stats' AS report_name, label,
+            round(avg(flow_duration), 2) AS mean_duration, min(flow_duration) AS min_duration,
+            max(flow_duration) AS max_duration FROM silver GROUP BY label
+    )"""
+
+
+GOLD_AND_INFERRED_CSV_COLUMNS = f"""
+{_gold_without_schema(CSV_CELLS, CSV_COLUMN_TYPES)}
+UNION ALL BY NAME SELECT 'bronze_schema' AS report_name, * FROM types
+"""
+
+GOLD_AND_INFERRED_JSON_COLUMNS = f"""
+{_gold_without_schema(JSON_CELLS, JSON_KEY_TYPES)}
+UNION ALL BY NAME SELECT 'silver_schema' AS report_name, column_name, data_type, count(value) AS value_count,
+    avg(TRY_CAST(value AS DOUBLE)) FILTER (data_type = 'double') AS mean_value
+FROM (SELECT unnest(map_keys(record)) AS column_name, unnest(map_values(record)) AS value FROM records)
+JOIN types USING (column_name) GROUP BY ALL
+"""
+
 TOP_SOURCE_IPS = _with_silver(SILVER) + _TOP_SOURCE_IPS
 
 TRAFFIC_BY_LABEL = _with_silver(SILVER) + _TRAFFIC_BY_LABEL

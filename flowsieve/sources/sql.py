@@ -22,12 +22,15 @@ _JSON_TESTS = {
 }
 
 
+def read_as(text: str, kind: str) -> str:
+    """Text as a value of the named Spark type; null if it is empty or unreadable."""
+    typed = f"TRY_CAST({text} AS {_DUCKDB_TYPES.get(kind, kind)})"
+    return f"CASE WHEN regexp_full_match({text}, '{_CSV_PATTERNS[kind]}') THEN {typed} END"
+
+
 def csv_value(position: int) -> str:
-    """The typed value of a line's field, counted from 1; null if it is empty, missing or unreadable."""
-    kind = EXPORT_LAYOUT[position - 1][2].simpleString()
-    field = f"fields[{position}]"
-    typed = f"TRY_CAST({field} AS {_DUCKDB_TYPES.get(kind, kind)})"
-    return f"CASE WHEN regexp_full_match({field}, '{_CSV_PATTERNS[kind]}') THEN {typed} END"
+    """The value of a line's field, counted from 1, in its declared type."""
+    return read_as(f"fields[{position}]", EXPORT_LAYOUT[position - 1][2].simpleString())
 
 
 def _json_value(header: str, kind: str) -> str:
@@ -51,8 +54,25 @@ SELECT {", ".join(f"{csv_value(position)} AS {name}" for position, (name, _, _)
 FROM ({CSV_FIELDS})
 """
 
+CSV_CELLS = f"""
+SELECT line_id, unnest({[header for name, header, _ in EXPORT_LAYOUT if name not in ID_COLUMNS]}) AS column_name,
+    nullif(unnest(fields[{len(ID_COLUMNS) + 1}:{len(EXPORT_LAYOUT)}]), '') AS text
+FROM ({CSV_FIELDS})
+"""
+
+_NARROWEST_FIT = " ".join(
+    f"WHEN count({read_as('text', kind)}) THEN '{kind.removesuffix('_ntz')}'"
+    for kind in ("int", "bigint", "double", "timestamp_ntz")
+)
+
+CSV_COLUMN_TYPES = f"""
+SELECT column_name, CASE count(text) WHEN 0 THEN 'string' {_NARROWEST_FIT} ELSE 'string' END AS data_type,
+    count(text) AS value_count
+FROM ({CSV_CELLS}) GROUP BY column_name
+"""
+
 JSON_OBJECTS = """
-SELECT object FROM (SELECT CASE WHEN json_valid(line_text) THEN line_text END AS object FROM json_lines)
+SELECT * FROM (SELECT line_id, CASE WHEN json_valid(line_text) THEN line_text END AS object FROM json_lines)
 WHERE json_type(object) = 'OBJECT'
 """
 
@@ -79,3 +99,12 @@ SELECT column_name,
     count(*) AS value_count, count(*) FILTER (is_non_finite) AS non_finite_count
 FROM marked GROUP BY column_name
 """
+
+JSON_CELLS = f"""
+WITH members AS (
+    SELECT line_id, member.key AS column_name, member.value ->> '$' AS text
+    FROM ({JSON_OBJECTS}), json_each(object) AS member)
+SELECT line_id, column_name, text
+FROM (SELECT line_id, unnest((SELECT list(column_name) FROM ({JSON_KEY_TYPES}))) AS column_name FROM ({JSON_OBJECTS}))
+LEFT JOIN members USING (line_id, column_name)
+"""

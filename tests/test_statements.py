@@ -31,6 +31,8 @@ STATEMENTS = {
     "gold_job": plans.GOLD_FROM_FLOWS,
     "full_refresh": plans.GOLD_FROM_CSV,
     "configured_refresh": plans.GOLD_FROM_PROBE,
+    "inferred_refresh": plans.GOLD_AND_INFERRED_CSV_COLUMNS,
+    "foreign_layer_refresh": plans.GOLD_AND_INFERRED_JSON_COLUMNS,
     "top_source_ips": plans.TOP_SOURCE_IPS,
     "traffic_by_label": plans.TRAFFIC_BY_LABEL,
     "attack_rate_by_port": plans.ATTACK_RATE_BY_PORT,
