@@ -3,6 +3,7 @@
 A ``moment`` is a ``sent_at`` in microseconds.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -88,7 +89,8 @@ def _alerts_since(since: int, deliveries: DataFrame, rule: FloodRule, stored: Da
         .where(F.col("moment") > since - rule.quiet)
     )
     settled = recent_alerts.where(~is_open).select("dst_ip", "moment")
-    raised = _spaced(settled.union(crowded_moments(messages, rule).where(is_open)), rule.quiet).where(is_open)
+    seconds = work.store(by_second(settled.union(crowded_moments(messages, rule).where(is_open))), "seconds")
+    raised = _walk(seconds_in_reach(seconds, rule), [rule.quiet]).where(is_open)
     return Change(
         insert=work.store(_with_evidence(raised.toDF("dst_ip", "alert"), messages, rule), "raised"),
         delete=recent_alerts.where(is_open).select("alert_date", "dst_ip", "alert_at"),
@@ -118,30 +120,47 @@ def crowded_moments(messages: DataFrame, rule: FloodRule) -> DataFrame:
     return messages.select("dst_ip", "moment").distinct().join(calm, ["dst_ip", "moment"], "left_anti")
 
 
-def _spaced(moments: DataFrame, quiet: int) -> DataFrame:
-    """Per target, each moment that comes at least ``quiet`` after the last one chosen.
+def seconds_in_reach(seconds: DataFrame, rule: FloodRule) -> DataFrame:
+    """Those rows of :func:`by_second` that can hold an alert, judged without looking at their moments.
 
-    Each choice depends on the one before, which no window function can express. So the cluster sorts and packs each
-    second's moments, and the one task that walks a target gets a row per second and jumps from alert to alert.
+    A quiet period that begins in one second ends in a known other, so the next alert is there or in the first second
+    after it that has a moment. Of a flood that lasts a day, that leaves one second in seventy.
     """
+    reached = _walk(seconds.withColumn("moments", F.array("second")), [rule.quiet, rule.quiet + SECOND])
+    return seconds.join(reached.toDF("dst_ip", "second"), ["dst_ip", "second"], "left_semi")
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alerted, quiet_until = None, 0
+
+def by_second(moments: DataFrame) -> DataFrame:
+    """Per target and ``second``, its sorted ``moments``."""
+    seconds = moments.groupBy("dst_ip", floor_to("moment", SECOND).alias("second"))
+    return seconds.agg(F.sort_array(F.collect_list("moment")).alias("moments"))
+
+
+def _walk(seconds: DataFrame, jumps: list[int]) -> DataFrame:
+    """Per target, its first moment and all that follow from one by a jump ahead and a wait for the next moment.
+
+    Each step depends on the one before, which no window function can express, so one task walks each target.
+    """
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walked, landings = None, deque()
         for batch in batches:
-            runs, chosen, start = pc.run_end_encode(batch["dst_ip"]), [], 0
+            runs, reached, start = pc.run_end_encode(batch["dst_ip"]), [], 0
             for target, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
                 own, start = batch["moments"][start:stop].flatten().to_numpy(), stop
-                place = np.searchsorted(own, quiet_until) if target == alerted else 0
-                while place < len(own):
-                    chosen.append({"dst_ip": target, "moment": own[place]})
-                    alerted, quiet_until = target, own[place] + quiet
-                    place = np.searchsorted(own, quiet_until)
-            if chosen:
-                yield pa.RecordBatch.from_pylist(chosen)
-
-    seconds = moments.groupBy("dst_ip", floor_to("moment", SECOND).alias("second"))
-    packed = seconds.agg(F.sort_array(F.collect_list("moment")).alias("moments"))
-    return packed.repartition("dst_ip").sortWithinPartitions("dst_ip", "second").mapInArrow(choose, moments.schema)
+                if target != walked:
+                    walked, landings = target, deque(own[:1])
+                while landings and landings[0] <= own[-1]:
+                    moment = own[np.searchsorted(own, landings[0])]
+                    reached.append({"dst_ip": target, "moment": moment})
+                    landings.extend(moment + jump for jump in jumps)
+                    while landings[0] <= moment:
+                        landings.popleft()
+            if reached:
+                yield pa.RecordBatch.from_pylist(reached)
+
+    in_order = seconds.repartition("dst_ip").sortWithinPartitions("dst_ip", "second")
+    return in_order.mapInArrow(walk, "dst_ip STRING, moment BIGINT")
 
 
 def _with_evidence(alerts: DataFrame, messages: DataFrame, rule: FloodRule) -> DataFrame:

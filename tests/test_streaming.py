@@ -3,6 +3,7 @@
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +12,7 @@ from flowsieve.functions.times import micros
 from flowsieve.models.detector import AttackDetector
 from flowsieve.sources.tables import read_feed, read_flows, table_path
 from flowsieve.streaming import jobs, queries, sql
-from flowsieve.streaming.alerts import FloodRule, crowded_moments
+from flowsieve.streaming.alerts import FloodRule, by_second, crowded_moments, seconds_in_reach
 from flowsieve.streaming.feed import drop_nearby_repeats, once_per_message, start_stream, watch_feed
 from tests.support import (
     CSV_HEADER,
@@ -136,6 +137,17 @@ def test_a_flooded_target_with_microsecond_times_is_judged_in_many_tasks(spark,
     assert crowded.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_few_moments_of_a_long_flood_are_walked_and_every_alert_is_among_them(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 901})
+    moments = np.cumsum(np.random.default_rng(0).integers(1, 900_000, 50_000))
+    flood = spark.createDataFrame(pa.table({"dst_ip": pa.repeat("a", len(moments)), "moment": moments}))
+    walked = {moment for row in seconds_in_reach(by_second(flood), FloodRule()).collect() for moment in row.moments}
+    alerts = [moments[0]]
+    while len(later := moments[moments >= alerts[-1] + FloodRule().quiet]):
+        alerts.append(later[0])
+    assert len(alerts) > 10 and walked.issuperset(alerts) and len(walked) < len(moments) / 100
+
+
 def test_a_horizon_bounds_the_remembered_messages(spark, tmp_path, land):
     land(message_records([{"sent_at": at(0)}, {"message_id": 0, "sent_at": at(0)}, {"sent_at": at(7200)}]))
     messages = once_per_message(watch_feed(spark, str(tmp_path / "landing")), horizon="1 hour")
