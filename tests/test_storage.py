@@ -11,7 +11,7 @@ from flowsieve.sources import batch_log
 from flowsieve.sources.dated_table import Change, DatedTable
 from flowsieve.sources.layers import read_layer, split_into_layers, write_layer
 from flowsieve.sources.scratch import SHARED_FOLDER_SETTING, new_folder, shared_folder
-from flowsieve.sources.storage import require_apart
+from flowsieve.sources.storage import locate, require_apart
 from flowsieve.sources.tables import read_flows
 from tests.support import INF, NAN, assert_same_rows, data_files, flows_of, table_of, write_lines
 
@@ -101,6 +101,14 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_without_a_shared_folder_gets_one_that_goes_with_it(spark):
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc))
+    file_system, location = locate(spark, folder)
+    assert file_system.cancelDeleteOnExit(location) and file_system.deleteOnExit(location)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     stored = DatedTable(spark, str(tmp_path), StructType.fromDDL(_DATED), "day")
