@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 
 from flowsieve.llm.arrays import as_lists, as_strings, offsets_of, row_sums, spread, take_rows
 from flowsieve.llm.corpus import batch_slices, once_per_worker, whole_text, with_computed
-from flowsieve.llm.tokenizing import TOKENIZER_BATCH_BYTES, WordCache
+from flowsieve.llm.tokenizing import WordCache
 from flowsieve.llm.words import classify
 from flowsieve.operators.tasks import ship_with_tasks
 
@@ -36,9 +36,13 @@ ship_with_tasks(__name__)
 MARK = "▁"
 
 _UNKNOWN_PENALTY = 10
-_MEMO_ENTRIES = 1_000_000
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
+# These bound a worker's memory and change no id.
+_BATCH_BYTES = 2 << 20
+_CACHED_WORDS = 600_000
+_MEMO_ENTRIES = 1_000_000
+
 
 def encode_pieces(docs: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
     """Add or replace ``ids`` and ``n_tokens``, given the content of a ``.model`` file. Nothing is shuffled.
@@ -54,7 +58,7 @@ def encode_pieces(docs: DataFrame, model: bytes, verify: bool = False) -> DataFr
         return [lists, sizes, pc.equal(codec().decode(lists), texts)] if verify else [lists, sizes]
 
     schema = "ids ARRAY<INT>, n_tokens BIGINT" + ", round_trip BOOLEAN" * verify
-    return with_computed(docs, encode, schema, whole_text(), batch_size=TOKENIZER_BATCH_BYTES)
+    return with_computed(docs, encode, schema, whole_text(), batch_size=_BATCH_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: bytes) -> DataFrame:
@@ -158,7 +162,7 @@ class PieceCodec:
         if any(MARK in piece.lstrip(MARK) for piece in ordinary):
             raise ValueError("the model has pieces that span words")
         self._segmenter = Segmenter({piece: reader.get_score(n) for piece, n in ordinary.items()}, _is_bpe(reader))
-        self._ids, self._cache = ordinary, WordCache(self._encode_words)
+        self._ids, self._cache = ordinary, WordCache(self._encode_words, _CACHED_WORDS)
         self._joins = np.zeros((256, 256), dtype=bool)
         for pair in {pair for piece in ordinary for pair in pairwise(piece.encode())}:
             self._joins[pair] = True
