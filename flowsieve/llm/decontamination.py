@@ -210,7 +210,7 @@ def _running_sums(texts: DataFrame, stretches: DataFrame, benchmark: _Benchmark)
     cut = worded.select("key", words, F.inline("stretches")).select(
         "key", place, F.slice(words, first + 1, last - first + benchmark.width).alias("words")
     )
-    weighed = benchmark.weigh(_shingles(cut, benchmark.width, "key", "place"), "left").withColumns(
+    weighed = benchmark.weigh(_shingles(cut.distinct(), benchmark.width, "key", "place"), "left").withColumns(
         {"hit": F.isnotnull("weight").cast("int"), "weight": F.coalesce("weight", F.lit(benchmark.top_weight))}
     )
     so_far = Window.partitionBy("key", "place").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)

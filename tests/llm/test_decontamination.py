@@ -83,6 +83,7 @@ def test_leaks_match_a_search_of_all_windows(spark):
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
     leaking = [(7, f"{prose('long', 12_000)} {prose('item 14', 14)}"), *[(None, "a quux zork b")] * 2]
+    leaking += [(8, f"{prose('before', 9)} {prose('item 30', 30)}")] * 3
     docs = with_clashes(documents(spark, ODD_ROWS + leaking), "similarity", "n", "words")
     flags = flag_contaminated(docs, items_of(spark, ITEMS)).select("doc_id", "text", "contaminated", "similarity", "n")
     expected = [(*row, row in leaking, float(row in leaking), "clash") for row in ODD_ROWS + leaking]
