@@ -28,6 +28,7 @@ _KIND_OF_BYTE = np.array(
     [next((n for n, kind in enumerate(_CHARACTER_KINDS, 1) if value in kind), 0) for value in range(256)], np.uint8
 )
 
+_PHRASE_WORDS = 4
 _DOCUMENTS_PER_CHAIN = 4
 _LINES_PER_STEP = 4_000
 _WEIGHT_DECAY = 1e-4
@@ -50,11 +51,12 @@ class Lines:
         counts, sizes = np.diff(np.searchsorted(offsets, words.offsets)), ends - starts
 
         hashes, lines = Words.of(pc.ascii_lower(texts)).hashes(), row_numbers(lengths)
+        begins_phrase = np.arange(len(lines)) + _PHRASE_WORDS <= offsets[lines + 1]
         word_marks = [
             stop_word_numbers(hashes) >= 0,
             ~run_starts(hashes, lines),
             _seen_before(hashes, lines),
-            _seen_before(window_hashes(hashes, 4), lines),
+            _seen_before(window_hashes(hashes, _PHRASE_WORDS), lines) & begins_phrase,
         ]
         kinds = classify(words.data, _KIND_OF_BYTE)
         places = (np.flatnonzero(kinds == kind + 1) for kind in range(len(_CHARACTER_KINDS)))

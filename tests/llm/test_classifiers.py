@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm import queries
 from flowsieve.llm.learning import SampleBound, labelled_sample, sigmoid
-from flowsieve.llm.line_quality import chain_marginals, score_quality, train_quality
+from flowsieve.llm.line_quality import Lines, chain_marginals, score_quality, train_quality
 from flowsieve.llm.stop_words import LANGUAGES
 from flowsieve.llm.toxicity import Network, calibrate, score_toxicity, train_toxicity
 from flowsieve.sources.tables import read_table
@@ -112,6 +112,11 @@ def test_lines_are_judged_one_by_one_and_weigh_by_their_length(line_model):
     assert score == pytest.approx(np.average(chances, weights=sizes))
 
 
+def test_the_features_of_a_text_do_not_depend_on_the_next_one_in_its_batch():
+    first_lines = (Lines.of(pa.array(["la la la la la", after])).in_context()[0] for after in ("la la la", "di"))
+    assert np.array_equal(*first_lines)
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     docs = documents(spark, [*ODD_ROWS, *((number, prose(number, 10)) for number in range(10, 99))])
     labels = table_of(spark, "doc_id BIGINT, label INT", [(None, 1), (3, None), *((n // 2, n % 2) for n in range(198))])
