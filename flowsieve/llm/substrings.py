@@ -61,7 +61,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, first_leng
     Every row stays. ``text`` becomes the kept words, joined by one space. ``n_words``, ``n_removed`` and
     ``removed_spans`` (first word and length) describe the input and replace columns of those names. Windows are
     judged on the input, and repeats within one document stay. A null text has no words. A null id comes after all
-    others, and rows with equal ids are not earlier than one another.
+    others, and rows with equal ids are not earlier than one another. Columns named ``_rank``, ``_variant`` or
+    ``_marks`` are dropped, and all others stay.
     """
     keyed, words = _keyed(docs)
     lengths = [*takewhile(lambda length: length < window_words, _doubling(first_length)), window_words]
