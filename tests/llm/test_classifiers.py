@@ -67,6 +67,17 @@ def test_neither_typographic_signs_nor_unspaced_scripts_hide_an_insult(toxicity_
     assert toxicity_model.judge(texts)[1].tolist() == [1, 1, 1, 1, 0]
 
 
+def test_a_phrase_is_learned_although_its_words_are_as_common_in_harmless_texts(spark):
+    def example(number):
+        first, second = [("zork", "off"), ("get", "blarged")][number % 2]
+        between = "" if number % 5 == 0 else prose((number, "between"), 50)
+        return f"{prose(number, 50)} {first} {between} {second} {prose((number, 'after'), 50)}", int(not between)
+
+    model = train_toxicity(*labelled(spark, map(example, range(300))))
+    texts, toxic = zip(*map(example, range(300, 400)), strict=True)
+    assert tuple(model.judge(pa.array(texts))[1]) == toxic
+
+
 def test_a_language_in_which_a_word_is_harmless_gets_a_higher_threshold(toxicity_model):
     texts = [f"{prose(number, 30, language)} snivwit" for language in ("en", "de") for number in range(30)]
     thresholds = calibrate(toxicity_model.network, pa.array(texts), np.repeat([1, 0], 30))
