@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded sample of labelled texts, and gradient descent on it."""
+"""Aids for the classifiers: one label per document, a bounded sample of labelled texts, and gradient descent."""
 
 from dataclasses import dataclass
 
@@ -22,14 +22,19 @@ class SampleBound:
     text_bytes: int = 24 << 20
 
 
+def one_label_each(labels: DataFrame) -> DataFrame:
+    """The ``label`` of each ``doc_id``. Rows whose label is not 0 or 1 are ignored, and 1 wins a conflict."""
+    label = F.col("label").cast("int")
+    return labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> tuple[pa.Array, np.ndarray]:
     """Whole texts and their labels, drawn by a hash of ``doc_id`` and so independent of partitioning.
 
     ``labels`` has ``doc_id`` and ``label``. Rows whose label is not 0 or 1 are ignored, and 1 wins a conflict.
     The ids are drawn first, so the texts of the corpus are scanned once and none but the drawn ones are shuffled.
     """
-    label, lot = F.col("label").cast("int"), F.xxhash64("doc_id")
-    verdicts = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+    verdicts, lot = one_label_each(labels), F.xxhash64("doc_id")
     ids = verdicts.join(docs.select("doc_id").distinct(), "doc_id").orderBy(lot).limit(bound.documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     texts = texts.select(lot.alias("lot"), row_key().alias("key"), whole_text().alias("text"), "label").distinct()

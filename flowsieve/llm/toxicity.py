@@ -4,22 +4,27 @@ A word is the sum of the embeddings of its hash and of the hashes of its first b
 inherits from its stem. Filters of several widths slide over the whole text and each keeps its strongest response,
 so one insult counts as much in a long text as in a short one. The threshold is calibrated by language, which is
 guessed from the text: a score depends on nothing but the text.
+
+Training reads every labelled text in Spark's tasks. What reaches the driver is bounded by the size of the network.
 """
 
 from collections.abc import Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
-from itertools import compress
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowsieve.llm.arrays import mix, offsets_of, run_starts, spread
-from flowsieve.llm.corpus import batch_slices, whole_text, with_computed
-from flowsieve.llm.learning import Adam, SampleBound, labelled_sample, sigmoid
+from flowsieve.llm.arrays import mix, offsets_of, spread
+from flowsieve.llm.corpus import batch_slices, shuffles_released, whole_text, with_computed
+from flowsieve.llm.examples import Batch, Examples
+from flowsieve.llm.learning import Adam, sigmoid
 from flowsieve.llm.stop_words import LANGUAGES, guess_languages
-from flowsieve.llm.words import NOT_ALPHANUMERIC, Words, window_hashes
+from flowsieve.llm.words import NOT_ALPHANUMERIC, Words
 from flowsieve.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,6 +35,7 @@ _MIN_FEATURE_TEXTS = 3
 _MIN_PHRASE_LIFT = 3
 _TEXTS_PER_STEP = 32
 _CALIBRATION_SHARE = 0.25
+_SHIFTS = np.linspace(-6, 6, 121)
 
 # Thai, kana and Han have no spaces, so each character is a word and the wider filters read them together.
 _UNSPACED = "[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]"
@@ -76,13 +82,15 @@ class Network:
         _, _, responses, offsets = self._respond(rows, counts)
         return self._pool(responses, offsets)[1].astype(float) @ self.output + self.bias
 
-    def gradients(self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(
+        self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray, importance: np.ndarray | float = 1
+    ) -> list[np.ndarray]:
         """Of the mean log loss, in the order of ``weights``. Only the windows that won the pooling have any."""
         padded, embedded, responses, offsets = self._respond(rows, counts)
         peaks, pooled = self._pool(responses, offsets)
         at_peak = responses == np.repeat(peaks, np.diff(offsets), axis=1)
         winners = np.maximum.reduceat(at_peak * np.arange(offsets[-1]), offsets[:-1], axis=1).T
-        errors = (sigmoid(pooled @ self.output + self.bias) - labels) / len(labels)
+        errors = importance * (sigmoid(pooled @ self.output + self.bias) - labels) / len(labels)
         blame = np.outer(errors, self.output) * (pooled > 0)
 
         by_embedding, by_filter, groups = np.zeros_like(self.embeddings), [], len(self.filters)
@@ -134,24 +142,34 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(docs, model.judge, "score DOUBLE, predicted INT, language STRING", whole_text())
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), shape: Architecture = Architecture()
-) -> ToxicityModel:
-    """Fit on a sample, of at most ``bound``, of the documents that have a ``label`` in ``labels`` (1 is toxic).
+def train_toxicity(docs: DataFrame, labels: DataFrame, shape: Architecture = Architecture()) -> ToxicityModel:
+    """Fit on all the documents that have a ``label`` in ``labels`` (1 is toxic). Near copies together weigh as one.
 
-    Thresholds come from texts that a first network has not seen; the final network then learns from all of them.
+    Thresholds come from a fold that a first network has not seen; the final network then learns from all texts.
     Without any toxic example, and so without any labels, no text is predicted to be toxic.
     """
-    texts, toxic = _without_near_copies(*labelled_sample(docs, labels, bound))
-    unseen = int(len(texts) * _CALIBRATION_SHARE)
-    trial = _fit(texts[unseen:], toxic[unseen:], shape)
-    return ToxicityModel(_fit(texts, toxic, shape), calibrate(trial, texts[:unseen], toxic[:unseen]))
+    with shuffles_released(docs.sparkSession):
+        examples = Examples.store(docs, labels)
+        is_unseen = F.pmod(F.xxhash64("minhash"), F.lit(100)) < 100 * _CALIBRATION_SHARE
+        seen, unseen = (Examples.of(examples.rows.where(part)) for part in (~is_unseen, is_unseen))
+        losses = unseen.sum_over_shards(partial(_losses, _fit(seen, shape)), len(LANGUAGES) * len(_SHIFTS))
+        return ToxicityModel(_fit(examples, shape), _best_shifts(losses))
+
+
+def calibrate(network: Network, texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """The thresholds per language for a network, from labelled texts that are at hand."""
+    batches = (Batch(texts[part], labels[part], np.ones_like(labels[part])) for part in batch_slices(texts))
+    return _best_shifts(_losses(network, batches))
+
+
+def _words(texts: pa.Array) -> Words:
+    spaced = pc.replace_substring_regex(texts, f"({_UNSPACED})|{_SIGNS}", r" \1 ")
+    return Words.of(pc.utf8_lower(spaced), NOT_ALPHANUMERIC)
 
 
 def _features(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The lower-cased words, and one row of hashes for the whole words and for each stem length."""
-    spaced = pc.replace_substring_regex(texts, f"({_UNSPACED})|{_SIGNS}", r" \1 ")
-    words = Words.of(pc.utf8_lower(spaced), NOT_ALPHANUMERIC)
+    words = _words(texts)
     heads = words.heads()
     return words, np.stack([words.hashes(), *(mix((heads << 64 - 8 * size) + size) for size in _STEM_BYTES)])
 
@@ -162,89 +180,80 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> Non
     np.add.at(table.reshape(-1), cells.ravel(), np.broadcast_to(values.astype(table.dtype), cells.shape).ravel())
 
 
-def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """One text per label and MinHash, or every rare word of an often copied toxic text would look like an insult."""
-    firsts: dict[tuple, int] = {}
-    for part in batch_slices(texts):
-        words = Words.of(texts[part])
-        for number, own in enumerate(np.split(words.hashes(), words.offsets[1:-1]), part.start):
-            firsts.setdefault((labels[number], *np.sort(window_hashes(own, 4))[:1]), number)
-    kept = np.fromiter(firsts.values(), dtype=np.int64)
-    return texts.take(kept), labels[kept]
-
-
-def _fit(texts: pa.Array, labels: np.ndarray, shape: Architecture) -> Network:
-    random = np.random.default_rng(0)
-    network = _initial_network(*_associations(texts, labels), shape, random)
-    if not labels.any():
+def _fit(examples: Examples, shape: Architecture) -> Network:
+    """In each epoch every shard trains a copy of the network, and the copies are averaged (McDonald et al., 2010)."""
+    network = _initial_network(*_associations(examples, shape.buckets), shape, np.random.default_rng(0))
+    if not examples.positive:
         network.output[:] = 0
         return network
-    encoded = [(words.counts, network.rows(features)) for words, features in _in_batches(texts)]
-    counts, rows = (np.concatenate(arrays, axis=-1) for arrays in zip(*encoded, strict=True))
-    starts, optimizer = offsets_of(counts), Adam(network.weights, rate=0.01)
-    _point_at_phrases(network, np.split(rows[0], starts[1:-1]), labels)
-    order = np.concatenate([random.permutation(len(labels)) for _ in range(shape.epochs)])
-    for batch in np.array_split(order, -(-len(order) // _TEXTS_PER_STEP)):
-        optimizer.step(network.gradients(rows[:, spread(starts[batch], counts[batch])], counts[batch], labels[batch]))
+    _point_at_phrases(network, examples)
+    edges = offsets_of([array.size for array in network.weights])
+    for epoch in range(shape.epochs):
+        changes = examples.sum_over_shards(partial(_descend, network, epoch), edges[-1]) / examples.weight
+        for array, change in zip(network.weights, np.split(changes, edges[1:-1]), strict=True):
+            array += change.reshape(array.shape)
     return network
 
 
-def _in_batches(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
-    return (_features(texts[part]) for part in batch_slices(texts))
+def _descend(start: Network, epoch: int, batches: Iterator[Batch]) -> np.ndarray:
+    """How one pass over a shard changes the network, times the weight of the shard's texts."""
+    network, encoded = deepcopy(start), []
+    for batch in batches:
+        words, features = _features(batch.texts)
+        encoded.append((network.rows(features), words.counts, batch.labels, batch.weights))
+    rows, counts, labels, weights = (np.concatenate(arrays, axis=-1) for arrays in zip(*encoded, strict=True))
+    starts, optimizer = offsets_of(counts), Adam(network.weights, rate=0.01)
+    order = np.random.default_rng(epoch).permutation(len(labels))
+    for step in np.array_split(order, -(-len(order) // _TEXTS_PER_STEP)):
+        own = rows[:, spread(starts[step], counts[step])]
+        optimizer.step(network.gradients(own, counts[step], labels[step], weights[step]))
+    return weights.sum() * np.concatenate(list(map(np.subtract, network.weights, start.weights)), axis=None)
 
 
-def _associations(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The features that several texts have, the lift of each, and the share of the texts that have it."""
-    features, in_all = _texts_per_feature(texts)
-    of_toxic, counts = _texts_per_feature(texts.filter(labels > 0))
-    in_toxic = np.zeros_like(in_all)
-    in_toxic[np.searchsorted(features, of_toxic)] = counts
-    features, in_all, in_toxic = (values[in_all >= _MIN_FEATURE_TEXTS] for values in (features, in_all, in_toxic))
-    return features, _lift(in_toxic, in_all, labels), in_all / max(len(labels), 1)
+def _associations(examples: Examples, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that own a bucket, and the lift of each.
 
+    Among the features that several texts have, a bucket goes to the most telling, or failing that the most common.
+    """
+
+    def features_by_text(texts: pa.Array) -> list[np.ndarray]:
+        words, features = _features(texts)
+        return np.hsplit(features, words.offsets[1:-1])
+
+    tally, key = examples.tally(features_by_text, _MIN_FEATURE_TEXTS), F.col("key")
+    unsigned_bucket = F.pmod(F.when(key < 0, key + 2**64 % buckets).otherwise(key), F.lit(buckets))
+    claim = F.struct(F.abs("lift") + F.col("in_all") / max(examples.weight, 1), "key", "lift")
+    claims = tally.withColumn("lift", _lift(examples, tally.count())).groupBy(unsigned_bucket)
+    owners = claims.agg(F.max(claim).alias("owner")).select("owner.key", "owner.lift").toArrow()
+    return owners["key"].to_numpy().view(np.uint64), owners["lift"].to_numpy()
 
-def _lift(in_toxic: np.ndarray, in_all: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """By how much a feature in so many toxic and so many texts raises the smoothed log odds of being toxic.
+
+def _lift(examples: Examples, features: int) -> Column:
+    """By how much a tallied feature raises the smoothed log odds of being toxic.
 
     A lift fades unless it is more surprising than the best that chance would give among that many features.
     """
-    share = (labels.sum() + 1) / (len(labels) + 2)
+    share, in_all, in_toxic = (examples.positive + 1) / (examples.weight + 2), F.col("in_all"), F.col("in_positive")
     sides = ((in_toxic, share), (in_all - in_toxic, 1 - share))
-    lift = np.subtract(*(np.log1p(count / usual) for count, usual in sides))
-    surprise = sum(count * np.log(np.maximum(count, 1) / (in_all * usual)) for count, usual in sides)
-    return lift * sigmoid(surprise - np.log1p(len(in_all)))
-
-
-def _texts_per_feature(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features and the number of texts with each, added up batch by batch."""
-    known, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int32)
-    for words, features in _in_batches(texts):
-        by_text = (np.sort(own, axis=None) for own in np.hsplit(features, words.offsets[1:-1]))
-        found, uses = np.unique(np.concatenate([own[run_starts(own)] for own in by_text]), return_counts=True)
-        places = np.searchsorted(known, found)
-        is_new = places == np.searchsorted(known, found, "right")
-        known, counts = np.insert(known, places[is_new], found[is_new]), np.insert(counts, places[is_new], 0)
-        counts[np.searchsorted(known, found)] += uses
-    return known, counts
+    toxic, harmless = (F.log1p(count / usual) for count, usual in sides)
+    surprise = sum(F.when(count > 0, count * F.log(count / (in_all * usual))).otherwise(0) for count, usual in sides)
+    return (toxic - harmless) / (1 + (1 + features) * F.exp(-surprise))
 
 
 def _initial_network(
-    features: np.ndarray, associations: np.ndarray, shares: np.ndarray, shape: Architecture, random: np.random.Generator
+    features: np.ndarray, associations: np.ndarray, shape: Architecture, random: np.random.Generator
 ) -> Network:
     """Small random weights, except that the first filter of each width starts out reading the associations.
 
     Max pooling passes gradients to one window per text, so from a blind start it would need many more examples.
-    A bucket goes to its most telling feature, or failing that to its most common one.
     """
 
     def noise(*size: int) -> np.ndarray:
         return random.normal(0, 0.05, size).astype(np.float32)
 
-    telling = np.argsort(-np.abs(associations) - shares, kind="stable")
-    buckets, firsts = np.unique(features[telling] % shape.buckets, return_index=True)
     owners, embeddings = np.zeros(shape.buckets, dtype=np.uint64), noise(shape.buckets + 1, shape.dimensions)
-    owners[buckets] = features[telling[firsts]]
-    embeddings[buckets, 0] = associations[telling[firsts]] / _FEATURES_PER_WORD
+    owners[features % shape.buckets] = features
+    embeddings[features % shape.buckets, 0] = associations / _FEATURES_PER_WORD
     embeddings[-1] = 0
 
     filters = [noise(width, shape.filters_per_width, shape.dimensions) for width in shape.widths]
@@ -255,25 +264,26 @@ def _initial_network(
     return Network(owners, embeddings, filters, np.zeros_like(output), output, np.array([-5], dtype=np.float32))
 
 
-def _point_at_phrases(network: Network, texts: list[np.ndarray], labels: np.ndarray) -> None:
-    """Start the second filter of each wider bank on the pairs of words that tell far more than either word alone.
-
-    ``texts`` holds the embedding rows of each text's words.
-    """
+def _point_at_phrases(network: Network, examples: Examples) -> None:
+    """Start the second filter of each wider bank on the pairs of words that tell far more than either word alone."""
     size = len(network.embeddings)
-    by_text = [np.unique(own[:-1].astype(np.min_scalar_type(size**2)) * size + own[1:]) for own in texts]
-    pairs, in_all = np.unique(np.concatenate(by_text), return_counts=True)
-    pairs, in_all = pairs[in_all >= _MIN_FEATURE_TEXTS], in_all[in_all >= _MIN_FEATURE_TEXTS]
-    of_toxic = np.sort(np.concatenate(list(compress(by_text, labels))))
-    lift = _lift(np.searchsorted(of_toxic, pairs, "right") - np.searchsorted(of_toxic, pairs), in_all, labels)
-
-    words = np.stack(np.divmod(pairs, size))
-    alone = _FEATURES_PER_WORD * network.embeddings[words, 0].max(axis=0, initial=0)
-    is_phrase = (lift > alone + _MIN_PHRASE_LIFT) & (words < size - 1).all(axis=0)
-    if not is_phrase.any():
+
+    def pairs_by_text(texts: pa.Array) -> list[np.ndarray]:
+        words = _words(texts)
+        rows = network.rows(words.hashes()).astype(np.min_scalar_type(size**2))
+        return [own[:-1] * size + own[1:] for own in np.split(rows, words.offsets[1:-1])]
+
+    tally = examples.tally(pairs_by_text, _MIN_FEATURE_TEXTS)
+    pairs = tally.withColumns({"first": F.expr(f"key div {size}"), "second": F.col("key") % size})
+    known = pa.table({"row": np.arange(size - 1), "lift": _FEATURES_PER_WORD * network.embeddings[:-1, 0]})
+    alone = tally.sparkSession.createDataFrame(known)
+    for word in ("first", "second"):
+        pairs = pairs.join(F.broadcast(alone.toDF(word, f"{word}_alone")), word)
+    is_phrase = _lift(examples, tally.count()) > F.greatest("first_alone", "second_alone") + _MIN_PHRASE_LIFT
+    firsts, seconds = pairs.where(is_phrase).agg(F.collect_set("first"), F.collect_set("second")).first()
+    if not firsts:
         return
-    for place, rows in enumerate(words[:, is_phrase]):
-        network.embeddings[rows, 1 + place] = 1
+    network.embeddings[firsts, 1] = network.embeddings[seconds, 2] = 1
     for number, bank in enumerate(network.filters):
         if len(bank) > 1:
             second = number * bank.shape[1] + 1
@@ -281,13 +291,17 @@ def _point_at_phrases(network: Network, texts: list[np.ndarray], labels: np.ndar
             network.filter_biases[second], network.output[second] = -1, 3
 
 
-def calibrate(network: Network, texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+def _losses(network: Network, batches: Iterator[Batch]) -> np.ndarray:
+    """The log loss per language and shift of the log odds, as one vector."""
+    losses = np.zeros((len(LANGUAGES), len(_SHIFTS)))
+    for batch in batches:
+        words, features = _features(batch.texts)
+        margins = network.log_odds(network.rows(features), words.counts)[:, None] - _SHIFTS
+        surprise = np.logaddexp(0, np.where(batch.labels[:, None], -margins, margins))
+        np.add.at(losses, guess_languages(features[0], words.offsets), batch.weights[:, None] * surprise)
+    return losses.ravel()
+
+
+def _best_shifts(losses: np.ndarray) -> np.ndarray:
     """Per language, the shift of the log odds with the least log loss. A penalty keeps it near 0 for few texts."""
-    shifts = np.linspace(-6, 6, 121)
-    losses = np.tile(shifts**2 / 2, (len(LANGUAGES), 1))
-    for part in batch_slices(texts):
-        words, features = _features(texts[part])
-        margins = network.log_odds(network.rows(features), words.counts)[:, None] - shifts
-        surprise = np.logaddexp(0, np.where(labels[part, None], -margins, margins))
-        np.add.at(losses, guess_languages(features[0], words.offsets), surprise)
-    return shifts[losses.argmin(axis=1)]
+    return _SHIFTS[(losses.reshape(len(LANGUAGES), -1) + _SHIFTS**2 / 2).argmin(axis=1)]

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.llm import queries
+from flowsieve.llm.examples import Examples
 from flowsieve.llm.learning import SampleBound, labelled_sample, sigmoid
 from flowsieve.llm.line_quality import Lines, chain_marginals, score_quality, train_quality
 from flowsieve.llm.stop_words import LANGUAGES
 from flowsieve.llm.toxicity import Network, calibrate, score_toxicity, train_toxicity
 from flowsieve.sources.tables import read_table
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
-from tests.support import plan_of, table_of
+from tests.support import assert_same_rows, plan_of, table_of
 
 INSULTS = ["zorkface", "zorkfaced", "zorkfaces", "blarghead", "snivwit"]
 
@@ -78,6 +79,34 @@ def test_a_phrase_is_learned_although_its_words_are_as_common_in_harmless_texts(
     assert tuple(model.judge(pa.array(texts))[1]) == toxic
 
 
+def test_insults_that_only_three_of_many_texts_have_are_all_learned(spark):
+    insults = ["".join(Random(number).choices("bcdfghjklmnpqrstvwxz", k=8)) for number in range(300)]
+    toxic = [(f"{insult} {number}", 1) for number, insult in enumerate(insults * 3)]
+    harmless = [(f"bade {number}", 0) for number in range(1_000, 13_000)]
+    model = train_toxicity(*labelled(spark, toxic + harmless))
+    *scores, unknown = model.judge(pa.array([*insults, "aeiou"]))[0]
+    assert min(scores) > 10 * unknown
+
+
+def test_counts_and_sums_cover_every_shard_and_weigh_copies_as_one(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr("flowsieve.llm.examples.SHARD_BYTES", 2_000)
+    docs, labels = labelled(spark, [*((f"{n} text", n % 2) for n in range(100)), *[("a copy", 1)] * 64, (None, 0)])
+
+    def key_by_length(texts):
+        return [np.full(2, len(text), dtype=np.uint64) for text in texts.to_pylist()]
+
+    def shards_texts_and_order(batches):
+        texts = [text for batch in batches for text in batch.texts.to_pylist()]
+        return np.array([1, len(texts), sum(place * sum(text.encode()) for place, text in enumerate(texts))])
+
+    examples, dealt_anew = Examples.store(docs, labels), Examples.store(docs.repartition(5), labels)
+    assert (examples.weight, examples.positive) == (102, 51)
+    assert_same_rows(examples.tally(key_by_length, least=3), [(6, 11.0, 6.0), (7, 90.0, 45.0)])
+    sums = examples.sum_over_shards(shards_texts_and_order, 3)
+    assert sums[:2].tolist() == [6, 165]
+    assert np.array_equal(sums, dealt_anew.sum_over_shards(shards_texts_and_order, 3))
+
+
 def test_a_language_in_which_a_word_is_harmless_gets_a_higher_threshold(toxicity_model):
     texts = [f"{prose(number, 30, language)} snivwit" for language in ("en", "de") for number in range(30)]
     thresholds = calibrate(toxicity_model.network, pa.array(texts), np.repeat([1, 0], 30))
