@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from flowsieve.operators.bloom import split_by_keys
 from flowsieve.operators.versions import latest_per_flow
 from flowsieve.schema import FLOW_COLUMNS, FLOW_SCHEMA, MESSAGE_FIELDS
 from flowsieve.sources.batch_log import BatchLog, with_hash_among
@@ -40,6 +41,7 @@ class CurrentFlows:
 
     Corrections are scattered over all days of the export, so replacing its rows in place would rewrite all of it
     for every batch. Any message beats an exported row, which is therefore left where it is and hidden from readers.
+    Only exported rows that may have another version are ever shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -49,7 +51,10 @@ class CurrentFlows:
 
     def start_from(self, flows: DataFrame) -> None:
         """Replace the export. Of its rows that share a ``flow_id``, the one with the highest ``row_idx`` is kept."""
-        write_layer(latest_per_flow(flows, ["row_idx"]).select("flow_id", *FLOW_COLUMNS), self._export_path, "parquet")
+        repeated = flows.groupBy("flow_id").count().where(F.col("count") > 1)
+        contested, single = split_by_keys(flows, repeated, "flow_id")
+        latest = single.union(latest_per_flow(contested, ["row_idx"]))
+        write_layer(latest.select("flow_id", *FLOW_COLUMNS), self._export_path, "parquet")
 
     def merge(self, messages: DataFrame, batch: int) -> None:
         """Insert new flows and replace older versions. Batches are numbered from 0, and one may be repeated."""
@@ -58,7 +63,8 @@ class CurrentFlows:
     def read(self) -> DataFrame:
         """One row per flow. ``message_id`` and ``sent_at`` are null where the record is still that of the export."""
         sent = self._messages.read()
-        unchanged = read_layer(self._spark, self._export_path).join(sent, "flow_id", "left_anti")
+        contested, unsent = split_by_keys(read_layer(self._spark, self._export_path), sent, "flow_id")
+        unchanged = unsent.union(contested.join(sent, "flow_id", "left_anti"))
         return sent.unionByName(unchanged, allowMissingColumns=True)
 
 

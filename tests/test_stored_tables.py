@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import partial
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -91,6 +92,43 @@ def test_the_newest_version_wins_in_whatever_order_batches_come(spark, tmp_path)
     assert_same_rows(current.read().select("flow_id", "message_id", "started_at", "label"), expected)
 
 
+def shuffled_bytes(spark, action):
+    def so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
+def test_exported_flows_without_another_version_are_not_shuffled(spark, tmp_path):
+    def merge_and_read():
+        current.start_from(flows)
+        current.merge(messages_of(spark, {"flow_id": "f1"}), 0)
+        assert current.read().toArrow().num_rows == 1_000
+
+    current = CurrentFlows(spark, str(tmp_path))
+    # The labels are made-up padding that does not compress, 2 MB in all.
+    flows = flows_of(spark, *({"label": Random(n).randbytes(1_000).hex()} for n in range(1_000)), {"flow_id": "f0"})
+    assert shuffled_bytes(spark, merge_and_read) < 200_000
+
+
+@pytest.mark.parametrize("words", [1, 1_000])
+def test_current_flows_are_exact_however_full_the_filter_is(spark, tmp_path, monkeypatch, as_if_large, words):
+    monkeypatch.setattr("flowsieve.operators.bloom.FILTER_WORDS", words)
+    current, ids = CurrentFlows(spark, str(tmp_path)), [None, *map(str, range(200))]
+    first, second, sent = (
+        [{"flow_id": flow_id, "label": label} for flow_id in own]
+        for label, own in (("first", ids), ("second", ids[:50]), ("sent", ids[30:80]))
+    )
+    current.start_from(flows_of(spark, *first, *second))
+    current.merge(messages_of(spark, *sent), 0)
+    expected = {version["flow_id"]: version["label"] for version in (*first, *second, *sent)}
+    assert_same_rows(current.read().select("flow_id", "label"), expected.items())
+
+
 def test_backfill_rewrites_only_the_dates_of_late_flows_and_can_be_repeated(spark, tmp_path):
     flows = flows_of(spark, {}, {"started_at": NEXT_NOON})
     feed = messages_of(spark, {"flow_id": "f0"}, {"started_at": NEXT_NOON, "bwd_pkts": None}, {"started_at": None})
