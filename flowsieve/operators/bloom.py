@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import column
+from flowsieve.sources.scratch import Workspace
 
 # A key sets a few bits in one of so many 64-bit words. Ten million keys let about a fifth of all others pass.
 FILTER_WORDS = 1 << 19
 _BITS_PER_KEY = 3
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+def is_selective(key_count: int) -> bool:
+    """Whether so many keys set at most half of the filter's bits, so that few others pass."""
+    return key_count * _BITS_PER_KEY <= FILTER_WORDS * 64 // 2
+
+
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, name: str, work: Workspace | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose column ``name`` may occur in that of ``keys``, and those whose does not. Null is a key too.
 
     A Bloom filter of bounded size is broadcast, so ``rows`` is not shuffled. The first part still needs an exact
     check: the more keys there are, the more other rows it holds, which costs time but never changes a result.
+    With a workspace, the filter is built once and kept there, instead of anew for every action.
     """
     key_hash = F.xxhash64(column(name).cast("string"))
     word = F.pmod(key_hash, F.lit(FILTER_WORDS))
@@ -24,6 +33,8 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, name: str) -> tuple[DataFram
     masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    if work:
+        words = work.store(words, "filter")
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
     return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)

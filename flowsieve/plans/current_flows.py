@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flowsieve.operators.bloom import split_by_keys
+from flowsieve.operators.bloom import is_selective, split_by_keys
 from flowsieve.operators.versions import latest_per_flow
 from flowsieve.schema import FLOW_COLUMNS, FLOW_SCHEMA, MESSAGE_FIELDS
 from flowsieve.sources.batch_log import BatchLog, with_hash_among
 from flowsieve.sources.layers import read_layer, write_layer
+from flowsieve.sources.scratch import Workspace
 
 
 class LatestMessages:
@@ -30,10 +31,13 @@ class LatestMessages:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current versions of all flows, or of those whose ``flow_id`` occurs in ``among``."""
-        versions = self.log.read()
-        if among is not None and len(self.log):
+        segments = self.log.segments()
+        versions = self.log.read(segments)
+        if among is not None and segments:
             versions = with_hash_among(versions, _hashed(among)).join(among, "flow_id", "left_semi")
-        return latest_per_flow(versions.select(*self.columns))
+        versions = versions.select(*self.columns)
+        # A segment holds only one version of each flow.
+        return latest_per_flow(versions) if len(segments) > 1 else versions
 
 
 class CurrentFlows:
@@ -60,12 +64,18 @@ class CurrentFlows:
         """Insert new flows and replace older versions. Batches are numbered from 0, and one may be repeated."""
         self._messages.merge(messages, batch)
 
-    def read(self) -> DataFrame:
-        """One row per flow. ``message_id`` and ``sent_at`` are null where the record is still that of the export."""
-        sent = self._messages.read()
-        contested, unsent = split_by_keys(read_layer(self._spark, self._export_path), sent, "flow_id")
-        unchanged = unsent.union(contested.join(sent, "flow_id", "left_anti"))
-        return sent.unionByName(unchanged, allowMissingColumns=True)
+    def read(self, work: Workspace | None = None) -> DataFrame:
+        """One row per flow. ``message_id`` and ``sent_at`` are null where the record is still that of the export.
+
+        Give a workspace if the result is scanned more than once, to match the export with the messages only once.
+        """
+        sent_ids = self._messages.log.read().select("flow_id")
+        contested, unsent = split_by_keys(read_layer(self._spark, self._export_path), sent_ids, "flow_id", work)
+        cleared = contested.join(sent_ids, "flow_id", "left_anti")
+        # A full filter passes most of the export, which costs more to store than to match again.
+        if work and is_selective(sent_ids.count()):
+            cleared = work.store(cleared, "cleared")
+        return self._messages.read().unionByName(unsent.union(cleared), allowMissingColumns=True)
 
 
 def _hashed(flows: DataFrame) -> DataFrame:

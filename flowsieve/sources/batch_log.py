@@ -40,8 +40,12 @@ class BatchLog:
         markers = storage.matching_names(self.spark, f"{self.path}/segment-*/_batches-*[0-9]")
         return max((int(marker.removeprefix("_batches-")) for marker in markers), default=0)
 
-    def read(self) -> DataFrame:
-        return self._scan(self._segments(len(self)))
+    def segments(self) -> list[str]:
+        """The folders that hold the finished batches, oldest first."""
+        return self._segments(len(self))
+
+    def read(self, segments: list[str] | None = None) -> DataFrame:
+        return self._scan(self.segments() if segments is None else segments)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the batch with this number, counted from 0. One that is stored already is left as it is."""

@@ -24,6 +24,7 @@ from flowsieve.schema import FLOW_COLUMNS
 from flowsieve.sources import batch_log
 from flowsieve.sources.csv_files import watch_csv
 from flowsieve.sources.dated_table import DatedTable
+from flowsieve.sources.scratch import Workspace
 from tests.support import (
     CSV_HEADER,
     NOON,
@@ -129,6 +130,35 @@ def test_current_flows_are_exact_however_full_the_filter_is(spark, tmp_path, mon
     assert_same_rows(current.read().select("flow_id", "label"), expected.items())
 
 
+def test_messages_of_a_single_segment_are_read_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "FAN_IN", 3)
+    latest = LatestMessages(spark, str(tmp_path), ("label",))
+    assert_same_rows(latest.read(), [])
+    for batch, is_shuffled in enumerate([False, True, False]):
+        versions = [{"flow_id": flow_id, "sent_at": at(batch), "label": str(batch)} for flow_id in ("a", "a", None)]
+        messages = messages_of(spark, *versions)
+        latest.merge(messages.union(messages), batch)
+        assert ("Exchange" in plan_of(latest.read())) == is_shuffled
+        assert_same_rows(latest.read().drop("sent_at"), [("a", 1, str(batch)), (None, 2, str(batch))])
+
+
+@pytest.mark.parametrize(("sent_count", "is_stored"), [(0, True), (10, True), (80, False)])
+def test_with_a_workspace_the_export_is_matched_once(spark, tmp_path, monkeypatch, as_if_large, sent_count, is_stored):
+    monkeypatch.setattr("flowsieve.operators.bloom.FILTER_WORDS", 1)
+    current, ids = CurrentFlows(spark, str(tmp_path / "current")), [None, "", *map(str, range(200))]
+    exported = flows_of(spark, *({"flow_id": flow_id, "label": None} for flow_id in ids))
+    current.start_from(exported.union(exported))
+    current.merge(messages_of(spark, *({"flow_id": flow_id, "label": "sent"} for flow_id in ids[:sent_count])), 0)
+    flows = current.read(Workspace(str(tmp_path / "work")))
+
+    # A message without a flow ID hides no exported row.
+    unchanged = [(flow_id, None) for flow_id in {None, *ids[sent_count:]}]
+    assert_same_rows(flows.select("flow_id", "label"), unchanged + [(flow_id, "sent") for flow_id in ids[:sent_count]])
+    assert_same_rows(flows, current.read())
+    assert "Aggregate" not in plan_of(flows)
+    assert ("LeftAnti" not in plan_of(flows)) == is_stored
+
+
 def test_backfill_rewrites_only_the_dates_of_late_flows_and_can_be_repeated(spark, tmp_path):
     flows = flows_of(spark, {}, {"started_at": NEXT_NOON})
     feed = messages_of(spark, {"flow_id": "f0"}, {"started_at": NEXT_NOON, "bwd_pkts": None}, {"started_at": None})
