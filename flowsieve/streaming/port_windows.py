stream_port_windows: write a few files per date

Symptom: Every batch spent much of its CPU writing, re-reading and publishing dozens of tiny Parquet files.
Evidence: Spark turns adaptive execution off inside a stateful stream and then ignores the table's rebalance hint, so each task wrote a file per date; staging and publishing 49,853 rows took 24 and 43 tasks and were the two longest stages.
Fix: Run the upsert with the adaptive setting of the caller's session, so that rows are gathered by date and a large date is still split over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 778 -> 491 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 991 -> 763 s, shuffle 0.37 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.10 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 582 -> 487 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -9,12 +9,15 @@ from flowsieve.functions.columns import present
 from flowsieve.functions.flows import is_attack
 from flowsieve.functions.times import date_of, from_micros
 from flowsieve.operators.reports import RATE_DECIMALS
+from flowsieve.operators.tasks import session_setting
 from flowsieve.sources.dated_table import Change, DatedTable
 from flowsieve.streaming.feed import drop_nearby_repeats, event_time, for_each_stateful_batch
 
 _SCHEMA = """window_start TIMESTAMP_NTZ, dst_port INT, total_messages BIGINT, attack_messages BIGINT,
              attack_rate DOUBLE, window_date DATE"""
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 
 def port_windows_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, StructType.fromDDL(_SCHEMA), "window_date")
@@ -48,6 +51,8 @@ def port_windows_stream(
 
     def upsert(changed: DataFrame, batch: int) -> None:
         change = Change(insert=changed, delete=changed.select("window_date", "window_start", "dst_port"))
-        port_windows_table(changed.sparkSession, table_path).apply(batch, lambda stored, work: change)
+        # A stateful stream turns adaptive execution off. The table needs it, or every task writes a file per date.
+        with session_setting(changed.sparkSession, _ADAPTIVE_SETTING, feed.sparkSession.conf.get(_ADAPTIVE_SETTING)):
+            port_windows_table(changed.sparkSession, table_path).apply(batch, lambda stored, work: change)
 
     return for_each_stateful_batch(windows, upsert).outputMode("update")

@@ -168,6 +168,18 @@ def test_with_a_horizon_old_windows_stay_stored_but_take_no_more_messages(land,
     assert_same_rows(windows, [(at(seconds), 1) for seconds in (-300, 0, 6900, 7200)])
 
 
+def test_the_windows_of_a_small_date_are_stored_in_one_file(tmp_path, land, new_job):
+    job, ports = new_job(jobs.PortWindowsJob), [None, *range(20)]
+    attacks = message_records({"dst_port": port} for port in ports)
+    odd = message_records([{"message_id": 50, "dst_port": None, "label": None}, {"message_id": 51, "started_at": None}])
+    for messages in (attacks, pa.concat_tables([attacks, odd, odd]), message_records([])):
+        land(messages)
+        job.catch_up()
+        assert len(list((tmp_path / "job" / "table").glob("window_date=*/part-*"))) == 1
+    counts = [(None, 2, 1, 0.5), *((port, 1, 1, 1.0) for port in ports[1:])]
+    assert_same_rows(job.result(), [(at(start), *own) for start in (-300, 0) for own in counts])
+
+
 def test_an_endlessly_repeated_message_is_thinned_before_the_shuffle(spark):
     deliveries = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
     thinned = drop_nearby_repeats(deliveries)
