stream_port_windows: stop counting state rows on every write

Symptom: Remembering message IDs is the largest CPU cost of the stream, and it grows with every message.
Evidence: The deduplication stage of the second batch is the longest (4 s of task time). RocksDB looks each key up once more before writing it, also when it replays its log after a restart, only to report numRowsTotal.
Fix: The port windows job starts without that count unless the session sets trackTotalNumberOfRows itself; results and checkpoints are unaffected, and numRowsTotal reads 0.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 778 -> 491 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 991 -> 763 s, shuffle 0.37 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.10 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 582 -> 487 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,7 +1,7 @@
 """Reading the message feed as a stream, and running streams."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +81,14 @@ def start_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint_path:
         return writer.start(checkpointLocation=checkpoint_path)
 
 
+def uncounted_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started in the block do not count the rows of their state, unless the session has chosen otherwise.
+
+    The count only fills ``numRowsTotal`` in progress reports, and costs RocksDB a lookup before every write.
+    """
+    return _defaults(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"})
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -20,7 +20,7 @@ from flowsieve.sources.layers import read_layer, write_layer
 from flowsieve.sources.storage import exists, require_apart
 from flowsieve.streaming.alerts import alerts_stream, alerts_table
 from flowsieve.streaming.episodes import episodes_stream, episodes_table
-from flowsieve.streaming.feed import start_stream, watch_feed
+from flowsieve.streaming.feed import start_stream, uncounted_state, watch_feed
 from flowsieve.streaming.layers import bronze_stream, gold_stream, silver_stream
 from flowsieve.streaming.port_windows import port_windows_stream, port_windows_table
 from flowsieve.streaming.screening import known_attackers, known_attackers_stream, read_matches, scoring_stream
@@ -154,6 +154,10 @@ class PortWindowsJob(StreamJob):
     def result(self) -> DataFrame:
         return port_windows_table(self.spark, self.table_path).read().drop("window_date")
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        with uncounted_state(self.spark):
+            return super()._start(writer)
+
 
 class EpisodesJob(StreamJob):
     """Keeps the attack episodes of each target."""

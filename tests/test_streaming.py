@@ -180,6 +180,24 @@ def test_the_windows_of_a_small_date_are_stored_in_one_file(tmp_path, land, new_
     assert_same_rows(job.result(), [(at(start), *own) for start in (-300, 0) for own in counts])
 
 
+def test_port_windows_count_their_state_only_on_request(land, new_job, configure):
+    def state_rows_after(*messages):
+        land(message_records(messages))
+        query = job.start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
+
+    job, odd = new_job(jobs.PortWindowsJob), {"dst_port": None, "label": None}
+    assert state_rows_after({}, odd) == 0
+    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": True})
+    assert state_rows_after({}, odd, {}) == 3 + 4
+    counts = [(80, 2, 2, 1.0), (None, 1, 0, 0.0)]
+    assert_same_rows(job.result(), [(at(start), *own) for start in (-300, 0) for own in counts])
+
+
 def test_an_endlessly_repeated_message_is_thinned_before_the_shuffle(spark):
     deliveries = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
     thinned = drop_nearby_repeats(deliveries)
