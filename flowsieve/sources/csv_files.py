mixed_export_ingest: find CSV headers without scanning the files

Symptom: Matching columns by header read every CSV line three times.
Evidence: The first of the three text scans read and sorted 1,000,016 lines to return 16 headers; Spark does not stop a scan after each file's first line.
Fix: Read only the first 64 KiB of each file. More than 1,000 files, other encodings than UTF-8 and headers beyond that start still use the distributed scan, so the work on Spark's driver stays bounded.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 891 -> 567 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.54 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 268 -> 34 MB; at 6 GB of input CPU 4154 -> 2562 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 26.43 -> 21.50 GB, longest task 67 -> 33 s, peak JVM execution memory of a task 436 -> 34 MB; with hot keys, at 1 GB of input CPU 865 -> 571 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.54 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 268 -> 34 MB.

@@ -7,10 +7,13 @@ infinity in different ways share a folder and confines the damage of an unreadab
 
 import csv
 import re
+from codecs import BOM_UTF8
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -19,12 +22,18 @@ from pyspark.sql.types import StructType
 from flowsieve.functions.columns import column, is_true, quote_all
 from flowsieve.functions.parsing import parse_as
 from flowsieve.operators.skew import lookup_join
+from flowsieve.operators.tasks import run_together
 from flowsieve.sources.scratch import write_scratch_table
-from flowsieve.sources.storage import MAX_BYTES_PER_BATCH
+from flowsieve.sources.storage import MAX_BYTES_PER_BATCH, read_start
+from flowsieve.sources.tables import small_table
 
 # The names that read_header gives to unnamed and repeated columns.
 _MADE_UNIQUE = re.compile(r"Unnamed: \d+|.*\.\d+")
 
+# To find their headers, the driver opens at most so many files and reads so much of each.
+_MAX_OPENED_FILES = 1_000
+_OPENING_BYTES = 64 << 10
+
 
 @dataclass(frozen=True)
 class CsvDialect:
@@ -164,10 +173,7 @@ def without_headers(fields: DataFrame, dialect: CsvDialect = PLAIN_CSV) -> DataF
 def _matched_by_header(lines: DataFrame, dialect: CsvDialect, sampling_ratio: float) -> DataFrame:
     """Only the distinct headers are collected. Each line is told the header of its file by a join."""
     line, file, layout = F.col("line_text"), F.col("_metadata.file_path").alias("file"), F.col("layout")
-    opening = lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank(line))
-    numbered = opening.select(file, line, F.monotonically_increasing_id().alias("place"))
-    headers = numbered.groupBy("file").agg(F.min_by(line, "place").alias("header"))
-    headers = write_scratch_table(headers.withColumn("layout", F.xxhash64("header")), "headers")
+    headers = write_scratch_table(_file_headers(lines, dialect).withColumn("layout", F.xxhash64("header")), "headers")
     distinct = sorted(headers.groupBy("header", "layout").agg(F.sum(F.octet_length("file") + 32)).collect())
 
     places, width = defaultdict(dict), 1
@@ -186,6 +192,35 @@ def _matched_by_header(lines: DataFrame, dialect: CsvDialect, sampling_ratio: fl
     return told.where(F.xxhash64(line) != layout).select(layout, fields).select(columns)
 
 
+def _file_headers(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+    """Per ``file``, its first line that is not blank as ``header``.
+
+    A scan cannot stop after one line of each file, so it is used only where opening the files will not do.
+    """
+    spark, files = lines.sparkSession, lines.inputFiles()
+    if len(files) <= _MAX_OPENED_FILES and dialect.encoding.upper() == "UTF-8":
+        found = run_together(spark, [partial(_opening_header, spark, uri) for uri in files])
+        if None not in found:
+            headers = small_table(spark, found, "file STRING, header BINARY").dropna()
+            return headers.withColumn("header", F.col("header").cast("string"))
+    line, file = F.col("line_text"), F.col("_metadata.file_path").alias("file")
+    opening = lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank(line))
+    numbered = opening.select(file, line, F.monotonically_increasing_id().alias("place"))
+    return numbered.groupBy("file").agg(F.min_by(line, "place").alias("header"))
+
+
+def _opening_header(spark: SparkSession, uri: str) -> tuple[str, bytes | None] | None:
+    """A file's path with its header, if it has one. None if the start of the file is unreadable or does not tell."""
+    try:
+        file, start = read_start(spark, uri, _OPENING_BYTES)
+    except Py4JJavaError:
+        return None
+    lines, is_cut = start.removeprefix(BOM_UTF8).splitlines(), len(start) == _OPENING_BYTES
+    whole_lines = lines[:-1] if is_cut else lines
+    header = next((line for line in whole_lines if max(line, default=0) > ord(" ")), None)
+    return (file, header) if header or not is_cut else None
+
+
 def _checked_header(names: list[str]) -> Column:
     """True if the fields spell their own names, and an error if not."""
     expected = [name for name in names if not _MADE_UNIQUE.fullmatch(name)]

@@ -52,6 +52,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, uri: str, size: int) -> tuple[str, bytes]:
+    """For one of a table's ``inputFiles()``: its ``_metadata.file_path``, and its first bytes after decompression."""
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    location = as_path(as_path(getattr(spark._jvm, "java.net.URI")(uri)).toString())
+    codecs = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    stream = codecs.createInputStream(spark._jsc.hadoopConfiguration(), location)
+    try:
+        return location.toUri().toString(), bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small new file that appears whole or not at all."""
     draft = f"{path}.{uuid4().hex}.tmp"

@@ -1,5 +1,6 @@
 """CSV and JSON input. The damaged lines here are made up for the tests."""
 
+import gzip
 from datetime import datetime
 
 import pytest
@@ -77,6 +78,28 @@ def test_columns_of_different_files_are_matched_by_their_exact_names(spark, tmp_
     assert_same_rows(fields, [("1", " a", None), ("2", None, None), ("3", "n", "inf")])
 
 
+@pytest.mark.parametrize("limits", [{}, {"_MAX_OPENED_FILES": 1}, {"_OPENING_BYTES": 8}])
+def test_files_are_scanned_for_headers_only_beyond_the_limits(spark, tmp_path, monkeypatch, written_plans, limits):
+    files = {
+        "marked é+%20 [1]#.csv": b"\xef\xbb\xbfn,name\r\n1,a\r\n1,a\r\nn,name\r\n,\r\n",
+        "padded.csv": b"\r \t\rname,n\rb,2",
+        "packed.csv.gz": gzip.compress(b"n\n3\n"),
+        "damaged.csv": b"n,\xff\n4,c\nn,\xff\n",
+        "header.csv": b"n,unused",
+        "blank.csv": b" \n",
+        "empty.csv": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    for name, limit in limits.items():
+        monkeypatch.setattr(f"flowsieve.sources.csv_files.{name}", limit)
+    fields = read_text_fields(spark, str(tmp_path), CsvDialect(match_by_header=True))
+    assert any("FileScan text" in plan for plan in written_plans) == bool(limits)
+    assert fields.columns == ["n", "name", "unused", "\ufffd"]
+    plain = [("1", "a"), ("1", "a"), (None, None), ("2", "b"), ("3", None)]
+    assert_same_rows(fields, [*((*row, None, None) for row in plain), ("4", None, None, "c")])
+
+
 def test_unnamed_and_repeated_headers_get_names_of_their_own(spark, tmp_path):
     folder = write_lines(tmp_path / "a.csv", ",Length,Length", "0,1,2", ",3,4")
     schema = infer_csv_schema(spark, folder, 1)
