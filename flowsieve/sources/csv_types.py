mixed_export_ingest: skip parses that are bound to fail

Symptom: Inferring the column types took more CPU than all the rest of the ingest.
Evidence: The inference stage used 38 of 62 JVM CPU seconds. Each date was cast to int, bigint and double first, and each ISO time was tried in the given time format; Spark raises and catches an exception for every such failure.
Fix: Recognise dates before numbers, and try the given time format only on text that has its separators. Types and values stay the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 891 -> 567 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.54 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 268 -> 34 MB; at 6 GB of input CPU 4154 -> 2562 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 26.43 -> 21.50 GB, longest task 67 -> 33 s, peak JVM execution memory of a task 436 -> 34 MB; with hot keys, at 1 GB of input CPU 865 -> 571 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.54 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 268 -> 34 MB.

@@ -3,13 +3,14 @@
 Spark's own inference takes a column for text as soon as it meets ``inf`` or a header in the middle of a file.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from flowsieve.functions.columns import column, quote_all
+from flowsieve.functions.columns import all_of, column, quote_all
 from flowsieve.functions.parsing import ORDINARY_TIME, parse_as
 from flowsieve.schema import INFERRED_TYPE
 from flowsieve.sources.csv_files import PLAIN_CSV, CsvDialect, read_text_fields
@@ -98,18 +99,30 @@ def _parser(kind: str, dialect: CsvDialect) -> Callable[[Column], Column]:
         if dialect.time_format is None:
             return usual
         own_format = F.lit(dialect.time_format)
-        is_own = F.try_to_timestamp(text, own_format).isNotNull()
+        is_own = _has_separators(text, dialect.time_format) & F.try_to_timestamp(text, own_format).isNotNull()
         return F.when(is_own, F.to_timestamp_ntz(text, own_format)).otherwise(usual)
 
     return any_time if kind == "timestamp" else lambda text: parse_as(text, _READ_AS[kind])
 
 
+def _has_separators(text: Column, time_format: str) -> Column:
+    """Whether the text holds the separators that stand in the format before any optional or quoted part.
+
+    This rules out other formats without the exception that a failed parse costs inside Spark.
+    """
+    required = re.split(r"[\[']", time_format)[0]
+    return all_of(text.contains(separator) for separator in "/.,-:" if separator in required)
+
+
 def _narrowest_type(text: Column, dialect: CsvDialect) -> Column:
     """Tests stop at the first that fits, so most fields cost one or two."""
-    others = ["double", "timestamp"] if dialect.export_types_only else ["double", "boolean", "date", "timestamp"]
+    others = ["double", "timestamp"] if dialect.export_types_only else ["double", "boolean", "timestamp"]
+    # Dates go first: they have only the characters of a number, and each failed cast to one costs an exception.
+    is_date = (F.octet_length(text) == len("yyyy-MM-dd")) & parse_as(text, "date").isNotNull()
+    dates = [] if dialect.export_types_only else [F.when(is_date, "date")]
     whole = (F.when(parse_as(text, kind).isNotNull(), kind) for kind in ("int", "bigint"))
     rest = (F.when(_parser(kind, dialect)(text).isNotNull(), kind) for kind in others)
-    return F.coalesce(*whole, *rest, F.lit("string"))
+    return F.coalesce(*dates, *whole, *rest, F.lit("string"))
 
 
 def _common_type(counts: dict[str, int], tolerance: float) -> str:

@@ -4,6 +4,7 @@ import gzip
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsieve.schema import EXPORT_SCHEMA
@@ -70,6 +71,29 @@ def test_booleans_dates_and_times_in_usual_or_given_formats_are_inferred(spark,
     assert_same_rows(rows, [(True, early.date(), early, early, "true"), late])
 
 
+def test_dates_and_usual_times_do_not_reach_parsers_that_must_fail(spark, tmp_path, monkeypatch):
+    def cast_unless_to_number(text, type_name):
+        is_number = type_name in ("int", "bigint", "double")
+        return F.raise_error(text).cast(type_name) if is_number else text.cast(type_name)
+
+    monkeypatch.setattr(type(F.lit(0)), "try_cast", cast_unless_to_number)
+    monkeypatch.setattr(F, "try_to_timestamp", lambda text, _: F.raise_error(text))
+    folder = write_lines(tmp_path / "a.csv", "day,time", "2025-03-09,2025-03-09 02:30:00", ",")
+    schema = infer_csv_schema(spark, folder, dialect=CsvDialect(time_format="dd/MM/yyyy HH:mm"))
+    assert schema.simpleString() == "struct<day:date,time:timestamp_ntz>"
+
+
+@pytest.mark.parametrize(
+    ("time_format", "time"),
+    [("dd.MM.yyyy[ HH:mm]", "09.03.2025"), ("yyyy-dd-MM HH:mm", "2025-09-03 00:00"), ("'['d/M/yyyy']'", "[9/3/2025]")],
+)
+def test_odd_time_formats_and_values_that_resemble_dates_keep_their_types(spark, tmp_path, time_format, time):
+    folder = write_lines(tmp_path / "a.csv", "time,whole,no_day", *[f"{time},1234567890,2025-13-45"] * 2, ",,")
+    dialect = CsvDialect(time_format=time_format)
+    rows = typed_fields(read_text_fields(spark, folder), infer_csv_schema(spark, folder, dialect=dialect), dialect)
+    assert_same_rows(rows, [*[(datetime(2025, 3, 9), 1234567890, "2025-13-45")] * 2, (None, None, None)])
+
+
 def test_columns_of_different_files_are_matched_by_their_exact_names(spark, tmp_path):
     write_lines(tmp_path / "day 1.csv", "", ",n,name", "0,1, a", ",n,name", "1,2")
     write_lines(tmp_path / "later" / "b.csv", "name,rate,n", "n,inf,3")
